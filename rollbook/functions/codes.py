@@ -22,7 +22,9 @@ def map_values(value: Column, codes: Mapping) -> Column:
 
 def known_gender(gender: Column, codes: Mapping[str, str] = GENDER_CODES) -> Column:
     """The code of a listed gender spelling, whatever its case and padding; otherwise null."""
-    return map_values(fold_text(gender), codes)
+    # Trimming costs more than all the rest, and few values need it.
+    unpadded = map_values(F.lower(gender.cast("string")), codes)
+    return F.coalesce(unpadded, map_values(fold_text(gender), codes))
 
 
 def gender_code(gender: Column, codes: Mapping[str, str] = GENDER_CODES) -> Column:

@@ -74,7 +74,8 @@ def parse_stored_date(text: Column) -> Column:
 
 def format_stored_date(day: Column) -> Column:
     """A date as `dd-MM-yyyy`, the form in which both target tables keep birth dates."""
-    return F.array_join(F.reverse(F.split(day.cast("string"), "-")), "-")
+    iso = day.cast("string")
+    return F.concat(F.substring(iso, 9, 2), F.substring(iso, 5, 4), F.substring(iso, 1, 4))
 
 
 def parse_timestamp(text: Column) -> Column:

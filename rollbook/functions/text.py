@@ -6,8 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every white-space character; the ideographic space U+3000 is the last.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+# Anything but white space, which is Unicode's separators and the control characters that act as such.
+_VISIBLE = r"[^\pZ\x09-\x0D\x1C-\x1F\x85]"
 
 # Texts that senders write for a missing value. They match exactly, case and padding included.
 NULL_MARKERS = (
@@ -35,7 +35,7 @@ NULL_MARKERS = (
 
 def trim_space(text: Column) -> Column:
     """Remove outer white space of any kind; Spark's `trim` knows only the ASCII space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, rf"(?s){_VISIBLE}(?:.*{_VISIBLE})?", 0)
 
 
 def fold_text(value: Column) -> Column:
@@ -45,7 +45,7 @@ def fold_text(value: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for null, empty text and white space alone; never null."""
-    return F.coalesce(trim_space(text) == "", F.lit(True))
+    return text.isNull() | ~text.rlike(_VISIBLE)
 
 
 def null_if_blank(text: Column) -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.rules import first_that_applies
-from rollbook.functions.text import fold_text
 from rollbook.matching.people import TRAITS, describe_people
 from rollbook.operators.skew import Salting, hot_keys, salted_join
 
@@ -30,7 +29,7 @@ def compare_pairs(pairs: DataFrame, csv: DataFrame, sheet: DataFrame) -> DataFra
         key = f"{side}_row_id"
         wanted = records.select(F.col("row_id").alias(key), "name", "gender", "dob")
         joined = salted_join(compared, wanted, [key], salting=Salting(hot_keys(pairs, [key])))
-        person = F.struct(fold_text(F.col("name")).alias("name"), *TRAITS)
+        person = F.struct("name", *TRAITS)
         compared = describe_people(joined).select(*compared.columns, person.alias(side))
     return compared.select(*pairs.columns, _evidence(F.col("csv"), F.col("sheet")).alias("evidence"))
 

@@ -24,7 +24,7 @@ _PLAIN_LETTERS = {
 
 
 def describe_people(records: DataFrame) -> DataFrame:
-    """Add the `TRAITS` of each record; a trait is null where it is missing or unusable.
+    """Fold each record's `name` and add its `TRAITS`, which are null where missing or unusable.
 
     Names lose case, accents and punctuation, and `Family, Given` is turned around. The first word
     is the given name and all the rest is the family name; a single word says too little to count.
@@ -40,11 +40,15 @@ def describe_people(records: DataFrame) -> DataFrame:
         "gender": known_gender(F.col("gender")),
         "birth_date": F.when(F.year(born).between(*PLAUSIBLE_YEARS), born),
     }
-    parsed = computed_once(records, words=_given_and_family(F.col("name")), born=any_reading)
+    folded = records.withColumn("name", fold_text(F.col("name")))
+    parsed = computed_once(folded, words=_given_and_family(F.col("name")), born=any_reading)
     return parsed.withColumns(traits).drop("words", "born")
 
 
-def _given_and_family(name: Column) -> Column:
-    plain = F.translate(fold_text(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    in_order = F.regexp_replace(plain, r"\A([^,]++),([^,]++)\z", "$2 $1")
+def _given_and_family(folded: Column) -> Column:
+    """The checks spare most names the two costly rewrites."""
+    unaccented = F.translate(folded, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    plain = F.when(F.length(folded) < F.octet_length(folded), unaccented).otherwise(folded)
+    turned = F.regexp_replace(plain, r"\A([^,]++),([^,]++)\z", "$2 $1")
+    in_order = F.when(folded.contains(","), turned).otherwise(plain)
     return F.split(F.trim(F.regexp_replace(in_order, r"[^\p{L}\p{M}\p{N}]+", " ")), " ", 2)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.rules import first_that_applies
 from rollbook.matching.people import TRAITS
 from rollbook.operators.skew import Salting, hot_keys, salted_join
 from rollbook.workspace import materialize
@@ -37,6 +38,8 @@ _SCALES = {
 }
 # A kind of key names, for each trait, the step on its scale that sharing the key guarantees.
 _KEY_KINDS = list(product(*(range(len(scale)) for scale in _SCALES.values())))
+# What is recorded about a person beside each key.
+_CLASS = ("named", "dated", "female")
 
 
 class Agreement(NamedTuple):
@@ -103,9 +106,9 @@ def distinct_people(described: DataFrame) -> DataFrame:
 def count_agreements(left: DataFrame, right: DataFrame) -> dict[Agreement, int]:
     """How many of all pairs of a left and a right person show each pattern of agreement."""
     everything = range(len(_KEY_KINDS))
-    own = _keys(left, everything).groupBy("kind", "key", "known").agg(F.count("*").alias("people"))
+    own = _keys(left, everything).groupBy("kind", "key", *_CLASS).agg(F.count("*").alias("people"))
     at_least = (
-        own.join(_partners(right, everything), ["kind", "key"])
+        own.join(_partners(right, everything), ["key"])
         .groupBy("kind", *_context())
         .agg(F.sum(F.col("people").cast("decimal(18,0)") * F.col("partners")))
     )
@@ -124,12 +127,14 @@ def best_partners(
     """For each left row, the likeliest right person, if that reaches `min_probability`.
 
     `tied_partners` counts the right people with the same pattern; the least `row_id` is named.
+    Given names with different initials never link: twins agree on everything else, and without
+    labels the model cannot learn that they are two people.
     """
     verdicts = _verdicts(model, min_probability)
     kinds = sorted(set(verdicts["kind"].to_pylist()))
     probes = _keys(left, kinds)
-    salting = Salting(hot_keys(probes, ["kind", "key"]))
-    found = salted_join(probes, _partners(right, kinds), ["kind", "key"], salting=salting).select(
+    salting = Salting(hot_keys(probes, ["key"]))
+    found = salted_join(probes, _partners(right, kinds), ["key"], salting=salting).select(
         "row_id", "kind", *_context(), "partner_id", "partners"
     )
     pattern = verdicts.column_names[:4]
@@ -144,48 +149,48 @@ def best_partners(
 
 
 def _keys(people: DataFrame, kinds: Sequence[int]) -> DataFrame:
-    """Each person's key of each kind that their traits allow, and what is `known` about them."""
-    anything = F.lit("")
+    """The hash of each person's key of each kind that their traits allow, with their `_CLASS`."""
+    anything = F.lit(0)
     steps = (
         (anything, F.substring("given", 1, 1), F.col("given")),
         (anything, F.col("family")),
-        (anything, F.col("birth_date").cast("string")),
+        (anything, F.col("birth_date")),
     )
 
     def key(kind: int) -> Column:
         given, family, born = (trait[step] for trait, step in zip(steps, _KEY_KINDS[kind]))
-        return F.concat(given, F.lit("|"), family, F.lit("|"), born)
+        is_complete = given.isNotNull() & family.isNotNull() & born.isNotNull()
+        return F.when(is_complete, F.xxhash64(F.lit(kind), given, family, born))
 
     keys = [key(kind) if kind in kinds else F.lit(None) for kind in range(len(_KEY_KINDS))]
-    known = F.struct(
-        F.col("family").isNotNull().alias("name"),
-        F.col("birth_date").isNotNull().alias("birth_date"),
-        "gender",
+    classified = people.withColumns(
+        {
+            "named": F.col("family").isNotNull(),
+            "dated": F.col("birth_date").isNotNull(),
+            "female": F.col("gender") == "F",
+        }
     )
-    return people.select(
-        "row_id",
-        known.alias("known"),
-        F.posexplode(F.array(*keys).cast("array<string>")).alias("kind", "key"),
+    return classified.select(
+        "row_id", *_CLASS, F.posexplode(F.array(*keys).cast("array<bigint>")).alias("kind", "key")
     ).filter(F.col("key").isNotNull())
 
 
 def _partners(people: DataFrame, kinds: Sequence[int]) -> DataFrame:
-    """At most twelve rows per key, however many people share it."""
+    """One row per key and class, so at most twelve per key however many people share it."""
     return (
         _keys(people, kinds)
-        .groupBy("kind", "key", F.col("known").alias("partner_known"))
+        .groupBy("key", *[F.col(name).alias(f"partner_{name}") for name in _CLASS])
         .agg(F.count("*").alias("partners"), F.min("row_id").alias("partner_id"))
     )
 
 
 def _context() -> list[Column]:
     """What a key does not tell about a pair: which traits both have, and how the genders agree."""
-    own, other = F.col("known"), F.col("partner_known")
-    same_gender = own["gender"] == other["gender"]
+    same_gender = F.col("female") == F.col("partner_female")
     return [
-        (own["name"] & other["name"]).alias("both_named"),
-        (own["birth_date"] & other["birth_date"]).alias("both_dated"),
-        F.when(same_gender, EQUAL).when(~same_gender, DIFFERENT).otherwise(MISSING).alias("genders"),
+        (F.col("named") & F.col("partner_named")).alias("both_named"),
+        (F.col("dated") & F.col("partner_dated")).alias("both_dated"),
+        first_that_applies({EQUAL: same_gender, DIFFERENT: ~same_gender}, MISSING).alias("genders"),
     ]
 
 
@@ -212,7 +217,10 @@ def _verdicts(model: LinkModel, min_probability: float) -> pa.Table:
                 "match_probability": model.probability(agreement),
             }
         )
-    likely = [row["match_probability"] >= min_probability for row in rows]
+    likely = [
+        row["match_probability"] >= min_probability and row["given_agreement"] != DIFFERENT
+        for row in rows
+    ]
     return pa.Table.from_pylist(rows).filter(likely)
 
 

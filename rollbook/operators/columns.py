@@ -15,11 +15,11 @@ from pyspark.sql.types import (
     NullType,
     NumericType,
     StringType,
+    StructField,
     StructType,
 )
 
 from rollbook.functions.conversions import FLOATING_TYPES, convert, inferred_type
-from rollbook.schemas import schema_of
 
 
 def quoted(name: str) -> str:
@@ -33,13 +33,16 @@ def column(name: str) -> Column:
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that a later filter uses several times.
+    """Add or replace costly columns that a later filter uses.
 
     Spark would push the filter down and repeat each expression for every use. It cannot push a
     filter through a generator, and a generator of one row costs next to nothing.
     """
+    if not columns:
+        return rows
+    kept = [quoted(name) for name in rows.columns if name not in columns]
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return rows.select("*", F.inline(F.array(values)))
+    return rows.select(*kept, F.inline(F.array(values)))
 
 
 def normalize_headers(rows: DataFrame, case: Callable[[str], str] = str.upper) -> DataFrame:
@@ -82,12 +85,15 @@ def conform(rows: DataFrame, schema: StructType, drop: Iterable[str] = ()) -> Da
     if unknown:
         raise ValueError(f"The target has no column for: {', '.join(sorted(unknown))}")
 
-    def value(name: str, target: DataType) -> Column:
+    def value(target: StructField) -> Column | str:
+        name = target.name.lower()
         if name not in given:
-            return F.lit(None).cast(target)
-        return convert(column(name), given[name], target)
+            return F.lit(None).cast(target.dataType).alias(target.name)
+        if name == target.name and not _needs_conversion(given[name], target.dataType):
+            return quoted(name)
+        return convert(column(name), given[name], target.dataType).alias(target.name)
 
-    return rows.select(*[value(f.name.lower(), f.dataType).alias(f.name) for f in schema])
+    return rows.select(*map(value, schema))
 
 
 def with_inferred_types(rows: DataFrame) -> DataFrame:
@@ -112,8 +118,20 @@ def union_by_name(sources: Iterable[DataFrame]) -> DataFrame:
     for source in sources:
         for field in source.schema:
             types.setdefault(field.name, []).append(field.dataType)
-    schema = schema_of(**{name: common_type(found) for name, found in types.items()})
-    return reduce(DataFrame.union, [conform(source, schema) for source in sources])
+    shared = {name: common_type(found) for name, found in types.items()}
+
+    def aligned(source: DataFrame) -> DataFrame:
+        converted = {
+            field.name: convert(column(field.name), field.dataType, shared[field.name])
+            for field in source.schema
+            if _needs_conversion(field.dataType, shared[field.name])
+        }
+        return source.withColumns(converted) if converted else source
+
+    return reduce(
+        lambda above, below: above.unionByName(below, allowMissingColumns=True),
+        map(aligned, sources),
+    )
 
 
 def stack(sources: Mapping[str, DataFrame], label: str = "source") -> DataFrame:
@@ -121,3 +139,7 @@ def stack(sources: Mapping[str, DataFrame], label: str = "source") -> DataFrame:
     return union_by_name(
         rows.select(F.lit(name).alias(label), "*") for name, rows in sources.items()
     )
+
+
+def _needs_conversion(source: DataType, target: DataType) -> bool:
+    return source != target or isinstance(source, FLOATING_TYPES)

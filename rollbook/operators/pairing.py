@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import NumericType
 
 from rollbook.functions.conversions import convert
 from rollbook.operators.columns import column, common_type
@@ -55,14 +55,6 @@ def join_sources(
     return salted_join(*sides, [key], salting=salting, match_nulls=match_null_keys)
 
 
-def versions_of(
-    pairs: DataFrame, name: str, suffixes: Sequence[str] = SUFFIXES
-) -> list[StructField]:
-    """The columns of joined sources that hold `name`, the first source's first."""
-    candidates = [*(name + suffix for suffix in suffixes), name]
-    return [pairs.schema[found] for found in candidates if found in pairs.columns]
-
-
 def resolve(
     pairs: DataFrame,
     name: str,
@@ -75,7 +67,8 @@ def resolve(
     The first source wins. Its nulls are filled from the second unless `fall_back` is off. If
     neither has the column, the value is null, or with `required` it is an error.
     """
-    versions = versions_of(pairs, name, suffixes)
+    candidates = [*(name + suffix for suffix in suffixes), name]
+    versions = [pairs.schema[found] for found in candidates if found in pairs.columns]
     if not versions and required:
         raise ValueError(f"Neither source has a {name} column")
     if not versions:

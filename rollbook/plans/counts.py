@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from rollbook.clock import RunClock
 from rollbook.functions.codes import gender_code
 from rollbook.functions.dates import date_literal, format_timestamp, parse_date
+from rollbook.functions.rules import first_that_applies
+from rollbook.plans.final import cleansed
 from rollbook.plans.rules import DEFAULT_RULES, LayerRules
-
-
-def from_source(name: str) -> Column:
-    """Whether a row of the stacked sources came from `csv` or `sheet`."""
-    return F.col("source") == name
+from rollbook.sources.tables import SIDES, from_source
 
 
 def qualifying_pairs(is_adult: Column) -> Column:
@@ -28,6 +26,20 @@ def qualifying_pairs(is_adult: Column) -> Column:
     return by_own_date + by_partner_date
 
 
+def layer_sizes(records: DataFrame, clock: RunClock, rules: LayerRules = DEFAULT_RULES) -> DataFrame:
+    """The `row_count` that each `layer` will have, from one pass over the stacked sources."""
+    pairs = qualifying_pairs(F.col("is_adult"))
+    joins = F.lit(rules.match_null_keys) | F.col("user_id").isNotNull()
+    is_adult = clock.is_older_than(parse_date(F.col("dob"), rules.date_forms), rules.age_limit)
+    return (
+        records.withColumn("is_adult", is_adult)
+        .groupBy("user_id")
+        .agg(F.count("*").alias("RAW"), F.when(joins, pairs).alias("FINAL"))
+        .agg(*[F.coalesce(F.sum(layer), F.lit(0)).alias(layer) for layer in ("RAW", "FINAL")])
+        .unpivot([], ["RAW", "FINAL"], "layer", "row_count")
+    )
+
+
 def final_sizes(
     records: DataFrame, clocks: Mapping[str, RunClock], rules: LayerRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -106,3 +118,39 @@ def count_final_pairs(
         )
         .filter(F.col("age").isNotNull())
     )
+
+
+def count_field_sources(
+    csv: DataFrame, sheet: DataFrame, clock: RunClock, rules: LayerRules = DEFAULT_RULES
+) -> DataFrame:
+    """For name, gender and dob: in how many FINAL rows `csv`, `sheet` or `neither` supplied it.
+
+    A user's records fall into at most twelve classes per side, and only those are paired.
+    """
+    fields = ("name", "gender", "dob")
+
+    def classes(source: DataFrame, side: str) -> DataFrame:
+        is_adult = clock.is_older_than(F.col("dob"), rules.age_limit)
+        return (
+            cleansed(source, fields, rules)
+            .groupBy(
+                "user_id",
+                is_adult.alias(f"{side}_adult"),
+                *[F.col(name).isNotNull().alias(f"{side}_{name}") for name in fields],
+            )
+            .agg(F.count("*").alias(f"{side}_rows"))
+        )
+
+    suppliers = {
+        name: first_that_applies({side: F.col(f"{side}_{name}") for side in SIDES}, "neither")
+        for name in fields
+    }
+    return (
+        classes(csv, "csv")
+        .join(classes(sheet, "sheet"), "user_id")
+        .filter(F.coalesce("csv_adult", "sheet_adult"))
+        .withColumns({**suppliers, "pairs": F.col("csv_rows") * F.col("sheet_rows")})
+        .unpivot("pairs", fields, "field_name", "supplied_by")
+        .groupBy("field_name", "supplied_by")
+        .agg(F.sum("pairs").alias("final_rows"))
+    )

@@ -1,8 +1,9 @@
 """FINAL: the reconciled records of the users who are in both sources and above the age limit.
 
-FINAL is built from the uncleansed sources, not from RAW. Each value is first taken from the first
-source unless it is null there, and only then cleansed. So `Unknown` or an impossible date in the
-first source wins over a good value in the second.
+FINAL is built from the uncleansed sources, not from RAW. Each value is the first source's unless
+it is null there, so `Unknown` or an impossible date in the first source wins over a good value in
+the second. Records are nevertheless cleansed before the join, in a way that keeps null and
+unusable apart: each text is then parsed once, and codes and dates are shuffled in its place.
 """
 
 from collections.abc import Sequence
@@ -11,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.clock import RunClock
-from rollbook.functions.codes import gender_code
+from rollbook.functions.codes import OTHER_GENDER, gender_code
 from rollbook.functions.dates import as_date, format_stored_date
-from rollbook.operators.columns import conform, lower_case_headers
+from rollbook.operators.columns import computed_once, conform, lower_case_headers
 from rollbook.operators.latest import RECENCY, latest_rows
-from rollbook.operators.pairing import align_keys, join_sources, resolve, versions_of
+from rollbook.operators.pairing import align_keys, join_sources, resolve
 from rollbook.operators.skew import Salting
 from rollbook.plans.rules import DEFAULT_RULES, LayerRules
 from rollbook.schemas import FINAL_SCHEMA
@@ -37,88 +38,103 @@ def build_final(
     overload a task are found by a scan of the id columns unless `salting` is given, as it must be
     for streams.
     """
-    first, second = align_keys(
-        *(_narrow(source, ("row_id", *FINAL_FIELDS)) for source in (first, second)), KEY
-    )
-    if salting is None:
-        joinable = F.lit(rules.match_null_keys) | F.col(KEY).isNotNull()
-        salting = Salting.measure(first.filter(joinable), second.filter(joinable), [KEY])
-    pairs = join_sources(
-        _without_hopeless(first, clock, rules),
-        second,
-        KEY,
-        match_null_keys=rules.match_null_keys,
-        salting=salting,
-    )
-    return final_rows(pairs, clock, rules)
+    return final_rows(matching_pairs(first, second, clock, rules, salting), clock, rules)
 
 
 def build_latest_final(
     first: DataFrame, second: DataFrame, clock: RunClock, rules: LayerRules = DEFAULT_RULES
 ) -> DataFrame:
     """FINAL with one row per user, from each source's newest record. Older ones never stand in."""
-    return final_rows(latest_pairs(first, second), clock, rules)
+    return final_rows(latest_pairs(first, second, FINAL_FIELDS, rules), clock, rules)
+
+
+def cleansed(source: DataFrame, wanted: Sequence[str], rules: LayerRules) -> DataFrame:
+    """The id and those `wanted` columns that the source has, ready to be paired.
+
+    `gender` becomes its code and `dob` a date or `unusable_date`; a null stays null in both.
+    """
+    source = lower_case_headers(source)
+    source = source.select(*[name for name in (KEY, *wanted) if name in source.columns])
+    values = {}
+    if "gender" in source.columns:
+        values["gender"] = gender_code(F.col("gender"), rules.gender_codes)
+    if "dob" in source.columns:
+        birth_date = as_date(F.col("dob"), source.schema["dob"].dataType, rules.date_forms)
+        values["dob"] = F.coalesce(birth_date, unusable_date())
+    unless_null = {name: F.when(F.col(name).isNotNull(), value) for name, value in values.items()}
+    return computed_once(source, **unless_null)
+
+
+def unusable_date() -> Column:
+    """What an invalid dob becomes: not null, so it still wins, but later than any valid date."""
+    return F.make_date(F.lit(10_000), F.lit(1), F.lit(1))
+
+
+def matching_pairs(
+    first: DataFrame,
+    second: DataFrame,
+    clock: RunClock,
+    rules: LayerRules = DEFAULT_RULES,
+    salting: Salting | None = None,
+) -> DataFrame:
+    """Cleansed records with equal ids side by side, less those whose own dob rules them out."""
+    first, second = align_keys(lower_case_headers(first), lower_case_headers(second), KEY)
+    if salting is None:
+        joinable = F.lit(rules.match_null_keys) | F.col(KEY).isNotNull()
+        salting = Salting.measure(first.filter(joinable), second.filter(joinable), [KEY])
+    first, second = (cleansed(side, ("row_id", *FINAL_FIELDS), rules) for side in (first, second))
+    if "dob" in first.columns:
+        first = first.filter(F.col("dob").isNull() | qualifies(first, clock, rules))
+    return join_sources(first, second, KEY, match_null_keys=rules.match_null_keys, salting=salting)
 
 
 def latest_pairs(
-    first: DataFrame, second: DataFrame, fields: Sequence[str] = FINAL_FIELDS
+    first: DataFrame, second: DataFrame, fields: Sequence[str], rules: LayerRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The `fields` of each user's newest records side by side, for users in both sources.
+    """The cleansed `fields` of each user's newest records side by side, for users in both sources.
 
     Both sides are reduced to one row per user first, and the join reuses that partitioning.
     """
     sides = [
-        latest_rows(_narrow(source, (*RECENCY, *fields)).filter(F.col(KEY).isNotNull()), [KEY])
+        latest_rows(cleansed(source, (*RECENCY, *fields), rules), [KEY])
         for source in (first, second)
     ]
     return join_sources(*sides, KEY, salting=Salting())
 
 
 def final_rows(pairs: DataFrame, clock: RunClock, rules: LayerRules = DEFAULT_RULES) -> DataFrame:
-    """The FINAL rows of joined records."""
+    """The FINAL rows of paired records."""
     qualifying = pairs.filter(qualifies(pairs, clock, rules))
     return conform(reconcile(qualifying, clock, rules), FINAL_SCHEMA)
 
 
+def gender_of(pairs: DataFrame) -> Column:
+    """The winning gender code of paired records."""
+    return F.coalesce(resolve(pairs, "gender"), F.lit(OTHER_GENDER))
+
+
+def birth_date_of(pairs: DataFrame) -> Column:
+    """The winning birth date of paired records."""
+    return resolve(pairs, "dob").cast("date")
+
+
 def qualifies(pairs: DataFrame, clock: RunClock, rules: LayerRules = DEFAULT_RULES) -> Column:
-    """Whether a pair of joined records is above the age limit; null without a birth date."""
-    return clock.is_older_than(resolved_birth_date(pairs, rules), rules.age_limit)
+    """Whether paired records are above the age limit; null if neither has a dob."""
+    return clock.is_older_than(birth_date_of(pairs), rules.age_limit)
 
 
 def reconcile(
     pairs: DataFrame, clock: RunClock, rules: LayerRules = DEFAULT_RULES, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """FINAL's columns, and those in `keep`, for every pair of joined records whatever its age."""
-    birth_date = F.col("_birth_date")
-    return pairs.withColumn("_birth_date", resolved_birth_date(pairs, rules)).select(
+    """FINAL's columns, and those in `keep`, for all paired records whatever their age."""
+    birth_date = birth_date_of(pairs)
+    return pairs.select(
         KEY,
         resolve(pairs, "name", required=True, fall_back=rules.name_falls_back).alias("name"),
         resolve(pairs, "email").alias("email"),
-        gender_code(resolve(pairs, "gender"), rules.gender_codes).alias("gender"),
+        gender_of(pairs).alias("gender"),
         format_stored_date(birth_date).alias("dob"),
         clock.age(birth_date).alias("age"),
         clock.load_timestamp.alias("load_timestamp"),
         *keep,
     )
-
-
-def resolved_birth_date(pairs: DataFrame, rules: LayerRules = DEFAULT_RULES) -> Column:
-    """The date in the first non-null `dob` of joined records; each side is read by its own type."""
-    birth_date = F.lit(None).cast("date")
-    for version in reversed(versions_of(pairs, "dob")):
-        dob = F.col(version.name)
-        parsed = as_date(dob, version.dataType, rules.date_forms)
-        birth_date = F.when(dob.isNotNull(), parsed).otherwise(birth_date)
-    return birth_date
-
-
-def _narrow(source: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    source = lower_case_headers(source)
-    return source.select(*[name for name in (KEY, *wanted) if name in source.columns])
-
-
-def _without_hopeless(first: DataFrame, clock: RunClock, rules: LayerRules) -> DataFrame:
-    """Drop, before the shuffle, the records whose own birth date wins and fails the age test."""
-    if "dob" not in first.columns:
-        return first
-    return first.filter(F.col("dob").isNull() | qualifies(first, clock, rules))

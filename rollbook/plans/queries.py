@@ -10,9 +10,9 @@ from rollbook.functions.codes import GENDER_CODES, OTHER_GENDER
 from rollbook.functions.rules import apply_rule
 from rollbook.operators.columns import stack
 from rollbook.operators.pairing import join_sources
-from rollbook.plans.counts import count_final_pairs, final_sizes
+from rollbook.plans.counts import count_field_sources, count_final_pairs, final_sizes, layer_sizes
 from rollbook.plans.final import build_final, build_latest_final
-from rollbook.plans.raw import build_raw, conform_extract
+from rollbook.plans.raw import build_raw, conform_extract, trace_cleansing
 from rollbook.schemas import USER_FIELDS
 from rollbook.sinks.folders import scratch_table
 from rollbook.sources.tables import read_records, read_sources, read_table, with_row_id
@@ -52,6 +52,25 @@ def final_null_keys_matched(
     return count_final_pairs(*read_sources(spark, data_dir), clock)
 
 
+def layer_counts(spark: SparkSession, data_dir: str, clock: RunClock = REPORT_CLOCK) -> DataFrame:
+    """How many rows each layer will have, without building it: the figure to check a load against."""
+    return layer_sizes(read_records(spark, data_dir), clock)
+
+
+def final_field_sources(
+    spark: SparkSession, data_dir: str, clock: RunClock = REPORT_CLOCK
+) -> DataFrame:
+    """How often each source supplies FINAL's name, gender and birth date."""
+    return count_field_sources(*read_sources(spark, data_dir), clock)
+
+
+def cleansing_trace(
+    spark: SparkSession, data_dir: str, clock: RunClock = REPORT_CLOCK
+) -> DataFrame:
+    """Each record's gender and birth date at every step of the cleansing."""
+    return trace_cleansing(read_records(spark, data_dir), clock)
+
+
 def joined_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sources' uncleansed values side by side, one row per pair of records of a user."""
     landing = ("delivery_id", "exported_at", "received_at")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rollbook.clock import RunClock
 from rollbook.functions.codes import gender_code
-from rollbook.functions.dates import TEMPORAL_TYPES, as_date, format_stored_date
+from rollbook.functions.dates import TEMPORAL_TYPES, as_date, format_stored_date, parse_date
+from rollbook.functions.text import fold_text
 from rollbook.operators.columns import conform, lower_case_headers, union_by_name
 from rollbook.plans.rules import DEFAULT_RULES, LayerRules
 from rollbook.schemas import RAW_SCHEMA, schema_of
@@ -38,6 +39,25 @@ def conform_extract(extract: DataFrame, drop: Sequence[str] = ()) -> DataFrame:
     return conform(extract, RAW_SCHEMA, drop)
 
 
+def trace_cleansing(
+    records: DataFrame, clock: RunClock, rules: LayerRules = DEFAULT_RULES
+) -> DataFrame:
+    """Every step from a record's gender and dob to what is stored, to answer "why this value?"."""
+    gender, birth_date = F.col("gender"), F.col("birth_date")
+    return records.withColumn("birth_date", parse_date(F.col("dob"), rules.date_forms)).select(
+        "source",
+        "row_id",
+        gender.alias("gender_text"),
+        fold_text(gender).alias("gender_spelling"),
+        gender_code(gender, rules.gender_codes).alias("gender_code"),
+        F.col("dob").alias("dob_text"),
+        birth_date,
+        format_stored_date(birth_date).alias("stored_dob"),
+        clock.age(birth_date).alias("age"),
+        F.coalesce(clock.is_older_than(birth_date, rules.age_limit), F.lit(False)).alias("is_adult"),
+    )
+
+
 def _cleanse(
     source: DataFrame, clock: RunClock, rules: LayerRules, keep: Sequence[str]
 ) -> DataFrame:

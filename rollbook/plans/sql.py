@@ -6,6 +6,7 @@ from rollbook.functions.sql import (
     STACKED_SOURCES,
     age,
     birth_date,
+    folded,
     gender_code,
     latest,
     stored_text,
@@ -112,3 +113,29 @@ RUN_CLOCK_ZONES = " UNION ALL ".join(
         ("Pacific/Pago_Pago", "2026-02-08 23:30:00"),
     )
 )
+
+LAYER_COUNTS = f"""
+    SELECT 'RAW' AS layer, count(*) AS row_count FROM ({RAW_LAYER})
+    UNION ALL
+    SELECT 'FINAL', count(*) FROM ({FINAL_LAYER})
+"""
+
+FINAL_FIELD_SOURCES = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS field_name,
+           CASE WHEN c.{name} IS NOT NULL THEN 'csv'
+                WHEN s.{name} IS NOT NULL THEN 'sheet' ELSE 'neither' END AS supplied_by,
+           count(*) AS final_rows
+    FROM csv_users c JOIN sheet_users s USING (user_id)
+    WHERE {age(birth_date("coalesce(c.dob, s.dob)"))} > 18 GROUP BY supplied_by
+    """
+    for name in ("name", "gender", "dob")
+)
+
+CLEANSING_TRACE = f"""
+    SELECT source, row_id, gender AS gender_text, {folded("gender")} AS gender_spelling,
+           {gender_code("gender")} AS gender_code, dob AS dob_text, born AS birth_date,
+           {stored_text("born")} AS stored_dob, {age("born")} AS age,
+           coalesce(age > 18, false) AS is_adult
+    FROM (SELECT *, {birth_date("dob")} AS born FROM {STACKED_SOURCES})
+"""

@@ -1,12 +1,13 @@
-"""Read birth dates by the habit of the delivery they came in.
+"""Birth dates that the usual parsing reads differently or not at all.
 
-The habit is an aggregate per delivery that is joined back, so a huge delivery is never sorted or
-held in one task.
+Where a delivery's habit decides, that is an aggregate per delivery which is joined back, so a huge
+delivery is never sorted or held in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.codes import gender_code
 from rollbook.functions.dates import CELL, DASH, DAY_FIRST, MONTH_FIRST, SLASH, parse_date
 from rollbook.functions.rules import first_that_applies
 from rollbook.operators.latest import earliest_value
@@ -50,7 +51,7 @@ def parse_by_first_form(records: DataFrame) -> DataFrame:
 def repair_year_last_dates(records: DataFrame) -> DataFrame:
     """Recover the dates written `a/b/yyyy`; those with one possible reading decide for the rest."""
     by_day, by_month = F.col(DAY_FIRST.name), F.col(MONTH_FIRST.name)
-    readings = records.filter(DAY_FIRST.matches(F.col("dob"))).select(
+    readings = records.filter(F.col("dob").rlike(r"\A\d\d?/\d\d?/\d{4}\z")).select(
         "row_id",
         "delivery_id",
         *[parse_date(F.col("dob"), [form]).alias(form.name) for form in (DAY_FIRST, MONTH_FIRST)],
@@ -69,3 +70,20 @@ def repair_year_last_dates(records: DataFrame) -> DataFrame:
     return lookup_join(readings, materialize(orders), ["delivery_id"]).select(
         "row_id", "delivery_id", "delivery_order", birth_date.alias("birth_date")
     )
+
+
+def repair_swapped_columns(records: DataFrame) -> DataFrame:
+    """The records whose gender column holds their birth date, with both values put back.
+
+    These are the records with a valid date as gender and none as dob. A load would store them with
+    gender `O` and no age, and keep them out of FINAL.
+    """
+    gender, dob = F.col("gender"), F.col("dob")
+    return records.filter(parse_date(gender).isNotNull() & parse_date(dob).isNull()).select(
+        "source",
+        "row_id",
+        "delivery_id",
+        "user_id",
+        gender_code(dob).alias("gender_code"),
+        parse_date(gender).alias("birth_date"),
+    )

@@ -20,6 +20,8 @@ from rollbook.workspace import materialize
 OUTLIER_SCORE = 3.0
 REFITS = 2
 ALERT_SCORE = 4.5
+# Larger deliveries weigh no more than one of this size, so that none defines the usual alone.
+FULL_WEIGHT_ROWS = 100
 
 _FEATURE = ["source", "feature"]
 
@@ -31,7 +33,7 @@ def describe_deliveries(records: DataFrame) -> DataFrame:
         "null_id": F.col("user_id").isNull(),
         "blank_name": is_blank(F.col("name")),
         "null_dob": dob.isNull(),
-        "invalid_dob": F.when(dob.isNotNull(), age.isNull()),
+        "invalid_dob": F.when(dob.isNotNull(), age.isNull() & ~DAY_FIRST.matches(dob)),
         **{f"{form.name}_dob": form.matches(dob) for form in BIRTH_DATE_FORMS},
         "year_last_dob": DAY_FIRST.matches(dob),
         "other_gender": gender.isNull(),
@@ -61,17 +63,24 @@ def describe_deliveries(records: DataFrame) -> DataFrame:
 
 
 def learn_usual(descriptions: DataFrame) -> DataFrame:
-    """Per source and feature: the `centre` of the shares and their `spread` beyond chance."""
+    """Per source and feature: the `usual_share`, and its `spread` between deliveries.
+
+    The spread is the beta-binomial overdispersion: 0 if shares differ only by chance, and 1 if each
+    delivery has either all or none, as with a sender's date form.
+    """
+    hits, trials = F.col("hits"), F.col("trials")
+    weight = F.least(trials - 1, F.lit(FULL_WEIGHT_ROWS))
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value) / F.sum(weight)
+
+    share = mean(_share())
+    variance_beyond_chance = mean(_share() * (hits - 1) / (trials - 1)) - share * share
+    spread = F.greatest(F.try_divide(variance_beyond_chance, share * (1 - share)), F.lit(0.0))
 
     def fit(rows: DataFrame) -> DataFrame:
-        spread = F.greatest(F.var_pop(_level()) - F.avg(_chance_variance()), F.lit(0.0))
-        return materialize(
-            rows.groupBy(*_FEATURE).agg(
-                F.avg(_level()).alias("centre"),
-                spread.alias("spread"),
-                F.avg(_share()).alias("usual_share"),
-            )
-        )
+        features = rows.filter(trials > 1).groupBy(*_FEATURE)
+        return materialize(features.agg(share.alias("usual_share"), spread.alias("spread")))
 
     usual = fit(descriptions)
     for _ in range(REFITS):
@@ -88,7 +97,7 @@ def score_deliveries(descriptions: DataFrame, usual: DataFrame) -> DataFrame:
         F.round("usual_share", 6).alias("usual_share"),
     )
     return (
-        lookup_join(descriptions, usual, _FEATURE, "inner")
+        lookup_join(descriptions, usual, _FEATURE)
         .groupBy(*DELIVERY, "row_count")
         .agg(F.max(finding).alias("worst"), F.count_if(_score() > ALERT_SCORE).alias("drifting"))
         .select(
@@ -105,14 +114,12 @@ def _share() -> Column:
     return F.col("hits") / F.col("trials")
 
 
-def _level() -> Column:
-    """Anscombe's arcsine transform, on whose scale chance depends only on the number of trials."""
-    return 2 * F.asin(F.sqrt((F.col("hits") + 3 / 8) / (F.col("trials") + 3 / 4)))
-
-
-def _chance_variance() -> Column:
-    return 1 / (F.col("trials") + 1 / 2)
+def _score() -> Column:
+    """The distance from the expected hits on Anscombe's arcsine scale, where chance is uniform."""
+    trials = F.col("trials")
 
+    def level(hits: Column) -> Column:
+        return 2 * F.asin(F.sqrt((hits + 3 / 8) / (trials + 3 / 4)))
 
-def _score() -> Column:
-    return F.abs(_level() - F.col("centre")) / F.sqrt(_chance_variance() + F.col("spread"))
+    distance = F.abs(level(F.col("hits")) - level(trials * F.col("usual_share")))
+    return F.coalesce(distance / F.sqrt(1 / (trials + 1 / 2) + F.col("spread")), F.lit(0.0))

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.clock import RunClock
@@ -11,7 +11,9 @@ from rollbook.functions.codes import known_gender
 from rollbook.functions.dates import date_literal, parse_date
 from rollbook.functions.rules import all_that_apply
 from rollbook.functions.text import is_blank
-from rollbook.operators.skew import lookup_join
+from rollbook.operators.columns import computed_once
+from rollbook.operators.skew import lookup_join, salted_join
+from rollbook.schemas import USER_FIELDS
 from rollbook.sinks.table import Table
 from rollbook.workspace import materialize
 
@@ -27,11 +29,10 @@ class DeliveryLimits:
     other_gender_rows: Fraction = Fraction(1, 2)
 
 
-def broken_rules(clock: RunClock) -> Column:
-    """The names of all rules that a source record breaks, joined by commas."""
-    dob = F.col("dob")
-    birth_date = parse_date(dob)
-    return all_that_apply(
+def with_broken_rules(records: DataFrame, clock: RunClock) -> DataFrame:
+    """Add `reasons`: the names of all rules that a source record breaks, joined by commas."""
+    dob, birth_date = F.col("dob"), F.col("_birth_date")
+    reasons = all_that_apply(
         {
             "no_id": F.col("user_id").isNull(),
             "no_name": is_blank(F.col("name")),
@@ -40,11 +41,13 @@ def broken_rules(clock: RunClock) -> Column:
             "future_dob": birth_date > date_literal(clock.processing_date),
         }
     )
+    dated = records.withColumn("_birth_date", parse_date(dob))
+    return computed_once(dated, reasons=reasons).drop("_birth_date")
 
 
 def validate_records(records: DataFrame, passing: Table, quarantine: Table, clock: RunClock) -> None:
     """Write each record to exactly one table: as it is, or to the quarantine with its `reasons`."""
-    checked = records.withColumn("reasons", broken_rules(clock))
+    checked = with_broken_rules(records, clock)
     passing.replace(checked.filter(F.col("reasons") == "").drop("reasons"))
     quarantine.replace(checked.filter(F.col("reasons") != ""))
 
@@ -72,3 +75,29 @@ def gate_deliveries(
     passed.replace(lookup_join(records, failing, DELIVERY, "left_anti"))
     held.replace(lookup_join(records, failing, DELIVERY, "left_semi"))
     return verdicts
+
+
+def find_resent_deliveries(records: DataFrame) -> DataFrame:
+    """The deliveries that hold the same records as one received earlier, in whatever order.
+
+    A delivery is known by its size and by two sums of 64-bit hashes of its records, which add up
+    before the shuffle. `first_delivery_id` is the earliest delivery with that fingerprint.
+    """
+    values = [F.col(name) for name in ("user_id", *USER_FIELDS)]
+    # The hash skips nulls, so their places are hashed as well.
+    hashes = [F.xxhash64(F.lit(seed), *values, *map(F.isnull, values)) for seed in (1, 2)]
+    deliveries = materialize(
+        records.groupBy(*DELIVERY).agg(
+            F.count("*").alias("row_count"),
+            F.min("received_at").alias("received_at"),
+            F.array(*[F.sum(part.cast("decimal(20,0)")) for part in hashes]).alias("fingerprint"),
+        )
+    )
+    content = ["source", "row_count", "fingerprint"]
+    first = F.min_by("delivery_id", F.struct("received_at", "delivery_id"))
+    originals = deliveries.groupBy(*content).agg(first.alias("first_delivery_id"))
+    return (
+        salted_join(deliveries, originals, content, "left")
+        .filter(F.col("delivery_id") != F.col("first_delivery_id"))
+        .select(*DELIVERY, "first_delivery_id", "row_count")
+    )

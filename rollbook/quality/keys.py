@@ -7,10 +7,10 @@ from rollbook.clock import RunClock
 from rollbook.functions.dates import parse_date
 from rollbook.functions.rules import first_that_applies
 from rollbook.operators.skew import Salting, salted_join
-from rollbook.plans.counts import from_source, qualifying_pairs
+from rollbook.plans.counts import qualifying_pairs
 from rollbook.plans.rules import DEFAULT_RULES, LayerRules
 from rollbook.schemas import USER_FIELDS
-from rollbook.sources.tables import stack_sources, with_id
+from rollbook.sources.tables import from_source, stack_sources, with_id
 
 
 def repeated_ids(records: DataFrame) -> DataFrame:

@@ -25,6 +25,11 @@ def delivery_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.gate_deliveries(read_records(spark, data_dir), passed, held)
 
 
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that only repeat an earlier one under new ids, and so multiply FINAL's rows."""
+    return gates.find_resent_deliveries(read_records(spark, data_dir))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values, lengths and the commonest value of every text column."""
     csv, sheet = read_sources(spark, data_dir)
@@ -75,12 +80,23 @@ def dob_day_month_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return birth_dates.repair_year_last_dates(read_table(spark, data_dir, "csv_users"))
 
 
+def swapped_column_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gender and birth date of the records in which a sender swapped the two."""
+    return birth_dates.repair_swapped_columns(read_records(spark, data_dir))
+
+
 def country_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook record's country code from the code list, `ZZ` for a miss."""
     rows = read_table(spark, data_dir, "sheet_users").select("row_id", "user_id", "country")
     return spellings.standardize_countries(rows, read_table(spark, data_dir, "country_codes"))
 
 
+def country_list_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country spellings to add to the code list, with a suggested code for plain typos."""
+    sheet, codes = (read_table(spark, data_dir, name) for name in ("sheet_users", "country_codes"))
+    return spellings.unlisted_countries(sheet, codes)
+
+
 def city_spelling_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """A code list that maps rare misspellings of a city to its common spelling."""
     return spellings.standard_spellings(read_table(spark, data_dir, "csv_users"), "city")

@@ -37,6 +37,21 @@ DELIVERY_QUALITY_GATE = f"""
     )
 """
 
+RESENT_DELIVERIES = f"""
+    WITH deliveries AS (
+        SELECT source, delivery_id, count(*) AS row_count, min(received_at) AS received_at,
+               list_sort(list([CAST(user_id AS VARCHAR), name, gender, dob, city, email, country]))
+               AS content
+        FROM {STACKED_SOURCES} GROUP BY source, delivery_id
+    )
+    SELECT source, delivery_id,
+           first_value(delivery_id) OVER (
+               PARTITION BY source, content ORDER BY received_at, delivery_id
+           ) AS first_delivery_id,
+           row_count
+    FROM deliveries QUALIFY delivery_id <> first_delivery_id
+"""
+
 COLUMN_PROFILE = " UNION ALL ".join(
     f"""(
     WITH top AS (
@@ -152,12 +167,36 @@ DOB_DAY_MONTH_REPAIR = f"""
     FROM votes
 """
 
+SWAPPED_COLUMN_REPAIR = f"""
+    SELECT source, row_id, delivery_id, user_id, {gender_code("dob")} AS gender_code,
+           {birth_date("gender")} AS birth_date
+    FROM {_DATED} WHERE born IS NULL AND birth_date IS NOT NULL
+"""
+
 COUNTRY_STANDARDIZE = f"""
     SELECT row_id, user_id, country, coalesce(country_code, 'ZZ') AS country_code,
            spelling IS NOT NULL AS matched
     FROM sheet_users LEFT JOIN country_codes ON spelling = {folded("country")}
 """
 
+COUNTRY_LIST_GAPS = f"""
+    WITH unlisted AS (
+        SELECT {folded("country")} AS spelling, count(*) AS row_count FROM sheet_users
+        WHERE spelling <> '' AND spelling NOT IN (SELECT spelling FROM country_codes)
+        GROUP BY spelling
+    ), plausible AS MATERIALIZED (
+        SELECT u.spelling, c.spelling AS candidate, country_code
+        FROM unlisted u JOIN country_codes c ON abs(length(u.spelling) - length(c.spelling)) <= 2
+        WHERE length(c.spelling) > 5
+    )
+    SELECT spelling, row_count,
+           CASE WHEN count(DISTINCT country_code) = 1 THEN min(country_code) END AS suggested_code
+    FROM unlisted
+    LEFT JOIN (SELECT * FROM plausible WHERE {edit_distance("spelling", "candidate")} <= 2)
+    USING (spelling)
+    GROUP BY spelling, row_count
+"""
+
 CITY_SPELLING_REPAIR = f"""
     WITH spellings AS (
         SELECT {folded("city")} AS spelling, count(*) AS row_count

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import parse_date
-from rollbook.operators.skew import Lookup, Salting, hot_keys, salted_join
+from rollbook.operators.skew import HotKeys, Lookup, Salting, hot_keys, salted_join
 from rollbook.quality.gates import DELIVERY
 from rollbook.sources.tables import with_id
 from rollbook.workspace import cached, materialize
@@ -22,8 +22,8 @@ def rate_deliveries(records: DataFrame, iterations: int = 10) -> DataFrame:
     """Each delivery's `claim_count` and `trust`, from users that at least two deliveries mention.
 
     Where all claims about a user agree, each is fully believed whatever the trusts are. So only
-    the disputed claims, a small share, take part in the iterations. They stay partitioned by user;
-    those of hot users, such as a shared guest account, are summed by aggregation instead.
+    the disputed claims, a small share, take part in the iterations. They are partitioned by user
+    once; a hot user's are spread by date, and those of a hot date by delivery.
     """
     claims = materialize(_shared_claims(records))
     deliveries = materialize(
@@ -34,19 +34,21 @@ def rate_deliveries(records: DataFrame, iterations: int = 10) -> DataFrame:
     )
     trust = deliveries.select(*DELIVERY, "claim_count", F.lit(1.0).alias("trust"))
     disputed = claims.filter("disputed").drop("disputed")
-    is_hot = hot_keys(disputed, _USER).contains(_USER)
-    hot_dates = Salting(hot_keys(disputed.filter(is_hot), _DATE))
+    hot_users, hot_dates = hot_keys(disputed, _USER), hot_keys(disputed, _DATE)
+    part = F.xxhash64(
+        "user_id",
+        F.when(hot_users.contains(_USER), F.col("birth_date")),
+        F.when(hot_users.contains(_USER) & hot_dates.contains(_DATE), F.col("delivery_id")),
+    )
     by_delivery = Lookup.plan(disputed, trust, DELIVERY)
 
-    with (
-        cached(disputed.filter(~is_hot).repartition(*_USER)) as ordinary,
-        cached(disputed.filter(is_hot)) as hot,
-    ):
+    with cached(disputed.withColumn("part", part).repartition("part")) as spread:
         for _ in range(iterations):
-            weights = trust.drop("claim_count")
-            beliefs = _beliefs_by_window(by_delivery.join(ordinary, weights)).union(
-                _beliefs_by_aggregation(by_delivery.join(hot, weights), hot_dates)
-            )
+            weighted = by_delivery.join(spread, trust.drop("claim_count"))
+            totalled = _with_total(weighted, weighted, _DATE, hot_dates, "date_weight")
+            totalled = _with_total(totalled, weighted, _USER, hot_users, "user_weight")
+            belief = F.col("date_weight") / F.col("user_weight")
+            beliefs = totalled.select(*DELIVERY, belief.alias("belief"))
             trust = materialize(
                 deliveries.unionByName(beliefs, allowMissingColumns=True)
                 .groupBy(*DELIVERY)
@@ -82,18 +84,17 @@ def _shared_claims(records: DataFrame) -> DataFrame:
     return salted_join(claims, users, _USER, salting=Salting(hot_keys(with_id(records), _USER)))
 
 
-def _beliefs_by_window(claims: DataFrame) -> DataFrame:
-    for_date = F.sum("trust").over(Window.partitionBy(*_DATE))
-    for_user = F.sum("trust").over(Window.partitionBy(*_USER))
-    return claims.select(*DELIVERY, (for_date / for_user).alias("belief"))
-
+def _with_total(
+    rows: DataFrame, weighted: DataFrame, keys: list[str], hot: HotKeys, name: str
+) -> DataFrame:
+    """Add the trust behind each group of claims.
 
-def _beliefs_by_aggregation(claims: DataFrame, salting: Salting) -> DataFrame:
-    """The window here sees one row per calendar day, however many claims a user has."""
-    weight = F.col("weight")
-    dates = (
-        claims.groupBy(*_DATE)
-        .agg(F.sum("trust").alias("weight"))
-        .select(*_DATE, (weight / F.sum(weight).over(Window.partitionBy(*_USER))).alias("belief"))
-    )
-    return salted_join(claims.drop("trust"), dates, _DATE, salting=salting).select(*DELIVERY, "belief")
+    An ordinary group lies within one part, where a window sums it. Hot groups span parts and are
+    aggregated; there are at most `MAX_HOT_KEYS` of them, so their totals can be broadcast.
+    """
+    rows = rows.withColumn(name, F.sum("trust").over(Window.partitionBy("part", *keys)))
+    if not hot:
+        return rows
+    totals = weighted.filter(hot.contains(keys)).groupBy(*keys).agg(F.sum("trust").alias("total"))
+    joined = rows.join(F.broadcast(totals), keys, "left")
+    return joined.withColumn(name, F.coalesce("total", name)).drop("total")

@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.clock import RunClock
 from rollbook.functions.dates import birthday, date_literal
 from rollbook.functions.rules import first_that_applies
-from rollbook.operators.columns import computed_once
-from rollbook.plans.final import (
-    FINAL_FIELDS,
-    latest_pairs,
-    qualifies,
-    reconcile,
-    resolved_birth_date,
-)
+from rollbook.plans.final import birth_date_of, gender_of, latest_pairs, qualifies
 from rollbook.plans.rules import DEFAULT_RULES, LayerRules
 from rollbook.quality.spellings import standardize_countries
 
@@ -30,10 +23,10 @@ def coming_of_age(
     rules: LayerRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The users who pass the age limit after the processing date and by `until`, and on which day."""
-    pairs = latest_pairs(csv, sheet, ["dob", "email"])
+    pairs = latest_pairs(csv, sheet, ["dob", "email"], rules)
     eligible_on = F.col("eligible_on")
     return (
-        computed_once(pairs, birth_date=resolved_birth_date(pairs, rules))
+        pairs.withColumn("birth_date", birth_date_of(pairs))
         .withColumn("eligible_on", birthday(F.col("birth_date"), rules.age_limit + 1))
         .filter(eligible_on > date_literal(clock.processing_date))
         .filter(eligible_on <= date_literal(until))
@@ -52,8 +45,10 @@ def count_demographics(
 
     Users are counted before the code list is joined and the cube multiplies the rows by eight.
     """
-    pairs = latest_pairs(csv, sheet, [*FINAL_FIELDS, "country"])
-    users = reconcile(pairs.filter(qualifies(pairs, clock, rules)), clock, rules, keep=["country"])
+    pairs = latest_pairs(csv, sheet, ["gender", "dob", "country"], rules)
+    users = pairs.filter(qualifies(pairs, clock, rules)).withColumns(
+        {"gender": gender_of(pairs), "age": clock.age(birth_date_of(pairs))}
+    )
     age = F.col("age")
     bands = {f"{rules.age_limit + 1}-29": age < 30, "30-44": age < 45, "45-64": age < 65}
     cells = users.groupBy("country", "gender", first_that_applies(bands, "65+").alias("age_band"))

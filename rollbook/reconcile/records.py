@@ -9,9 +9,8 @@ from rollbook.functions.text import fold_text, null_if_blank
 from rollbook.operators.asof import asof_join
 from rollbook.operators.latest import RECENCY, latest_value
 from rollbook.operators.pairing import SUFFIXES
-from rollbook.plans.counts import from_source
-from rollbook.plans.final import latest_pairs
-from rollbook.sources.tables import with_id
+from rollbook.plans.final import latest_pairs, unusable_date
+from rollbook.sources.tables import from_source, with_id
 
 
 def find_conflicts(csv: DataFrame, sheet: DataFrame) -> DataFrame:
@@ -20,9 +19,9 @@ def find_conflicts(csv: DataFrame, sheet: DataFrame) -> DataFrame:
     Values are normalized first, so `M` against `male` or another date form is no conflict.
     """
     normalizers = {
-        "name": lambda name: fold_text(null_if_blank(name)),
-        "gender": known_gender,
-        "dob": lambda dob: format_stored_date(parse_date(dob)),
+        "name": lambda name: F.nullif(fold_text(name), F.lit("")),
+        "gender": lambda code: F.nullif(code, F.lit(OTHER_GENDER)),
+        "dob": lambda day: F.when(day != unusable_date(), format_stored_date(day)),
     }
     csv_suffix, sheet_suffix = SUFFIXES
     comparisons = [

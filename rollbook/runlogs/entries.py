@@ -53,3 +53,22 @@ def stage_entries(lines: DataFrame) -> DataFrame:
     """The entries that end a stage, once each. Their text is dropped before the shuffle."""
     entries = parse_lines(lines.dropna(subset=["log_id", "line_no"]))
     return entries.filter(F.col("stage").isNotNull()).drop("log_level", "message").distinct()
+
+
+def digest_errors(entries: DataFrame) -> DataFrame:
+    """Failures grouped by stage and `error_kind`: how often, in how many logs, and from when to when.
+
+    The kind is the error's text with every number as `#` and every quoted name as `'?'`.
+    """
+    error = F.get(F.split("message", " failed: ", 2), 1)
+    kind = F.regexp_replace(F.regexp_replace(error, r"'[^']*+'", "'?'"), r"\d+", "#")
+    return (
+        entries.filter(F.col("outcome") == "failed")
+        .groupBy("stage", kind.alias("error_kind"))
+        .agg(
+            F.count("*").alias("failure_count"),
+            F.count_distinct("log_id").alias("log_count"),
+            F.min("logged_at").alias("first_at"),
+            F.max("logged_at").alias("last_at"),
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.runlogs import runs
-from rollbook.runlogs.entries import parse_lines, stage_entries
+from rollbook.runlogs.entries import digest_errors, parse_lines, stage_entries
 from rollbook.sources.tables import read_table
 from rollbook.workspace import materialize
 
@@ -13,6 +13,11 @@ def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lines(read_table(spark, data_dir, "run_logs").distinct())
 
 
+def error_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which errors stop each stage most often, and how many installations they hit."""
+    return digest_errors(parse_lines(read_table(spark, data_dir, "run_logs")).distinct())
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run: when it ran, how it ended, and whether it loaded as many rows as it built."""
     return runs.summarize_runs(stage_entries(read_table(spark, data_dir, "run_logs")))

@@ -33,6 +33,17 @@ LOG_PARSE = rf"""
     FROM counted
 """
 
+ERROR_DIGEST = f"""
+    SELECT stage,
+           regexp_replace(
+               regexp_replace(message[length(stage) + 10:], $$'[^']*'$$, $$'?'$$, 'g'),
+               '[0-9]+', '#', 'g'
+           ) AS error_kind,
+           count(*) AS failure_count, count(DISTINCT log_id) AS log_count,
+           min(logged_at) AS first_at, max(logged_at) AS last_at
+    FROM ({LOG_PARSE}) WHERE outcome = 'failed' GROUP BY stage, error_kind
+"""
+
 _STAGE_ENTRIES = f"(SELECT * FROM ({LOG_PARSE}) WHERE stage IS NOT NULL)"
 
 

@@ -1,14 +1,22 @@
 """A Spark session for the command line and for tests. The library works with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A stream of many small files is otherwise listed with a task per file and read 32 files a task.
+SMALL_FILE_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    "spark.sql.files.openCostInBytes": "128k",
+}
+
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **SMALL_FILE_SETTINGS,
 }
 
 
@@ -20,3 +28,19 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the enclosed work, then put the caller's back."""
+    before = {key: spark.conf.get(key, None) for key in overrides}
+    try:
+        for key, value in overrides.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -20,7 +20,10 @@ PRESENT = "is_present"
 
 
 class KeyedTable:
-    """A table that is changed by numbered batches, each applied once and all or nothing."""
+    """A table that is changed by numbered batches, each applied once and all or nothing.
+
+    Keys must not be null.
+    """
 
     def __init__(
         self,
@@ -69,6 +72,11 @@ class KeyedTable:
         return [self._folders.read([load_id]) for load_id in loads] or [self._folders.read([])]
 
     def _merged(self, batches: Sequence[DataFrame]) -> DataFrame:
-        ordered = [batch.withColumn("_batch", F.lit(place)) for place, batch in enumerate(batches)]
-        newest = latest_rows(reduce(DataFrame.unionByName, ordered), self.keys, ["_batch", PRESENT])
-        return newest.filter(PRESENT).select(*self.schema.names, PRESENT)
+        oldest, *later = batches
+        if not later:
+            return oldest.filter(PRESENT)
+        ordered = [batch.withColumn("_batch", F.lit(place)) for place, batch in enumerate(later)]
+        changes = reduce(DataFrame.unionByName, ordered)
+        untouched = oldest.join(changes.select(*self.keys), self.keys, "left_anti")
+        newest = latest_rows(changes, self.keys, ["_batch", PRESENT]).drop("_batch")
+        return untouched.unionByName(newest).filter(PRESENT).select(*self.schema.names, PRESENT)

@@ -21,6 +21,10 @@ from rollbook.workspace import path_exists
 # A CSV file up to this size is parsed whole in one task; a larger one is split across tasks.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+# How much one task reads. Spark alone would give it 32 small files, and RAW as many tiny ones.
+TASK_BYTES = 64 * 1024 * 1024
+TASK_FILES = 2000
+
 
 def scan_csv_folder(
     spark: SparkSession,
@@ -30,9 +34,9 @@ def scan_csv_folder(
 ) -> Scan:
     """Read a folder of CSV files of any size. A missing folder is a `FileNotFoundError`."""
     listing = list_folder(spark, folder)
-    is_small = F.col("length") <= whole_file_bytes
-    pieces = source.decode(as_files(listing.filter(is_small))).unionByName(empty_files(listing))
-    if not listing.filter(~is_small).isEmpty():
+    small = listing.filter(F.col("length") <= whole_file_bytes)
+    pieces = source.decode(_packed(small)).unionByName(empty_files(listing))
+    if not listing.filter(F.col("length") > whole_file_bytes).isEmpty():
         lines = read_lines(spark, [folder]).filter(F.col("_metadata.file_size") > whole_file_bytes)
         pieces = pieces.unionByName(large_csv_pieces(lines))
     return scan_pieces(pieces, source)
@@ -41,7 +45,7 @@ def scan_csv_folder(
 def scan_workbook_folder(spark: SparkSession, folder: str, source: FileSource = WORKBOOKS) -> Scan:
     """Read the first sheet of each workbook. A missing folder is a `FileNotFoundError`."""
     listing = list_folder(spark, folder)
-    pieces = source.decode(as_files(listing))
+    pieces = source.decode(_packed(listing))
     return scan_pieces(pieces.unionByName(empty_files(listing), allowMissingColumns=True), source)
 
 
@@ -85,6 +89,12 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.text(list(map(_literally, paths)), lineSep="\n", recursiveFileLookup=True)
 
 
+def _packed(listing: DataFrame) -> DataFrame:
+    file_count, total_bytes = listing.agg(F.count("*"), F.sum("length")).first()
+    tasks = max(file_count // TASK_FILES, (total_bytes or 0) // TASK_BYTES)
+    return as_files(listing).coalesce(max(tasks, listing.sparkSession.sparkContext.defaultParallelism))
+
+
 def _existing(spark: SparkSession, folder: str) -> str:
     if not path_exists(spark, folder):
         raise FileNotFoundError(f"Source folder does not exist: {folder}")

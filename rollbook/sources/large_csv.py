@@ -155,13 +155,19 @@ def _whole_records(parsed: DataFrame) -> DataFrame:
 
 def _straddling_records(parsed: DataFrame) -> DataFrame:
     continues, ends_open, index = F.col("continues"), F.col("ends_open"), F.col("index")
+    was_reopened = continues & (index == 0)
     in_order = F.sort_array(F.collect_list(F.struct(*_PLACE, "fragment")))["fragment"]
     return (
         parsed.filter(continues | ends_open)
         .withColumn("last_index", F.size("texts") - 1)
         .select("*", F.posexplode_outer("texts").alias("index", "fragment"))
-        .filter((continues & (index == 0)) | (ends_open & (index == F.col("last_index"))))
-        .withColumn("records_before", F.col("records_before") + index - continues.cast("int"))
+        .filter(was_reopened | (ends_open & (index == F.col("last_index"))))
+        .withColumns(
+            {
+                "records_before": F.col("records_before") + index - continues.cast("int"),
+                "fragment": F.substr("fragment", was_reopened.cast("int") + 1),
+            }
+        )
         .groupBy("file_id", "records_before")
         .agg(F.array(F.array_join(in_order, "")).alias("texts"))
     )

@@ -74,7 +74,7 @@ class Scan:
         )
 
     def rejects(self) -> DataFrame:
-        """What was set aside, with its place, its reason and its fields as `content`.
+        """What was set aside, with its place, its reason and its fields as JSON `content`.
 
         A whole file has no `record_no` and is `unreadable`, has a header `collision` or has
         `no_key`. A record has `extra_fields` or a `bad_id`, which is then given as `id_text`.
@@ -85,7 +85,7 @@ class Scan:
             F.when(is_record(), F.col("record_no")).alias("record_no"),
             "reason",
             "id_text",
-            "content",
+            F.to_json("content").alias("content"),
         )
 
     def set_rejects_aside(self, table: Table) -> DataFrame:

@@ -1,6 +1,6 @@
 """The landed tables: one Parquet file or folder, `<name>.parquet`, per table in a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DoubleType, StructType
 
@@ -16,6 +16,8 @@ from rollbook.schemas import (
     schema_of,
 )
 
+SIDES = ("csv", "sheet")
+
 
 def _landed_records(fields: tuple[str, ...]) -> StructType:
     return schema_of(
@@ -69,6 +71,11 @@ def stack_sources(csv: DataFrame, sheet: DataFrame) -> DataFrame:
     return stack({"csv": csv, "sheet": sheet})
 
 
+def from_source(name: str) -> Column:
+    """Whether a row of the stacked sources came from `csv` or `sheet`."""
+    return F.col("source") == name
+
+
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both landed sources in one table."""
     return stack_sources(*read_sources(spark, data_dir))

@@ -8,12 +8,11 @@ from rollbook.clock import RunClock
 from rollbook.operators.latest import RECENCY, latest_value
 from rollbook.operators.pairing import SUFFIXES
 from rollbook.operators.skew import Salting
-from rollbook.plans.counts import from_source
-from rollbook.plans.final import FINAL_FIELDS, build_final, qualifies, reconcile
+from rollbook.plans.final import FINAL_FIELDS, build_final, cleansed, qualifies, reconcile
 from rollbook.plans.rules import DEFAULT_RULES, LayerRules
 from rollbook.sinks.folders import LoadFolders
 from rollbook.sinks.keyed import PRESENT, KeyedTable
-from rollbook.sources.tables import stack_sources, with_id
+from rollbook.sources.tables import SIDES, from_source, stack_sources, with_id
 from rollbook.streaming.runner import StreamSettings, append_stream, apply_stream
 
 
@@ -51,9 +50,9 @@ def upsert_final_continuously(
     The state is those two records, so an older one that arrives late changes nothing. A user whose
     newest records stop qualifying is deleted and can come back.
     """
-    records = with_id(stack_sources(csv, sheet))
+    records = cleansed(with_id(stack_sources(csv, sheet)), ("source", *RECENCY, *FINAL_FIELDS), rules)
     values, order = F.struct(*FINAL_FIELDS), F.struct(*RECENCY)
-    sides = dict(zip(("csv", "sheet"), SUFFIXES, strict=True))
+    sides = dict(zip(SIDES, SUFFIXES, strict=True))
     newest = records.groupBy("user_id").agg(
         *[latest_value(F.when(from_source(side), values), order).alias(side) for side in sides]
     )

@@ -16,10 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.functions.dates import timestamp_literal
 from rollbook.operators.skew import salted_join
-from rollbook.plans.counts import from_source
 from rollbook.schemas import BIGINT, TIMESTAMP, schema_of
 from rollbook.sinks.folders import LoadFolders, load_number, numbered
-from rollbook.sources.tables import stack_sources, with_id
+from rollbook.sources.tables import from_source, stack_sources, with_id
 from rollbook.streaming.runner import StreamSettings, start_stream
 
 ALERT_SCHEMA = schema_of(row_id=BIGINT, user_id=BIGINT, deadline=TIMESTAMP)

@@ -1,12 +1,12 @@
 """What all streams share: how they read landed records, keep state and commit a batch."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.session import temporary_settings
 from rollbook.sinks.folders import LoadFolders, numbered
 from rollbook.sinks.keyed import KeyedTable
 from rollbook.sources.tables import TABLE_SCHEMAS
@@ -65,7 +65,8 @@ def start_stream(
         overrides["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-    with _while_starting(spark, overrides):
+    # A stream copies the session's settings as it starts.
+    with temporary_settings(spark, overrides):
         return writer.start(checkpointLocation=f"{settings.checkpoint}/stream")
 
 
@@ -85,19 +86,3 @@ def append_stream(
 def apply_stream(changes: DataFrame, table: KeyedTable, settings: StreamSettings) -> StreamingQuery:
     """Apply each batch of changes to the table exactly once."""
     return start_stream(changes, settings, table.apply, table.has)
-
-
-@contextmanager
-def _while_starting(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so the caller's can be put back."""
-    before = {key: spark.conf.get(key, None) for key in overrides}
-    try:
-        for key, value in overrides.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
