@@ -1,174 +1,102 @@
-"""The command line: `load` the layers, `watch` folders, or run a ready-made `query`."""
+"""Cleanse, reconcile and load user records."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from datetime import datetime
-from importlib import import_module
-from types import ModuleType
-
-from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.clock import RunClock
 from rollbook.jobs.audit import LOG_FORMAT, log
-from rollbook.jobs.load import LoadMode, run_load
-from rollbook.plans.rules import DEFAULT_RULES, LayerRules
-from rollbook.schemas import RAW_SCHEMA
+from rollbook.jobs.load import LoadMode
+from rollbook.plans.rules import DEFAULT_RULES
+from rollbook.registry import public_functions, ready_made_queries, ready_made_streams
 from rollbook.session import build_session
-from rollbook.sinks.catalog import CatalogTable
-from rollbook.sinks.folders import FolderTable, LoadFolders
-from rollbook.sinks.jdbc import Database, JdbcTable
-from rollbook.sinks.table import Table
-from rollbook.streaming.files import load_raw_continuously
-from rollbook.streaming.runner import StreamSettings
-
-QUERY_PACKAGES = (
-    "sources",
-    "plans",
-    "jobs",
-    "quality",
-    "reconcile",
-    "matching",
-    "runlogs",
-    "estimates",
-)
-
-_TABLE_HELP = (
-    "A TABLE is a path with a slash for a Parquet folder, jdbc:NAME for a table in the database "
-    "that the spark.rollbook.jdbc.* settings describe, or else a name in the Spark catalog."
-)
+
+_TABLE = {"metavar": "TABLE", "help": "a folder, jdbc:NAME or a name in the Spark catalog"}
+
+# How each parameter of a function in `rollbook.commands` is given on the command line.
+_ARGUMENTS = {
+    "csv_folder": {"help": "the folder of CSV files"},
+    "workbook_folder": {"help": "the folder of workbooks"},
+    "data_dir": {"help": "the folder of landed Parquet tables"},
+    "output": {"help": "the folder in which the job keeps its tables"},
+    "query_name": {"choices": ready_made_queries(), "metavar": "name", "help": "see `list`"},
+    "stream_name": {"choices": ready_made_streams(), "metavar": "name", "help": "see `list`"},
+    "--raw": {**_TABLE, "required": True},
+    "--final": {**_TABLE, "required": True},
+    "--rejects": {**_TABLE, "required": True},
+    "--audit": _TABLE,
+    "--out": _TABLE,
+    "--mode": {"choices": [mode.value for mode in LoadMode], "default": LoadMode.REFRESH},
+    "--age-limit": {"type": int, "default": DEFAULT_RULES.age_limit, "help": "keep older users"},
+    "--csv-names-only": {"action": "store_true", "help": "never take a name from a workbook"},
+    "--run-id": {"required": True, "help": "the same for every attempt at one run"},
+    "--batch-no": {"type": int, "required": True, "help": "must rise from one merge to the next"},
+    "--interval": {"help": 'such as "1 minute"; by default take what has arrived and stop'},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A failure is raised, so the process exits with an error."""
-    options = _parser().parse_args(arguments)
-    options.command(options)
-
-
-def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the `queries` modules, by name."""
-    queries = {}
-    for package in QUERY_PACKAGES:
-        queries |= public_functions(import_module(f"rollbook.{package}.queries"))
-    return queries
-
+    options = vars(_parser().parse_args(arguments))
+    command = options.pop("command", None)
+    if command is None:
+        _print_menu()
+        return
+    if "run_time" in options:
+        run_time, zone = options.pop("run_time"), options.pop("zone")
+        options["clock"] = RunClock(run_time) if run_time else RunClock.at(zone=zone)
+    with _logging_to(options.pop("log_file")):
+        outcome = command(build_session(), **options)
+    if outcome is not None:
+        print(outcome)
 
-def public_functions(module: ModuleType) -> dict[str, Callable]:
-    """The functions that a module defines for others to call, by name."""
-    return {
-        name: function
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
 
-
-def table_at(spark: SparkSession, address: str) -> Table:
-    """The table that a command-line argument names."""
-    if "/" in address:
-        return FolderTable(spark, address)
-    if address.startswith("jdbc:"):
-        return JdbcTable(spark, Database.of_session(spark), address.removeprefix("jdbc:"))
-    return CatalogTable.named(spark, address)
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rollbook", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, function in public_functions("rollbook.commands").items():
+        summary = _summary(function)
+        command = commands.add_parser(name.replace("_", "-"), help=summary, description=summary)
+        command.set_defaults(command=function)
+        for parameter in list(inspect.signature(function).parameters)[1:]:
+            _add_argument(command, parameter)
+        command.add_argument("--log-file", help="a local file for the log, in place of the console")
+    commands.add_parser("list", help="Name the ready-made queries and streams.")
+    return parser
 
 
-def _load(options: argparse.Namespace) -> None:
-    spark = build_session()
-    handlers = [logging.StreamHandler()]
-    if options.log_file:
-        handlers.append(logging.FileHandler(options.log_file, encoding="utf-8"))
-    log.setLevel(logging.INFO)
-    for handler in handlers:
-        handler.setFormatter(logging.Formatter(LOG_FORMAT))
-        log.addHandler(handler)
-    try:
-        report = run_load(
-            spark,
-            options.csv_folder,
-            options.workbook_folder,
-            *(table_at(spark, address) for address in (options.raw, options.final, options.rejects)),
-            mode=options.mode,
-            clock=options.run_time or RunClock.at(zone=options.zone),
-            rules=LayerRules(options.age_limit, name_falls_back=not options.csv_names_only),
-            audit_table=table_at(spark, options.audit) if options.audit else None,
+def _add_argument(command: argparse.ArgumentParser, parameter: str) -> None:
+    if parameter == "clock":
+        command.add_argument(
+            "--run-time", type=datetime.fromisoformat, help="as 2026-02-09T00:00; by default now"
         )
-    finally:
-        for handler in handlers:
-            log.removeHandler(handler)
-            handler.close()
-    print(report)
-
-
-def _watch(options: argparse.Namespace) -> None:
-    spark = build_session()
-    load_raw_continuously(
-        spark,
-        options.csv_folder,
-        options.workbook_folder,
-        LoadFolders(spark, options.raw, RAW_SCHEMA),
-        LoadFolders(spark, options.rejects),
-        StreamSettings(options.checkpoint, options.interval),
-    ).awaitTermination()
-
-
-def _query(options: argparse.Namespace) -> None:
-    spark, query = build_session(), ready_made_queries()[options.name]
-    clock = options.run_time or RunClock.at(zone=options.zone)
-    extras = {"clock": clock} if "clock" in inspect.signature(query).parameters else {}
-    result = query(spark, options.data_dir, **extras)
-    if options.out:
-        print(f"{table_at(spark, options.out).replace(result)} rows written")
+        command.add_argument("--zone", default="UTC", help="the time zone in which now is read")
     else:
-        result.show(truncate=40)
+        name = parameter if parameter in _ARGUMENTS else "--" + parameter.replace("_", "-")
+        command.add_argument(name, **_ARGUMENTS[name])
 
 
-def _list(options: argparse.Namespace) -> None:
-    for name, query in ready_made_queries().items():
-        print(f"{name:<26}{inspect.getdoc(query).splitlines()[0]}")
+def _print_menu() -> None:
+    for kind, functions in (("query", ready_made_queries()), ("stream", ready_made_streams())):
+        for name, function in functions.items():
+            print(f"{kind:<7}{name:<25}{_summary(function)}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("csv_folder")
-    folders.add_argument("workbook_folder")
-    timing = argparse.ArgumentParser(add_help=False)
-    timing.add_argument(
-        "--run-time",
-        type=lambda text: RunClock(datetime.fromisoformat(text)),
-        help="such as 2026-02-09T00:00:00; by default now",
-    )
-    timing.add_argument("--zone", default="UTC", help="the time zone in which now is read")
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
 
-    parser = argparse.ArgumentParser(prog="rollbook", description=__doc__)
-    commands = parser.add_subparsers(required=True)
-
-    load = commands.add_parser(
-        "load", parents=[folders, timing], help="build and load RAW and FINAL", epilog=_TABLE_HELP
-    )
-    for name in ("--raw", "--final", "--rejects"):
-        load.add_argument(name, metavar="TABLE", required=True)
-    load.add_argument("--audit", metavar="TABLE", help="gets a row for each stage")
-    load.add_argument("--mode", choices=[mode.value for mode in LoadMode], default="refresh")
-    load.add_argument("--age-limit", type=int, default=DEFAULT_RULES.age_limit)
-    load.add_argument(
-        "--csv-names-only", action="store_true", help="never take a name from a workbook"
-    )
-    load.add_argument("--log-file", help="a local file to which the log is appended")
-    load.set_defaults(command=_load)
-
-    watch = commands.add_parser("watch", parents=[folders], help="load RAW as files land")
-    for name in ("--raw", "--rejects", "--checkpoint"):
-        watch.add_argument(name, metavar="FOLDER", required=True)
-    watch.add_argument("--interval", help='such as "1 minute"; by default load what is there')
-    watch.set_defaults(command=_watch)
-
-    query = commands.add_parser(
-        "query", parents=[timing], help="run a query over landed tables", epilog=_TABLE_HELP
-    )
-    query.add_argument("name", choices=ready_made_queries(), metavar="name")
-    query.add_argument("data_dir")
-    query.add_argument("--out", metavar="TABLE", help="by default the first rows are shown")
-    query.set_defaults(command=_query)
-
-    commands.add_parser("list", help="name the queries").set_defaults(command=_list)
-    return parser
+
+@contextmanager
+def _logging_to(log_file: str | None) -> Iterator[None]:
+    handler = logging.FileHandler(log_file, "a", "utf-8") if log_file else logging.StreamHandler()
+    handler.setFormatter(logging.Formatter(LOG_FORMAT))
+    log.setLevel(logging.INFO)
+    log.addHandler(handler)
+    with closing(handler):
+        try:
+            yield
+        finally:
+            log.removeHandler(handler)

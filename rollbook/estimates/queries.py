@@ -20,7 +20,7 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many users any two sources share, to judge a join's yield without running it."""
+    """How many users any two sources share, to gauge a join's yield without running it."""
     names = ("branch", "csv", "sheet")
     return sketches.estimate_overlaps(
         {name: read_table(spark, data_dir, f"{name}_users") for name in names}

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.columns import stack
+from rollbook.sources.tables import from_source
 
 # 2^14 registers or samples give a standard error below 1%.
 LOG_SKETCH_SIZE = 14
@@ -52,10 +53,11 @@ def estimate_overlaps(sources: Mapping[str, DataFrame]) -> DataFrame:
     ids = stack({name: rows.select("user_id") for name, rows in sources.items()})
 
     def sketch(name: str) -> Column:
-        return F.theta_sketch_agg(F.when(F.col("source") == name, F.col("user_id")), LOG_SKETCH_SIZE)
+        return F.theta_sketch_agg(F.when(from_source(name), F.col("user_id")), LOG_SKETCH_SIZE)
 
     def overlap(left: str, right: str) -> Column:
-        either = F.theta_sketch_estimate(F.theta_union(sketch(left), sketch(right), LOG_SKETCH_SIZE))
+        union = F.theta_union(sketch(left), sketch(right), LOG_SKETCH_SIZE)
+        either = F.theta_sketch_estimate(union)
         both = F.theta_sketch_estimate(F.theta_intersection(sketch(left), sketch(right)))
         return F.struct(
             F.lit(left).alias("left_source"),
@@ -77,11 +79,14 @@ def estimate_age_quantiles(
         raw.groupBy(*groups)
         .agg(F.count("age").alias("age_count"), ages.alias("ages"))
         .select(*groups, "age_count", F.posexplode("ages").alias("place", "approx_age"))
-        .select(*groups, F.lit(list(percents))[F.col("place")].alias("pct"), "age_count", "approx_age")
+        .withColumn("pct", F.lit(list(percents))[F.col("place")])
+        .select(*groups, "pct", "age_count", "approx_age")
     )
 
 
-def estimate_heavy_values(rows: DataFrame, columns: Sequence[str], share: float = 0.002) -> DataFrame:
+def estimate_heavy_values(
+    rows: DataFrame, columns: Sequence[str], share: float = 0.002
+) -> DataFrame:
     """The values that fill more than `share` of a column's non-null rows.
 
     None is missed, none with under half that share is reported, and counts are off by at most a

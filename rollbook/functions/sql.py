@@ -78,7 +78,7 @@ def latest(table: str) -> str:
 
 
 def edit_distance(left: str, right: str) -> str:
-    """Edits by code point. DuckDB counts bytes, so each letter is first given a one-byte stand-in."""
+    """Edits by code point. DuckDB counts bytes, so each letter first gets a one-byte stand-in."""
     letters = f"list_sort(list_distinct(string_split({left} || {right}, '')))"
 
     def narrowed(text: str) -> str:

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Anything but white space, which is Unicode's separators and the control characters that act as such.
+# Anything but white space: Unicode's separators and the control characters that act as such.
 _VISIBLE = r"[^\pZ\x09-\x0D\x1C-\x1F\x85]"
 
 # Texts that senders write for a missing value. They match exactly, case and padding included.

@@ -3,8 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rollbook.jobs.load import LoadReport
+from rollbook.jobs.load import LoadReport, both_layers
 from rollbook.sinks.folders import LoadFolders
 from rollbook.sinks.table import MissingTableError
 
@@ -31,3 +32,12 @@ class PublishedLayers:
         if not newest:
             raise MissingTableError(f"Nothing has been published to {self.final}")
         return self.raw.read(newest), self.final.read(newest)
+
+    def describe(self) -> DataFrame:
+        """For each layer of the newest release: its rows, its users and its newest load."""
+        totals = (
+            F.count("*").alias("row_count"),
+            F.count_distinct("user_id").alias("user_count"),
+            F.max("load_timestamp").alias("newest_load"),
+        )
+        return both_layers(*(table.agg(*totals) for table in self.read()))

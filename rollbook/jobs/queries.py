@@ -10,17 +10,20 @@ from rollbook.clock import REPORT_CLOCK, RunClock
 from rollbook.jobs.backfill import backfill_final
 from rollbook.jobs.daily import DAY, read_daily_raw, reload_changed_days
 from rollbook.jobs.history import UserHistory
+from rollbook.jobs.incremental import load_new_files
 from rollbook.jobs.load import both_layers, load_layers
 from rollbook.jobs.maintenance import change_set, collapse_reruns, refresh_ages, upsert
 from rollbook.plans.queries import final_latest
 from rollbook.schemas import FINAL_SCHEMA
 from rollbook.sinks.folders import LoadFolders, scratch_table
 from rollbook.sinks.jdbc import Database, JdbcTable
-from rollbook.sources.tables import read_sources, read_table
+from rollbook.sources.scan import CSV_FILES, WORKBOOKS
+from rollbook.sources.tables import read_inbox, read_sources, read_table
 from rollbook.workspace import scratch_folder
 
-# The time of the first of two loads, in the runs that show how late deliveries are taken in.
-EARLIER_CLOCK = RunClock(datetime(2026, 1, 15))
+# Times of a first load, for the runs that go on to take in later deliveries.
+NEW_YEAR_CLOCK = RunClock(datetime(2026, 1, 1))
+MID_JANUARY_CLOCK = RunClock(datetime(2026, 1, 15))
 BACKFILL_CLOCKS = (RunClock(datetime(2025, 12, 9)), RunClock(datetime(2026, 1, 9)), REPORT_CLOCK)
 
 
@@ -31,13 +34,35 @@ def warehouse_load(
     database: Database | None = None,
     table_names: tuple[str, str] = ("USERS_RAW", "USERS_FINAL"),
 ) -> DataFrame:
-    """Load both layers into a SQL database, by default the session's, and read them back."""
-    database = database or Database.of_session(spark)
+    """Load both layers into a SQL database and read them back.
+
+    The database is by default the session's, or for a `local` session without one an embedded one.
+    """
+    database = database or Database.of_session(spark, embed_if_local=True)
     raw, final = (JdbcTable(spark, database, name, split_by="user_id") for name in table_names)
     load_layers(*read_sources(spark, data_dir), raw, final, clock)
     return both_layers(raw.read(), final.read())
 
 
+def incremental_file_load(
+    spark: SparkSession,
+    data_dir: str,
+    clock: RunClock = REPORT_CLOCK,
+    first_load: RunClock = NEW_YEAR_CLOCK,
+) -> DataFrame:
+    """The ledger of every file after three runs: over the early files, all files and all again."""
+    root = scratch_folder(spark, "incremental")
+    raw, ledger = LoadFolders(spark, f"{root}/raw"), LoadFolders(spark, f"{root}/ledger")
+    inbox = dict(zip((CSV_FILES, WORKBOOKS), read_inbox(spark, data_dir), strict=True))
+    is_early = F.col("received_at") < first_load.load_timestamp
+    early = {source: files.filter(is_early) for source, files in inbox.items()}
+    for files, run_clock in ((early, first_load), (inbox, clock), (inbox, clock)):
+        load_new_files(files, raw, ledger, run_clock)
+    return ledger.read().select(
+        "source", "file_id", "run_no", "status", "duplicate_of", "rows_loaded"
+    )
+
+
 def final_upsert(spark: SparkSession, data_dir: str, clock: RunClock = REPORT_CLOCK) -> DataFrame:
     """Merge the current FINAL rows by user id into a copy of the stored table."""
     target = scratch_table(spark, "final", read_table(spark, data_dir, "loaded_final"))
@@ -48,13 +73,13 @@ def final_upsert(spark: SparkSession, data_dir: str, clock: RunClock = REPORT_CL
 def final_change_set(
     spark: SparkSession, data_dir: str, clock: RunClock = REPORT_CLOCK
 ) -> DataFrame:
-    """The inserts, updates and deletes that bring the last loaded FINAL in step with the sources."""
+    """The inserts, updates and deletes that bring the last FINAL load in step with the sources."""
     loaded = read_table(spark, data_dir, "loaded_final")
     return change_set(loaded, final_latest(spark, data_dir, clock))
 
 
 def user_history(
-    spark: SparkSession, data_dir: str, first_load: RunClock = EARLIER_CLOCK
+    spark: SparkSession, data_dir: str, first_load: RunClock = MID_JANUARY_CLOCK
 ) -> DataFrame:
     """Each user's record versions, built from the early deliveries and updated with the rest."""
     records = read_table(spark, data_dir, "csv_users")
@@ -69,7 +94,7 @@ def raw_day_reload(
     spark: SparkSession,
     data_dir: str,
     clock: RunClock = REPORT_CLOCK,
-    first_load: RunClock = EARLIER_CLOCK,
+    first_load: RunClock = MID_JANUARY_CLOCK,
 ) -> DataFrame:
     """Load RAW by export day twice, and show for each day its size and which load last wrote it."""
     sources, path = read_sources(spark, data_dir), scratch_folder(spark, "daily-raw")

@@ -27,7 +27,8 @@ FINAL_UPSERT = f"""
 FINAL_CHANGE_SET = f"""
     WITH stored AS (
         SELECT * FROM loaded_final
-        WHERE user_id IS NOT NULL AND load_timestamp = (SELECT max(load_timestamp) FROM loaded_final)
+        WHERE user_id IS NOT NULL
+          AND load_timestamp = (SELECT max(load_timestamp) FROM loaded_final)
     ), compared AS (
         SELECT user_id, n.name, n.email, n.gender, n.dob,
                CASE WHEN count(o.user_id) = 0 THEN 'insert'

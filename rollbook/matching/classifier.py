@@ -20,7 +20,7 @@ REGULARIZATION = 1e-3
 
 
 def compare_pairs(pairs: DataFrame, csv: DataFrame, sheet: DataFrame) -> DataFrame:
-    """Add the `evidence` of the records that `csv_row_id` and `sheet_row_id` name; ids play no part.
+    """Add the `evidence` from the traits of the records that `csv_row_id` and `sheet_row_id` name.
 
     A pair that names a missing record is left out.
     """
@@ -31,7 +31,8 @@ def compare_pairs(pairs: DataFrame, csv: DataFrame, sheet: DataFrame) -> DataFra
         joined = salted_join(compared, wanted, [key], salting=Salting(hot_keys(pairs, [key])))
         person = F.struct("name", *TRAITS)
         compared = describe_people(joined).select(*compared.columns, person.alias(side))
-    return compared.select(*pairs.columns, _evidence(F.col("csv"), F.col("sheet")).alias("evidence"))
+    evidence = _evidence(F.col("csv"), F.col("sheet"))
+    return compared.select(*pairs.columns, evidence.alias("evidence"))
 
 
 def train_matcher(labelled: DataFrame, model_folder: str) -> None:
@@ -45,7 +46,7 @@ def train_matcher(labelled: DataFrame, model_folder: str) -> None:
     prior = labelled.sparkSession.range(2).select(
         _evidence(no_person, no_person), F.col("id").cast("double"), F.lit(1)
     )
-    examples = counted.union(prior).repartition(1).sortWithinPartitions("evidence", "label", "weight")
+    examples = counted.union(prior).repartition(1).sortWithinPartitions(*counted.columns)
     learner = LogisticRegression(weightCol="weight", regParam=REGULARIZATION, tol=1e-5)
     learner.fit(_with_features(examples)).save(model_folder)
 
@@ -66,7 +67,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def _evidence(a: Column, b: Column) -> Column:
-    """A 1 for the outcome of each comparison and a 0 for its others; all 0 if a trait is missing."""
+    """A 1 for each comparison's outcome and a 0 for its others; all 0 if the trait is missing."""
 
     def is_typo(trait: str) -> Column:
         return F.levenshtein(a[trait], b[trait], NAME_TYPO_EDITS) >= 0

@@ -15,7 +15,7 @@ from rollbook.quality.spellings import with_country_code
 from rollbook.sources.tables import with_id
 from rollbook.workspace import materialize
 
-# The overall shares weigh as much as this many users. Below 1 they never overturn a city's majority.
+# The overall shares weigh as this many users. Below 1 they never overturn a city's majority.
 PRIOR_USERS = 0.5
 
 
@@ -39,7 +39,7 @@ def train_country_model(users: DataFrame) -> DataFrame:
     counts = materialize(users.groupBy("city", "known_code").agg(F.count("*").alias("users")))
     everyone = counts.agg(F.sum("users")).scalar()
     totals = counts.groupBy("known_code").agg(F.sum("users").alias("code_users"))
-    shares = materialize(totals.select("known_code", (F.col("code_users") / everyone).alias("share")))
+    shares = materialize(totals.withColumn("share", F.col("code_users") / everyone))
 
     seen = lookup_join(counts.filter(F.col("city").isNotNull()), shares, ["known_code"])
     unseen = shares.withColumn("users", F.lit(0))

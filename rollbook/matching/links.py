@@ -23,14 +23,10 @@ def propose_ids(csv: DataFrame, sheet: DataFrame, max_edits: int = 2) -> DataFra
     distinct names, so repeated records and placeholder names or dates do not multiply the work.
     """
     keyless = _named_and_dated(csv.filter(F.col("user_id").isNull())).select("row_id", *_PERSON)
-    known = materialize(
-        _named_and_dated(with_id(sheet))
-        .select("birth_date", F.col("spelling").alias("candidate"), "user_id")
-        .distinct()
-    )
+    bearers = materialize(_bearers(_named_and_dated(with_id(sheet))))
     near = near_matches(
         materialize(keyless.select(*_PERSON).distinct()),
-        materialize(known.select(*_CANDIDATE).distinct()),
+        materialize(bearers.select(*_CANDIDATE).distinct()),
         "spelling",
         "candidate",
         max_edits,
@@ -38,9 +34,11 @@ def propose_ids(csv: DataFrame, sheet: DataFrame, max_edits: int = 2) -> DataFra
     )
     nearest = F.min(F.struct(F.col("distance").alias("edit_distance"), "user_id", "tied_users"))
     proposals = (
-        salted_join(materialize(near), known, _CANDIDATE)
+        salted_join(materialize(near), bearers, _CANDIDATE)
+        .select(*_PERSON, "distance", "user_id", "users")
+        .distinct()
         .groupBy(*_PERSON, "distance")
-        .agg(F.min("user_id").alias("user_id"), F.count_distinct("user_id").alias("tied_users"))
+        .agg(F.min("user_id").alias("user_id"), F.sum("users").alias("tied_users"))
         .groupBy(*_PERSON)
         .agg(nearest.alias("nearest"))
         .select(*_PERSON, "nearest.*")
@@ -86,6 +84,23 @@ def cluster_by_address(accounts: DataFrame, max_sharers: int = 20) -> DataFrame:
     )
 
 
+def _bearers(people: DataFrame) -> DataFrame:
+    """Who bears each `candidate` name: rows that stand for a number of `users` under the least id.
+
+    All users who have only that name for the date share one row, so a placeholder name stays small.
+    A user with several names has a row under each, by which a tie can count them just once.
+    """
+    user = ["birth_date", "user_id"]
+    named = materialize(people.select(*user, F.col("spelling").alias("candidate")))
+    names = named.groupBy(*user).agg((F.min("candidate") < F.max("candidate")).alias("has_several"))
+    return (
+        salted_join(named, names, user, "left")
+        .groupBy(*_CANDIDATE, F.when(F.col("has_several"), F.col("user_id")))
+        .agg(F.min("user_id").alias("user_id"), F.count_distinct("user_id").alias("users"))
+        .select(*_CANDIDATE, "user_id", "users")
+    )
+
+
 def _named_and_dated(records: DataFrame) -> DataFrame:
     people = computed_once(
         records, birth_date=parse_date(F.col("dob")), spelling=fold_text(F.col("name"))

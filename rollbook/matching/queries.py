@@ -42,11 +42,13 @@ def match_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_without_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV record's likeliest workbook record by name, gender and birth date, if it has one."""
     csv, sheet = (
-        describe_people(source).select("row_id", *TRAITS) for source in read_sources(spark, data_dir)
+        describe_people(source).select("row_id", *TRAITS)
+        for source in read_sources(spark, data_dir)
     )
     csv, sheet_people = materialize(csv), unsupervised.distinct_people(sheet)
     pair_counts = unsupervised.count_agreements(unsupervised.distinct_people(csv), sheet_people)
-    partners = unsupervised.best_partners(csv, sheet_people, unsupervised.LinkModel.fit(pair_counts))
+    model = unsupervised.LinkModel.fit(pair_counts)
+    partners = unsupervised.best_partners(csv, sheet_people, model)
     return partners.withColumnsRenamed({"row_id": "csv_row_id", "partner_id": "sheet_row_id"})
 
 

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.ordered import BLOCK, WHOLE_GROUP, fold_in_order, previous, with_time_blocks
+from rollbook.operators.ordered import (
+    BLOCK,
+    fold_in_order,
+    previous,
+    with_time_blocks,
+    without_blocks,
+)
 from rollbook.operators.skew import Salting, hot_keys, salted_join
 
 
@@ -26,8 +32,8 @@ def asof_join(
     is_hot = hot.contains([key])
     version, rank = F.col(alias), F.col(alias)[tie_break]
 
-    ordinary = timeline.filter(~is_hot).withColumns(
-        {"_is_row": version.isNull(), "_rank": rank, BLOCK: F.lit(WHOLE_GROUP)}
+    ordinary = without_blocks(timeline.filter(~is_hot)).withColumns(
+        {"_is_row": version.isNull(), "_rank": rank}
     )
     joined = (
         fold_in_order(ordinary, [key], [time, "_is_row", "_rank"], _current=previous(version))

@@ -41,7 +41,9 @@ def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINK
             "node", F.coalesce("label", "leader").alias("label")
         )
 
-    totals = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    totals = labels.groupBy("label").agg(
+        F.min("node").alias("component"), F.count("*").alias("size")
+    )
     return lookup_join(labels, materialize(totals), ["label"], "inner").drop("label")
 
 

@@ -58,7 +58,8 @@ def near_matches(
         sides = (probes, candidates)
         settled.append([lookup_join(side, crowded, bucket, "left_anti") for side in sides])
         probes, candidates = (
-            materialize(lookup_join(side, crowded, bucket, "left_semi").distinct()) for side in sides
+            materialize(lookup_join(side, crowded, bucket, "left_semi").distinct())
+            for side in sides
         )
 
     left, right = (reduce(DataFrame.unionByName, side).drop("_rest") for side in zip(*settled))
@@ -80,6 +81,7 @@ def _file(rows: DataFrame, cuts: Sequence[tuple[int, int, int]], max_edits: int)
     options = ", ".join(f"struct({segment}, {shift}, {growth})" for segment, shift, growth in cuts)
     rest, segment, start, size = map(F.col, ("_rest", "_segment", "_start", "_size"))
     match_length = F.col("_length") - F.col("_growth")
+    piece = rest.substr(start + 1, size)
 
     def boundary(number: Column) -> Column:
         return F.floor(number * match_length / (max_edits + 1)).cast("int")
@@ -96,7 +98,7 @@ def _file(rows: DataFrame, cuts: Sequence[tuple[int, int, int]], max_edits: int)
         .filter((match_length >= 0) & (start >= 0) & (start + size <= F.col("_length")))
         .withColumns(
             {
-                "_bucket": F.xxhash64("_bucket", match_length, segment, rest.substr(start + 1, size)),
+                "_bucket": F.xxhash64("_bucket", match_length, segment, piece),
                 "_rest": F.concat(F.left(rest, start), F.substr(rest, start + size + 1)),
             }
         )
@@ -118,4 +120,5 @@ def _crowded(
     candidate_count = F.count("length").cast("double")
     pair_count = (F.count("*") - candidate_count) * candidate_count
     is_crowded = (pair_count > comparisons_per_text * F.count("*")) & (F.max("length") > max_edits)
-    return entries.groupBy(*bucket).agg(is_crowded.alias("crowded")).filter("crowded").select(*bucket)
+    verdicts = entries.groupBy(*bucket).agg(is_crowded.alias("crowded"))
+    return verdicts.filter("crowded").select(*bucket)

@@ -17,15 +17,22 @@ from rollbook.functions.dates import micros_between, timestamp_literal
 from rollbook.operators.latest import latest_value
 from rollbook.operators.skew import HotKeys, slice_budget
 
-# The column that numbers a group's blocks. It must never fall as the order rises.
+# The column that numbers a group's blocks. It must never fall as the order rises, and is null
+# throughout a group that is not cut and therefore needs no summaries.
 BLOCK = "_block"
-# The block of a group that is not cut and therefore needs no summaries.
-WHOLE_GROUP = -1
 
 
 @dataclass(frozen=True)
 class Fold:
-    """A window function in the parts from which it can be assembled block by block."""
+    """A window function in the parts from which it can be assembled block by block.
+
+    Attributes:
+        within_block: The function over the rows of the row's own block.
+        contribution: What each row gives to its block's summary.
+        summarize: Aggregates a block's contributions, given with their order, into its summary.
+        across_blocks: What a block needs to know from the summaries of its group.
+        combine: Joins the results of `within_block` and `across_blocks`.
+    """
 
     within_block: Callable[[WindowSpec], Column]
     contribution: Callable[[WindowSpec], Column]
@@ -113,24 +120,36 @@ def fold_in_order(
     in_block = Window.partitionBy(*block_keys).orderBy(*order)
     over_blocks = Window.partitionBy(*keys).orderBy(BLOCK)
     carries = {f"_carried_{name}": fold for name, fold in folds.items()}
+    summaries = [
+        fold.summarize(F.col(name), F.struct(*order)).alias(name) for name, fold in carries.items()
+    ]
+    from_other_blocks = {
+        name: fold.across_blocks(F.col(name), over_blocks) for name, fold in carries.items()
+    }
+    combined = {
+        name: fold.combine(F.col(name), F.col(f"_carried_{name}")) for name, fold in folds.items()
+    }
 
     carried = (
-        rows.filter(F.col(BLOCK) != WHOLE_GROUP)
+        rows.filter(F.col(BLOCK).isNotNull())
         .withColumns({name: fold.contribution(in_block) for name, fold in carries.items()})
         .groupBy(*block_keys)
-        .agg(*[f.summarize(F.col(name), F.struct(*order)).alias(name) for name, f in carries.items()])
-        .withColumns({name: f.across_blocks(F.col(name), over_blocks) for name, f in carries.items()})
+        .agg(*summaries)
+        .withColumns(from_other_blocks)
     )
     return (
         rows.withColumns({name: fold.within_block(in_block) for name, fold in folds.items()})
         .join(carried, block_keys, "left")
-        .withColumns(
-            {name: f.combine(F.col(name), F.col(f"_carried_{name}")) for name, f in folds.items()}
-        )
+        .withColumns(combined)
         .drop(*carries)
     )
 
 
+def without_blocks(rows: DataFrame) -> DataFrame:
+    """Leave every group whole, for rows among which no key is hot."""
+    return rows.withColumn(BLOCK, F.lit(None).cast("int"))
+
+
 def with_position_blocks(rows: DataFrame, position: str) -> DataFrame:
     """Cut groups that are ordered by a counter, such as a line number.
 
@@ -144,17 +163,16 @@ def with_position_blocks(rows: DataFrame, position: str) -> DataFrame:
 def with_time_blocks(rows: DataFrame, keys: Sequence[str], time: str, hot: HotKeys) -> DataFrame:
     """Cut the hot groups at quantiles of their times, so that bursts are split as well."""
     if not hot:
-        return rows.withColumn(BLOCK, F.lit(WHOLE_GROUP))
+        return without_blocks(rows)
     since_epoch = micros_between(timestamp_literal(datetime(1970, 1, 1)), F.col(time))
     timed = rows.withColumn("_instant", F.when(hot.contains(keys), since_epoch.cast("double")))
     blocks = slice_budget(rows.sparkSession)
     ranks = [step / blocks for step in range(1, blocks)]
     cuts = sorted({0.0, *timed.approxQuantile("_instant", ranks, 0.25 / blocks)})
     bucketizer = Bucketizer(
-        splits=[-float("inf"), *cuts, float("inf")], inputCol="_instant", outputCol="_bucket"
+        splits=[-float("inf"), *cuts, float("inf")], inputCol="_instant", outputCol=BLOCK
     )
-    block = F.coalesce(F.col("_bucket").cast("int"), F.lit(WHOLE_GROUP))
-    return bucketizer.transform(timed).withColumn(BLOCK, block).drop("_instant", "_bucket")
+    return bucketizer.transform(timed).withColumn(BLOCK, F.col(BLOCK).cast("int")).drop("_instant")
 
 
 def _before(window: WindowSpec) -> WindowSpec:

@@ -26,7 +26,9 @@ def qualifying_pairs(is_adult: Column) -> Column:
     return by_own_date + by_partner_date
 
 
-def layer_sizes(records: DataFrame, clock: RunClock, rules: LayerRules = DEFAULT_RULES) -> DataFrame:
+def layer_sizes(
+    records: DataFrame, clock: RunClock, rules: LayerRules = DEFAULT_RULES
+) -> DataFrame:
     """The `row_count` that each `layer` will have, from one pass over the stacked sources."""
     pairs = qualifying_pairs(F.col("is_adult"))
     joins = F.lit(rules.match_null_keys) | F.col("user_id").isNotNull()

@@ -40,7 +40,7 @@ def final_latest(spark: SparkSession, data_dir: str, clock: RunClock = REPORT_CL
 def final_other_layout(
     spark: SparkSession, data_dir: str, clock: RunClock = REPORT_CLOCK
 ) -> DataFrame:
-    """FINAL from the branch extract, which has no gender, an email and timestamps as birth dates."""
+    """FINAL from the branch extract, which has an email, timestamps as dob and no gender."""
     branch = with_row_id(read_table(spark, data_dir, "branch_users"))
     return build_final(branch, read_table(spark, data_dir, "sheet_users"), clock)
 
@@ -53,7 +53,7 @@ def final_null_keys_matched(
 
 
 def layer_counts(spark: SparkSession, data_dir: str, clock: RunClock = REPORT_CLOCK) -> DataFrame:
-    """How many rows each layer will have, without building it: the figure to check a load against."""
+    """How many rows each layer will have, without building it, to check a load against."""
     return layer_sizes(read_records(spark, data_dir), clock)
 
 

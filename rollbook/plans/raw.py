@@ -44,6 +44,7 @@ def trace_cleansing(
 ) -> DataFrame:
     """Every step from a record's gender and dob to what is stored, to answer "why this value?"."""
     gender, birth_date = F.col("gender"), F.col("birth_date")
+    age = clock.age(birth_date)
     return records.withColumn("birth_date", parse_date(F.col("dob"), rules.date_forms)).select(
         "source",
         "row_id",
@@ -53,8 +54,8 @@ def trace_cleansing(
         F.col("dob").alias("dob_text"),
         birth_date,
         format_stored_date(birth_date).alias("stored_dob"),
-        clock.age(birth_date).alias("age"),
-        F.coalesce(clock.is_older_than(birth_date, rules.age_limit), F.lit(False)).alias("is_adult"),
+        age.alias("age"),
+        F.coalesce(age > rules.age_limit, F.lit(False)).alias("is_adult"),
     )
 
 

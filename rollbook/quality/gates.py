@@ -45,7 +45,9 @@ def with_broken_rules(records: DataFrame, clock: RunClock) -> DataFrame:
     return computed_once(dated, reasons=reasons).drop("_birth_date")
 
 
-def validate_records(records: DataFrame, passing: Table, quarantine: Table, clock: RunClock) -> None:
+def validate_records(
+    records: DataFrame, passing: Table, quarantine: Table, clock: RunClock
+) -> None:
     """Write each record to exactly one table: as it is, or to the quarantine with its `reasons`."""
     checked = with_broken_rules(records, clock)
     passing.replace(checked.filter(F.col("reasons") == "").drop("reasons"))

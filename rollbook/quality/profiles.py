@@ -17,14 +17,15 @@ from rollbook.functions.text import fold_text, text_shape, trim_space
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per text column: nulls, blanks, distinct values, length and the commonest value."""
     value, count = F.col("value"), F.col("count")
-    counted = rows.unpivot([], list(columns), "column_name", "value").groupBy("column_name", "value")
+    cells = rows.unpivot([], list(columns), "column_name", "value")
     # A row without weight for each column keeps it in the report of an empty table.
     placeholders = rows.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(columns))), F.lit(None).cast("string"), F.lit(0)
     )
     commonest = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rank"), value)))
     return (
-        counted.count()
+        cells.groupBy("column_name", "value")
+        .count()
         .union(placeholders)
         .groupBy("column_name")
         .agg(
@@ -44,8 +45,9 @@ def count_gender_spellings(records: DataFrame) -> DataFrame:
     counted = records.groupBy("source", "gender").count()
     sizes = counted.groupBy("source").agg(F.sum("count").alias("source_rows"))
     size_of = sizes.agg(F.map_from_entries(F.collect_list(F.struct(*sizes.columns)))).scalar()
+    spelling = F.coalesce(fold_text(F.col("gender")), F.lit(""))
     return (
-        counted.groupBy("source", F.coalesce(fold_text(F.col("gender")), F.lit("")).alias("spelling"))
+        counted.groupBy("source", spelling.alias("spelling"))
         .agg(F.sum("count").alias("row_count"))
         .select(
             "source",
@@ -58,7 +60,7 @@ def count_gender_spellings(records: DataFrame) -> DataFrame:
 
 
 def count_dob_shapes(records: DataFrame) -> DataFrame:
-    """Each source's written shapes of birth dates, with how many of them parse and to which years."""
+    """Each source's written shapes of birth dates, with how many parse and to which years."""
     dob, year = F.col("dob"), F.col("year")
     return (
         records.filter(dob.isNotNull())

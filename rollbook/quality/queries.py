@@ -26,7 +26,7 @@ def delivery_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deliveries that only repeat an earlier one under new ids, and so multiply FINAL's rows."""
+    """The deliveries that repeat an earlier one under new ids, and so multiply FINAL's rows."""
     return gates.find_resent_deliveries(read_records(spark, data_dir))
 
 

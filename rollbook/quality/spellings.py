@@ -47,7 +47,8 @@ def standard_spellings(rows: DataFrame, name: str, dominance: int = 10) -> DataF
     best = F.min(F.struct(-F.col("candidate_rows"), "candidate"))["candidate"]
     repairs = (
         near_matches(spellings, common, "spelling", "candidate", max_edits=1)
-        .filter((F.col("distance") == 1) & (F.col("candidate_rows") >= dominance * F.col("row_count")))
+        .filter(F.col("distance") == 1)
+        .filter(F.col("candidate_rows") >= dominance * F.col("row_count"))
         .groupBy("spelling")
         .agg(best.alias("repaired"))
     )

@@ -160,7 +160,8 @@ DOB_DAY_MONTH_REPAIR = f"""
     )
     SELECT row_id, delivery_id,
            CASE WHEN day_votes > month_votes THEN 'day_first'
-                WHEN day_votes < month_votes THEN 'month_first' ELSE 'unknown' END AS delivery_order,
+                WHEN day_votes < month_votes THEN 'month_first'
+                ELSE 'unknown' END AS delivery_order,
            CASE WHEN by_day IS NULL THEN by_month
                 WHEN by_month IS NULL OR by_month = by_day OR day_votes > month_votes THEN by_day
                 WHEN day_votes < month_votes THEN by_month END AS birth_date

@@ -22,7 +22,7 @@ def coming_of_age(
     until: date,
     rules: LayerRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The users who pass the age limit after the processing date and by `until`, and on which day."""
+    """The users who pass the age limit after the processing date and by `until`, with the day."""
     pairs = latest_pairs(csv, sheet, ["dob", "email"], rules)
     eligible_on = F.col("eligible_on")
     return (
@@ -57,6 +57,9 @@ def count_demographics(
     return (
         standardize_countries(counted, country_codes)
         .cube(*dimensions)
-        .agg(F.sum("users").alias("user_count"), (F.sum("years") / F.sum("users")).alias("mean_age"))
+        .agg(
+            F.sum("users").alias("user_count"),
+            (F.sum("years") / F.sum("users")).alias("mean_age"),
+        )
         .fillna(TOTAL, dimensions)
     )

@@ -36,12 +36,14 @@ FIELD_CONFLICTS = f"""
 """
 
 GOLDEN_RECORD = f"""
-    SELECT user_id, {_best("name")} AS name, coalesce({_best("code", "code <> 'O'")}, 'O') AS gender,
+    SELECT user_id, {_best("name")} AS name,
+           coalesce({_best("code", "code <> 'O'")}, 'O') AS gender,
            {stored_text(_best("born", "born IS NOT NULL"))} AS dob, {_best("city")} AS city,
            {_best("email")} AS email, {_best("country")} AS country,
            {_best("source", "born IS NOT NULL")} AS dob_source
     FROM (
-        SELECT *, {gender_code("gender")} AS code, {birth_date("dob")} AS born FROM {STACKED_SOURCES}
+        SELECT *, {gender_code("gender")} AS code, {birth_date("dob")} AS born
+        FROM {STACKED_SOURCES}
     )
     WHERE user_id IS NOT NULL GROUP BY user_id
 """

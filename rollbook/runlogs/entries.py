@@ -39,11 +39,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         count = F.regexp_extract(message, rf"(?:Rows|{label}): (\d+)", 1).try_cast("bigint")
         return F.when((outcome == "ok") & stage.isin(own_stage, "load"), count)
 
-    succeeded = F.substring_index(message, " ", 2).endswith("ok")
     first_word = F.substring_index(message, " ", 1)
+    second_word = F.regexp_extract(message, r" (\w+)", 1)
     return (
         computed_once(entries, stage=F.when(message.rlike(_STAGE_MESSAGE), first_word))
-        .withColumn("outcome", F.when(stage.isNotNull(), F.when(succeeded, "ok").otherwise("failed")))
+        .withColumn("outcome", F.when(stage.isNotNull(), second_word))
         .withColumns({"raw_rows": reported("raw", "RAW"), "final_rows": reported("final", "FINAL")})
         .drop("line_text")
     )
@@ -56,7 +56,7 @@ def stage_entries(lines: DataFrame) -> DataFrame:
 
 
 def digest_errors(entries: DataFrame) -> DataFrame:
-    """Failures grouped by stage and `error_kind`: how often, in how many logs, and from when to when.
+    """Failures by stage and `error_kind`: how often, in how many logs, and from when to when.
 
     The kind is the error's text with every number as `#` and every quoted name as `'?'`.
     """

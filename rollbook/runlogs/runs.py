@@ -87,7 +87,7 @@ def time_stages(entries: DataFrame) -> DataFrame:
 
 
 def find_failure_streaks(runs: DataFrame) -> DataFrame:
-    """One row per stretch of consecutive runs that were not `ok`, with the good run that ended it."""
+    """One row per stretch of runs that were not `ok`, with the good run that ended it."""
     start_line, is_ok = F.col("start_line"), F.col("status") == "ok"
     started_at = F.min_by("started_at", start_line)
     recovered_at = F.max(F.when(is_ok, F.col("started_at")))

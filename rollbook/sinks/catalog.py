@@ -50,11 +50,8 @@ class CatalogTable(Table):
         return self._save(rows, "append")
 
     def _save(self, rows: DataFrame, mode: str) -> int:
-        return counted_write(
+        observed = counted_write(
             rows, lambda out: out.write.saveAsTable(str(self), self.format, mode, **self.options)
         )
-
-
-def as_table(spark: SparkSession, target: Table | str) -> Table:
-    """The table itself, or the catalog table of that name."""
-    return CatalogTable.named(spark, target) if isinstance(target, str) else target
+        # Connectors that write through an RDD let no rows be observed.
+        return observed or rows.count()

@@ -46,6 +46,17 @@ class LoadFolders:
         markers = matching_paths(self.spark, f"{self.path}/load=*/{_MARKER}")
         return sorted(marker.split("/")[-2].removeprefix("load=") for marker in markers)
 
+    def current_loads(self) -> list[str]:
+        """The last `FULL` load, if there is one, and the loads after it."""
+        loads = self.loads()
+        full = [place for place, load_id in enumerate(loads) if load_id.endswith(FULL)]
+        return loads[max(full, default=0) :]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of the loads before the last `FULL` one. Nothing here ever removes them."""
+        current = self.current_loads()
+        return [self.folder(load_id) for load_id in self.loads() if load_id < current[0]]
+
     def next_load(self) -> str:
         """The id after that of the last complete load, in a table whose loads are numbered."""
         return numbered(max(map(load_number, self.loads()), default=0) + 1)
@@ -104,7 +115,7 @@ class FolderTable(Table):
         return bool(self._folders.loads())
 
     def read(self) -> DataFrame:
-        return self._folders.read(current_loads(self._folders.loads()))
+        return self._folders.read(self._folders.current_loads())
 
     def replace(self, rows: DataFrame) -> int:
         return self._folders.write(self._folders.next_load() + FULL, rows)
@@ -117,8 +128,7 @@ class FolderTable(Table):
 
     def superseded_folders(self) -> list[str]:
         """The folders that are no longer part of the table."""
-        loads = self._folders.loads()
-        return [self._folders.folder(old) for old in loads[: -len(current_loads(loads))]]
+        return self._folders.superseded_folders()
 
 
 def load_number(load_id: str) -> int:
@@ -126,12 +136,6 @@ def load_number(load_id: str) -> int:
     return int(load_id.partition("-")[0])
 
 
-def current_loads(load_ids: list[str]) -> list[str]:
-    """The last full load, if there is one, and the loads after it."""
-    full = [place for place, load_id in enumerate(load_ids) if load_id.endswith(FULL)]
-    return load_ids[max(full, default=0) :]
-
-
 def scratch_table(spark: SparkSession, purpose: str, rows: DataFrame | None = None) -> FolderTable:
     """A new table in the shared folder, holding `rows` if they are given."""
     table = FolderTable(spark, scratch_folder(spark, purpose))

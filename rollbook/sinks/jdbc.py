@@ -12,11 +12,13 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, fields, replace
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.columns import lower_case_headers, normalize_headers
 from rollbook.sinks.table import Table
+from rollbook.workspace import scratch_folder
 
 SETTINGS_PREFIX = "spark.rollbook.jdbc."
 STAGING_ATTEMPTS = 3
@@ -42,19 +44,20 @@ class Database:
     rename_statement: str = "ALTER TABLE {table} RENAME TO {name}"
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> Database:
+    def of_session(cls, spark: SparkSession, embed_if_local: bool = False) -> Database:
         """The database that the session's `spark.rollbook.jdbc.*` settings describe.
 
         A setting that is not named like an attribute, such as `user`, becomes an option. Without
-        any settings a `local` session gets an embedded database.
+        any settings, `embed_if_local` gives a session in one process a new embedded database.
         """
         settings = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        if not settings and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            return cls.embedded("rollbook")
+        in_one_process = re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master)
+        if embed_if_local and in_one_process and not settings:
+            return cls.embedded(urlsplit(scratch_folder(spark, "database")).path)
         if "url" not in settings:
             raise ValueError(f"Set {SETTINGS_PREFIX}url to a database that all executors can reach")
         attributes = {
@@ -65,10 +68,10 @@ class Database:
         return cls(**attributes, options=settings)
 
     @classmethod
-    def embedded(cls, name: str, schema: str | None = None) -> Database:
-        """An in-memory Derby database, which ships with Spark. Only a `local` session can use it."""
+    def embedded(cls, folder: str, schema: str | None = None) -> Database:
+        """A Derby database, which ships with Spark. Only the process that opens it can use it."""
         return cls(
-            f"jdbc:derby:memory:{name};create=true",
+            f"jdbc:derby:{folder};create=true",
             schema,
             rename_statement="RENAME TABLE {table} TO {name}",
         )
@@ -105,10 +108,7 @@ class JdbcTable(Table):
             key = self._quote(self.split_by.upper())
             parts = min(self.database.max_connections, self.spark.sparkContext.defaultParallelism)
             predicates = [f"ABS(MOD(COALESCE({key}, 0), {parts})) = {n}" for n in range(parts)]
-        rows = self.spark.read.jdbc(
-            self.database.url, self._sql_name(), predicates=predicates, properties=self._options()
-        )
-        return lower_case_headers(rows)
+        return lower_case_headers(self._stored(predicates))
 
     def replace(self, rows: DataFrame) -> int:
         with self._staged(rows) as (staging, row_count):
@@ -120,12 +120,16 @@ class JdbcTable(Table):
         return row_count
 
     def _add(self, rows: DataFrame) -> int:
-        stored = self.spark.read.jdbc(self.database.url, self._sql_name(), properties=self._options())
-        columns = ", ".join(map(self._quote, stored.columns))
+        columns = ", ".join(map(self._quote, self._stored().columns))
         with self._staged(rows) as (staging, row_count):
             self._execute(f"INSERT INTO {self._sql_name()} ({columns}) SELECT * FROM {staging}")
         return row_count
 
+    def _stored(self, predicates: list[str] | None = None) -> DataFrame:
+        return self.spark.read.jdbc(
+            self.database.url, self._sql_name(), predicates=predicates, properties=self._options()
+        )
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
         """The SQL name and the size of a new table that holds each of `rows` exactly once."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from rollbook.operators.latest import latest_rows
-from rollbook.sinks.folders import FULL, LoadFolders, current_loads, numbered
+from rollbook.sinks.folders import FULL, LoadFolders, numbered
 
 # The column of a change that is true for a row to store and false for a key to delete.
 PRESENT = "is_present"
@@ -55,7 +55,7 @@ class KeyedTable:
         if self.has(batch_no):
             return
         changes = changes.select(*self.schema.names, PRESENT)
-        if len(current_loads(self._folders.loads())) < self.fold_every:
+        if len(self._folders.current_loads()) < self.fold_every:
             self._folders.write(numbered(batch_no), changes)
         else:
             folded = self._merged([*self._current_changes(), changes])
@@ -67,8 +67,12 @@ class KeyedTable:
         stores = new.withColumn(PRESENT, F.lit(True))
         self.apply(batch_no, stores.unionByName(deletes, allowMissingColumns=True))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that are no longer part of the table, for a retention policy."""
+        return self._folders.superseded_folders()
+
     def _current_changes(self) -> list[DataFrame]:
-        loads = current_loads(self._folders.loads())
+        loads = self._folders.current_loads()
         return [self._folders.read([load_id]) for load_id in loads] or [self._folders.read([])]
 
     def _merged(self, batches: Sequence[DataFrame]) -> DataFrame:

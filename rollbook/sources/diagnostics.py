@@ -38,7 +38,10 @@ def infer_file_types(files: DataFrame, source: FileSource) -> DataFrame:
     )
     text = F.when(is_record(), F.get("fields", F.col("place")))
     values = aligned.select(
-        "file_id", "record_no", "fields", F.posexplode_outer("headers").alias("place", "column_name")
+        "file_id",
+        "record_no",
+        "fields",
+        F.posexplode_outer("headers").alias("place", "column_name"),
     ).withColumn("value", null_if_marker(text, source.null_markers))
     return values.groupBy("file_id", "column_name").agg(
         F.when(F.bool_or(is_record()), inferred_type(F.col("value")))
@@ -55,13 +58,14 @@ def count_null_markers(files: DataFrame, source: FileSource) -> DataFrame:
         .filter(is_record() & F.col("reason").isNull())
         .unpivot("file_id", list(source.columns), "column", "marker")
         .filter(F.col("marker").isin([marker for marker in source.null_markers if marker]))
-        .groupBy(F.lit(source.name).alias("source"), F.upper("column").alias("column_name"), "marker")
+        .withColumns({"source": F.lit(source.name), "column_name": F.upper("column")})
+        .groupBy("source", "column_name", "marker")
         .agg(F.count("*").alias("field_count"), F.count_distinct("file_id").alias("file_count"))
     )
 
 
 def list_sheets(workbooks: DataFrame) -> DataFrame:
-    """Every worksheet of every readable workbook, with its size and whether it has the id column."""
+    """Every worksheet of every readable workbook: its size, and whether it has the id column."""
     return (
         judge_headers(workbook_pieces(workbooks, all_sheets=True))
         .filter(F.col("header").isNotNull())

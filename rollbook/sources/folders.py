@@ -92,7 +92,8 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 def _packed(listing: DataFrame) -> DataFrame:
     file_count, total_bytes = listing.agg(F.count("*"), F.sum("length")).first()
     tasks = max(file_count // TASK_FILES, (total_bytes or 0) // TASK_BYTES)
-    return as_files(listing).coalesce(max(tasks, listing.sparkSession.sparkContext.defaultParallelism))
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    return as_files(listing).coalesce(max(tasks, cores))
 
 
 def _existing(spark: SparkSession, folder: str) -> str:

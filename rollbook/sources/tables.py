@@ -58,7 +58,14 @@ TABLE_SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table. Its schema is declared, so no job runs to infer it."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    reader = spark.read.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
+
+
+def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed table that is a folder, as a stream of the files that are moved into it."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -72,7 +79,7 @@ def stack_sources(csv: DataFrame, sheet: DataFrame) -> DataFrame:
 
 
 def from_source(name: str) -> Column:
-    """Whether a row of the stacked sources came from `csv` or `sheet`."""
+    """Whether a row of stacked sources came from the one of this name."""
     return F.col("source") == name
 
 

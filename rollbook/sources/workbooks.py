@@ -115,8 +115,10 @@ class _Workbook:
     def pieces(self, sheet_limit: int | None) -> Iterator[tuple]:
         for sheet_no, name, path in islice(self.sheets, sheet_limit):
             rows = dict(self._rows(path))
-            header = [text or "" for text in rows.pop(1, [])]
-            records = [(row_no, cells[: len(header)]) for row_no, cells in rows.items()]
+            titles = rows.pop(1, {})
+            columns = range(1, max(titles, default=0) + 1)
+            header = [titles.get(place) or "" for place in columns]
+            records = [(no, [row.get(place, "") for place in columns]) for no, row in rows.items()]
             for start in range(0, max(len(records), 1), ROWS_PER_PIECE):
                 yield sheet_no, name, start == 0, header, records[start : start + ROWS_PER_PIECE]
 
@@ -134,7 +136,7 @@ class _Workbook:
             for link in self._xml(posixpath.join(folder, "_rels", f"{name}.rels"))
         }
 
-    def _rows(self, path: str) -> Iterator[tuple[int, list[str | None]]]:
+    def _rows(self, path: str) -> Iterator[tuple[int, dict[int, str | None]]]:
         row_no = 0
         for _, row in ElementTree.iterparse(self.archive.open(path)):
             if not row.tag.endswith("}row"):
@@ -145,7 +147,7 @@ class _Workbook:
                 if (text := self._text(cell)) != "":
                     cells[column_no] = text
             if cells:
-                yield row_no, [cells.get(place, "") for place in range(1, max(cells) + 1)]
+                yield row_no, cells
             row.clear()
 
     def _text(self, cell: Element) -> str | None:

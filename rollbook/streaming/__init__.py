@@ -1 +1 @@
-"""The jobs as Structured Streaming queries that resume after a stop without losing or doubling rows."""
+"""Structured Streaming jobs that resume after a stop without losing or doubling rows."""

@@ -50,14 +50,19 @@ def upsert_final_continuously(
     The state is those two records, so an older one that arrives late changes nothing. A user whose
     newest records stop qualifying is deleted and can come back.
     """
-    records = cleansed(with_id(stack_sources(csv, sheet)), ("source", *RECENCY, *FINAL_FIELDS), rules)
+    keyed = with_id(stack_sources(csv, sheet))
+    records = cleansed(keyed, ("source", *RECENCY, *FINAL_FIELDS), rules)
     values, order = F.struct(*FINAL_FIELDS), F.struct(*RECENCY)
     sides = dict(zip(SIDES, SUFFIXES, strict=True))
     newest = records.groupBy("user_id").agg(
         *[latest_value(F.when(from_source(side), values), order).alias(side) for side in sides]
     )
     pairs = newest.filter(F.col("csv").isNotNull() & F.col("sheet").isNotNull()).withColumns(
-        {name + suffix: F.col(side)[name] for side, suffix in sides.items() for name in FINAL_FIELDS}
+        {
+            name + suffix: F.col(side)[name]
+            for side, suffix in sides.items()
+            for name in FINAL_FIELDS
+        }
     )
     judged = pairs.withColumn(PRESENT, F.coalesce(qualifies(pairs, clock, rules), F.lit(False)))
     return apply_stream(reconcile(judged, clock, rules, keep=[PRESENT]), final_table, settings)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.operators.columns import stack
 from rollbook.operators.skew import lookup_join
 from rollbook.runlogs.entries import parse_lines
 from rollbook.schemas import BIGINT, TIMESTAMP, schema_of
@@ -39,7 +40,7 @@ def track_incidents(
         new = materialize(_spans(batch, gap))
         touched = new.select("log_id").distinct()
         known = lookup_join(incidents.read(), touched, ["log_id"], "left_semi")
-        spans = known.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+        spans = stack({"stored": known, "new": new}, label="origin")
         incidents.exchange(batch_no, *_merge(spans, gap))
 
     return start_stream(failures, settings, write, incidents.has)
@@ -63,18 +64,19 @@ def _merge(spans: DataFrame, gap: timedelta) -> tuple[DataFrame, DataFrame]:
 
     The window sees at most two spans per `gap` of a log's lifetime, however many lines it has.
     """
-    first_at = F.col("first_at")
-    in_time = Window.partitionBy("log_id").orderBy(first_at, "is_new")
+    first_at, is_new = F.col("first_at"), F.col("origin") == "new"
+    in_time = Window.partitionBy("log_id").orderBy(first_at, "origin")
     reach = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reach.isNull() | (first_at - reach > gap), first_at)
-    assigned = spans.withColumn("opening", opening).withColumn("start", F.max("opening").over(in_time))
-    swallowed = assigned.filter(~F.col("is_new") & (first_at != F.col("start")))
+    start = F.max("opening").over(in_time)
+    assigned = spans.withColumn("opening", opening).withColumn("start", start)
+    swallowed = assigned.filter(~is_new & (first_at != F.col("start")))
     grown = (
         assigned.groupBy("log_id", F.col("start").alias("first_at"))
         .agg(
             F.max("last_at").alias("last_at"),
             F.sum("failure_count").alias("failure_count"),
-            F.bool_or("is_new").alias("has_grown"),
+            F.bool_or(is_new).alias("has_grown"),
         )
         .filter("has_grown")
     )

@@ -42,6 +42,8 @@ def quality_windows(
     )
 
 
-def monitor_quality(records: DataFrame, table: KeyedTable, settings: StreamSettings) -> StreamingQuery:
-    """Keep the table's counts current. A row counts however late it is; the state is a row a day."""
+def monitor_quality(
+    records: DataFrame, table: KeyedTable, settings: StreamSettings
+) -> StreamingQuery:
+    """Keep the counts current. A row counts however late it is; the state is one row a window."""
     return apply_stream(quality_windows(records).withColumn(PRESENT, F.lit(True)), table, settings)

@@ -51,7 +51,8 @@ def alert_on_overdue_records(
         fresh = stored.read([numbered(batch_no)])
         now = max(before, fresh.agg(F.max("latest_at")).first()[0] or before)
 
-        recent = stored.read(numbered(no) for no, time in times.items() if before - time <= patience)
+        recent_batches = [number for number, time in times.items() if before - time <= patience]
+        recent = stored.read(map(numbered, recent_batches))
         undecided = fresh.union(recent.filter(deadline >= timestamp_literal(before)))
         due = undecided.filter(deadline < timestamp_literal(now)).select(*ALERT_SCHEMA.names)
         load_id = f"{numbered(batch_no)}-{now.isoformat().replace(':', '')}"
@@ -70,7 +71,9 @@ def _times_reached(alerts: LoadFolders) -> dict[int, datetime]:
 def _without_partner(due: DataFrame, news: DataFrame) -> DataFrame:
     partner_at = F.col("partner_at")
     partners = (
-        news.filter(partner_at.isNotNull()).groupBy("user_id").agg(F.min(partner_at).alias("partner_at"))
+        news.filter(partner_at.isNotNull())
+        .groupBy("user_id")
+        .agg(F.min(partner_at).alias("partner_at"))
     )
     return (
         salted_join(due, partners, ["user_id"], "left")

@@ -1,17 +1,16 @@
-"""What all streams share: how they read landed records, keep state and commit a batch."""
+"""What all streams share: how they are triggered, keep state and commit a batch."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.session import temporary_settings
 from rollbook.sinks.folders import LoadFolders, numbered
 from rollbook.sinks.keyed import KeyedTable
-from rollbook.sources.tables import TABLE_SCHEMAS
 
-# No stream here may drop a row for being late, so state never expires and must not live on the heap.
+# No stream may drop a row for being late, so state never expires and must not live on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,11 +37,6 @@ class StreamSettings:
     state_partitions: int | None = None
 
 
-def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with the columns of a landed table."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)
-
-
 def start_stream(
     rows: DataFrame,
     settings: StreamSettings,
@@ -60,7 +54,7 @@ def start_stream(
             write(batch_no, batch)
 
     spark = rows.sparkSession
-    overrides = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
+    overrides = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
     if settings.state_partitions:
         overrides["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}

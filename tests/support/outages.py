@@ -7,7 +7,7 @@ from unittest.mock import patch
 
 @contextmanager
 def failing_writes(table, committed=False):
-    """Let each write to the `LoadFolders` store its rows and then fail, before or after its commit."""
+    """Let each write to the `LoadFolders` store its rows and fail, before or after its commit."""
     write = table.write
 
     def write_and_fail(load_id, rows):

@@ -17,7 +17,8 @@ NAMES = [None, "", "  ", "Ada North", " ada NORTH\t", "Ada Norht", "Ada Nörth
 NAMES += ["North, Ada", 'Ben "B"\nEast', "Бен Ист", "A", "Ab", "x" * 3000, "x" * 2999 + "y"]
 GENDERS = [None, "", "M", "m\xa0", "\tFemale\n", "FEMALE", "ma le", "Ｆ", "М", "O", "1990-03-05"]
 DOBS = [None, None, "", "1990-03-05", "1990/3/5", "1990-03-05T23:59:59", "1990-03-05\n", "f"]
-DOBS += ["1990-03-05T24:00:00", " 1990-03-05", "1990-03/05", "2001-02-29", "0000-01-01", "١٩٩٠-03-05"]
+DOBS += ["1990-03-05T24:00:00", " 1990-03-05", "1990-03/05", "١٩٩٠-03-05"]
+DOBS += ["2001-02-29", "0000-01-01"]
 DOBS += ["0001-01-01", "1582-10-10", "9999-12-31", "2007-02-09", "2007-02-10", "2007-02-08"]
 DOBS += ["2008-02-29", "2008-12-31", "2009-01-01", "2026-02-09", "2026-02-10", "2006-12-20"]
 DOBS += ["05/03/1990", "13/3/1990", "3/13/1990", "7/7/1990", "31/31/1990", "01/02/0000"]
@@ -113,7 +114,8 @@ def _loaded(chance, count):
 
 
 def _logs(chance):
-    noise = ["", "    near line 3", "{time} | INFO | ", "{time} | INFO |", "{time} | info | setup ok"]
+    noise = ["", "    near line 3", "{time} | INFO | ", "{time} | INFO |"]
+    noise += ["{time} | info | setup ok"]
     noise += ["{time} | INFO | setup ok ", "{time} | INFO | raw ok | Rows: " + "1" * 19]
     noise += ["2025-02-30 10:00:00,000 | CRITICAL | raw failed: x", "{time} | INFO | raw failed:"]
     noise += ["{time} | CRITICAL | load failed: 'a' | Rows: 7\nmore", "{time} | CRITICAL | "]
@@ -124,12 +126,14 @@ def _logs(chance):
         now, line_no = datetime(2025, 3, 8, 20), 0
         for _ in range(run_count):
             raw, final = chance.choice([0, 49, 50, 100, 100, 100, 200, 201]), chance.randint(0, 9)
-            messages = ["setup ok", "extract ok", f"raw ok | Rows: {raw}", f"final ok | Rows: {final}"]
+            messages = ["setup ok", "extract ok", f"raw ok | Rows: {raw}"]
+            messages += [f"final ok | Rows: {final}"]
             messages += ["connect ok", f"load ok | RAW: {raw}, FINAL: {max(final, 2)}", "close ok"]
             for message in messages:
                 now += timedelta(milliseconds=chance.choice([0, 7, 950, -40, 1_800_000, 9_000_001]))
                 line_no += chance.choice([1, 1, 1, 40])
-                text = chance.choice(noise) if chance.random() < 0.15 else "{time} | INFO | " + message
+                entry = "{time} | INFO | " + message
+                text = chance.choice(noise) if chance.random() < 0.15 else entry
                 time = now.isoformat(" ", "milliseconds").replace(".", ",")
                 rows += [(log_id, line_no, text.format(time=time))] * chance.choice([1, 1, 1, 2])
     chance.shuffle(rows)

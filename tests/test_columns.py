@@ -33,7 +33,8 @@ def test_conform_matches_by_name_and_refuses_unknown_columns(spark):
 
 def test_union_widens_numbers_and_turns_other_mixes_into_text(spark):
     texts = frame(spark, "id int, dob string, `ref.note` string", [(1, "1990/01/02", "x")] * 2)
-    typed = frame(spark, "DOB date, score double, ID bigint", [(date(1990, 1, 2), float("nan"), 2**40)])
+    values = (date(1990, 1, 2), float("nan"), 2**40)
+    typed = frame(spark, "DOB date, score double, ID bigint", [values])
     stacked = union_by_name([texts, typed])
     assert stacked.columns == ["id", "dob", "ref.note", "score"]
     expected = [(1, "1990/01/02", "x", None)] * 2 + [(2**40, "1990-01-02T00:00:00", None, None)]

@@ -16,7 +16,7 @@ from tests.support.frames import bag, frame, plan_of
 
 
 def scan_of(spark, *contents, source=CSV_FILES):
-    files = [(no, text if isinstance(text, bytes) else text.encode()) for no, text in enumerate(contents)]
+    files = enumerate(text if isinstance(text, bytes) else text.encode() for text in contents)
     return scan_files(frame(spark, "file_id bigint, file_bytes binary", files), source)
 
 
@@ -34,7 +34,9 @@ def random_files(count, length):
 def assert_reads_like_the_state_machine(scan, contents):
     read = [ReadFile.of(csv_rows(content)) for content in contents]
     number = F.regexp_extract(F.col("file_id").cast("string"), r"\d+$", 0).cast("int")
-    accepted = [(no, *row) for no, file in enumerate(read) for row in file.accepted(CSV_FILES.fields)]
+    accepted = [
+        (no, *row) for no, file in enumerate(read) for row in file.accepted(CSV_FILES.fields)
+    ]
     rejects = [(no, None, file.fault) for no, file in enumerate(read) if file.fault]
     rejects += [(no, at, why) for no, file in enumerate(read) for at, why, _ in file.records if why]
     assert accepted and rejects
@@ -87,7 +89,8 @@ def test_rejects_keep_their_place_reason_and_content(spark):
 
 
 def test_null_markers_can_be_chosen(spark):
-    scan = scan_of(spark, "user_id,city,name\n1,NA,?\n", source=replace(CSV_FILES, null_markers=("?",)))
+    source = replace(CSV_FILES, null_markers=("?",))
+    scan = scan_of(spark, "user_id,city,name\n1,NA,?\n", source=source)
     assert bag(scan.accepted().select("city", "name")) == bag([("NA", None)])
 
 

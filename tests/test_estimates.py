@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,15 +63,17 @@ def test_sketches_can_be_extended_without_the_old_records(spark, odd_dir):
 
 def test_source_overlap(spark, data_dir):
     estimates = queries.approx_source_overlap(spark, data_dir).collect()
-    assert [row[:2] for row in estimates] == [("branch", "csv"), ("branch", "sheet"), ("csv", "sheet")]
+    assert [row[:2] for row in estimates] == list(combinations(("branch", "csv", "sheet"), 2))
     for left, right, either, both in estimates:
         a, b = ids_of(left, data_dir), ids_of(right, data_dir)
-        assert (either, both) == (close_to(len(a | b), len(a | b)), close_to(len(a & b), len(a | b)))
+        assert either == close_to(len(a | b), len(a | b))
+        assert both == close_to(len(a & b), len(a | b))
 
 
 def test_overlap_of_more_ids_than_a_sketch_holds(spark):
     sources = {"a": spark.range(300_000), "b": spark.range(200_000, 1_000_000)}
-    (row,) = sketches.estimate_overlaps({k: v.toDF("user_id") for k, v in sources.items()}).collect()
+    sources = {name: ids.toDF("user_id") for name, ids in sources.items()}
+    (row,) = sketches.estimate_overlaps(sources).collect()
     assert (row.approx_union, row.approx_shared) == (close_to(1e6, 1e6), close_to(1e5, 1e6))
 
 
@@ -106,15 +109,16 @@ def test_key_prefilter(spark, data_dir, records):
     csv_ids, sheet_ids = ids_of("csv", data_dir), ids_of("sheet", data_dir)
     assert csv_ids & sheet_ids <= kept_ids <= csv_ids
     assert len(kept_ids - sheet_ids) <= 0.02 * len(csv_ids - sheet_ids) + 10
-    rows = [(record["row_id"], record["user_id"]) for record in records if record["source"] == "csv"]
+    rows = [(row["row_id"], row["user_id"]) for row in records if row["source"] == "csv"]
     assert kept == bag(row for row in rows if row[1] in kept_ids)
 
 
-def test_a_key_filter_is_small_and_works_without_a_broadcast(spark, tmp_path, nothing_fits_a_broadcast):
+def test_a_key_filter_is_small_and_needs_no_broadcast(spark, tmp_path, nothing_fits_a_broadcast):
     stored = FolderTable(spark, str(tmp_path))
     stored.replace(build_key_filter(spark.range(0, 400_000, 2), "id"))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 3 * 200_000
-    passing = bag(rows_that_may_match(spark.range(400_000), "id", stored.read()).selectExpr("id % 2"))
+    kept = rows_that_may_match(spark.range(400_000), "id", stored.read())
+    passing = bag(kept.selectExpr("id % 2"))
     assert passing[0,] == 200_000 and passing[1,] < 0.005 * 200_000
 
 

@@ -90,7 +90,8 @@ def test_age_limit_and_birthday_agree_with_the_age(spark, today):
 
 def test_durations_ignore_daylight_saving(spark):
     start = dates.timestamp_literal(datetime(2025, 3, 9, 1, 30))
-    expected = {datetime(2025, 3, 9, 3, 30): 7_200_000, datetime(2025, 3, 9, 1, 29, 59, 999_000): -1}
+    expected = {datetime(2025, 3, 9, 3, 30): 7_200_000}
+    expected |= {datetime(2025, 3, 9, 1, 29, 59, 999_000): -1}
     assert_maps(spark, lambda end: dates.millis_between(start, end), expected, "timestamp_ntz")
 
 
@@ -124,7 +125,8 @@ def test_clock_reads_an_instant_in_the_chosen_zone():
     instant = datetime(2026, 2, 9, 10, 30, 0, 750_000, tzinfo=UTC)
     assert RunClock.at(instant, "Pacific/Kiritimati").run_time == datetime(2026, 2, 10, 0, 30)
     assert RunClock.at(instant, whole_seconds=False).run_time.microsecond == 750_000
-    assert abs(RunClock.at().run_time.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=1)
+    now = RunClock.at().run_time.replace(tzinfo=UTC)
+    assert abs(now - datetime.now(UTC)) < timedelta(minutes=1)
     with pytest.raises(ValueError, match="needs a time zone"):
         RunClock.at(datetime(2026, 2, 9))
     with pytest.raises(ValueError, match="no zone"):

@@ -31,14 +31,17 @@ def test_rules_change_the_limit_the_forms_and_the_name(spark):
     left = frame(spark, PERSON, [(1, None, "31/01/2010")])
     right = frame(spark, PERSON, [(1, "Ada", "1990-01-02")])
     assert build_final(left, right, CLOCK).isEmpty()
-    rules = LayerRules(age_limit=15, date_forms=[*BIRTH_DATE_FORMS, DAY_FIRST], name_falls_back=False)
+    forms = [*BIRTH_DATE_FORMS, DAY_FIRST]
+    rules = LayerRules(age_limit=15, date_forms=forms, name_falls_back=False)
     final = build_final(left, right, CLOCK, rules)
     assert bag(final) == bag([(1, None, None, "O", "31-01-2010", 16, RUN_TIME)])
 
 
 def test_each_column_comes_from_whichever_source_has_it(spark):
-    left = frame(spark, "` User_Id` double, DOB date, Email string", [(1.0, date(1990, 1, 2), None)])
-    right = frame(spark, "USER_ID int, name string, gender string, email string", [(1, "A", "f", "e")])
+    born = date(1990, 1, 2)
+    left = frame(spark, "` User_Id` double, DOB date, Email string", [(1.0, born, None)])
+    layout = "USER_ID int, name string, gender string, email string"
+    right = frame(spark, layout, [(1, "A", "f", "e")])
     final = build_final(left, right, CLOCK)
     assert final.dtypes == frame(spark, FINAL_SCHEMA, []).dtypes
     assert bag(final) == bag([(1, "A", "e", "F", "02-01-1990", 36, RUN_TIME)])

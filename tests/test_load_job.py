@@ -1,21 +1,16 @@
-"""The whole job from folders of files to loaded tables, called from Python and the command line."""
+"""The whole job from folders of files to loaded tables."""
 
 import uuid
 from datetime import datetime
 
 import pytest
 
-from rollbook.cli import main
 from rollbook.clock import RunClock
 from rollbook.jobs.load import LoadReport, run_load
 from rollbook.plans.rules import LayerRules
-from rollbook.runlogs.entries import stage_entries
-from rollbook.runlogs.runs import summarize_runs
 from rollbook.schemas import FINAL_SCHEMA, RAW_SCHEMA
-from rollbook.sinks.folders import FolderTable, LoadFolders
-from rollbook.sinks.jdbc import Database, JdbcTable
+from rollbook.sinks.folders import FolderTable
 from rollbook.sinks.table import MissingTableError
-from rollbook.sources.tables import TABLE_SCHEMAS
 from tests.support.files import sheet_xml, workbook, write_files
 from tests.support.frames import bag, frame
 from tests.support.samples import CLOCK, FINAL_ROWS, RUN_TIME, sample_folders
@@ -65,7 +60,8 @@ def test_append_keeps_old_rows_and_microseconds(spark, folders, targets):
 
 def test_files_without_records_give_empty_tables(spark, tmp_path, targets):
     csv_folder = write_files(tmp_path / "csv", {"a.csv": "user_id,name\n"})
-    assert run_load(spark, csv_folder, write_files(tmp_path / "x", {}), *targets) == LoadReport(0, 0)
+    workbooks = write_files(tmp_path / "x", {})
+    assert run_load(spark, csv_folder, workbooks, *targets) == LoadReport(0, 0)
     assert [table.read().columns for table in targets[:2]] == [RAW_SCHEMA.names, FINAL_SCHEMA.names]
 
 
@@ -78,7 +74,8 @@ def test_nothing_is_written_if_a_target_of_an_append_is_missing(spark, folders,
 
 def test_nothing_is_written_if_no_file_has_names(spark, tmp_path, targets):
     csv_folder = write_files(tmp_path / "csv", {"a.csv": "user_id\n1\n", "b.csv": "id,name\n"})
-    workbooks = write_files(tmp_path / "x", {"a.xlsx": workbook({"A": sheet_xml(["user_id"], [1])})})
+    only_ids = workbook({"A": sheet_xml(["user_id"], [1])})
+    workbooks = write_files(tmp_path / "x", {"a.xlsx": only_ids})
     with pytest.raises(ValueError, match="NAME"):
         run_load(spark, csv_folder, workbooks, *targets)
     assert not any(table.exists() for table in targets)
@@ -106,29 +103,3 @@ def test_the_audit_shows_how_far_a_failed_run_got(spark, folders, targets, audit
         ("load_raw", "OK", 14),
         ("load_final", "FAILED", None),
     ]
-
-
-def test_the_command_line_loads_and_writes_a_log_that_can_be_analysed(spark, folders, tmp_path):
-    log_file = tmp_path / "job.log"
-    options = {"raw": f"{tmp_path}/raw", "final": "jdbc:ADULTS", "rejects": f"{tmp_path}/rejects"}
-    options |= {"audit": f"t{uuid.uuid4().hex}", "run-time": "2026-02-09", "age-limit": 19}
-    options |= {"log-file": log_file}
-    main(["load", *folders, *(f"--{name}={value}" for name, value in options.items())])
-    assert bag(JdbcTable(spark, Database.of_session(spark), "ADULTS").read()) == bag(FINAL_ROWS[:2])
-
-    lines = [(1, no, line) for no, line in enumerate(log_file.read_text().splitlines())]
-    runs = summarize_runs(stage_entries(frame(spark, TABLE_SCHEMAS["run_logs"], lines)))
-    assert bag(runs.select("status", "raw_rows", "counts_agree")) == bag([("ok", 14, True)])
-
-
-def test_the_command_line_watches_folders(spark, folders, tmp_path):
-    main(["watch", *folders, *(f"--{name}={tmp_path}/{name}" for name in ("raw", "rejects", "checkpoint"))])
-    assert LoadFolders(spark, f"{tmp_path}/raw").read().count() == 14
-
-
-def test_the_command_line_lists_and_runs_queries(spark, small_dir, tmp_path, capsys):
-    main(["list"])
-    assert "final_drop_reasons" in capsys.readouterr().out
-    main(["query", "raw_layer", small_dir, f"--out={tmp_path}", "--run-time=2030-01-01T08:00"])
-    stamps = FolderTable(spark, str(tmp_path)).read().select("load_timestamp").distinct()
-    assert bag(stamps) == bag([(datetime(2030, 1, 1, 8),)])

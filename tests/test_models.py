@@ -5,7 +5,6 @@ from collections import Counter
 from datetime import date, datetime
 from itertools import product
 
-import pyarrow.parquet as pq
 import pytest
 
 from rollbook.functions import sql
@@ -109,7 +108,7 @@ def test_the_best_partner_is_the_best_of_all_pairs(spark):
 
 def test_links_without_labels_agree_with_the_ids_and_labels_they_never_saw(spark, medium_dir):
     csv_ids, sheet_ids = (
-        dict(bag(pq.read_table(f"{medium_dir}/{name}.parquet", columns=["row_id", "user_id"])).keys())
+        dict(list(bag(run_sql(f"SELECT row_id, user_id FROM {name}", medium_dir))))
         for name in ("csv_users", "sheet_users")
     )
     links = queries.match_without_labels(spark, medium_dir).collect()

@@ -13,12 +13,12 @@ from rollbook.operators.skew import hot_keys
 from tests.support.frames import bag, frame
 
 
-@pytest.mark.parametrize("block", ["place div 3", "place div 40", "if(key = 0, place div 7, -1)"])
+@pytest.mark.parametrize("block", ["place div 3", "place div 40", "if(key = 0, place div 7, null)"])
 def test_folds_equal_plain_windows(spark, block):
     chance = random.Random(1)
     cells = [
-        (chance.choice([0, 0, 1, 2]), place, chance.randint(0, 9), chance.choice([None] * 9 + [place]))
-        for place in range(400)
+        (chance.choice([0, 0, 1, 2]), at, chance.randint(0, 9), chance.choice([None] * 9 + [at]))
+        for at in range(400)
     ]
     rows = frame(spark, "key int, place int, value bigint, rare int", [*cells, (3, 5, 1, None)])
     value, rare = F.col("value"), F.col("rare")
@@ -58,7 +58,7 @@ def test_time_blocks_split_a_burst_and_leave_other_keys_whole(spark):
     )
     blocks = ordered.with_time_blocks(rows, ["key"], "time", hot_keys(rows, ["key"]))
     assert blocks.groupBy("key", ordered.BLOCK).count().agg(F.max("count")).first()[0] < 500
-    assert blocks.filter(F.col(ordered.BLOCK) == ordered.WHOLE_GROUP).count() == 20_000
+    assert blocks.filter(F.col(ordered.BLOCK).isNull()).count() == 20_000
 
 
 @pytest.mark.parametrize("hot_share", [0, 0.4])
@@ -81,5 +81,6 @@ def test_asof_join_takes_the_latest_version_not_after_each_row(spark, hot_share)
 
     rows, versions = events(900), events(400)
     schema = "no int, key int, time timestamp_ntz"
-    joined = asof_join(frame(spark, schema, rows), frame(spark, schema, versions), "key", "time", "no", "v")
+    sides = frame(spark, schema, rows), frame(spark, schema, versions)
+    joined = asof_join(*sides, "key", "time", tie_break="no", alias="v")
     assert bag(joined.select("no", "v.no")) == bag((no, current(key, at)) for no, key, at in rows)

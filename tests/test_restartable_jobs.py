@@ -31,7 +31,7 @@ def folders(spark, root, *names):
 
 
 @pytest.mark.parametrize("broken", [0, 1])
-def test_a_run_resumes_after_a_half_done_write_with_its_first_clock(spark, odd_dir, tmp_path, broken):
+def test_a_half_done_run_resumes_with_its_first_clock(spark, odd_dir, tmp_path, broken):
     tables = raw, final, _ = folders(spark, tmp_path, "raw", "final", "journal")
     sources = read_sources(spark, odd_dir)
     with pytest.raises(OSError), failing_writes(tables[broken]):
@@ -69,7 +69,8 @@ def test_each_file_is_loaded_once_whatever_happens(spark, tmp_path):
 
     raw, ledger = folders(spark, tmp_path, "raw", "ledger")
     users = CSV_TEXT.encode()
-    assert load_new_files(inbox((1, 9, users), (2, 5, users), (3, 5, b"")), raw, ledger, CLOCK) == 14
+    first = inbox((1, 9, users), (2, 5, users), (3, 5, b""))
+    assert load_new_files(first, raw, ledger, CLOCK) == 14
 
     # File 1 has changed, which must go unnoticed, since a file in the ledger is not read again.
     grown = inbox((1, 9, b"user_id\n5\n"), (4, 1, users), (5, 9, b""), (6, 9, b"user_id\n9\nx\n"))
@@ -80,8 +81,8 @@ def test_each_file_is_loaded_once_whatever_happens(spark, tmp_path):
     assert load_new_files(grown, raw, ledger, CLOCK) == 0
     assert stored_files(tmp_path) == finished and raw.read().count() == 15
 
-    columns = ("source", "file_id", "run_no", "status", "duplicate_of", "rows_loaded", "rows_rejected")
-    assert bag(ledger.read().select(*columns)) == bag(
+    columns = ("source", "file_id", "run_no", "status", "duplicate_of")
+    assert bag(ledger.read().select(*columns, "rows_loaded", "rows_rejected")) == bag(
         [
             ("sheet", 1, 1, "loaded", None, 7, 0),
             ("csv", 1, 1, "duplicate", 2, 0, 0),

@@ -32,7 +32,8 @@ def table(request, spark, tmp_path):
         return CatalogTable.named(spark, f"spark_catalog.{name}.users")
     if request.param == "folder":
         return FolderTable(spark, str(tmp_path / "users"))
-    return JdbcTable(spark, Database.embedded(name, "Sales"), 'odd "name"', split_by="user_id")
+    database = Database.embedded(str(tmp_path / "database"), "Sales")
+    return JdbcTable(spark, database, 'odd "name"', split_by="user_id")
 
 
 def failing(rows):
@@ -83,15 +84,15 @@ def test_a_load_id_cannot_leave_the_table(spark, tmp_path):
         LoadFolders(spark, str(tmp_path)).write("x/../..", spark.range(1))
 
 
-def test_a_failed_database_load_keeps_the_old_table(spark):
-    table = JdbcTable(spark, Database.embedded("failure"), "USERS")
+def test_a_failed_database_load_keeps_the_old_table(spark, tmp_path):
+    table = JdbcTable(spark, Database.embedded(str(tmp_path / "database")), "USERS")
     table.replace(frame(spark, SCHEMA, ROWS))
     with pytest.raises(Exception, match="disk full"):
         table.replace(failing(spark.range(3)))
     assert bag(table.read()) == bag(ROWS)
 
 
-def test_rows_doubled_by_a_retried_task_never_reach_the_database(spark, monkeypatch):
+def test_rows_doubled_by_a_retried_task_never_reach_the_database(spark, tmp_path, monkeypatch):
     write, writes = DataFrameWriter.jdbc, []
 
     def write_twice_at_first(writer, url, name, mode, properties):
@@ -101,7 +102,7 @@ def test_rows_doubled_by_a_retried_task_never_reach_the_database(spark, monkeypa
         writes.append(name)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
-    table = JdbcTable(spark, Database.embedded("retry"), "USERS")
+    table = JdbcTable(spark, Database.embedded(str(tmp_path / "database")), "USERS")
     assert table.replace(frame(spark, SCHEMA, ROWS)) == 3
     assert len(writes) == 2 and bag(table.read()) == bag(ROWS)
 

@@ -5,7 +5,7 @@ from importlib.util import find_spec
 
 import pytest
 
-from rollbook.cli import ready_made_queries
+from rollbook.registry import ready_made_queries
 from tests.support.frames import assert_matches_sql, plan_of
 
 QUERIES = ready_made_queries()

@@ -13,14 +13,14 @@ from rollbook.plans.sql import FINAL_LATEST, FINAL_LAYER
 from rollbook.schemas import FINAL_SCHEMA, RAW_SCHEMA
 from rollbook.sinks.folders import LoadFolders
 from rollbook.sinks.keyed import KeyedTable
-from rollbook.sources.tables import TABLE_SCHEMAS, read_sources, stack_sources
+from rollbook.sources.tables import TABLE_SCHEMAS, read_sources, stack_sources, watch_table
 from rollbook.streaming.dedupe import dedupe_continuously
 from rollbook.streaming.files import load_raw_continuously
 from rollbook.streaming.final import append_final_continuously, upsert_final_continuously
 from rollbook.streaming.incidents import INCIDENT_KEYS, INCIDENT_SCHEMA, track_incidents
 from rollbook.streaming.monitor import WINDOW_KEYS, WINDOW_SCHEMA, monitor_quality
 from rollbook.streaming.overdue import ALERT_SCHEMA, alert_on_overdue_records
-from rollbook.streaming.runner import StreamSettings, watch_table
+from rollbook.streaming.runner import StreamSettings
 from tests.support.files import write_files
 from tests.support.frames import arrow_table, assert_matches_sql, bag
 from tests.support.outages import failing_writes
@@ -32,9 +32,9 @@ class Feed:
     """A watched folder in which a test lets rows of a landed table arrive."""
 
     def __init__(self, spark, root, name):
-        self.name, self.folder = name, root / name
+        self.name, self.folder = name, root / f"{name}.parquet"
         self.folder.mkdir()
-        self.stream = watch_table(spark, str(self.folder), name)
+        self.stream = watch_table(spark, str(root), name)
 
     def land(self, *rows):
         complete = self.folder.parent / f"{uuid.uuid4().hex}.parquet"
@@ -69,7 +69,7 @@ def out(tmp_path):
 
 def crash(start, table, committed):
     """Run the stream into a failure just before or just after it commits a batch to the table."""
-    with failing_writes(table, committed), pytest.raises(StreamingQueryException, match="went away"):
+    with failing_writes(table, committed), pytest.raises(StreamingQueryException, match="storage"):
         start().awaitTermination()
 
 
@@ -107,7 +107,8 @@ def test_streamed_upserts_equal_the_latest_layer(spark, odd_dir, csv, sheet, set
     for third in range(3):
         csv.land_odd_rows(third)
         sheet.land_odd_rows(third)
-        upsert_final_continuously(csv.stream, sheet.stream, final, settings, CLOCK).awaitTermination()
+        query = upsert_final_continuously(csv.stream, sheet.stream, final, settings, CLOCK)
+        query.awaitTermination()
     assert_matches_sql(final.read(), FINAL_LATEST, odd_dir)
 
 
@@ -117,7 +118,7 @@ def test_a_user_leaves_and_returns_while_the_stream_runs(spark, csv, sheet, tmp_
 
     final = KeyedTable(spark, out, FINAL_SCHEMA, ["user_id"], fold_every=2)
     sheet.land(record(1, None))
-    steps = [(5, "1990-01-01", [36]), (4, "junk", [36]), (6, "2020-01-01", []), (7, "2000-01-01", [26])]
+    steps = [(5, "1990-1-1", [36]), (4, "junk", [36]), (6, "2020-1-1", []), (7, "2000-1-1", [26])]
     settings = StreamSettings(str(tmp_path / "checkpoint"), "100 milliseconds", state_partitions=2)
     query = upsert_final_continuously(csv.stream, sheet.stream, final, settings, CLOCK)
     try:
@@ -148,7 +149,8 @@ def test_late_rows_update_their_windows(spark, csv, sheet, settings, out):
     day, tick, midnight = timedelta(days=1), timedelta(microseconds=1), datetime(2025, 3, 9)
     for exported, delay in ((midnight, day), (midnight - tick, day + tick)):
         csv.land({"exported_at": exported, "received_at": exported + delay, "user_id": 1})
-        monitor_quality(stack_sources(csv.stream, sheet.stream), counts, settings).awaitTermination()
+        records = stack_sources(csv.stream, sheet.stream)
+        monitor_quality(records, counts, settings).awaitTermination()
     assert bag(counts.read()) == bag(
         [
             ("csv", midnight - 2 * day, 1, 1, 0, 1),
@@ -200,4 +202,5 @@ def test_a_late_line_joins_two_incidents(spark, tmp_path, settings, out):
         ("02:30", "02:30", 1),
         ("03:00", "03:00", 1),
     ]
-    assert after(second, (5, "02:00:00,000", "CRITICAL")) == [("01:30", "02:30", 3), ("03:00", "03:00", 1)]
+    between = (5, "02:00:00,000", "CRITICAL")
+    assert after(second, between) == [("01:30", "02:30", 3), ("03:00", "03:00", 1)]

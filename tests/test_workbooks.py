@@ -82,7 +82,8 @@ def test_sparse_rows_keep_their_numbers_and_columns(spark):
 
 
 def test_only_the_first_tab_is_loaded_but_all_are_listed(spark):
-    tabs = {"New": sheet_xml(["USER_ID"], [1]), "Old": sheet_xml(["ID"], [2], [None], [3]), "Blank": ""}
+    tabs = {"New": sheet_xml(["USER_ID"], [1]), "Old": sheet_xml(["ID"], [2], [None], [3])}
+    tabs |= {"Blank": ""}
     files = files_of(spark, workbook(tabs), b"<html/>")
     assert bag(scan_files(files, WORKBOOKS).accepted().select("user_id")) == bag([(1,)])
     expected = [(0, 1, "New", 1, True), (0, 2, "Old", 2, False), (0, 3, "Blank", 0, False)]
