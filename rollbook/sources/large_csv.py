@@ -74,7 +74,8 @@ def _pack_lines(lines: DataFrame, chunk_bytes: int) -> DataFrame:
                 }
                 for start, end in pairwise([0, *sorted(ends)]):
                     split = batch["file_id"][start].as_py(), batch["split_start"][start].as_py()
-                    yield split, b"\n".join([*batch["line"][start:end].to_pylist(), b""])
+                    run = pa.ListArray.from_arrays([start, end], batch["line"])
+                    yield split, pc.binary_join(run, b"\n")[0].as_py() + b"\n"
 
         def chunks(texts):
             pending = b""
