@@ -11,10 +11,10 @@ from pyspark.sql.types import DataType
 def first_that_applies(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The name of the first true condition; a null condition counts as false."""
     (first_name, first_condition), *others = conditions.items()
-    verdict = F.when(first_condition, first_name)
+    decision = F.when(first_condition, first_name)
     for name, condition in others:
-        verdict = verdict.when(condition, name)
-    return verdict.otherwise(otherwise)
+        decision = decision.when(condition, name)
+    return decision.otherwise(otherwise)
 
 
 def all_that_apply(conditions: Mapping[str, Column]) -> Column:

@@ -33,11 +33,10 @@ def reload_changed_days(
     also heals a day that an interrupted run left incomplete.
     """
     spark = sources[0].sparkSession
-    dated = [source.withColumn(DAY, F.col("exported_at").cast("date")) for source in sources]
-    raw = build_raw(dated, clock, rules, keep=[DAY])
+    records = union_by_name(sources).withColumn(DAY, F.col("exported_at").cast("date"))
     if path_exists(spark, path):
-        stale = _day_sizes(union_by_name(dated)).subtract(_day_sizes(read_daily_raw(spark, path)))
-        raw = lookup_join(raw, materialize(stale.select(DAY)), [DAY], "left_semi")
+        records = _of_changed_days(records, read_daily_raw(spark, path))
+    raw = build_raw([records], clock, rules, keep=[DAY])
 
     def write(rows: DataFrame) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(DAY)
@@ -47,5 +46,9 @@ def reload_changed_days(
     return counted_write(raw.hint("rebalance", DAY), write)
 
 
-def _day_sizes(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(DAY).count()
+def _of_changed_days(records: DataFrame, stored: DataFrame) -> DataFrame:
+    changed = records.groupBy(DAY).count().subtract(stored.groupBy(DAY).count())
+    days = materialize(changed.select(DAY))
+    # The filter lets the scan skip the records of all earlier days.
+    first_day = days.agg(F.min(DAY).cast("timestamp_ntz")).scalar()
+    return lookup_join(records.filter(F.col("exported_at") >= first_day), days, [DAY], "left_semi")

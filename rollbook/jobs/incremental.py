@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.clock import RunClock
+from rollbook.functions.dates import timestamp_literal
 from rollbook.functions.rules import first_that_applies
 from rollbook.operators.columns import stack, union_by_name
 from rollbook.operators.skew import lookup_join, salted_join
 from rollbook.plans.raw import build_raw
 from rollbook.plans.rules import DEFAULT_RULES, LayerRules
 from rollbook.sinks.folders import LoadFolders, load_number
-from rollbook.sources.scan import FileSource, Scan, is_record, scan_files
+from rollbook.sources.scan import FileSource, accepted_among, is_record, scan_files
 from rollbook.workspace import cached, materialize
 
 _FILE = ["source", "file_id"]
@@ -37,10 +38,14 @@ def load_new_files(
     is_first_run = not ledger.loads()
     files = stack({source.name: rows for source, rows in inbox.items()})
     if not is_first_run:
-        unseen = materialize(files.select(*_FILE).join(ledger.read(), _FILE, "left_anti"))
-        if unseen.isEmpty():
+        listed = files.select(*_FILE, "received_at")
+        unseen = materialize(listed.join(ledger.read(), _FILE, "left_anti"))
+        oldest = unseen.agg(F.min("received_at")).first()[0]
+        if oldest is None:
             return 0
-        files = lookup_join(files, unseen, _FILE, "left_semi")
+        # The filter lets the scan skip the bytes of older files.
+        recent = files.filter(F.col("received_at") >= timestamp_literal(oldest))
+        files = lookup_join(recent, unseen, _FILE, "left_semi")
 
     arrivals = materialize(
         files.select(
@@ -59,8 +64,7 @@ def load_new_files(
         scan_files(to_parse.filter(F.col("source") == source.name), source).rows for source in inbox
     )
     with cached(scanned):
-        records = [Scan.within(scanned, source).accepted() for source in inbox]
-        loaded = raw_table.write(run, build_raw(records, clock, rules))
+        loaded = raw_table.write(run, build_raw([accepted_among(scanned)], clock, rules))
         ledger.write(run, _with_outcome(entries, scanned))
     return loaded
 

@@ -1,19 +1,28 @@
 """A person as name, gender and birth date describe them, freed from the senders' conventions."""
 
 import unicodedata
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.codes import known_gender
-from rollbook.functions.dates import BIRTH_DATE_FORMS, DAY_FIRST, MONTH_FIRST, STORED, parse_date
+from rollbook.functions.dates import (
+    BIRTH_DATE_FORMS,
+    DAY_FIRST,
+    MONTH_FIRST,
+    STORED,
+    date_literal,
+    parse_date,
+)
 from rollbook.functions.text import fold_text, trim_space
 from rollbook.operators.columns import computed_once
 
 TRAITS = ("given", "family", "gender", "birth_date")
 
-# Years outside this range mark placeholders such as 1900-01-01 and 9999-12-31.
+# Years outside this range mark placeholders such as 1900-01-01 and 9999-12-31, as does day zero.
 PLAUSIBLE_YEARS = (1901, 2100)
+DAY_ZERO = date(1970, 1, 1)
 
 # The accented Latin letters, each with the plain letter that it is built on.
 _PLAIN_LETTERS = {
@@ -34,11 +43,12 @@ def describe_people(records: DataFrame) -> DataFrame:
         parse_date(dob, [*BIRTH_DATE_FORMS, DAY_FIRST, STORED]), parse_date(dob, [MONTH_FIRST])
     )
     words, born = F.col("words"), F.col("born")
+    is_plausible = F.year(born).between(*PLAUSIBLE_YEARS) & (born != date_literal(DAY_ZERO))
     traits = {
         "given": F.when(F.size(words) == 2, F.get(words, 0)),
         "family": F.get(words, 1),
         "gender": known_gender(F.col("gender")),
-        "birth_date": F.when(F.year(born).between(*PLAUSIBLE_YEARS), born),
+        "birth_date": F.when(is_plausible, born),
     }
     folded = records.withColumn("name", fold_text(F.col("name")))
     parsed = computed_once(folded, words=_given_and_family(F.col("name")), born=any_reading)

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.matching import classifier, countries, links, unsupervised
+from rollbook.matching.link_model import LinkModel
 from rollbook.matching.people import TRAITS, describe_people
+from rollbook.operators.skew import on_all_cores
 from rollbook.sinks.folders import scratch_table
 from rollbook.sources.tables import read_sources, read_table
 from rollbook.workspace import materialize, scratch_folder
@@ -42,12 +44,12 @@ def match_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_without_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV record's likeliest workbook record by name, gender and birth date, if it has one."""
     csv, sheet = (
-        describe_people(source).select("row_id", *TRAITS)
+        describe_people(on_all_cores(source)).select("row_id", *TRAITS)
         for source in read_sources(spark, data_dir)
     )
     csv, sheet_people = materialize(csv), unsupervised.distinct_people(sheet)
     pair_counts = unsupervised.count_agreements(unsupervised.distinct_people(csv), sheet_people)
-    model = unsupervised.LinkModel.fit(pair_counts)
+    model = LinkModel.fit(pair_counts)
     partners = unsupervised.best_partners(csv, sheet_people, model)
     return partners.withColumnsRenamed({"row_id": "csv_row_id", "partner_id": "sheet_row_id"})
 

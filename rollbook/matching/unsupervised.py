@@ -1,8 +1,4 @@
-"""Link the people of two sources without ids or labels (Fellegi and Sunter, 1969).
-
-The model says that a pair of records either is one person or is not, and that each kind of pair
-agrees on each trait at its own rate. Expectation maximization finds those rates from the number of
-pairs with each pattern of agreement.
+"""Link the people of two sources without ids or labels, as if all pairs had been compared.
 
 No pairs are formed. Records agree on some traits exactly if they share the *key* made of those
 traits, so the pairs that agree at least that far are a sum of products of counts per key, and
@@ -10,26 +6,20 @@ differences between such sums give every pattern's exact share of all pairs. Lik
 best partner is found by looking up its keys. The work is linear however common a name or date is.
 """
 
-from __future__ import annotations
-
-import math
 from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from itertools import product
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.rules import first_that_applies
+from rollbook.matching.link_model import DIFFERENT, EQUAL, INITIAL, MISSING, Agreement, LinkModel
 from rollbook.matching.people import TRAITS
-from rollbook.operators.skew import Salting, hot_keys, salted_join
+from rollbook.operators.skew import Salting, hot_keys, on_all_cores, salted_join
 from rollbook.workspace import materialize
 
-MISSING, DIFFERENT, INITIAL, EQUAL = "missing", "different", "initial", "equal"
-
 # The levels at which the traits in a key can agree, weakest first.
 _SCALES = {
     "given": (DIFFERENT, INITIAL, EQUAL),
@@ -42,65 +32,10 @@ _KEY_KINDS = list(product(*(range(len(scale)) for scale in _SCALES.values())))
 _CLASS = ("named", "dated", "female")
 
 
-class Agreement(NamedTuple):
-    """How far two records agree on each trait."""
-
-    given: str
-    family: str
-    birth_date: str
-    gender: str
-
-    def clues(self) -> list[tuple[str, str]]:
-        """What is compared and how it came out, for comparisons that are independent of each other.
-
-        Strangers who share a given name mostly share the gender too, so those two form one clue.
-        """
-        together = [name for name in ("given", "gender") if getattr(self, name) != MISSING]
-        groups = [together] + [[n] for n in ("family", "birth_date") if getattr(self, n) != MISSING]
-        return [
-            ("+".join(names), "+".join(getattr(self, name) for name in names))
-            for names in groups
-            if names
-        ]
-
-
-@dataclass(frozen=True)
-class LinkModel:
-    """The odds that any two records are one person, and what each clue adds, both in bits."""
-
-    prior_bits: float
-    clue_bits: Mapping[tuple[str, str], float]
-
-    def weight(self, agreement: Agreement) -> float:
-        """The evidence of a pattern in bits; positive speaks for one person."""
-        return sum(self.clue_bits.get(clue, 0.0) for clue in agreement.clues())
-
-    def probability(self, agreement: Agreement) -> float:
-        """The chance that a pair with this pattern is one person."""
-        return 1 / (1 + 2 ** -(self.prior_bits + self.weight(agreement)))
-
-    @classmethod
-    def fit(cls, pair_counts: Mapping[Agreement, int], iterations: int = 200) -> LinkModel:
-        """Learn from the number of pairs per pattern, starting from those that agree throughout."""
-        chance = {
-            pattern: float(pattern[: len(_SCALES)] == (EQUAL,) * len(_SCALES))
-            for pattern in pair_counts
-        }
-        for _ in range(iterations):
-            matches = {pattern: count * chance[pattern] for pattern, count in pair_counts.items()}
-            others = {pattern: count - matches[pattern] for pattern, count in pair_counts.items()}
-            if_match, if_other = _clue_rates(matches), _clue_rates(others)
-            model = cls(
-                math.log2((sum(matches.values()) + 0.5) / (sum(others.values()) + 0.5)),
-                {clue: math.log2(rate / if_other[clue]) for clue, rate in if_match.items()},
-            )
-            chance = {pattern: model.probability(pattern) for pattern in pair_counts}
-        return model
-
-
 def distinct_people(described: DataFrame) -> DataFrame:
     """One row per combination of traits, under the least `row_id` that has it."""
-    return materialize(described.groupBy(*TRAITS).agg(F.min("row_id").alias("row_id")))
+    people = described.groupBy(*TRAITS).agg(F.min("row_id").alias("row_id"))
+    return on_all_cores(materialize(people))
 
 
 def count_agreements(left: DataFrame, right: DataFrame) -> dict[Agreement, int]:
@@ -130,21 +65,21 @@ def best_partners(
     Given names with different initials never link: twins agree on everything else, and without
     labels the model cannot learn that they are two people.
     """
-    verdicts = _verdicts(model, min_probability)
-    kinds = sorted(set(verdicts["kind"].to_pylist()))
+    decisions = _decisions(model, min_probability)
+    kinds = sorted(set(decisions["kind"].to_pylist()))
     probes = _keys(left, kinds)
     salting = Salting(hot_keys(probes, ["key"]))
     found = salted_join(probes, _partners(right, kinds), ["key"], salting=salting).select(
         "row_id", "kind", *_context(), "partner_id", "partners"
     )
-    pattern = verdicts.column_names[:4]
-    judged = found.join(F.broadcast(left.sparkSession.createDataFrame(verdicts)), pattern)
-    verdict = verdicts.column_names[4:]
-    per_pattern = judged.groupBy("row_id", *verdict).agg(
+    pattern = ["kind", "both_named", "both_dated", "genders"]
+    likely = found.join(F.broadcast(left.sparkSession.createDataFrame(decisions)), pattern)
+    decision = [name for name in decisions.column_names if name not in pattern]
+    per_pattern = likely.groupBy("row_id", *decision).agg(
         F.min("partner_id").alias("partner_id"), F.sum("partners").alias("tied_partners")
     )
-    rank = F.struct("match_weight", -F.col("partner_id"), *verdict)
-    best = F.max_by(F.struct("partner_id", *verdict, "tied_partners"), rank)
+    rank = F.struct("match_weight", -F.col("partner_id"), *decision)
+    best = F.max_by(F.struct("partner_id", *decision, "tied_partners"), rank)
     return per_pattern.groupBy("row_id").agg(best.alias("best")).select("row_id", "best.*")
 
 
@@ -176,11 +111,15 @@ def _keys(people: DataFrame, kinds: Sequence[int]) -> DataFrame:
 
 
 def _partners(people: DataFrame, kinds: Sequence[int]) -> DataFrame:
-    """One row per key and class, so at most twelve per key however many people share it."""
+    """One row per key and class, so at most twelve per key however many people share it.
+
+    The hint keeps Spark, which sizes the keys like the far fewer people, from broadcasting them.
+    """
     return (
         _keys(people, kinds)
         .groupBy("key", *[F.col(name).alias(f"partner_{name}") for name in _CLASS])
         .agg(F.count("*").alias("partners"), F.min("row_id").alias("partner_id"))
+        .hint("merge")
     )
 
 
@@ -200,7 +139,7 @@ def _agreement(steps: Sequence[int], both_named: bool, both_dated: bool, genders
     return Agreement(*(scale[step] if known else MISSING for scale, step, known in levels), genders)
 
 
-def _verdicts(model: LinkModel, min_probability: float) -> pa.Table:
+def _decisions(model: LinkModel, min_probability: float) -> pa.Table:
     """The patterns that are likely enough, by kind of key and context: at most 144 rows."""
     rows = []
     contexts = product((False, True), (False, True), (MISSING, DIFFERENT, EQUAL))
@@ -222,14 +161,3 @@ def _verdicts(model: LinkModel, min_probability: float) -> pa.Table:
         for row in rows
     ]
     return pa.Table.from_pylist(rows).filter(likely)
-
-
-def _clue_rates(pair_counts: Mapping[Agreement, float]) -> dict[tuple[str, str], float]:
-    """How often each comparison has each outcome, smoothed so that none is impossible."""
-    outcomes, comparisons = Counter(), Counter()
-    for pattern, count in pair_counts.items():
-        for clue in pattern.clues():
-            outcomes[clue] += count
-    for (compared, _), count in outcomes.items():
-        comparisons[compared] += count + 0.5
-    return {clue: (count + 0.5) / comparisons[clue[0]] for clue, count in outcomes.items()}

@@ -19,11 +19,15 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = REC
     return rows.groupBy(*keys).agg(newest.alias("_newest")).select(*keys, "_newest.*")
 
 
-def latest_value(value: Column, order: Column) -> Column:
+def latest_value(value: Column, *order: Column | str) -> Column:
     """Aggregate: the non-null value with the greatest `order`, or null if there is none."""
-    return F.max_by(value, F.when(value.isNotNull(), order))
+    return F.max(_ranked(value, order))["_value"]
 
 
-def earliest_value(value: Column, order: Column) -> Column:
+def earliest_value(value: Column, *order: Column | str) -> Column:
     """Aggregate: the non-null value with the least `order`, or null if there is none."""
-    return F.min_by(value, F.when(value.isNotNull(), order))
+    return F.min(_ranked(value, order))["_value"]
+
+
+def _ranked(value: Column, order: Sequence[Column | str]) -> Column:
+    return F.when(value.isNotNull(), F.struct(*order, value.alias("_value")))

@@ -5,8 +5,9 @@ If a text is cut into `k + 1` segments, `k` edits leave one of them intact, clos
 probe looks only in the buckets that its own substrings name.
 
 Texts that share much, such as a common first name, would still crowd a bucket. Such a bucket is
-not paired: its texts lose the shared segment, and the rest of each is filed again in the same way.
-Every step shortens the texts, no match is lost, and texts of any length are compared whole.
+not paired: its texts lose the shared segment and any start or end that all of them have, and the
+rest of each is filed again in the same way. Every step shortens the texts, no match is lost, and
+texts of any length are compared whole.
 """
 
 from collections.abc import Sequence
@@ -15,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.columns import computed_once
 from rollbook.operators.skew import lookup_join, salted_join
 from rollbook.workspace import materialize
 
@@ -51,25 +53,25 @@ def near_matches(
     while True:
         probes = _file(probes, probe_cuts, max_edits)
         candidates = _file(candidates, candidate_cuts, max_edits)
-        crowded = materialize(_crowded(probes, candidates, bucket, max_edits, comparisons_per_text))
-        if crowded.isEmpty():
+        crowded = _crowded(probes, candidates, bucket, max_edits, comparisons_per_text)
+        if crowded is None:
             settled.append((probes, candidates))
             break
         sides = (probes, candidates)
         settled.append([lookup_join(side, crowded, bucket, "left_anti") for side in sides])
-        probes, candidates = (
-            materialize(lookup_join(side, crowded, bucket, "left_semi").distinct())
-            for side in sides
-        )
+        probes, candidates = (_without_shared_ends(side, crowded, bucket) for side in sides)
 
-    left, right = (reduce(DataFrame.unionByName, side).drop("_rest") for side in zip(*settled))
-    return (
+    left, right = (reduce(DataFrame.unionByName, side) for side in zip(*settled, strict=True))
+    # Spark sizes the filed candidates like the far fewer texts; the hint rules out a broadcast.
+    right = right.withColumnRenamed("_rest", "_other_rest").hint("merge")
+    promising = (
         salted_join(left, right, bucket)
-        .drop("_bucket")
-        .withColumn("distance", F.levenshtein(probe_text, candidate_text, max_edits))
-        .filter(F.col("distance") >= 0)
+        .filter(F.levenshtein("_rest", "_other_rest", max_edits) >= 0)
+        .drop("_bucket", "_rest", "_other_rest")
         .distinct()
     )
+    distance = F.levenshtein(probe_text, candidate_text, max_edits)
+    return computed_once(promising, distance=distance).filter(F.col("distance") >= 0)
 
 
 def _file(rows: DataFrame, cuts: Sequence[tuple[int, int, int]], max_edits: int) -> DataFrame:
@@ -112,13 +114,39 @@ def _crowded(
     bucket: Sequence[str],
     max_edits: int,
     comparisons_per_text: int,
-) -> DataFrame:
-    """The buckets that are too costly to pair and whose texts are long enough to cut again."""
-    entries = probes.select(*bucket).unionByName(
-        candidates.select(*bucket, F.length("_rest").alias("length")), allowMissingColumns=True
+) -> DataFrame | None:
+    """The buckets that are too costly to pair and whose texts are long enough to cut, if any.
+
+    `_head` and `_tail` say how many letters all rests in a bucket share at either end.
+    """
+    rest = F.col("_rest")
+    entries = probes.select(*bucket, rest, F.lit(False).alias("is_candidate")).union(
+        candidates.select(*bucket, rest, F.lit(True))
     )
-    candidate_count = F.count("length").cast("double")
+    candidate_count = F.count_if("is_candidate").cast("double")
     pair_count = (F.count("*") - candidate_count) * candidate_count
-    is_crowded = (pair_count > comparisons_per_text * F.count("*")) & (F.max("length") > max_edits)
-    verdicts = entries.groupBy(*bucket).agg(is_crowded.alias("crowded"))
-    return verdicts.filter("crowded").select(*bucket)
+    can_be_cut = F.bool_or(F.col("is_candidate") & (F.length(rest) > max_edits))
+    is_crowded = (pair_count > comparisons_per_text * F.count("*")) & can_be_cut
+    sized = entries.groupBy(*bucket).agg(is_crowded.alias("is_crowded"))
+    crowded = materialize(sized.filter("is_crowded").select(*bucket))
+    if crowded.isEmpty():
+        return None
+
+    head = _shared_start(rest)
+    tail = F.least(_shared_start(F.reverse(rest)), F.min(F.length(rest)) - head)
+    members = lookup_join(entries, crowded, bucket, "left_semi")
+    return materialize(members.groupBy(*bucket).agg(head.alias("_head"), tail.alias("_tail")))
+
+
+def _shared_start(text: Column) -> Column:
+    """Aggregate: how many letters all texts begin with, which the least and the greatest show."""
+    same = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda a, b: a == b)
+    first_difference = F.array_position(same, False)
+    return F.when(first_difference > 0, first_difference - 1).otherwise(F.min(F.length(text)))
+
+
+def _without_shared_ends(rows: DataFrame, crowded: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    head, tail = F.col("_head").cast("int"), F.col("_tail").cast("int")
+    middle = F.col("_rest").substr(head + 1, F.length("_rest") - head - tail)
+    members = lookup_join(rows, crowded, bucket, "inner")
+    return materialize(members.withColumn("_rest", middle).select(*rows.columns).distinct())

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from rollbook.operators.columns import column
+from rollbook.operators.columns import column, quoted
 
 SLICES_PER_PARTITION = 8
 MAX_HOT_KEYS = 4096
@@ -37,7 +37,8 @@ class HotKeys:
 
     def contains(self, keys: Sequence[str]) -> Column:
         """Whether a row's key is hot."""
-        return _hash(keys).isin(*self.slices) if self else F.lit(False)
+        hashes = ", ".join(f"{key}L" for key in self.slices)
+        return F.expr(f"{_hash_sql(keys)} IN ({hashes})") if self else F.lit(False)
 
     def slice_of(self, keys: Sequence[str], content: Sequence[str]) -> Column:
         """The slice to which a row belongs; 0 for all rows of an ordinary key."""
@@ -82,6 +83,12 @@ def slice_budget(spark: SparkSession) -> int:
     return SLICES_PER_PARTITION * max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a table that has fewer splits than there are cores, ahead of costly work per row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Find the keys that would overfill a shuffle partition.
 
@@ -176,7 +183,11 @@ def _variable_size(struct_field: StructField) -> Column:
 
 
 def _hash(names: Sequence[str]) -> Column:
-    return F.xxhash64(*map(column, names))
+    return F.expr(_hash_sql(names))
+
+
+def _hash_sql(names: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(map(quoted, names))})"
 
 
 def _measure(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:

@@ -54,7 +54,7 @@ def validate_records(
     quarantine.replace(checked.filter(F.col("reasons") != ""))
 
 
-def judge_deliveries(records: DataFrame, limits: DeliveryLimits = DeliveryLimits()) -> DataFrame:
+def assess_deliveries(records: DataFrame, limits: DeliveryLimits = DeliveryLimits()) -> DataFrame:
     """One row per delivery with its counts of unusable values and whether it `passed`."""
     counts = records.groupBy(*DELIVERY).agg(
         F.count("*").alias("row_count"),
@@ -71,12 +71,12 @@ def judge_deliveries(records: DataFrame, limits: DeliveryLimits = DeliveryLimits
 def gate_deliveries(
     records: DataFrame, passed: Table, held: Table, limits: DeliveryLimits = DeliveryLimits()
 ) -> DataFrame:
-    """Write the rows of passed and of held deliveries apart, and return the verdicts."""
-    verdicts = materialize(judge_deliveries(records, limits))
-    failing = verdicts.filter(~F.col("passed")).select(*DELIVERY)
+    """Write the rows of passed and of held deliveries apart, and return the decisions."""
+    decisions = materialize(assess_deliveries(records, limits))
+    failing = decisions.filter(~F.col("passed")).select(*DELIVERY)
     passed.replace(lookup_join(records, failing, DELIVERY, "left_anti"))
     held.replace(lookup_join(records, failing, DELIVERY, "left_semi"))
-    return verdicts
+    return decisions
 
 
 def find_resent_deliveries(records: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def rate_deliveries(records: DataFrame, iterations: int = 10) -> DataFrame:
     )
     by_delivery = Lookup.plan(disputed, trust, DELIVERY)
 
-    with cached(disputed.withColumn("part", part).repartition("part")) as spread:
+    tasks = claims.rdd.getNumPartitions() or 1
+    with cached(disputed.withColumn("part", part).repartition(tasks, "part")) as spread:
         for _ in range(iterations):
             weighted = by_delivery.join(spread, trust.drop("claim_count"))
             totalled = _with_total(weighted, weighted, _DATE, hot_dates, "date_weight")

@@ -47,30 +47,26 @@ def best_records(records: DataFrame) -> DataFrame:
     """
     texts = ("name", "city", "email", "country")
     birth_date = F.col("birth_date")
-    usable = with_id(records).withColumns(
-        {
-            **{name: null_if_blank(F.col(name)) for name in texts},
-            "gender": known_gender(F.col("gender")),
-            "birth_date": parse_date(F.col("dob")),
-            "rank": F.struct(from_source("csv"), *RECENCY),
-        }
-    )
-    chosen = {
-        **{name: F.col(name) for name in (*texts, "gender", "birth_date")},
-        "dob_source": F.when(birth_date.isNotNull(), F.col("source")),
+    usable = {
+        **{name: null_if_blank(F.col(name)) for name in texts},
+        "gender": known_gender(F.col("gender")),
+        "dob": F.when(birth_date.isNotNull(), F.struct(birth_date, "source")),
     }
     return (
-        usable.groupBy("user_id")
-        .agg(*[latest_value(value, F.col("rank")).alias(name) for name, value in chosen.items()])
+        with_id(records)
+        .withColumns({"birth_date": parse_date(F.col("dob")), "is_csv": from_source("csv")})
+        .withColumns(usable)
+        .groupBy("user_id")
+        .agg(*[latest_value(F.col(name), "is_csv", *RECENCY).alias(name) for name in usable])
         .select(
             "user_id",
             "name",
             F.coalesce("gender", F.lit(OTHER_GENDER)).alias("gender"),
-            format_stored_date(birth_date).alias("dob"),
+            format_stored_date(F.col("dob.birth_date")).alias("dob"),
             "city",
             "email",
             "country",
-            "dob_source",
+            F.col("dob.source").alias("dob_source"),
         )
     )
 

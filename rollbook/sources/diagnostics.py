@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.conversions import inferred_type
 from rollbook.functions.text import null_if_marker
-from rollbook.sources.scan import KEY_HEADER, FileSource, explode_records, is_record, judge_headers
+from rollbook.sources.scan import (
+    KEY_HEADER,
+    FileSource,
+    explode_records,
+    is_record,
+    with_file_fault,
+)
 from rollbook.sources.workbooks import workbook_pieces
 
 
@@ -18,7 +24,7 @@ def check_headers(files: DataFrame, source: FileSource) -> DataFrame:
         "missing_headers": F.array_except(expected, headers),
         "extra_headers": F.filter(headers, lambda header: ~F.array_contains(expected, header)),
     }
-    return judge_headers(source.decode(files).filter("is_first")).select(
+    return with_file_fault(source.decode(files).filter("is_first")).select(
         F.lit(source.name).alias("source"),
         "file_id",
         F.coalesce("file_fault", F.lit("ok")).alias("status"),
@@ -67,7 +73,7 @@ def count_null_markers(files: DataFrame, source: FileSource) -> DataFrame:
 def list_sheets(workbooks: DataFrame) -> DataFrame:
     """Every worksheet of every readable workbook: its size, and whether it has the id column."""
     return (
-        judge_headers(workbook_pieces(workbooks, all_sheets=True))
+        with_file_fault(workbook_pieces(workbooks, all_sheets=True))
         .filter(F.col("header").isNotNull())
         .groupBy("file_id", "sheet_no", "sheet_name")
         .agg(

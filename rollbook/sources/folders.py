@@ -13,8 +13,9 @@ from rollbook.sources.scan import (
     WORKBOOKS,
     FileSource,
     Scan,
+    scan_files,
     scan_pieces,
-    unreadable_pieces,
+    unreadable_rows,
 )
 from rollbook.workspace import path_exists
 
@@ -35,18 +36,17 @@ def scan_csv_folder(
     """Read a folder of CSV files of any size. A missing folder is a `FileNotFoundError`."""
     listing = list_folder(spark, folder)
     small = listing.filter(F.col("length") <= whole_file_bytes)
-    pieces = source.decode(_packed(small)).unionByName(empty_files(listing))
+    pieces = source.decode(_packed(small))
     if not listing.filter(F.col("length") > whole_file_bytes).isEmpty():
         lines = read_lines(spark, [folder]).filter(F.col("_metadata.file_size") > whole_file_bytes)
         pieces = pieces.unionByName(large_csv_pieces(lines))
-    return scan_pieces(pieces, source)
+    return _with_empty_files(scan_pieces(pieces, source), listing)
 
 
 def scan_workbook_folder(spark: SparkSession, folder: str, source: FileSource = WORKBOOKS) -> Scan:
     """Read the first sheet of each workbook. A missing folder is a `FileNotFoundError`."""
     listing = list_folder(spark, folder)
-    pieces = source.decode(_packed(listing))
-    return scan_pieces(pieces.unionByName(empty_files(listing), allowMissingColumns=True), source)
+    return _with_empty_files(scan_files(_packed(listing), source), listing)
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def as_files(listing: DataFrame) -> DataFrame:
 
 
 def empty_files(listing: DataFrame) -> DataFrame:
-    """Unreadable pieces for the files of no length, which Spark lists but never reads.
+    """The `file_id` of each file of no length, which Spark lists but never reads.
 
     A sender must hear of those too. This uses the names that Spark already holds, and no content.
     """
@@ -81,7 +81,7 @@ def empty_files(listing: DataFrame) -> DataFrame:
     listed = listing.sparkSession.createDataFrame(names).select(
         F.regexp_replace("url", r"\A(\w+):///", "$1:/").alias("file_id")
     )
-    return unreadable_pieces(listed.join(as_files(listing), "file_id", "left_anti"))
+    return listed.join(as_files(listing), "file_id", "left_anti")
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -89,6 +89,11 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.text(list(map(_literally, paths)), lineSep="\n", recursiveFileLookup=True)
 
 
+def _with_empty_files(scan: Scan, listing: DataFrame) -> Scan:
+    empty = unreadable_rows(empty_files(listing), scan.source)
+    return Scan(scan.source, scan.rows.unionByName(empty, allowMissingColumns=True))
+
+
 def _packed(listing: DataFrame) -> DataFrame:
     file_count, total_bytes = listing.agg(F.count("*"), F.sum("length")).first()
     tasks = max(file_count // TASK_FILES, (total_bytes or 0) // TASK_BYTES)

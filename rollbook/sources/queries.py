@@ -17,7 +17,7 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column of each CSV file, judged from all its values."""
+    """The type of each column of each CSV file, inferred from all its values."""
     csv_files, _ = read_inbox(spark, data_dir)
     return diagnostics.infer_file_types(csv_files, CSV_FILES)
 

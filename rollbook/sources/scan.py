@@ -9,11 +9,9 @@ records:
 - `header`: the fields of the file's first record, or null if the file cannot be read;
 - `records`: `(record_no, fields)` for records after the header, which is number 1.
 
-A header is judged once per piece and the records are exploded beside it, so there is no shuffle.
+A header is checked once per piece and the records are exploded beside it, so there is no shuffle.
 """
 
-from __future__ import annotations
-
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -62,31 +60,15 @@ class Scan:
     source: FileSource
     rows: DataFrame
 
-    @classmethod
-    def within(cls, stacked_rows: DataFrame, source: FileSource) -> Scan:
-        """One source's part of the stacked rows of several scans."""
-        return cls(source, stacked_rows.filter(F.col("source") == source.name))
-
     def accepted(self) -> DataFrame:
         """The usable records: `file_id`, a `row_id` hashed from their place, and the columns."""
-        return self.rows.filter(is_record() & F.col("reason").isNull()).select(
+        return accepted_among(self.rows).select(
             "file_id", F.xxhash64("file_id", "record_no").alias("row_id"), *self.source.columns
         )
 
     def rejects(self) -> DataFrame:
-        """What was set aside, with its place, its reason and its fields as JSON `content`.
-
-        A whole file has no `record_no` and is `unreadable`, has a header `collision` or has
-        `no_key`. A record has `extra_fields` or a `bad_id`, which is then given as `id_text`.
-        """
-        return self.rows.filter(F.col("reason").isNotNull()).select(
-            "source",
-            "file_id",
-            F.when(is_record(), F.col("record_no")).alias("record_no"),
-            "reason",
-            "id_text",
-            F.to_json("content").alias("content"),
-        )
+        """The files and records that were set aside; see `rejects_among`."""
+        return rejects_among(self.rows)
 
     def set_rejects_aside(self, table: Table) -> DataFrame:
         """Write the rejects to the table and return the accepted records, decoding files once."""
@@ -100,17 +82,40 @@ def is_record() -> Column:
     return F.col("record_no") > HEADER_RECORD
 
 
-def unreadable_pieces(files: DataFrame) -> DataFrame:
-    """The pieces of files, given by `file_id`, that are known to be unreadable."""
+def unreadable_rows(files: DataFrame, source: FileSource) -> DataFrame:
+    """The scanned rows of files, given by `file_id`, that need no reading to be rejected."""
     return files.select(
+        F.lit(source.name).alias("source"),
+        "file_id",
+        F.lit(HEADER_RECORD).cast("bigint").alias("record_no"),
+        F.lit("unreadable").alias("reason"),
+        F.lit(None).cast("string").alias("id_text"),
+        F.lit(None).cast("array<string>").alias("content"),
+    )
+
+
+def accepted_among(scanned_rows: DataFrame) -> DataFrame:
+    """The rows that are usable records."""
+    return scanned_rows.filter(is_record() & F.col("reason").isNull())
+
+
+def rejects_among(scanned_rows: DataFrame) -> DataFrame:
+    """What was set aside, with its place, its reason and its fields as JSON `content`.
+
+    A whole file has no `record_no` and is `unreadable`, has a header `collision` or has `no_key`.
+    A record has `extra_fields` or a `bad_id`, which is then given as `id_text`.
+    """
+    return scanned_rows.filter(F.col("reason").isNotNull()).select(
+        "source",
         "file_id",
-        F.lit(True).alias("is_first"),
-        F.lit(None).cast("array<string>").alias("header"),
-        F.lit(None).cast(_RECORDS_TYPE).alias("records"),
+        F.when(is_record(), F.col("record_no")).alias("record_no"),
+        "reason",
+        "id_text",
+        F.to_json("content").alias("content"),
     )
 
 
-def judge_headers(pieces: DataFrame) -> DataFrame:
+def with_file_fault(pieces: DataFrame) -> DataFrame:
     """Add the trimmed, upper-cased `headers` and the `file_fault`, null for a usable file."""
     headers = F.col("headers")
     faults = {
@@ -147,7 +152,7 @@ def explode_records(pieces: DataFrame, source: FileSource) -> DataFrame:
         }
     )
     return (
-        judge_headers(pieces)
+        with_file_fault(pieces)
         .withColumns(places)
         .select("file_id", "headers", "file_fault", *places, F.inline(records))
         .withColumns({name: F.get("fields", F.col(name)) for name in places})

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, DoubleType, StructType
 
 from rollbook.operators.columns import stack
+from rollbook.operators.skew import on_all_cores
 from rollbook.schemas import (
     BIGINT,
     CSV_FIELDS,
@@ -95,7 +96,8 @@ def with_row_id(table: DataFrame) -> DataFrame:
 
 def read_inbox(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The unread CSV files and workbooks, one row per file."""
-    return read_table(spark, data_dir, "csv_files"), read_table(spark, data_dir, "workbook_files")
+    workbooks = on_all_cores(read_table(spark, data_dir, "workbook_files"))
+    return read_table(spark, data_dir, "csv_files"), workbooks
 
 
 def with_id(records: DataFrame) -> DataFrame:

@@ -18,7 +18,15 @@ from rollbook.sources.folders import (
     watch_folder,
 )
 from rollbook.sources.large_csv import large_csv_pieces
-from rollbook.sources.scan import CSV_FILES, WORKBOOKS, Scan, scan_files, scan_pieces
+from rollbook.sources.scan import (
+    CSV_FILES,
+    WORKBOOKS,
+    accepted_among,
+    rejects_among,
+    scan_files,
+    scan_pieces,
+    unreadable_rows,
+)
 from rollbook.streaming.runner import StreamSettings, start_stream
 from rollbook.workspace import cached
 
@@ -56,17 +64,16 @@ def load_raw_continuously(
     )
 
     def write(batch_no: int, batch: DataFrame) -> None:
-        with cached(batch):
-            scans = [Scan.within(batch, CSV_FILES), Scan.within(batch, WORKBOOKS)]
+        with cached(batch) as scanned:
+            # These names are at most `files_per_batch`.
             large_files = [row.large_file for row in batch.select("large_file").dropna().collect()]
             if large_files:
                 pieces = large_csv_pieces(read_lines(spark, large_files))
-                scans.append(scan_pieces(pieces, CSV_FILES))
-            rejects = union_by_name(scan.rejects() for scan in scans)
-            rejects_table.write(numbered(batch_no), rejects.hint("rebalance"))
+                scanned = union_by_name([scanned, scan_pieces(pieces, CSV_FILES).rows])
+            rejects_table.write(numbered(batch_no), rejects_among(scanned).hint("rebalance"))
             rejects_table.write(EMPTY_FILES_LOAD, _empty_files(spark, csv_folder, workbook_folder))
-            records = [scan.accepted() for scan in scans]
-            raw_table.write(numbered(batch_no), build_raw(records, clock or RunClock.at(), rules))
+            raw = build_raw([accepted_among(scanned)], clock or RunClock.at(), rules)
+            raw_table.write(numbered(batch_no), raw)
 
     return start_stream(
         arrivals, settings, write, lambda batch_no: raw_table.has(numbered(batch_no)), "append"
@@ -74,7 +81,8 @@ def load_raw_continuously(
 
 
 def _empty_files(spark: SparkSession, csv_folder: str, workbook_folder: str) -> DataFrame:
-    return union_by_name(
-        scan_pieces(empty_files(list_folder(spark, folder)), source).rejects()
+    empty = union_by_name(
+        unreadable_rows(empty_files(list_folder(spark, folder)), source)
         for folder, source in ((csv_folder, CSV_FILES), (workbook_folder, WORKBOOKS))
     )
+    return rejects_among(empty)

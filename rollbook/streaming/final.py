@@ -52,10 +52,10 @@ def upsert_final_continuously(
     """
     keyed = with_id(stack_sources(csv, sheet))
     records = cleansed(keyed, ("source", *RECENCY, *FINAL_FIELDS), rules)
-    values, order = F.struct(*FINAL_FIELDS), F.struct(*RECENCY)
+    values = F.struct(*FINAL_FIELDS)
     sides = dict(zip(SIDES, SUFFIXES, strict=True))
     newest = records.groupBy("user_id").agg(
-        *[latest_value(F.when(from_source(side), values), order).alias(side) for side in sides]
+        *[latest_value(F.when(from_source(side), values), *RECENCY).alias(side) for side in sides]
     )
     pairs = newest.filter(F.col("csv").isNotNull() & F.col("sheet").isNotNull()).withColumns(
         {
@@ -64,5 +64,5 @@ def upsert_final_continuously(
             for name in FINAL_FIELDS
         }
     )
-    judged = pairs.withColumn(PRESENT, F.coalesce(qualifies(pairs, clock, rules), F.lit(False)))
-    return apply_stream(reconcile(judged, clock, rules, keep=[PRESENT]), final_table, settings)
+    marked = pairs.withColumn(PRESENT, F.coalesce(qualifies(pairs, clock, rules), F.lit(False)))
+    return apply_stream(reconcile(marked, clock, rules, keep=[PRESENT]), final_table, settings)

@@ -20,8 +20,9 @@ def test_validation_splits_the_records_unchanged(spark, odd_dir):
 def test_the_gate_keeps_deliveries_together(spark, odd_dir):
     records = read_records(spark, odd_dir)
     passed, held = scratch_table(spark, "passed"), scratch_table(spark, "held")
-    verdicts = gate_deliveries(records, passed, held, DeliveryLimits(other_gender_rows=Fraction(1)))
+    limits = DeliveryLimits(other_gender_rows=Fraction(1))
+    decisions = gate_deliveries(records, passed, held, limits)
     good, bad = (bag(table.read().select(*records.columns)) for table in (passed, held))
     assert good and bad and good + bad == bag(records)
-    failing = verdicts.filter("not passed").select(*DELIVERY, "row_count")
+    failing = decisions.filter("not passed").select(*DELIVERY, "row_count")
     assert bag(held.read().groupBy(*DELIVERY).count()) == bag(failing)

@@ -9,8 +9,9 @@ import pytest
 
 from rollbook.functions import sql
 from rollbook.matching import queries
+from rollbook.matching.link_model import Agreement, LinkModel
 from rollbook.matching.people import TRAITS, describe_people
-from rollbook.matching.unsupervised import Agreement, LinkModel, best_partners, count_agreements
+from rollbook.matching.unsupervised import best_partners, count_agreements
 from rollbook.quality.queries import delivery_anomaly_scores
 from tests.support.frames import bag, frame, run_sql
 from tests.support.tables import GUEST, odd_tables, write_tables

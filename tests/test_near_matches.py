@@ -48,7 +48,10 @@ def test_exactly_the_near_pairs_are_found(spark, max_edits, comparisons):
     assert bag(found.select("key", "text", "other", "distance")) == bag(expected)
 
 
-def test_texts_with_a_long_common_start_are_not_all_compared(spark, monkeypatch):
+@pytest.mark.parametrize(
+    ("start", "end"), [("guest of hotel ", ""), ("a note " * 100, "é" * 300)], ids=["short", "long"]
+)
+def test_texts_with_much_in_common_are_not_all_compared(spark, monkeypatch, start, end):
     compared = []
     join = operator.salted_join
 
@@ -58,7 +61,8 @@ def test_texts_with_a_long_common_start_are_not_all_compared(spark, monkeypatch)
         return pairs
 
     monkeypatch.setattr(operator, "salted_join", counting_join)
-    name = F.concat(F.lit("guest of hotel "), F.substring(F.md5(F.col("id").cast("string")), 1, 15))
+    own_part = F.substring(F.md5(F.col("id").cast("string")), 1, 15)
+    name = F.concat(F.lit(start), own_part, F.lit(end))
     candidates = spark.range(3000).select(name.alias("other"))
     probes = spark.range(3000).select(F.concat(name, F.lit("!")).alias("text"))
     assert near_matches(probes, candidates, "text", "other", 2).count() == 3000
