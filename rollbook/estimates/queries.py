@@ -32,7 +32,7 @@ def approx_age_quantiles(
 ) -> DataFrame:
     """The age distribution of RAW for each source and gender code."""
     raw = build_raw([read_records(spark, data_dir)], clock, keep=["source"])
-    return sketches.estimate_age_quantiles(raw, ["source", "gender"])
+    return sketches.age_quantiles(raw, ["source", "gender"])
 
 
 def approx_heavy_values(spark: SparkSession, data_dir: str) -> DataFrame:

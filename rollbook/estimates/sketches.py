@@ -1,29 +1,36 @@
-"""Counts, overlaps, quantiles and hot values from Spark's mergeable sketches.
+"""Counts, overlaps, quantiles and hot values from small mergeable summaries.
 
-Each task reduces its rows to a sketch of fixed size, so skew does not matter.
+Each task reduces its rows to a summary of bounded size, so skew does not matter.
 """
 
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.columns import stack
+from rollbook.operators.merging import (
+    Mergeable,
+    frequent_items,
+    most_frequent,
+    row_count,
+    tree_aggregate,
+)
 from rollbook.sources.tables import from_source
 
 # 2^14 registers or samples give a standard error below 1%.
 LOG_SKETCH_SIZE = 14
-# A frequent-items sketch errs by at most this many times the rows over the items it tracks.
-_FREQUENT_ITEMS_ERROR = 3.5
 
 
 def monthly_user_sketches(records: DataFrame) -> DataFrame:
     """Per source and export month: the row count and a HyperLogLog of the ids, at most 16 kB."""
     month = F.substring(F.col("exported_at").cast("date").cast("string"), 1, len("yyyy-MM"))
-    return records.groupBy("source", month.alias("export_month")).agg(
-        F.count("*").alias("row_count"),
-        F.hll_sketch_agg("user_id", LOG_SKETCH_SIZE).alias("users"),
+    return tree_aggregate(
+        records.withColumn("export_month", month),
+        ["source", "export_month"],
+        row_count=row_count(),
+        users=Mergeable(F.hll_sketch_agg("user_id", LOG_SKETCH_SIZE), F.hll_union_agg),
     )
 
 
@@ -51,14 +58,17 @@ def estimate_users(sketches: DataFrame) -> DataFrame:
 def estimate_overlaps(sources: Mapping[str, DataFrame]) -> DataFrame:
     """For each two sources, the ids in either and in both, from one theta sketch per source."""
     ids = stack({name: rows.select("user_id") for name, rows in sources.items()})
-
-    def sketch(name: str) -> Column:
-        return F.theta_sketch_agg(F.when(from_source(name), F.col("user_id")), LOG_SKETCH_SIZE)
+    sketches = {
+        name: Mergeable(
+            F.theta_sketch_agg(F.when(from_source(name), F.col("user_id")), LOG_SKETCH_SIZE),
+            lambda sketch: F.theta_union_agg(sketch, LOG_SKETCH_SIZE),
+        )
+        for name in sources
+    }
 
     def overlap(left: str, right: str) -> Column:
-        union = F.theta_union(sketch(left), sketch(right), LOG_SKETCH_SIZE)
-        either = F.theta_sketch_estimate(union)
-        both = F.theta_sketch_estimate(F.theta_intersection(sketch(left), sketch(right)))
+        either = F.theta_sketch_estimate(F.theta_union(left, right, LOG_SKETCH_SIZE))
+        both = F.theta_sketch_estimate(F.theta_intersection(left, right))
         return F.struct(
             F.lit(left).alias("left_source"),
             F.lit(right).alias("right_source"),
@@ -67,20 +77,33 @@ def estimate_overlaps(sources: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     overlaps = [overlap(*names) for names in combinations(sorted(sources), 2)]
-    return ids.agg(F.array(*overlaps).alias("overlaps")).select(F.inline("overlaps"))
+    return tree_aggregate(ids, [], **sketches).select(F.inline(F.array(*overlaps)))
 
 
-def estimate_age_quantiles(
+def age_quantiles(
     raw: DataFrame, groups: Sequence[str], percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
-    """Per group and `pct`, an age whose rank is within a tenth of a percentage point of it."""
-    ages = F.percentile_approx("age", [percent / 100 for percent in percents], accuracy=1000)
+    """Per group and `pct`, the least age that this share of the group's ages does not exceed.
+
+    Birth years allow at most 10,000 ages, so their histogram is as small as a sketch and has no
+    error. The windows run over that histogram.
+    """
+    group = Window.partitionBy(*groups)
+    is_reached = F.col("ages_up_to") * 100 >= F.col("age_count") * F.col("pct")
     return (
-        raw.groupBy(*groups)
-        .agg(F.count("age").alias("age_count"), ages.alias("ages"))
-        .select(*groups, "age_count", F.posexplode("ages").alias("place", "approx_age"))
-        .withColumn("pct", F.lit(list(percents))[F.col("place")])
-        .select(*groups, "pct", "age_count", "approx_age")
+        raw.groupBy(*groups, "age")
+        .agg(F.count("age").alias("ages"))
+        .filter(F.col("ages") > 0)
+        .withColumns(
+            {
+                "ages_up_to": F.sum("ages").over(group.orderBy("age")),
+                "age_count": F.sum("ages").over(group),
+            }
+        )
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .filter(is_reached)
+        .groupBy(*groups, "pct", "age_count")
+        .agg(F.min("age").alias("approx_age"))
     )
 
 
@@ -93,22 +116,16 @@ def estimate_heavy_values(
     quarter of it.
     """
     slack = share / 4
-    reportable, tracked = round(2 / share), round(_FREQUENT_ITEMS_ERROR / slack)
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.call_function("approx_top_k", F.col(name), F.lit(reportable), F.lit(tracked))
-            .cast("array<struct<value_text: string, approx_count: bigint>>")
-            .alias("frequent"),
-        )
-        for name in columns
-    ]
-    is_heavy = F.col("approx_count") > (share - slack) * F.col("value_count")
+    texts = rows.select(*[F.col(name).cast("string") for name in columns])
+    summaries = tree_aggregate(
+        texts.unpivot([], list(columns), "column_name", "value").dropna(),
+        ["column_name"],
+        value_count=row_count(),
+        sketch=frequent_items("value", tracked=round(4 / slack)),
+    )
+    frequent = F.inline(most_frequent("sketch", round(2 / share)))
     return (
-        rows.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("column_name", "value_count", F.inline("frequent"))
-        .filter(F.col("value_text").isNotNull() & is_heavy)
+        summaries.select("column_name", "value_count", frequent.alias("value_text", "approx_count"))
+        .filter(F.col("approx_count") > (share - slack) * F.col("value_count"))
         .drop("value_count")
     )

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from rollbook.clock import RunClock
 from rollbook.operators.columns import union_by_name
-from rollbook.operators.skew import lookup_join
+from rollbook.operators.skew import hot_keys, lookup_join
 from rollbook.plans.raw import build_raw
 from rollbook.plans.rules import DEFAULT_RULES, LayerRules
 from rollbook.schemas import RAW_SCHEMA
@@ -36,14 +36,15 @@ def reload_changed_days(
     records = union_by_name(sources).withColumn(DAY, F.col("exported_at").cast("date"))
     if path_exists(spark, path):
         records = _of_changed_days(records, read_daily_raw(spark, path))
-    raw = build_raw([records], clock, rules, keep=[DAY])
+    day_slice = hot_keys(records, [DAY]).slice_of([DAY], records.columns)
+    raw = build_raw([records.withColumn("slice", day_slice)], clock, rules, keep=[DAY, "slice"])
 
     def write(rows: DataFrame) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(DAY)
         writer.parquet(path, mode="overwrite")
 
-    # Rebalancing gives a small day one file and lets adaptive execution split a huge one.
-    return counted_write(raw.hint("rebalance", DAY), write)
+    # Rebalancing gives a small day one file, and a huge one at least a file per slice.
+    return counted_write(raw.hint("rebalance", DAY, "slice").drop("slice"), write)
 
 
 def _of_changed_days(records: DataFrame, stored: DataFrame) -> DataFrame:

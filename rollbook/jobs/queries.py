@@ -39,7 +39,7 @@ def warehouse_load(
     The database is by default the session's, or for a `local` session without one an embedded one.
     """
     database = database or Database.of_session(spark, embed_if_local=True)
-    raw, final = (JdbcTable(spark, database, name, split_by="user_id") for name in table_names)
+    raw, final = (JdbcTable(spark, database, name, ("user_id", "age")) for name in table_names)
     load_layers(*read_sources(spark, data_dir), raw, final, clock)
     return both_layers(raw.read(), final.read())
 

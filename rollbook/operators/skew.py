@@ -20,6 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from rollbook.operators.columns import column, quoted
+from rollbook.operators.merging import (
+    frequent_items,
+    most_frequent,
+    parallelism,
+    row_count,
+    tree_aggregate,
+)
 
 SLICES_PER_PARTITION = 8
 MAX_HOT_KEYS = 4096
@@ -42,6 +49,8 @@ class HotKeys:
 
     def slice_of(self, keys: Sequence[str], content: Sequence[str]) -> Column:
         """The slice to which a row belongs; 0 for all rows of an ordinary key."""
+        if not self:
+            return F.lit(0)
         dealt = F.pmod(_hash(content), self._slice_count(keys)).cast("int")
         return F.when(self.contains(keys), dealt).otherwise(0)
 
@@ -79,8 +88,7 @@ class Salting:
 
 def slice_budget(spark: SparkSession) -> int:
     """Into how many slices a table is cut at most: several for each shuffle partition."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return SLICES_PER_PARTITION * max(partitions, spark.sparkContext.defaultParallelism)
+    return SLICES_PER_PARTITION * parallelism(spark)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
@@ -197,14 +205,15 @@ def _measure(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
         rows.select(F.lit(side).alias("side"), _hash(keys).alias("key"))
         for side, rows in enumerate(tables)
     ]
-    summaries = (
-        reduce(DataFrame.union, hashed)
-        .groupBy("side")
-        .agg(F.count("*"), F.expr(f"approx_top_k(key, {wanted}, {8 * wanted})"))
-    )
+    summaries = tree_aggregate(
+        reduce(DataFrame.union, hashed),
+        ["side"],
+        all_rows=row_count(),
+        sketch=frequent_items("key", tracked=8 * wanted),
+    ).select("side", "all_rows", most_frequent("sketch", wanted))
     found = [HotKeys()] * len(tables)
-    for side, row_count, frequent in summaries.collect():
-        slice_rows = max(row_count / budget, 1)
+    for side, all_rows, frequent in summaries.collect():
+        slice_rows = max(all_rows / budget, 1)
         found[side] = HotKeys(
             {key: math.ceil(count / slice_rows) for key, count in frequent if count > slice_rows}
         )

@@ -81,13 +81,13 @@ class Database:
 class JdbcTable(Table):
     """A table in a `Database`. Names are quoted, so their case matters; columns are upper case.
 
-    `split_by` names a whole-number column by whose remainders the table is read in parallel.
+    `split_by` names whole-number columns by whose remainders the table is read in parallel.
     """
 
     spark: SparkSession
     database: Database
     name: str
-    split_by: str | None = None
+    split_by: tuple[str, ...] = ()
 
     def __str__(self) -> str:
         return ".".join(self._parts())
@@ -105,9 +105,11 @@ class JdbcTable(Table):
     def read(self) -> DataFrame:
         predicates = None
         if self.split_by:
-            key = self._quote(self.split_by.upper())
             parts = min(self.database.max_connections, self.spark.sparkContext.defaultParallelism)
-            predicates = [f"ABS(MOD(COALESCE({key}, 0), {parts})) = {n}" for n in range(parts)]
+            total = " + ".join(
+                f"MOD(COALESCE({self._quote(name.upper())}, 0), {parts})" for name in self.split_by
+            )
+            predicates = [f"ABS(MOD({total}, {parts})) = {part}" for part in range(parts)]
         return lower_case_headers(self._stored(predicates))
 
     def replace(self, rows: DataFrame) -> int:

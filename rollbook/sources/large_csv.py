@@ -6,11 +6,15 @@ these measurements, one short row per chunk, settles which assumption holds and
 come before. Chunks are then parsed on their own; only records that straddle chunks are shuffled.
 """
 
+import sys
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +27,9 @@ from rollbook.sources.csv_text import (
 )
 from rollbook.workspace import materialize
 
+# Tasks get this module's code with the plan, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CHUNK_BYTES = 4 * 1024 * 1024
 
 _PLACE = ("split_start", "chunk_no")
@@ -63,40 +70,43 @@ def large_csv_pieces(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 
 def _pack_lines(lines: DataFrame, chunk_bytes: int) -> DataFrame:
     """Join the consecutive lines of each file split into chunks of about `chunk_bytes`."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def stretches():
-            for batch in batches:
-                ends = {
-                    end
-                    for name in ("file_id", "split_start")
-                    for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()
-                }
-                for start, end in pairwise([0, *sorted(ends)]):
-                    split = batch["file_id"][start].as_py(), batch["split_start"][start].as_py()
-                    run = pa.ListArray.from_arrays([start, end], batch["line"])
-                    yield split, pc.binary_join(run, b"\n")[0].as_py() + b"\n"
-
-        def chunks(texts):
-            pending = b""
-            for _, text in texts:
-                pending += text
-                while cut := pending.find(b"\n", chunk_bytes - 1) + 1:
-                    yield pending[:cut]
-                    pending = pending[cut:]
-            if pending:
-                yield pending
-
-        for (file_id, split_start), texts in groupby(stretches(), key=lambda found: found[0]):
-            for chunk_no, text in enumerate(chunks(texts)):
-                chunk = dict(file_id=file_id, split_start=split_start, chunk_no=chunk_no, text=text)
-                yield pa.RecordBatch.from_pylist([chunk])
-
     return lines.select(
         F.col("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").cast("binary").alias("line"),
-    ).mapInArrow(pack, "file_id string, split_start bigint, chunk_no bigint, text binary")
+    ).mapInArrow(
+        partial(_chunks, chunk_bytes=chunk_bytes),
+        "file_id string, split_start bigint, chunk_no bigint, text binary",
+    )
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
+    for (file_id, split_start), stretches in groupby(_stretches(batches), key=itemgetter(0)):
+        for chunk_no, text in enumerate(_recut(map(itemgetter(1), stretches), chunk_bytes)):
+            chunk = dict(file_id=file_id, split_start=split_start, chunk_no=chunk_no, text=text)
+            yield pa.RecordBatch.from_pylist([chunk])
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:
+    """The split and the joined text of each run of lines that share a batch and a split."""
+    for batch in batches:
+        files, starts, lines = batch.columns
+        runs = [pc.run_end_encode(values).run_ends.to_pylist() for values in (files, starts)]
+        for start, end in pairwise(sorted({0}.union(*runs))):
+            text = pc.binary_join(pa.ListArray.from_arrays([start, end], lines), b"\n")[0]
+            yield (files[start].as_py(), starts[start].as_py()), text.as_py() + b"\n"
+
+
+def _recut(texts: Iterator[bytes], size: int) -> Iterator[bytes]:
+    """The same text, cut at the first line end after every `size` bytes."""
+    pending = b""
+    for text in texts:
+        pending += text
+        while cut := pending.find(b"\n", size - 1) + 1:
+            yield pending[:cut]
+            pending = pending[cut:]
+    if pending:
+        yield pending
 
 
 def _reopened(text: Column) -> Column:

@@ -58,9 +58,10 @@ TABLE_SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table. Its schema is declared, so no job runs to infer it."""
-    reader = spark.read.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
+    """A landed table, partitioned or not. Its schema is declared, so no job runs to infer it."""
+    schema = TABLE_SCHEMAS[name]
+    table = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return table if table.columns == schema.names else table.select(*schema.names)
 
 
 def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,11 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="rollbook-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    in_use = context.getCheckpointDir()
+    if in_use is None or urlsplit(folder).path not in in_use:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

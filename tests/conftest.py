@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from rollbook.operators import skew
-from rollbook.session import build_session
+from rollbook.session import build_session, temporary_settings
 from tests.support.tables import odd_tables, write_tables
 
 
@@ -52,6 +52,13 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(params=["8", "128"], ids=["merged at once", "merged in lanes"])
+def any_cluster_size(spark, request):
+    """Run a test with few shuffle partitions, and with enough for sketches to merge in lanes."""
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": request.param}):
+        yield
+
+
 @pytest.fixture
 def nothing_fits_a_broadcast(monkeypatch):
     """Send every lookup down the path that it takes when its table is too large to broadcast."""

@@ -3,6 +3,7 @@
 import contextlib
 import io
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
@@ -46,7 +47,21 @@ def assert_matches_sql(result, sql, data_dir):
     actual, expected = result.toArrow(), run_sql(sql, data_dir)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
-    assert bag(actual) == bag(expected)
+    assert bag(actual) == bag(expected), data_dir
+
+
+def assert_matches_everywhere(spark, query, sql, *data_dirs):
+    """Compare a query with its twin over several folders at once, and rule out cross joins."""
+
+    def compare(data_dir):
+        result = query(spark, data_dir)
+        assert_matches_sql(result, sql, data_dir)
+        return result
+
+    with ThreadPoolExecutor() as pool:
+        results = list(pool.map(compare, data_dirs))
+    for plan in map(plan_of, results):
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 def plan_of(rows):

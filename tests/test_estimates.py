@@ -40,7 +40,7 @@ def close_to(exact, scale):
     return pytest.approx(exact, abs=max(2, 0.05 * scale))
 
 
-def test_distinct_users(spark, data_dir, records):
+def test_distinct_users(spark, data_dir, records, any_cluster_size):
     groups = defaultdict(list)
     for record in records:
         for source in (record["source"], "ALL"):
@@ -70,7 +70,7 @@ def test_source_overlap(spark, data_dir):
         assert both == close_to(len(a & b), len(a | b))
 
 
-def test_overlap_of_more_ids_than_a_sketch_holds(spark):
+def test_overlap_of_more_ids_than_a_sketch_holds(spark, any_cluster_size):
     sources = {"a": spark.range(300_000), "b": spark.range(200_000, 1_000_000)}
     sources = {name: ids.toDF("user_id") for name, ids in sources.items()}
     (row,) = sketches.estimate_overlaps(sources).collect()
@@ -91,7 +91,7 @@ def test_age_quantiles(spark, data_dir, records):
         assert bisect_right(ages, age) >= (percent - 1) * count / 100 - 1
 
 
-def test_heavy_values(spark, data_dir, records):
+def test_heavy_values(spark, data_dir, records, any_cluster_size):
     estimates = queries.approx_heavy_values(spark, data_dir).collect()
     for source in ("csv", "sheet"):
         for name in ("user_id", "dob", "email"):
@@ -103,6 +103,13 @@ def test_heavy_values(spark, data_dir, records):
             assert all(exact[value] >= step >= abs(found[value] - exact[value]) for value in found)
 
 
+def test_heavy_values_among_more_values_than_a_sketch_holds(spark, any_cluster_size):
+    value = F.expr("case when id % 450 = 0 then -1 when id % 1100 = 1 then -2 else id end")
+    rows = spark.range(0, 990_000, numPartitions=16).select(value.alias("value"))
+    (found,) = sketches.estimate_heavy_values(rows, ["value"]).collect()
+    assert (found.value_text, found.approx_count) == ("-1", pytest.approx(2200, abs=495))
+
+
 def test_key_prefilter(spark, data_dir, records):
     kept = bag(queries.approx_key_prefilter(spark, data_dir))
     kept_ids = {user_id for _, user_id in kept}

@@ -33,7 +33,7 @@ def table(request, spark, tmp_path):
     if request.param == "folder":
         return FolderTable(spark, str(tmp_path / "users"))
     database = Database.embedded(str(tmp_path / "database"), "Sales")
-    return JdbcTable(spark, database, 'odd "name"', split_by="user_id")
+    return JdbcTable(spark, database, 'odd "name"', split_by=("user_id",))
 
 
 def failing(rows):

@@ -33,7 +33,7 @@ def test_salted_join_equals_the_plain_join(spark, how):
     assert bag(salted_join(left, right, ["key"], how)) == bag(left.join(right, "key", how))
 
 
-def test_only_hot_keys_are_sliced(spark, skewed):
+def test_only_hot_keys_are_sliced(spark, skewed, any_cluster_size):
     assert len(hot_keys(skewed, ["key"]).slices) == 1
     assert not hot_keys(skewed, ["id"])
     assert not hot_keys(skewed.limit(0), ["key"])

@@ -6,7 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from rollbook.registry import ready_made_queries
-from tests.support.frames import assert_matches_sql, plan_of
+from tests.support.frames import assert_matches_everywhere, assert_matches_sql
 
 QUERIES = ready_made_queries()
 
@@ -19,14 +19,9 @@ def twin_of(name):
 TWINNED = [name for name in QUERIES if twin_of(name)]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", TWINNED)
-def test_query_matches_its_twin(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, twin_of(name), data_dir)
-    plan = plan_of(result)
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+def test_query_matches_its_twin(spark, small_dir, odd_dir, empty_dir, name):
+    assert_matches_everywhere(spark, QUERIES[name], twin_of(name), small_dir, odd_dir, empty_dir)
 
 
 @pytest.mark.parametrize(
