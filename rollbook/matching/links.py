@@ -22,19 +22,26 @@ def propose_ids(csv: DataFrame, sheet: DataFrame, max_edits: int = 2) -> DataFra
     `tied_users` counts the users that are equally near; the least id is proposed. Matching runs on
     distinct names, so repeated records and placeholder names or dates do not multiply the work.
     """
-    keyless = _named_and_dated(csv.filter(F.col("user_id").isNull())).select("row_id", *_PERSON)
-    bearers = materialize(_bearers(_named_and_dated(with_id(sheet))))
-    near = near_matches(
-        materialize(keyless.select(*_PERSON).distinct()),
-        materialize(bearers.select(*_CANDIDATE).distinct()),
-        "spelling",
-        "candidate",
-        max_edits,
-        keys=["birth_date"],
+    keyless = _named_and_dated(csv.filter(F.col("user_id").isNull()))
+    keyless = materialize(keyless.select("row_id", *_PERSON))
+    known = _named_and_dated(with_id(sheet)).withColumnRenamed("spelling", "candidate")
+    wanted_dates = keyless.select("birth_date").distinct()
+    known = lookup_join(known, wanted_dates, ["birth_date"], "left_semi")
+    known = materialize(known.select(*_CANDIDATE, "user_id").distinct())
+    near = materialize(
+        near_matches(
+            materialize(keyless.select(*_PERSON).distinct()),
+            materialize(known.select(*_CANDIDATE).distinct()),
+            "spelling",
+            "candidate",
+            max_edits,
+            keys=["birth_date"],
+        )
     )
+    bearers = _bearers(lookup_join(known, near.select(*_CANDIDATE).distinct(), _CANDIDATE, "inner"))
     nearest = F.min(F.struct(F.col("distance").alias("edit_distance"), "user_id", "tied_users"))
     proposals = (
-        salted_join(materialize(near), bearers, _CANDIDATE)
+        salted_join(near, materialize(bearers), _CANDIDATE)
         .select(*_PERSON, "distance", "user_id", "users")
         .distinct()
         .groupBy(*_PERSON, "distance")
@@ -84,14 +91,13 @@ def cluster_by_address(accounts: DataFrame, max_sharers: int = 20) -> DataFrame:
     )
 
 
-def _bearers(people: DataFrame) -> DataFrame:
+def _bearers(named: DataFrame) -> DataFrame:
     """Who bears each `candidate` name: rows that stand for a number of `users` under the least id.
 
     All users who have only that name for the date share one row, so a placeholder name stays small.
     A user with several names has a row under each, by which a tie can count them just once.
     """
     user = ["birth_date", "user_id"]
-    named = materialize(people.select(*user, F.col("spelling").alias("candidate")))
     names = named.groupBy(*user).agg((F.min("candidate") < F.max("candidate")).alias("has_several"))
     return (
         salted_join(named, names, user, "left")

@@ -17,6 +17,7 @@ from rollbook.sources.scan import (
     scan_pieces,
     unreadable_rows,
 )
+from rollbook.sources.tables import WATCH_OPTIONS
 from rollbook.workspace import path_exists
 
 # A CSV file up to this size is parsed whole in one task; a larger one is split across tasks.
@@ -60,8 +61,8 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> Data
         _existing(spark, folder),
         "binaryFile",
         "path string, modificationTime timestamp, length bigint, content binary",
-        recursiveFileLookup=True,
         maxFilesPerTrigger=files_per_batch,
+        **WATCH_OPTIONS,
     )
 
 

@@ -19,6 +19,9 @@ from rollbook.schemas import (
 
 SIDES = ("csv", "sheet")
 
+# By default a stream silently skips a file that was last changed a week before the newest one.
+WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def _landed_records(fields: tuple[str, ...]) -> StructType:
     return schema_of(
@@ -66,8 +69,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def watch_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A landed table that is a folder, as a stream of the files that are moved into it."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(f"{data_dir}/{name}.parquet", recursiveFileLookup=True)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**WATCH_OPTIONS)
+    return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

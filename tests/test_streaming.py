@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is cut, ordered, stopped and replayed."""
 
+import os
 import random
 import uuid
 from datetime import datetime, timedelta
@@ -27,6 +28,9 @@ from tests.support.outages import failing_writes
 from tests.support.samples import CLOCK, CSV_TEXT, sample_folders
 from tests.support.tables import odd_tables
 
+# Later files claim to be from 2001, as a file does that is moved in long after it was made.
+LONG_AGO = 1_000_000_000
+
 
 class Feed:
     """A watched folder in which a test lets rows of a landed table arrive."""
@@ -39,6 +43,8 @@ class Feed:
     def land(self, *rows):
         complete = self.folder.parent / f"{uuid.uuid4().hex}.parquet"
         pq.write_table(arrow_table(TABLE_SCHEMAS[self.name], rows), complete)
+        if any(self.folder.iterdir()):
+            os.utime(complete, (LONG_AGO, LONG_AGO))
         complete.rename(self.folder / complete.name)
 
     def land_odd_rows(self, third):
@@ -84,6 +90,7 @@ def test_files_are_loaded_once_and_bad_ones_stop_nothing(spark, tmp_path, settin
 
     crash(start, raw, committed=False)
     write_files(tmp_path / "csv", {"large [1].csv": CSV_TEXT + "9,Ida\n" * 300, "empty.csv": ""})
+    os.utime(tmp_path / "csv" / "large [1].csv", (LONG_AGO, LONG_AGO))
     start().awaitTermination()
     assert raw.read().count() == 14 + 7 + 300
     expected = [("csv", "bad_id"), ("csv", "unreadable"), ("sheet", "unreadable")]
