@@ -16,9 +16,8 @@ from rollbook.operators.skew import lookup_join
 from rollbook.quality.gates import DELIVERY
 from rollbook.workspace import materialize
 
-# Deliveries this many standard deviations out are left out when the usual is learnt again.
-OUTLIER_SCORE = 3.0
-REFITS = 2
+# What fewer than this share of a source's deliveries do is not a habit, and is not learnt.
+HABIT_SHARE = 0.1
 ALERT_SCORE = 4.5
 # Larger deliveries weigh no more than one of this size, so that none defines the usual alone.
 FULL_WEIGHT_ROWS = 100
@@ -78,14 +77,8 @@ def learn_usual(descriptions: DataFrame) -> DataFrame:
     variance_beyond_chance = mean(_share() * (hits - 1) / (trials - 1)) - share * share
     spread = F.greatest(F.try_divide(variance_beyond_chance, share * (1 - share)), F.lit(0.0))
 
-    def fit(rows: DataFrame) -> DataFrame:
-        features = rows.filter(trials > 1).groupBy(*_FEATURE)
-        return materialize(features.agg(share.alias("usual_share"), spread.alias("spread")))
-
-    usual = fit(descriptions)
-    for _ in range(REFITS):
-        usual = fit(lookup_join(descriptions, usual, _FEATURE).filter(_score() <= OUTLIER_SCORE))
-    return usual
+    ordinary = _without_outliers(descriptions.filter(trials > 1)).groupBy(*_FEATURE)
+    return materialize(ordinary.agg(share.alias("usual_share"), spread.alias("spread")))
 
 
 def score_deliveries(descriptions: DataFrame, usual: DataFrame) -> DataFrame:
@@ -114,12 +107,26 @@ def _share() -> Column:
     return F.col("hits") / F.col("trials")
 
 
-def _score() -> Column:
-    """The distance from the expected hits on Anscombe's arcsine scale, where chance is uniform."""
+def _without_outliers(descriptions: DataFrame) -> DataFrame:
+    """Leave out the shares that lie well outside the range of the common ones."""
+    bounds = F.percentile_approx(_share(), [HABIT_SHARE, 1 - HABIT_SHARE])
+    common = descriptions.groupBy(*_FEATURE).agg(bounds[0].alias("low"), bounds[1].alias("high"))
+    low, high = _level(F.col("low")), _level(F.col("high"))
+    margin = (high - low) / 2 + 2 * F.sqrt(_chance_variance())
+    is_ordinary = _level(_share()).between(low - margin, high + margin)
+    return lookup_join(descriptions, materialize(common), _FEATURE).filter(is_ordinary)
+
+
+def _level(share: Column) -> Column:
+    """A share on Anscombe's arcsine scale, where chance depends only on the number of trials."""
     trials = F.col("trials")
+    return 2 * F.asin(F.sqrt((share * trials + 3 / 8) / (trials + 3 / 4)))
 
-    def level(hits: Column) -> Column:
-        return 2 * F.asin(F.sqrt((hits + 3 / 8) / (trials + 3 / 4)))
 
-    distance = F.abs(level(F.col("hits")) - level(trials * F.col("usual_share")))
-    return F.coalesce(distance / F.sqrt(1 / (trials + 1 / 2) + F.col("spread")), F.lit(0.0))
+def _chance_variance() -> Column:
+    return 1 / (F.col("trials") + 1 / 2)
+
+
+def _score() -> Column:
+    distance = F.abs(_level(_share()) - _level(F.col("usual_share")))
+    return F.coalesce(distance / F.sqrt(_chance_variance() + F.col("spread")), F.lit(0.0))

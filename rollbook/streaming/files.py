@@ -31,7 +31,9 @@ from rollbook.streaming.runner import StreamSettings, start_stream
 from rollbook.workspace import cached
 
 # The load of the rejects table that lists the files of no length, which never enter a batch.
+# Finding them takes a sweep of the whole folders, so it is done at each start and then rarely.
 EMPTY_FILES_LOAD = "empty_files"
+BATCHES_PER_SWEEP = 100
 
 
 def load_raw_continuously(
@@ -63,7 +65,12 @@ def load_raw_continuously(
         ]
     )
 
+    def report_empty_files() -> None:
+        rejects_table.write(EMPTY_FILES_LOAD, _empty_files(spark, csv_folder, workbook_folder))
+
     def write(batch_no: int, batch: DataFrame) -> None:
+        if (batch_no + 1) % BATCHES_PER_SWEEP == 0:
+            report_empty_files()
         with cached(batch) as scanned:
             # These names are at most `files_per_batch`.
             large_files = [row.large_file for row in batch.select("large_file").dropna().collect()]
@@ -71,10 +78,10 @@ def load_raw_continuously(
                 pieces = large_csv_pieces(read_lines(spark, large_files))
                 scanned = union_by_name([scanned, scan_pieces(pieces, CSV_FILES).rows])
             rejects_table.write(numbered(batch_no), rejects_among(scanned).hint("rebalance"))
-            rejects_table.write(EMPTY_FILES_LOAD, _empty_files(spark, csv_folder, workbook_folder))
             raw = build_raw([accepted_among(scanned)], clock or RunClock.at(), rules)
             raw_table.write(numbered(batch_no), raw)
 
+    report_empty_files()
     return start_stream(
         arrivals, settings, write, lambda batch_no: raw_table.has(numbered(batch_no)), "append"
     )
