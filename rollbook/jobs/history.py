@@ -14,7 +14,7 @@ from rollbook.operators.ordered import (
     running_total,
     with_time_blocks,
 )
-from rollbook.operators.skew import hot_keys, lookup_join
+from rollbook.operators.skew import Lookup, hot_keys
 from rollbook.plans.rules import DEFAULT_RULES, LayerRules
 from rollbook.schemas import BIGINT, CSV_FIELDS, STRING, TIMESTAMP, schema_of
 from rollbook.sinks.folders import LoadFolders, numbered
@@ -49,15 +49,16 @@ class UserHistory:
 
     def merge(self, batch_no: int, records: DataFrame) -> None:
         """Take in landed CSV records. Batch numbers must rise; repeating a batch does nothing."""
-        if self._versions.has(batch_no):
+        if self._versions.has_batch(batch_no):
             return
         load = numbered(batch_no)
         self._sightings.write(load, cleansed_sightings(records, self.rules))
         sightings, outdated = self._sightings.read(), self._versions.read()
         if self._sightings.loads() != [load]:
             touched = materialize(self._sightings.read([load]).select("user_id").distinct())
-            sightings = lookup_join(sightings, touched, ["user_id"], "left_semi")
-            outdated = lookup_join(outdated, touched, ["user_id"], "left_semi")
+            by_user = Lookup.plan(sightings, touched, ["user_id"])
+            sightings = by_user.join(sightings, touched, "left_semi")
+            outdated = by_user.join(outdated, touched, "left_semi")
         self._versions.exchange(batch_no, outdated, build_versions(sightings))
 
 
@@ -81,7 +82,7 @@ def build_versions(sightings: DataFrame) -> DataFrame:
     blocks = with_time_blocks(sightings, user, "exported_at", hot_keys(sightings, user))
     timeline = latest_rows(blocks, [*user, BLOCK, *order], ["row_id"])
     values = F.struct(*_TRACKED)
-    changes = materialize(
+    changes = (
         fold_in_order(timeline, user, order, before=previous(values))
         .filter(~values.eqNullSafe(F.col("before")))
         .drop("before", "row_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.codes import known_gender
 from rollbook.functions.dates import BIRTH_DATE_FORMS, DAY_FIRST, age_in_years, parse_date
+from rollbook.functions.rules import first_that_applies
 from rollbook.functions.text import is_blank
 from rollbook.operators.skew import lookup_join
 from rollbook.quality.gates import DELIVERY
@@ -28,13 +29,15 @@ _FEATURE = ["source", "feature"]
 def describe_deliveries(records: DataFrame) -> DataFrame:
     """One row per delivery and `feature`: `hits` among the `trials` rows to which it applies."""
     dob, gender, age = F.col("dob"), F.col("gender"), F.col("age")
+    form = F.col("form")
+    forms = {known.name: known.matches(dob) for known in BIRTH_DATE_FORMS}
+    forms["year_last"] = DAY_FIRST.matches(dob)
     features = {
         "null_id": F.col("user_id").isNull(),
         "blank_name": is_blank(F.col("name")),
         "null_dob": dob.isNull(),
-        "invalid_dob": F.when(dob.isNotNull(), age.isNull() & ~DAY_FIRST.matches(dob)),
-        **{f"{form.name}_dob": form.matches(dob) for form in BIRTH_DATE_FORMS},
-        "year_last_dob": DAY_FIRST.matches(dob),
+        "invalid_dob": F.when(dob.isNotNull(), age.isNull() & (form != "year_last")),
+        **{f"{name}_dob": F.when(dob.isNotNull(), form == name) for name in forms},
         "other_gender": gender.isNull(),
         "female": gender == "F",
         "up_to_18": age <= 18,
@@ -53,6 +56,7 @@ def describe_deliveries(records: DataFrame) -> DataFrame:
     return (
         records.withColumns({"birth_date": parse_date(dob), "gender": known_gender(gender)})
         .withColumn("age", age_in_years(F.col("birth_date"), F.col("exported_at").cast("date")))
+        .withColumn("form", first_that_applies(forms, otherwise="other"))
         .withColumns(features)
         .groupBy(*DELIVERY)
         .agg(F.count("*").alias("row_count"), F.array(*tallies).alias("tallies"))

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import parse_date
+from rollbook.operators.columns import computed_once
 from rollbook.operators.skew import HotKeys, Lookup, Salting, hot_keys, salted_join
 from rollbook.quality.gates import DELIVERY
-from rollbook.sources.tables import with_id
+from rollbook.sources.tables import from_source, with_id
 from rollbook.workspace import cached, materialize
 
 _USER = ["user_id"]
@@ -63,20 +64,16 @@ def rate_deliveries(records: DataFrame, iterations: int = 10) -> DataFrame:
 
 def _shared_claims(records: DataFrame) -> DataFrame:
     """The claims about users whom several deliveries mention, and whether their dates differ."""
-    claims = (
-        with_id(records)
-        .select(*DELIVERY, "user_id", parse_date(F.col("dob")).alias("birth_date"))
-        .filter(F.col("birth_date").isNotNull())
-        .distinct()
-    )
+    dated = computed_once(with_id(records), birth_date=parse_date(F.col("dob")))
+    claims = dated.filter(F.col("birth_date").isNotNull()).select(*DELIVERY, *_DATE).distinct()
 
-    def varies(name: str) -> Column:
-        return F.min(name) != F.max(name)
+    def varies(value: Column | str) -> Column:
+        return F.min(value) != F.max(value)
 
     users = (
         claims.groupBy(*_USER)
         .agg(
-            (varies("source") | varies("delivery_id")).alias("shared"),
+            (varies(from_source("csv")) | varies("delivery_id")).alias("shared"),
             varies("birth_date").alias("disputed"),
         )
         .filter("shared")

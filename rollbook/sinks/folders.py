@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollbook.sinks.table import MissingTableError, Table, counted_write
-from rollbook.workspace import matching_paths, path_exists, scratch_folder
+from rollbook.workspace import literally, matching_paths, path_exists, scratch_folder
 
 # Ends the id of a numbered load that stands for all loads before it.
 FULL = "-full"
@@ -43,8 +43,7 @@ class LoadFolders:
 
     def loads(self) -> list[str]:
         """The ids of the complete loads, in order."""
-        markers = matching_paths(self.spark, f"{self.path}/load=*/{_MARKER}")
-        return sorted(marker.split("/")[-2].removeprefix("load=") for marker in markers)
+        return self._complete_loads(prefix="")
 
     def current_loads(self) -> list[str]:
         """The last `FULL` load, if there is one, and the loads after it."""
@@ -57,9 +56,17 @@ class LoadFolders:
         current = self.current_loads()
         return [self.folder(load_id) for load_id in self.loads() if load_id < current[0]]
 
+    def last_batch(self) -> int | None:
+        """The number of the last complete load, in a table whose loads are numbered."""
+        return max(map(load_number, self.loads()), default=None)
+
+    def has_batch(self, number: int) -> bool:
+        """Whether a load whose id starts with this number is complete."""
+        return bool(self._complete_loads(prefix=numbered(number)))
+
     def next_load(self) -> str:
-        """The id after that of the last complete load, in a table whose loads are numbered."""
-        return numbered(max(map(load_number, self.loads()), default=0) + 1)
+        """The id that follows `last_batch`."""
+        return numbered((self.last_batch() or 0) + 1)
 
     def has(self, load_id: str) -> bool:
         """Whether this load is complete."""
@@ -74,7 +81,8 @@ class LoadFolders:
 
     def read(self, load_ids: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given loads, by default of all complete ones."""
-        folders = [self.folder(found) for found in (self.loads() if load_ids is None else load_ids)]
+        load_ids = self.loads() if load_ids is None else load_ids
+        folders = [literally(self.folder(load_id)) for load_id in load_ids]
         if self.schema is None:
             if not folders:
                 raise MissingTableError(f"Table does not exist: {self}")
@@ -97,6 +105,10 @@ class LoadFolders:
             raise ValueError(f"A load id may hold only letters, digits and _.-: {load_id!r}")
         return f"{self.path}/load={load_id}"
 
+    def _complete_loads(self, prefix: str) -> list[str]:
+        markers = matching_paths(self.spark, f"{literally(self.path)}/load={prefix}*/{_MARKER}")
+        return sorted(marker.split("/")[-2].removeprefix("load=") for marker in markers)
+
 
 class FolderTable(Table):
     """A `Table` in a folder, on which `replace`, `append` and `rewrite` are all or nothing.

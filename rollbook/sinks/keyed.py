@@ -39,9 +39,17 @@ class KeyedTable:
         stored = StructType([*schema, StructField(PRESENT, BooleanType())])
         self._folders = LoadFolders(spark, path, stored)
 
-    def has(self, batch_no: int) -> bool:
-        """Whether this batch has been applied."""
-        return any(map(self._folders.has, (numbered(batch_no), numbered(batch_no) + FULL)))
+    def last_batch(self) -> int | None:
+        """The number of the last batch that was applied."""
+        return self._folders.last_batch()
+
+    def has_batch(self, batch_no: int) -> bool:
+        """Whether this batch has been applied. One that was passed over is an error."""
+        if self._folders.has_batch(batch_no):
+            return True
+        if batch_no < (self.last_batch() or 0):
+            raise ValueError(f"Batch numbers must rise, but {batch_no} is before the last")
+        return False
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -52,7 +60,7 @@ class KeyedTable:
 
         Batch numbers must rise. If a batch both deletes and stores a key, the row is stored.
         """
-        if self.has(batch_no):
+        if self.has_batch(batch_no):
             return
         changes = changes.select(*self.schema.names, PRESENT)
         if len(self._folders.current_loads()) < self.fold_every:

@@ -1,6 +1,5 @@
 """Read every file in a folder and its subfolders. A file's `file_id` is its URL."""
 
-import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -18,7 +17,7 @@ from rollbook.sources.scan import (
     unreadable_rows,
 )
 from rollbook.sources.tables import WATCH_OPTIONS
-from rollbook.workspace import path_exists
+from rollbook.workspace import literally, path_exists
 
 # A CSV file up to this size is parsed whole in one task; a larger one is split across tasks.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
@@ -87,7 +86,7 @@ def empty_files(listing: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of files or folders, cut at LF alone so that a quoted CR survives."""
-    return spark.read.text(list(map(_literally, paths)), lineSep="\n", recursiveFileLookup=True)
+    return spark.read.text(list(map(literally, paths)), lineSep="\n", recursiveFileLookup=True)
 
 
 def _with_empty_files(scan: Scan, listing: DataFrame) -> Scan:
@@ -105,9 +104,4 @@ def _packed(listing: DataFrame) -> DataFrame:
 def _existing(spark: SparkSession, folder: str) -> str:
     if not path_exists(spark, folder):
         raise FileNotFoundError(f"Source folder does not exist: {folder}")
-    return _literally(folder)
-
-
-def _literally(path: str) -> str:
-    """Spark reads a path as a glob pattern, and senders do put brackets in names."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return literally(folder)

@@ -82,9 +82,7 @@ def load_raw_continuously(
             raw_table.write(numbered(batch_no), raw)
 
     report_empty_files()
-    return start_stream(
-        arrivals, settings, write, lambda batch_no: raw_table.has(numbered(batch_no)), "append"
-    )
+    return start_stream(arrivals, raw_table, settings, write, output_mode="append")
 
 
 def _empty_files(spark: SparkSession, csv_folder: str, workbook_folder: str) -> DataFrame:

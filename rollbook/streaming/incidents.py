@@ -43,7 +43,7 @@ def track_incidents(
         spans = stack({"stored": known, "new": new}, label="origin")
         incidents.exchange(batch_no, *_merge(spans, gap))
 
-    return start_stream(failures, settings, write, incidents.has)
+    return start_stream(failures, incidents, settings, write)
 
 
 def _spans(failures: DataFrame, gap: timedelta) -> DataFrame:

@@ -36,7 +36,8 @@ def alert_on_overdue_records(
     Each load of `alerts` is named after its batch and the time up to which it decided deadlines.
     """
     received_at, deadline = F.col("received_at"), F.col("deadline")
-    users = stack_sources(csv, sheet).groupBy("user_id").agg(
+    records = stack_sources(csv, sheet)
+    users = records.groupBy("user_id").agg(
         F.min(F.when(from_source("sheet"), received_at)).alias("partner_at"),
         F.max(received_at).alias("latest_at"),
     )
@@ -58,7 +59,7 @@ def alert_on_overdue_records(
         load_id = f"{numbered(batch_no)}-{now.isoformat().replace(':', '')}"
         alerts.write(load_id, _without_partner(due, fresh.union(recent)))
 
-    return start_stream(news, settings, write, lambda batch_no: batch_no in _times_reached(alerts))
+    return start_stream(news, alerts, settings, write)
 
 
 def _times_reached(alerts: LoadFolders) -> dict[int, datetime]:

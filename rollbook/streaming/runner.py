@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.session import temporary_settings
 from rollbook.sinks.folders import LoadFolders, numbered
 from rollbook.sinks.keyed import KeyedTable
+from rollbook.workspace import path_exists
 
 # No stream may drop a row for being late, so state never expires and must not live on the heap.
 _STATE_DEFAULTS = {
@@ -39,21 +40,24 @@ class StreamSettings:
 
 def start_stream(
     rows: DataFrame,
+    table: LoadFolders | KeyedTable,
     settings: StreamSettings,
     write: Callable[[int, DataFrame], object],
-    is_written: Callable[[int], bool],
     output_mode: str = "update",
 ) -> StreamingQuery:
-    """Hand each batch to `write`, unless an attempt before a crash has already written it."""
+    """Hand each batch to `write`, unless an attempt before a crash has put it in the table."""
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        if is_written(batch_no):
+        if table.has_batch(batch_no):
             # State is saved only as a batch is computed, so a replay must still be run through.
             batch.write.format("noop").mode("append").save()
         else:
             write(batch_no, batch)
 
-    spark = rows.sparkSession
+    spark, checkpoint = rows.sparkSession, f"{settings.checkpoint}/stream"
+    if not path_exists(spark, checkpoint) and table.last_batch() is not None:
+        # Batch numbers would start again, and the new batches would pass for replays.
+        raise ValueError(f"The table has batches that {checkpoint} knows nothing of")
     overrides = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
     if settings.state_partitions:
         overrides["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
@@ -61,22 +65,20 @@ def start_stream(
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
     # A stream copies the session's settings as it starts.
     with temporary_settings(spark, overrides):
-        return writer.start(checkpointLocation=f"{settings.checkpoint}/stream")
+        return writer.start(checkpointLocation=checkpoint)
 
 
 def append_stream(
     rows: DataFrame, table: LoadFolders, settings: StreamSettings, output_mode: str = "update"
 ) -> StreamingQuery:
     """Append each batch to the table exactly once, as a load of its own."""
-    return start_stream(
-        rows,
-        settings,
-        write=lambda batch_no, batch: table.write(numbered(batch_no), batch),
-        is_written=lambda batch_no: table.has(numbered(batch_no)),
-        output_mode=output_mode,
-    )
+
+    def write(batch_no: int, batch: DataFrame) -> None:
+        table.write(numbered(batch_no), batch)
+
+    return start_stream(rows, table, settings, write, output_mode)
 
 
 def apply_stream(changes: DataFrame, table: KeyedTable, settings: StreamSettings) -> StreamingQuery:
     """Apply each batch of changes to the table exactly once."""
-    return start_stream(changes, settings, table.apply, table.has)
+    return start_stream(changes, table, settings, table.apply)

@@ -1,5 +1,6 @@
 """Shared storage for intermediate results, so that jobs survive the loss of executors."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -63,6 +64,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(located) or []]
 
 
+def literally(path: str) -> str:
+    """The glob pattern that matches just this path. Spark reads every path as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path as it wants it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)

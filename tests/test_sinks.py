@@ -31,7 +31,7 @@ def table(request, spark, tmp_path):
         spark.sql(f"CREATE SCHEMA {name}")
         return CatalogTable.named(spark, f"spark_catalog.{name}.users")
     if request.param == "folder":
-        return FolderTable(spark, str(tmp_path / "users"))
+        return FolderTable(spark, str(tmp_path / "users [all]"))
     database = Database.embedded(str(tmp_path / "database"), "Sales")
     return JdbcTable(spark, database, 'odd "name"', split_by=("user_id",))
 
@@ -128,3 +128,11 @@ def test_a_keyed_table_follows_its_changes_across_folds_and_replays(spark, tmp_p
         table.apply(batch, frame(spark, "id int, value int, is_present boolean", [(9, 9, True)]))
         assert bag(table.read()) == bag(expected.items())
     assert len(list(tmp_path.glob("*-full"))) == 2
+
+
+def test_a_keyed_table_refuses_a_batch_that_would_be_overridden(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("id int"), ["id"])
+    change = frame(spark, "id int, is_present boolean", [(1, True)])
+    table.apply(5, change)
+    with pytest.raises(ValueError, match="must rise"):
+        table.apply(4, change)

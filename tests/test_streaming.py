@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from rollbook.operators.skew import Salting
 from rollbook.plans.sql import FINAL_LATEST, FINAL_LAYER
 from rollbook.schemas import FINAL_SCHEMA, RAW_SCHEMA
-from rollbook.sinks.folders import LoadFolders
+from rollbook.sinks.folders import LoadFolders, numbered
 from rollbook.sinks.keyed import KeyedTable
 from rollbook.sources.tables import TABLE_SCHEMAS, read_sources, stack_sources, watch_table
 from rollbook.streaming.dedupe import dedupe_continuously
@@ -151,6 +151,13 @@ def test_each_record_passes_once_across_a_crash(spark, csv, settings, out, commi
     assert bag(table.read()) == bag([(1, "a"), (1, "A"), (None, ""), (None, None)])
 
 
+def test_a_table_cannot_be_continued_from_a_new_checkpoint(spark, csv, settings, out):
+    table = LoadFolders(spark, out)
+    table.write(numbered(0), spark.range(1))
+    with pytest.raises(ValueError, match="knows nothing of"):
+        dedupe_continuously(csv.stream, ["user_id"], table, settings)
+
+
 def test_late_rows_update_their_windows(spark, csv, sheet, settings, out):
     counts = KeyedTable(spark, out, WINDOW_SCHEMA, WINDOW_KEYS)
     day, tick, midnight = timedelta(days=1), timedelta(microseconds=1), datetime(2025, 3, 9)
