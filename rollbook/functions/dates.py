@@ -1,7 +1,7 @@
 """Strict date parsing, formatting and ages.
 
 Nothing here passes through a zoned timestamp or a pattern formatter, so results do not depend
-on the session's time zone, ANSI mode or parser policy.
+on the session's time zone or ANSI mode.
 """
 
 from collections.abc import Callable, Sequence

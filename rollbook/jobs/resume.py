@@ -28,7 +28,7 @@ def append_once(
     stamps and ages. Progress is the completeness of the load in each table, so there is no moment
     at which rows are stored but not yet accounted for. Reports the rows that this attempt wrote.
     """
-    run_time = journal.remember(run_id, (clock or RunClock.at()).run_time.isoformat())
+    run_time = journal.remember(run_id, (clock or RunClock.at()).run_time.isoformat)
     clock = RunClock(datetime.fromisoformat(run_time))
     raw_rows = final_rows = 0
     if not raw_table.has(run_id):

@@ -92,12 +92,13 @@ class LoadFolders:
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def remember(self, load_id: str, text: str) -> str:
-        """Store a note as a load of one row unless it is there already; return the stored one."""
+    def remember(self, load_id: str, make_note: Callable[[], str]) -> str:
+        """The note kept as this load of one row. The first call makes and stores it."""
         if self.has(load_id):
             return self.read([load_id]).first().note
-        self.write(load_id, self.spark.range(1, numPartitions=1).select(F.lit(text).alias("note")))
-        return text
+        note = make_note()
+        self.write(load_id, self.spark.range(1, numPartitions=1).select(F.lit(note).alias("note")))
+        return note
 
     def folder(self, load_id: str) -> str:
         """Where a load is kept."""

@@ -22,6 +22,12 @@ _CLOSED_RECORD = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
 _FIELD_PARTS = rf',(?:"({_INSIDE_QUOTES})")?+([^,]*+)'
 
 
+def without_byte_order_mark(content: Column) -> Column:
+    """A file's bytes without the mark that some programs put before UTF-8."""
+    has_mark = F.substring(content, 1, 3) == F.lit(codecs.BOM_UTF8)
+    return F.when(has_mark, F.substr(content, F.lit(4))).otherwise(content)
+
+
 def split_records(text: Column) -> Column:
     """The text's records, without line ends or empty lines. An open quote runs to the end."""
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")
@@ -57,9 +63,7 @@ def numbered_records(texts: Column, records_before: Column) -> Column:
 
 def csv_pieces(files: DataFrame) -> DataFrame:
     """Decode `(file_id, file_bytes)` into one piece per file; see `rollbook.sources.scan`."""
-    content = F.col("file_bytes")
-    has_mark = F.substring(content, 1, 3) == F.lit(codecs.BOM_UTF8)
-    text = F.when(has_mark, F.substr(content, F.lit(4))).otherwise(content).cast("string")
+    text = without_byte_order_mark(F.col("file_bytes")).cast("string")
     texts = F.col("texts")
     readable = (F.size(texts) > 0) & ~ends_inside_quotes(texts)
     return files.select("file_id", split_records(F.try_validate_utf8(text)).alias("texts")).select(

@@ -24,7 +24,7 @@ def check_headers(files: DataFrame, source: FileSource) -> DataFrame:
         "missing_headers": F.array_except(expected, headers),
         "extra_headers": F.filter(headers, lambda header: ~F.array_contains(expected, header)),
     }
-    return with_file_fault(source.decode(files).filter("is_first")).select(
+    return with_file_fault(source.pieces(files).filter("is_first")).select(
         F.lit(source.name).alias("source"),
         "file_id",
         F.coalesce("file_fault", F.lit("ok")).alias("status"),
@@ -37,7 +37,7 @@ def infer_file_types(files: DataFrame, source: FileSource) -> DataFrame:
 
     A bad id does not exclude a record here, since it is just what makes an id column text.
     """
-    aligned = explode_records(source.decode(files), source).filter(
+    aligned = explode_records(source.pieces(files), source).filter(
         F.when(is_record(), F.size("fields") <= F.size("headers")).otherwise(
             F.col("file_fault").isNull()
         )
@@ -60,7 +60,7 @@ def infer_file_types(files: DataFrame, source: FileSource) -> DataFrame:
 def count_null_markers(files: DataFrame, source: FileSource) -> DataFrame:
     """How often, and in how many files, each marker turns a field of a usable record into null."""
     return (
-        explode_records(source.decode(files), source)
+        explode_records(source.pieces(files), source)
         .filter(is_record() & F.col("reason").isNull())
         .unpivot("file_id", list(source.columns), "column", "marker")
         .filter(F.col("marker").isin([marker for marker in source.null_markers if marker]))

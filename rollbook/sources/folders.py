@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.sources.large_csv import large_csv_pieces
+from rollbook.sources.large_csv import pieces_of_lines
 from rollbook.sources.scan import (
     CSV_FILES,
     WORKBOOKS,
@@ -19,27 +19,19 @@ from rollbook.sources.scan import (
 from rollbook.sources.tables import WATCH_OPTIONS
 from rollbook.workspace import literally, path_exists
 
-# A CSV file up to this size is parsed whole in one task; a larger one is split across tasks.
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
-
 # How much one task reads. Spark alone would give it 32 small files, and RAW as many tiny ones.
 TASK_BYTES = 64 * 1024 * 1024
 TASK_FILES = 2000
 
 
-def scan_csv_folder(
-    spark: SparkSession,
-    folder: str,
-    source: FileSource = CSV_FILES,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> Scan:
+def scan_csv_folder(spark: SparkSession, folder: str, source: FileSource = CSV_FILES) -> Scan:
     """Read a folder of CSV files of any size. A missing folder is a `FileNotFoundError`."""
-    listing = list_folder(spark, folder)
+    listing, whole_file_bytes = list_folder(spark, folder), source.whole_file_bytes
     small = listing.filter(F.col("length") <= whole_file_bytes)
     pieces = source.decode(_packed(small))
     if not listing.filter(F.col("length") > whole_file_bytes).isEmpty():
         lines = read_lines(spark, [folder]).filter(F.col("_metadata.file_size") > whole_file_bytes)
-        pieces = pieces.unionByName(large_csv_pieces(lines))
+        pieces = pieces.unionByName(pieces_of_lines(lines))
     return _with_empty_files(scan_pieces(pieces, source), listing)
 
 
@@ -59,7 +51,7 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return spark.readStream.load(
         _existing(spark, folder),
         "binaryFile",
-        "path string, modificationTime timestamp, length bigint, content binary",
+        "path string, modificationTime timestamp_ltz, length bigint, content binary",
         maxFilesPerTrigger=files_per_batch,
         **WATCH_OPTIONS,
     )

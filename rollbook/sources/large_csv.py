@@ -1,9 +1,9 @@
 """Read a CSV file of any size in parallel, even though quoted fields may hold line breaks.
 
-Spark splits the file at line ends, and each task packs its lines into chunks. A chunk cannot know
-whether it starts inside a quoted field, so it is measured under both assumptions. A window over
-these measurements, one short row per chunk, settles which assumption holds and how many records
-come before. Chunks are then parsed on their own; only records that straddle chunks are shuffled.
+The file is cut at line ends into chunks of a few megabytes. A chunk cannot know whether it starts
+inside a quoted field, so it is measured under both assumptions. A window over these measurements,
+one short row per chunk, settles which assumption holds and how many records come before. Chunks are
+then parsed on their own, and only the records that straddle chunks are shuffled.
 """
 
 import sys
@@ -18,31 +18,53 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.operators.merging import parallelism
 from rollbook.operators.skew import lookup_join
 from rollbook.sources.csv_text import (
     ends_inside_quotes,
     numbered_records,
     split_fields,
     split_records,
+    without_byte_order_mark,
 )
 from rollbook.workspace import materialize
 
 # Tasks get this module's code with the plan, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A CSV file up to this size is parsed whole in one task; a larger one is cut into chunks.
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
 CHUNK_BYTES = 4 * 1024 * 1024
 
 _PLACE = ("split_start", "chunk_no")
 
 
-def large_csv_pieces(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def pieces_of_lines(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Decode files that `spark.read.text` cut at LF into pieces; see `rollbook.sources.scan`."""
-    text = F.col("text")
-    chunks = materialize(
-        _pack_lines(lines, chunk_bytes)
-        .withColumn("text", F.try_validate_utf8(text.cast("string")))
-        .withColumns({"if_outside": _measure(text), "if_inside": _measure(_reopened(text))})
+    placed = lines.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").cast("binary").alias("lines"),
+    )
+    return _pieces(_cut_into_chunks(placed, chunk_bytes))
+
+
+def pieces_of_large_files(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Decode `(file_id, file_bytes)` into pieces, dealing each file's chunks out to all tasks."""
+    placed = files.select(
+        "file_id",
+        F.lit(0).cast("bigint").alias("split_start"),
+        without_byte_order_mark(F.col("file_bytes")).alias("lines"),
     )
+    chunks = _cut_into_chunks(placed, chunk_bytes)
+    return _pieces(chunks.repartition(parallelism(files.sparkSession), "file_id", *_PLACE))
+
+
+def _pieces(chunks: DataFrame) -> DataFrame:
+    text = F.col("text")
+    measurements = {"if_outside": _measure(text), "if_inside": _measure(_reopened(text))}
+    decoded = chunks.withColumn("text", F.try_validate_utf8(text.cast("string")))
+    chunks = materialize(decoded.withColumns(measurements))
     layout = materialize(_lay_out(chunks.drop("text")))
     parsed = lookup_join(chunks, layout.filter("readable"), ["file_id", *_PLACE], "inner")
     parsed = parsed.withColumn(
@@ -68,15 +90,12 @@ def large_csv_pieces(lines: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     return bodies.unionByName(headers.withColumn("is_first", F.lit(True)), allowMissingColumns=True)
 
 
-def _pack_lines(lines: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Join the consecutive lines of each file split into chunks of about `chunk_bytes`."""
-    return lines.select(
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").cast("binary").alias("line"),
-    ).mapInArrow(
+def _cut_into_chunks(placed: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Turn each file split's consecutive rows of whole `lines` into chunks of about equal size."""
+    id_type = placed.schema["file_id"].dataType.simpleString()
+    return placed.mapInArrow(
         partial(_chunks, chunk_bytes=chunk_bytes),
-        "file_id string, split_start bigint, chunk_no bigint, text binary",
+        f"file_id {id_type}, split_start bigint, chunk_no bigint, text binary",
     )
 
 
@@ -101,10 +120,11 @@ def _recut(texts: Iterator[bytes], size: int) -> Iterator[bytes]:
     """The same text, cut at the first line end after every `size` bytes."""
     pending = b""
     for text in texts:
-        pending += text
-        while cut := pending.find(b"\n", size - 1) + 1:
-            yield pending[:cut]
-            pending = pending[cut:]
+        pending, start = pending + text, 0
+        while cut := pending.find(b"\n", start + size - 1) + 1:
+            yield pending[start:cut]
+            start = cut
+        pending = pending[start:]
     if pending:
         yield pending
 

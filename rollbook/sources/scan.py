@@ -23,6 +23,7 @@ from rollbook.functions.text import NULL_MARKERS, null_if_marker, trim_space
 from rollbook.schemas import CSV_FIELDS, SHEET_FIELDS
 from rollbook.sinks.table import Table
 from rollbook.sources.csv_text import csv_pieces
+from rollbook.sources.large_csv import WHOLE_FILE_BYTES, pieces_of_large_files
 from rollbook.sources.workbooks import workbook_pieces
 from rollbook.workspace import materialize
 
@@ -36,11 +37,16 @@ _RECORDS_TYPE = "array<struct<record_no: bigint, fields: array<string>>>"
 
 @dataclass(frozen=True)
 class FileSource:
-    """One sender's kind of file: how to decode it and which columns to take besides the id."""
+    """One sender's kind of file: how to decode it and which columns to take besides the id.
+
+    `decode` reads each file in one task. `decode_large` splits files, if the format allows that.
+    """
 
     name: str
     fields: tuple[str, ...]
     decode: Callable[[DataFrame], DataFrame]
+    decode_large: Callable[[DataFrame], DataFrame] | None = None
+    whole_file_bytes: int = WHOLE_FILE_BYTES
     null_markers: tuple[str, ...] = NULL_MARKERS
 
     @property
@@ -48,8 +54,16 @@ class FileSource:
         """The declared columns. A file's headers are these in upper case."""
         return ("user_id", *self.fields)
 
+    def pieces(self, files: DataFrame) -> DataFrame:
+        """Decode a table of `(file_id, file_bytes)`, splitting files above `whole_file_bytes`."""
+        is_large = F.octet_length("file_bytes") > self.whole_file_bytes
+        if self.decode_large is None or files.filter(is_large).isEmpty():
+            return self.decode(files)
+        large = self.decode_large(files.filter(is_large))
+        return self.decode(files.filter(~is_large)).unionByName(large)
+
 
-CSV_FILES = FileSource("csv", CSV_FIELDS, csv_pieces)
+CSV_FILES = FileSource("csv", CSV_FIELDS, csv_pieces, pieces_of_large_files)
 WORKBOOKS = FileSource("sheet", SHEET_FIELDS, workbook_pieces)
 
 
@@ -179,5 +193,5 @@ def scan_pieces(pieces: DataFrame, source: FileSource) -> Scan:
 
 
 def scan_files(files: DataFrame, source: FileSource) -> Scan:
-    """Read files that are rows of `(file_id, file_bytes)`, in a table or a stream."""
-    return scan_pieces(source.decode(files), source)
+    """Read files that are rows of a table of `(file_id, file_bytes)`."""
+    return scan_pieces(source.pieces(files), source)

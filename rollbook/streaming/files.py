@@ -9,15 +9,8 @@ from rollbook.operators.columns import union_by_name
 from rollbook.plans.raw import build_raw
 from rollbook.plans.rules import DEFAULT_RULES, LayerRules
 from rollbook.sinks.folders import LoadFolders, numbered
-from rollbook.sources.folders import (
-    WHOLE_FILE_BYTES,
-    as_files,
-    empty_files,
-    list_folder,
-    read_lines,
-    watch_folder,
-)
-from rollbook.sources.large_csv import large_csv_pieces
+from rollbook.sources.folders import as_files, empty_files, list_folder, read_lines, watch_folder
+from rollbook.sources.large_csv import WHOLE_FILE_BYTES, pieces_of_lines
 from rollbook.sources.scan import (
     CSV_FILES,
     WORKBOOKS,
@@ -59,7 +52,7 @@ def load_raw_continuously(
     workbooks = watch_folder(spark, workbook_folder, files_per_batch)
     arrivals = union_by_name(
         [
-            scan_files(as_files(csv_files.filter(is_small)), CSV_FILES).rows,
+            scan_pieces(CSV_FILES.decode(as_files(csv_files.filter(is_small))), CSV_FILES).rows,
             scan_files(as_files(workbooks), WORKBOOKS).rows,
             csv_files.filter(~is_small).select(F.col("path").alias("large_file")),
         ]
@@ -75,7 +68,7 @@ def load_raw_continuously(
             # These names are at most `files_per_batch`.
             large_files = [row.large_file for row in batch.select("large_file").dropna().collect()]
             if large_files:
-                pieces = large_csv_pieces(read_lines(spark, large_files))
+                pieces = pieces_of_lines(read_lines(spark, large_files))
                 scanned = union_by_name([scanned, scan_pieces(pieces, CSV_FILES).rows])
             rejects_table.write(numbered(batch_no), rejects_among(scanned).hint("rebalance"))
             raw = build_raw([accepted_among(scanned)], clock or RunClock.at(), rules)

@@ -1,5 +1,7 @@
 """Keep FINAL in step with two streams of records. Either side may come first, by any time."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,17 +24,17 @@ def append_final_continuously(
     final_table: LoadFolders,
     settings: StreamSettings,
     clock: RunClock,
-    salting: Salting,
+    find_hot_ids: Callable[[], Salting],
     rules: LayerRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Append each pair's FINAL row as soon as both of its records have arrived.
 
-    This is the batch plan run as a stream-stream join. `salting` spreads the state of hot ids;
-    take it from `Salting.measure` over earlier deliveries. It decides where state is kept, so the
-    first start stores it with the checkpoint and later starts use that one.
+    This is the batch plan run as a stream-stream join, with the state of hot ids spread over tasks.
+    `find_hot_ids` measures them in earlier deliveries. That decides where state is kept, so it is
+    called only at the first start and its answer is stored with the checkpoint.
     """
     notes = LoadFolders(csv.sparkSession, f"{settings.checkpoint}/notes")
-    salting = Salting.from_json(notes.remember("salting", salting.to_json()))
+    salting = Salting.from_json(notes.remember("salting", lambda: find_hot_ids().to_json()))
     final = build_final(csv, sheet, clock, rules, salting)
     return append_stream(final, final_table, settings, output_mode="append")
 

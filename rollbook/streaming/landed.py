@@ -40,9 +40,13 @@ def final_layer(
 
     The ids that are hot among the records present at the first start get their state spread.
     """
+
+    def find_hot_ids() -> Salting:
+        return Salting.measure(*map(with_id, read_sources(spark, data_dir)), ["user_id"])
+
+    csv, sheet = _sources(spark, data_dir)
     table = LoadFolders(spark, output, FINAL_SCHEMA)
-    salting = Salting.measure(*map(with_id, read_sources(spark, data_dir)), ["user_id"])
-    query = append_final_continuously(*_sources(spark, data_dir), table, settings, clock, salting)
+    query = append_final_continuously(csv, sheet, table, settings, clock, find_hot_ids)
     return RunningStream(query, table)
 
 

@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.session import temporary_settings
 from rollbook.sinks.folders import FolderTable
 from rollbook.sources.folders import read_lines, scan_csv_folder
-from rollbook.sources.large_csv import large_csv_pieces
+from rollbook.sources.large_csv import pieces_of_large_files, pieces_of_lines
 from rollbook.sources.scan import CSV_FILES, scan_files, scan_pieces
 from tests.support.files import ReadFile, csv_rows, write_files
 from tests.support.frames import bag, frame, plan_of
@@ -114,16 +115,24 @@ def test_split_files_read_like_the_state_machine(spark, tmp_path, chunk_bytes):
         "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
     }
     with temporary_settings(spark, small_splits):
-        pieces = large_csv_pieces(read_lines(spark, [folder]), chunk_bytes)
+        pieces = pieces_of_lines(read_lines(spark, [folder]), chunk_bytes)
     assert_reads_like_the_state_machine(scan_pieces(pieces, CSV_FILES), contents)
 
 
+def test_large_files_in_a_table_are_split_too(spark):
+    contents = [*random_files(30, 150), *random_files(10, 10), b""]
+    in_small_chunks = partial(pieces_of_large_files, chunk_bytes=30)
+    source = replace(CSV_FILES, decode_large=in_small_chunks, whole_file_bytes=100)
+    assert_reads_like_the_state_machine(scan_of(spark, *contents, source=source), contents)
+
+
 def test_a_folder_may_mix_small_large_and_empty_files(spark, tmp_path):
     large = "name,user_id\n" + "".join(f'"line\n{no}",{no}\n' for no in range(500))
     files = {"a b/users [1].csv": "user_id\n1000\n", "large%.csv": large, "nothing é.csv": ""}
     folder = write_files(tmp_path / "in{box}", files)
     rejects = FolderTable(spark, str(tmp_path / "rejects"))
-    accepted = scan_csv_folder(spark, folder, whole_file_bytes=100).set_rejects_aside(rejects)
+    scan = scan_csv_folder(spark, folder, replace(CSV_FILES, whole_file_bytes=100))
+    accepted = scan.set_rejects_aside(rejects)
     expected = [(no, f"line\n{no}") for no in range(500)] + [(1000, None)]
     assert bag(accepted.select("user_id", "name")) == bag(expected)
     (reject,) = rejects.read().collect()

@@ -100,12 +100,13 @@ def test_files_are_loaded_once_and_bad_ones_stop_nothing(spark, tmp_path, settin
 def test_streamed_final_equals_the_batch_layer(spark, odd_dir, csv, sheet, settings, out):
     final = LoadFolders(spark, out, FINAL_SCHEMA)
     measured = Salting.measure(*read_sources(spark, odd_dir), ["user_id"])
-    # Later starts bring another salting, which must not move the state.
-    for third, salting in enumerate([measured, Salting(), Salting(measured.right)]):
+    # Later starts would find other hot ids, which must not move the state.
+    findings = [Salting(measured.right), Salting(), measured]
+    for third in range(3):
         csv.land_odd_rows(third)
         sheet.land_odd_rows(third)
-        query = append_final_continuously(csv.stream, sheet.stream, final, settings, CLOCK, salting)
-        query.awaitTermination()
+        streams = csv.stream, sheet.stream
+        append_final_continuously(*streams, final, settings, CLOCK, findings.pop).awaitTermination()
     assert_matches_sql(final.read(), FINAL_LAYER, odd_dir)
 
 
