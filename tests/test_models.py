@@ -1,4 +1,7 @@
-"""The learnt models: accuracy on held-out cases, and independence of what they must not see."""
+"""The learnt models: accuracy on held-out cases, and independence of what they must not see.
+
+The people and deliveries that the tests build are made up.
+"""
 
 import random
 from collections import Counter
