@@ -124,6 +124,10 @@ def delivery_trust(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery's drift from its source's usual formats, nulls, genders and ages."""
+    """Each delivery's drift from its source's usual formats, nulls, genders and ages.
+
+    `anomaly_score` is its greatest deviation in standard deviations, `top_feature` is where that
+    lies, and `share` and `usual_share` say what was found there and what was expected.
+    """
     descriptions = materialize(drift.describe_deliveries(read_records(spark, data_dir)))
     return drift.score_deliveries(descriptions, drift.learn_usual(descriptions))

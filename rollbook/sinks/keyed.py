@@ -14,6 +14,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from rollbook.operators.latest import latest_rows
 from rollbook.sinks.folders import FULL, LoadFolders, numbered
+from rollbook.workspace import materialize
 
 # The column of a change that is true for a row to store and false for a key to delete.
 PRESENT = "is_present"
@@ -66,7 +67,8 @@ class KeyedTable:
         if len(self._folders.current_loads()) < self.fold_every:
             self._folders.write(numbered(batch_no), changes)
         else:
-            folded = self._merged([*self._current_changes(), changes])
+            # Merging reads the changes twice, and a stream's batch must be computed only once.
+            folded = self._merged([*self._current_changes(), materialize(changes)])
             self._folders.write(numbered(batch_no) + FULL, folded)
 
     def exchange(self, batch_no: int, old: DataFrame, new: DataFrame) -> None:
