@@ -84,7 +84,7 @@ PERMISSIVE_NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"),
     "BSD-2-Clause": ("BSD 2-Clause", "Simplified BSD"),
     "BSD-3-Clause": ("BSD 3-Clause", "New BSD"),
-    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International"),
+    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International"),
     "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"),
     "ISC": ("ISC",),
     "MIT": ("MIT",),
@@ -93,9 +93,9 @@ RESTRICTIVE_NAMES = {
     "AGPL-3.0-only": ("GNU Affero General Public License, version 3", "AGPLv3"),
     "CC-BY-NC-4.0": (
         "CC BY-NC 4.0",
-        "Creative Commons Attribution-NonCommercial 4.0 International",
+        "a Creative Commons Attribution-NonCommercial 4.0 International",
     ),
-    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International"),
     "GPL-2.0-only": ("GNU General Public License, version 2", "GPLv2"),
     "GPL-3.0-only": ("GNU General Public License, version 3", "GPLv3"),
     "LGPL-3.0-only": ("GNU Lesser General Public License, version 3", "LGPLv3"),
@@ -106,7 +106,7 @@ RESTRICTIVE_NAMES = {
 NOTICE_OPENINGS = (
     ("", "This work is", "This project is", "This software is"),
     ("licensed", "released", "distributed"),
-    ("under", "under a", "under the", "under the terms of the"),
+    ("under", "under the", "under the terms of the"),
 )
 
 
