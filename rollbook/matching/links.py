@@ -8,7 +8,7 @@ from rollbook.functions.text import fold_text
 from rollbook.operators.columns import computed_once
 from rollbook.operators.components import connected_components
 from rollbook.operators.near_matches import near_matches
-from rollbook.operators.skew import lookup_join, salted_join
+from rollbook.operators.skew import Lookup, lookup_join, measured
 from rollbook.sources.tables import with_id
 from rollbook.workspace import materialize
 
@@ -23,34 +23,37 @@ def propose_ids(csv: DataFrame, sheet: DataFrame, max_edits: int = 2) -> DataFra
     distinct names, so repeated records and placeholder names or dates do not multiply the work.
     """
     keyless = _named_and_dated(csv.filter(F.col("user_id").isNull()))
-    keyless = materialize(keyless.select("row_id", *_PERSON))
+    keyless = measured(keyless.select("row_id", *_PERSON))
     known = _named_and_dated(with_id(sheet)).withColumnRenamed("spelling", "candidate")
     wanted_dates = keyless.select("birth_date").distinct()
-    known = lookup_join(known, wanted_dates, ["birth_date"], "left_semi")
-    known = materialize(known.select(*_CANDIDATE, "user_id").distinct())
-    near = materialize(
-        near_matches(
-            materialize(keyless.select(*_PERSON).distinct()),
-            materialize(known.select(*_CANDIDATE).distinct()),
-            "spelling",
-            "candidate",
-            max_edits,
-            keys=["birth_date"],
-        )
+    known = Lookup.plan(known, keyless, ["birth_date"]).join(known, wanted_dates, "left_semi")
+    bearers = measured(_bearers(measured(known.select(*_CANDIDATE, "user_id").distinct())))
+    near = near_matches(
+        keyless.select(*_PERSON).distinct(),
+        bearers.select(*_CANDIDATE).distinct(),
+        "spelling",
+        "candidate",
+        max_edits,
+        keys=["birth_date"],
+    )
+    distance = F.col("distance")
+    users_by_distance = F.array(
+        *[F.sum(F.when(distance == edits, F.col("users"))) for edits in range(max_edits + 1)]
     )
-    bearers = _bearers(lookup_join(known, near.select(*_CANDIDATE).distinct(), _CANDIDATE, "inner"))
-    nearest = F.min(F.struct(F.col("distance").alias("edit_distance"), "user_id", "tied_users"))
     proposals = (
-        salted_join(near, materialize(bearers), _CANDIDATE)
-        .select(*_PERSON, "distance", "user_id", "users")
+        lookup_join(near, bearers, _CANDIDATE, "inner")
+        .select(*_PERSON, distance, "user_id", "users")
         .distinct()
-        .groupBy(*_PERSON, "distance")
-        .agg(F.min("user_id").alias("user_id"), F.sum("users").alias("tied_users"))
         .groupBy(*_PERSON)
-        .agg(nearest.alias("nearest"))
-        .select(*_PERSON, "nearest.*")
+        .agg(
+            F.min(F.struct(distance, "user_id"))["user_id"].alias("user_id"),
+            F.min(distance).alias("edit_distance"),
+            users_by_distance[F.min(distance)].alias("tied_users"),
+        )
     )
-    return lookup_join(keyless, materialize(proposals), _PERSON, "inner").select(
+    # There is at most one proposal for each keyless record, so they are no larger than those.
+    by_person = Lookup.plan(keyless, keyless, _PERSON)
+    return by_person.join(keyless, proposals, "inner").select(
         "row_id", "user_id", "edit_distance", "tied_users"
     )
 
@@ -74,7 +77,7 @@ def cluster_by_address(accounts: DataFrame, max_sharers: int = 20) -> DataFrame:
         .filter(F.col("sharers").between(2, max_sharers))
     )
     links = (
-        lookup_join(addressed, materialize(shared), ["address"], "inner")
+        lookup_join(addressed, measured(shared), ["address"], "inner")
         .select("a", F.col("user_id").alias("b"))
         .filter(F.col("a") != F.col("b"))
     )
@@ -100,9 +103,10 @@ def _bearers(named: DataFrame) -> DataFrame:
     user = ["birth_date", "user_id"]
     names = named.groupBy(*user).agg((F.min("candidate") < F.max("candidate")).alias("has_several"))
     return (
-        salted_join(named, names, user, "left")
+        Lookup.plan(named, named, user)
+        .join(named, names)
         .groupBy(*_CANDIDATE, F.when(F.col("has_several"), F.col("user_id")))
-        .agg(F.min("user_id").alias("user_id"), F.count_distinct("user_id").alias("users"))
+        .agg(F.min("user_id").alias("user_id"), F.count("*").alias("users"))
         .select(*_CANDIDATE, "user_id", "users")
     )
 

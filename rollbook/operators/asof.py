@@ -3,14 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.ordered import (
-    BLOCK,
-    fold_in_order,
-    previous,
-    with_time_blocks,
-    without_blocks,
-)
-from rollbook.operators.skew import Salting, hot_keys, salted_join
+from rollbook.operators.ordered import fold_in_order, previous, with_time_blocks
 
 
 def asof_join(
@@ -20,36 +13,19 @@ def asof_join(
 
     Ties go to the greatest `tie_break`. The struct is null for a null key or without a version.
     Rows and versions are merged into one timeline instead of being paired, so the work is linear
-    even when a key is frequent on both sides. A hot key's timeline holds each instant only once
-    and is cut into blocks.
+    even when a key is frequent on both sides. A hot key's timeline is cut into blocks, and so
+    are its rows at one instant. The timeline is measured once and shuffled once.
     """
-    has_key = F.col(key).isNotNull()
-    keyed = rows.filter(has_key)
     payload = F.struct(*[name for name in versions.columns if name != key])
-    versions = versions.filter(has_key).select(key, time, payload.alias(alias))
-    timeline = keyed.unionByName(versions, allowMissingColumns=True)
-    hot = hot_keys(timeline, [key])
-    is_hot = hot.contains([key])
-    version, rank = F.col(alias), F.col(alias)[tie_break]
-
-    ordinary = without_blocks(timeline.filter(~is_hot)).withColumns(
-        {"_is_row": version.isNull(), "_rank": rank}
+    versions = versions.filter(F.col(key).isNotNull()).select(key, time, payload.alias(alias))
+    version = F.col(alias)
+    timeline = rows.unionByName(versions, allowMissingColumns=True).withColumns(
+        {"_key": F.struct(key), "_is_row": version.isNull(), "_rank": version[tie_break]}
     )
-    joined = (
-        fold_in_order(ordinary, [key], [time, "_is_row", "_rank"], _current=previous(version))
+    spread = F.when(F.col("_is_row"), F.xxhash64(*rows.columns)).otherwise(0)
+    blocks = with_time_blocks(timeline, ["_key"], time, spread)
+    return (
+        fold_in_order(blocks, ["_key"], [time, "_is_row", "_rank"], _current=previous(version))
         .filter("_is_row")
         .select(*rows.columns, F.col("_current").alias(alias))
     )
-    if hot:
-        instants = (
-            with_time_blocks(timeline.filter(is_hot), [key], time, hot)
-            .groupBy(key, BLOCK, time)
-            .agg(F.max_by(version, rank).alias(alias))
-        )
-        current = fold_in_order(instants, [key], [time], _earlier=previous(version)).select(
-            key, time, F.coalesce(version, "_earlier").alias(alias)
-        )
-        sliced = keyed.filter(is_hot)
-        salting = Salting(hot_keys(sliced, [key, time]))
-        joined = joined.unionByName(salted_join(sliced, current, [key, time], "left", salting))
-    return joined.unionByName(rows.filter(~has_key), allowMissingColumns=True)

@@ -4,7 +4,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -32,6 +32,12 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*nulls).limit(0)
+
+
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns that a later filter uses.
 
@@ -97,11 +103,16 @@ def conform(rows: DataFrame, schema: StructType, drop: Iterable[str] = ()) -> Da
 
 
 def with_inferred_types(rows: DataFrame) -> DataFrame:
-    """Cast each text column to the narrowest type that fits all its values, found in one pass."""
+    """Cast each text column to the narrowest type that fits all its values, found in one pass.
+
+    A table without rows shows no types and is left as it is.
+    """
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     if not texts:
         return rows
-    types = rows.agg(*[inferred_type(column(name)) for name in texts]).first()
+    *types, size = rows.agg(*[inferred_type(column(name)) for name in texts], F.count("*")).first()
+    if not size:
+        return rows
     return rows.withColumns(
         {name: column(name).cast(found) for name, found in zip(texts, types, strict=True)}
     )

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import lookup_join
+from rollbook.operators.skew import lookup_join, measured, size_of
 from rollbook.workspace import materialize
 
 # What contraction leaves over is finished in one task once it has no more links than this.
@@ -28,15 +28,15 @@ def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINK
     links = materialize(links.select("a", "b"))
     passes = []
     for seed in count():
-        leaders = materialize(_choose_leaders(links, seed))
+        leaders = measured(_choose_leaders(links, seed))
         passes.append(leaders)
-        links = materialize(_redraw(links, leaders))
-        if links.count() <= remainder_links:
+        links = measured(_redraw(links, leaders))
+        if size_of(links).rows <= remainder_links:
             break
 
     labels = _label_remainder(links)
     for leaders in reversed(passes):
-        known = materialize(labels).withColumnRenamed("node", "leader")
+        known = measured(labels.withColumnRenamed("node", "leader"))
         labels = lookup_join(leaders, known, ["leader"]).select(
             "node", F.coalesce("label", "leader").alias("label")
         )
@@ -44,7 +44,7 @@ def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINK
     totals = labels.groupBy("label").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return lookup_join(labels, materialize(totals), ["label"], "inner").drop("label")
+    return lookup_join(labels, measured(totals), ["label"], "inner").drop("label")
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:

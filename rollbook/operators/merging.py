@@ -55,3 +55,14 @@ def frequent_items(value: str, tracked: int) -> Mergeable:
 def most_frequent(sketch: str, wanted: int) -> Column:
     """The commonest `(item, count)` entries of a `frequent_items` sketch."""
     return F.call_function("approx_top_k_estimate", F.col(sketch), F.lit(wanted))
+
+
+def even_cuts(value: str, parts: int) -> Mergeable:
+    """The values, in order, that cut a column into about equal parts."""
+    ranks = F.expr(f"array({', '.join(f'{part / parts}D' for part in range(1, parts))})")
+
+    def thinned(cuts: Column) -> Column:
+        pooled = F.sort_array(F.flatten(F.collect_list(cuts)))
+        return F.filter(pooled, lambda _, place: place % F.count(cuts) == 0)
+
+    return Mergeable(F.percentile_approx(value, ranks, 4 * parts), thinned)

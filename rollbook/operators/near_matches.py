@@ -13,15 +13,17 @@ texts of any length are compared whole.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rollbook.operators.columns import computed_once
-from rollbook.operators.skew import lookup_join, salted_join
+from rollbook.operators.skew import Salting, lookup_join, measured, salted_join, size_of
 from rollbook.workspace import materialize
 
 # A bucket is paired as it is if that takes at most this many comparisons per text in it.
 COMPARISONS_PER_TEXT = 100
+# Buckets are measured for slicing only if one has more texts, since smaller ones load no task.
+LIGHT_BUCKET_TEXTS = 10_000
 
 
 def near_matches(
@@ -49,11 +51,12 @@ def near_matches(
     probes = probes.withColumns({"_bucket": F.lit(0), "_rest": F.col(probe_text)})
     candidates = candidates.withColumns({"_bucket": F.lit(0), "_rest": F.col(candidate_text)})
     bucket = [*keys, "_bucket"]
-    settled = []
+    settled, largest = [], 0
     while True:
         probes = _file(probes, probe_cuts, max_edits)
         candidates = _file(candidates, candidate_cuts, max_edits)
-        crowded = _crowded(probes, candidates, bucket, max_edits, comparisons_per_text)
+        crowded, texts = _crowded(probes, candidates, bucket, max_edits, comparisons_per_text)
+        largest = max(largest, texts)
         if crowded is None:
             settled.append((probes, candidates))
             break
@@ -64,8 +67,9 @@ def near_matches(
     left, right = (reduce(DataFrame.unionByName, side) for side in zip(*settled, strict=True))
     # Spark sizes the filed candidates like the far fewer texts; the hint rules out a broadcast.
     right = right.withColumnRenamed("_rest", "_other_rest").hint("merge")
+    salting = Salting() if largest <= LIGHT_BUCKET_TEXTS else None
     promising = (
-        salted_join(left, right, bucket)
+        salted_join(left, right, bucket, salting=salting)
         .filter(F.levenshtein("_rest", "_other_rest", max_edits) >= 0)
         .drop("_bucket", "_rest", "_other_rest")
         .distinct()
@@ -114,10 +118,11 @@ def _crowded(
     bucket: Sequence[str],
     max_edits: int,
     comparisons_per_text: int,
-) -> DataFrame | None:
+) -> tuple[DataFrame | None, int]:
     """The buckets that are too costly to pair and whose texts are long enough to cut, if any.
 
-    `_head` and `_tail` say how many letters all rests in a bucket share at either end.
+    `_head` and `_tail` say how many letters all rests in a bucket share at either end. Beside them
+    comes the number of texts in the largest of all buckets.
     """
     rest = F.col("_rest")
     entries = probes.select(*bucket, rest, F.lit(False).alias("is_candidate")).union(
@@ -127,15 +132,22 @@ def _crowded(
     pair_count = (F.count("*") - candidate_count) * candidate_count
     can_be_cut = F.bool_or(F.col("is_candidate") & (F.length(rest) > max_edits))
     is_crowded = (pair_count > comparisons_per_text * F.count("*")) & can_be_cut
-    sized = entries.groupBy(*bucket).agg(is_crowded.alias("is_crowded"))
-    crowded = materialize(sized.filter("is_crowded").select(*bucket))
-    if crowded.isEmpty():
-        return None
+    sizes = Observation()
+    sized = (
+        entries.groupBy(*bucket)
+        .agg(is_crowded.alias("is_crowded"), F.count("*").alias("texts"))
+        .observe(sizes, F.max("texts").alias("largest"))
+    )
+    crowded = measured(sized.filter("is_crowded").select(*bucket))
+    largest = sizes.get.get("largest") or 0
+    if not size_of(crowded).rows:
+        return None, largest
 
     head = _shared_start(rest)
     tail = F.least(_shared_start(F.reverse(rest)), F.min(F.length(rest)) - head)
     members = lookup_join(entries, crowded, bucket, "left_semi")
-    return materialize(members.groupBy(*bucket).agg(head.alias("_head"), tail.alias("_tail")))
+    ends = members.groupBy(*bucket).agg(head.alias("_head"), tail.alias("_tail"))
+    return measured(ends), largest
 
 
 def _shared_start(text: Column) -> Column:

@@ -5,6 +5,7 @@ rows. The window runs within each block, and what it needs from other blocks is
 one summary row per block and joined back. The result equals that of the plain window.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,12 +15,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import micros_between, timestamp_literal
+from rollbook.operators.columns import column, computed_once
 from rollbook.operators.latest import latest_value
-from rollbook.operators.skew import HotKeys, slice_budget
+from rollbook.operators.skew import hot_keys_and_quantiles
 
-# The column that numbers a group's blocks. It must never fall as the order rises, and is null
+# The column that numbers a group's blocks from 0. It must never fall as the order rises, and is null
 # throughout a group that is not cut and therefore needs no summaries.
 BLOCK = "_block"
+_UNCUT = -1
 
 
 @dataclass(frozen=True)
@@ -114,7 +117,8 @@ def fold_in_order(
 ) -> DataFrame:
     """Add one column per fold, computed over each key's rows in `order`.
 
-    `rows` needs a `BLOCK` column, keys without nulls and an order without ties.
+    `rows` needs a `BLOCK` column, keys without nulls and an order without ties. The rows are
+    computed and shuffled once: the summaries and the result read the same shuffle files.
     """
     block_keys = [*keys, BLOCK]
     in_block = Window.partitionBy(*block_keys).orderBy(*order)
@@ -130,8 +134,17 @@ def fold_in_order(
         name: fold.combine(F.col(name), F.col(f"_carried_{name}")) for name, fold in folds.items()
     }
 
+    # Spark shares a shuffle only if neither reader has had a filter or a projection pushed into it.
+    dealt = rows.withColumn(BLOCK, F.coalesce(BLOCK, F.lit(_UNCUT)))
+    for key in keys:
+        dealt = dealt.filter(column(key).isNotNull())
+    rows = computed_once(
+        dealt.repartition(*block_keys),
+        _is_cut=F.col(BLOCK) != _UNCUT,
+        **{name: column(name) for name in rows.columns if name not in block_keys},
+    )
     carried = (
-        rows.filter(F.col(BLOCK).isNotNull())
+        rows.filter("_is_cut")
         .withColumns({name: fold.contribution(in_block) for name, fold in carries.items()})
         .groupBy(*block_keys)
         .agg(*summaries)
@@ -141,7 +154,7 @@ def fold_in_order(
         rows.withColumns({name: fold.within_block(in_block) for name, fold in folds.items()})
         .join(carried, block_keys, "left")
         .withColumns(combined)
-        .drop(*carries)
+        .drop("_is_cut", *carries)
     )
 
 
@@ -160,19 +173,29 @@ def with_position_blocks(rows: DataFrame, position: str) -> DataFrame:
     return rows.withColumn(BLOCK, F.coalesce(block, F.lit(0)))
 
 
-def with_time_blocks(rows: DataFrame, keys: Sequence[str], time: str, hot: HotKeys) -> DataFrame:
-    """Cut the hot groups at quantiles of their times, so that bursts are split as well."""
+def with_time_blocks(
+    rows: DataFrame, keys: Sequence[str], time: str, spread: Column | None = None
+) -> DataFrame:
+    """Cut the hot groups at quantiles of all rows' times. One pass finds both.
+
+    A burst at one instant spans several quantiles and gets as many blocks. If the order within an
+    instant does not matter, `spread` deals its rows among them; those with 0 get the first.
+    """
+    since_epoch = micros_between(timestamp_literal(datetime(1970, 1, 1)), F.col(time))
+    hot, quantiles = hot_keys_and_quantiles(rows, keys, since_epoch.cast("double"))
     if not hot:
         return without_blocks(rows)
-    since_epoch = micros_between(timestamp_literal(datetime(1970, 1, 1)), F.col(time))
+    widths = Counter(sorted([-float("inf"), 0.0, *quantiles]))
+    bucketizer = Bucketizer(splits=[*widths, float("inf")], inputCol="_instant", outputCol=BLOCK)
     timed = rows.withColumn("_instant", F.when(hot.contains(keys), since_epoch.cast("double")))
-    blocks = slice_budget(rows.sparkSession)
-    ranks = [step / blocks for step in range(1, blocks)]
-    cuts = sorted({0.0, *timed.approxQuantile("_instant", ranks, 0.25 / blocks)})
-    bucketizer = Bucketizer(
-        splits=[-float("inf"), *cuts, float("inf")], inputCol="_instant", outputCol=BLOCK
-    )
-    return bucketizer.transform(timed).withColumn(BLOCK, F.col(BLOCK).cast("int")).drop("_instant")
+
+    block = F.col(BLOCK).cast("bigint")
+    bursts = ", ".join(f"{cut}D, {width}" for cut, width in widths.items() if width > 1)
+    if bursts and spread is not None:
+        after = max(widths.values())
+        within = F.pmod(spread, F.try_element_at(F.expr(f"map({bursts})"), F.col("_instant")))
+        block = block * (after + 1) + F.coalesce(within, F.lit(after))
+    return bucketizer.transform(timed).withColumn(BLOCK, block).drop("_instant")
 
 
 def _before(window: WindowSpec) -> WindowSpec:

@@ -8,31 +8,44 @@ only ever changes speed, never the result.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from rollbook.operators.columns import column, quoted
 from rollbook.operators.merging import (
+    even_cuts,
     frequent_items,
     most_frequent,
     parallelism,
     row_count,
     tree_aggregate,
 )
+from rollbook.workspace import materialize
 
 SLICES_PER_PARTITION = 8
 MAX_HOT_KEYS = 4096
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
+class Size(NamedTuple):
+    """A table's rows, and roughly how much memory they take in a hash table."""
+
+    rows: int
+    bytes: int
+
+
+_KNOWN_SIZES: WeakKeyDictionary[DataFrame, Size] = WeakKeyDictionary()
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The number of slices for each hot key, which is known by its `xxhash64`."""
@@ -74,16 +87,7 @@ class Salting:
     @classmethod
     def measure(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Salting:
         """Find the hot keys of both sides in one job."""
-        return cls(*_measure([left, right], keys))
-
-    def to_json(self) -> str:
-        """A form in which the measurement can be stored."""
-        return json.dumps([list(side.slices.items()) for side in (self.left, self.right)])
-
-    @classmethod
-    def from_json(cls, text: str) -> Salting:
-        """The inverse of `to_json`."""
-        return cls(*(HotKeys(dict(side)) for side in json.loads(text)))
+        return cls(*(hot for hot, _ in _measure([left, right], keys)))
 
 
 def slice_budget(spark: SparkSession) -> int:
@@ -103,7 +107,14 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     This reads the key columns once into a frequent-items sketch. Only sketches are shuffled, and
     at most `MAX_HOT_KEYS` entries are fetched.
     """
-    return _measure([rows], keys)[0]
+    return _measure([rows], keys)[0][0]
+
+
+def hot_keys_and_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: Column
+) -> tuple[HotKeys, list[float]]:
+    """`hot_keys`, and from the same pass the values that cut all rows into about equal slices."""
+    return _measure([rows], keys, value)[0]
 
 
 def salted_join(
@@ -156,8 +167,8 @@ class Lookup:
 
     @classmethod
     def plan(cls, rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Lookup:
-        """Measure the table, which should therefore be stored or materialized."""
-        is_small = size_in_bytes(table) <= MAX_BROADCAST_BYTES
+        """Measure the table, which should therefore be stored or `measured`."""
+        is_small = size_of(table).bytes <= MAX_BROADCAST_BYTES
         return cls(keys, None if is_small else Salting(hot_keys(rows, keys)))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
@@ -174,11 +185,23 @@ def lookup_join(
     return Lookup.plan(rows, table, keys).join(rows, table, how)
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """Roughly how much memory the rows take in a hash table, counted from their values."""
+def measured(rows: DataFrame) -> DataFrame:
+    """`materialize` the rows and take their size on the way, so that `size_of` needs no job."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *_size_totals(rows)))
+    _KNOWN_SIZES[stored] = Size(**observation.get)
+    return stored
+
+
+def size_of(rows: DataFrame) -> Size:
+    """The size of a table, counted from its values."""
+    return _KNOWN_SIZES.get(rows) or Size(*rows.agg(*_size_totals(rows)).first())
+
+
+def _size_totals(rows: DataFrame) -> tuple[Column, Column]:
     row_overhead = 32 + 8 * len(rows.columns)
     row_size = sum(map(_variable_size, rows.schema), F.lit(row_overhead).cast("bigint"))
-    return rows.agg(F.sum(row_size)).first()[0] or 0
+    return F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(row_size), F.lit(0)).alias("bytes")
 
 
 def _variable_size(struct_field: StructField) -> Column:
@@ -198,11 +221,16 @@ def _hash_sql(names: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, names))})"
 
 
-def _measure(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
+def _measure(
+    tables: Sequence[DataFrame], keys: Sequence[str], value: Column | None = None
+) -> list[tuple[HotKeys, list[float]]]:
     budget = slice_budget(tables[0].sparkSession)
     wanted = min(budget, MAX_HOT_KEYS)
+    values, quantiles = [], {}
+    if value is not None:
+        values, quantiles = [value.alias("value")], {"cuts": even_cuts("value", wanted)}
     hashed = [
-        rows.select(F.lit(side).alias("side"), _hash(keys).alias("key"))
+        rows.select(F.lit(side).alias("side"), _hash(keys).alias("key"), *values)
         for side, rows in enumerate(tables)
     ]
     summaries = tree_aggregate(
@@ -210,13 +238,13 @@ def _measure(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[HotKeys]:
         ["side"],
         all_rows=row_count(),
         sketch=frequent_items("key", tracked=8 * wanted),
-    ).select("side", "all_rows", most_frequent("sketch", wanted))
-    found = [HotKeys()] * len(tables)
-    for side, all_rows, frequent in summaries.collect():
+        **quantiles,
+    ).select("side", "all_rows", most_frequent("sketch", wanted), *quantiles)
+    found = [(HotKeys(), [])] * len(tables)
+    for side, all_rows, frequent, *cuts in summaries.collect():
         slice_rows = max(all_rows / budget, 1)
-        found[side] = HotKeys(
-            {key: math.ceil(count / slice_rows) for key, count in frequent if count > slice_rows}
-        )
+        slices = {key: math.ceil(n / slice_rows) for key, n in frequent if n > slice_rows}
+        found[side] = HotKeys(slices), next(iter(cuts), None) or []
     return found
 
 

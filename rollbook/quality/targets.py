@@ -8,7 +8,6 @@ from rollbook.functions.dates import age_in_years, parse_stored_date
 from rollbook.functions.rules import all_that_apply, first_that_applies
 from rollbook.operators.columns import computed_once
 from rollbook.operators.ordered import BLOCK, fold_in_order, previous, with_time_blocks
-from rollbook.operators.skew import hot_keys
 from rollbook.plans.rules import DEFAULT_RULES, LayerRules
 from rollbook.sources.tables import with_id
 from rollbook.workspace import materialize
@@ -77,7 +76,7 @@ def churn_between_loads(final: DataFrame) -> DataFrame:
     load, earlier = F.col(LOAD), F.col("earlier_load")
     present = materialize(final.select(LOAD, "user_id").distinct())
     users = with_id(present)
-    timelines = with_time_blocks(users, ["user_id"], LOAD, hot_keys(users, ["user_id"]))
+    timelines = with_time_blocks(users, ["user_id"], LOAD)
     steps = (
         fold_in_order(timelines, ["user_id"], [LOAD], earlier_load=previous(load))
         .groupBy(LOAD, "earlier_load")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from rollbook.operators import ordered
 from rollbook.operators.asof import asof_join
-from rollbook.operators.skew import hot_keys
-from tests.support.frames import bag, frame
+from rollbook.reconcile.queries import asof_reconcile
+from rollbook.runlogs.queries import run_summary
+from tests.support.frames import bag, frame, plan_of
 
 
 @pytest.mark.parametrize("block", ["place div 3", "place div 40", "if(key = 0, place div 7, null)"])
@@ -56,11 +57,30 @@ def test_time_blocks_split_a_burst_and_leave_other_keys_whole(spark):
         F.expr("if(id % 3 = 0, 0, id)").alias("key"),
         F.expr("timestamp_ntz '2026-01-01' + interval 1 microsecond * id").alias("time"),
     )
-    blocks = ordered.with_time_blocks(rows, ["key"], "time", hot_keys(rows, ["key"]))
+    blocks = ordered.with_time_blocks(rows, ["key"], "time")
     assert blocks.groupBy("key", ordered.BLOCK).count().agg(F.max("count")).first()[0] < 500
     assert blocks.filter(F.col(ordered.BLOCK).isNull()).count() == 20_000
 
 
+def test_a_hot_key_at_one_instant_is_spread_in_order(spark, any_cluster_size):
+    rows = spark.range(30_000).selectExpr(
+        "id",
+        "0 AS key",
+        "timestamp_ntz '2026-01-01' + interval 1 second * if(id % 2 = 0, 15000, id) AS time",
+    )
+    blocks = ordered.with_time_blocks(rows, ["key"], "time", F.xxhash64("id"))
+    spans = blocks.groupBy(ordered.BLOCK).agg(F.min("time"), F.max("time"), F.count("*")).collect()
+    times = [time for _, *span, _ in sorted(spans) for time in span]
+    assert times == sorted(times) and max(size for *_, size in spans) < 1_000
+
+
+@pytest.mark.parametrize(("query", "tables"), [(run_summary, 1), (asof_reconcile, 2)])
+def test_a_fold_reads_its_tables_once(spark, odd_dir, query, tables):
+    result = query(spark, odd_dir)
+    result.collect()
+    assert plan_of(result).partition("Initial Plan")[0].count("Scan parquet") == tables
+
+
 @pytest.mark.parametrize("hot_share", [0, 0.4])
 def test_asof_join_takes_the_latest_version_not_after_each_row(spark, hot_share):
     chance = random.Random(2)
@@ -70,7 +90,7 @@ def test_asof_join_takes_the_latest_version_not_after_each_row(spark, hot_share)
             (
                 number,
                 0 if chance.random() < hot_share else chance.choice([None, *range(300)]),
-                datetime(2026, 1, 1) + timedelta(hours=chance.randint(0, 150)),
+                datetime(2026, 1, 1) + timedelta(hours=chance.choice([70, chance.randint(0, 150)])),
             )
             for number in range(count)
         ]

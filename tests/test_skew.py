@@ -50,7 +50,6 @@ def test_a_hot_key_is_spread_over_the_partitions(spark, skewed, hot_side):
 def test_a_measurement_can_be_stored(skewed):
     salting = Salting.measure(skewed, skewed.select(F.col("id").alias("key")), ["key"])
     assert salting.left and not salting.right
-    assert Salting.from_json(salting.to_json()) == salting
 
 
 def test_keys_of_different_types_are_refused(spark):
