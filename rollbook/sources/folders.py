@@ -1,9 +1,8 @@
-"""Read every file in a folder and its subfolders. A file's `file_id` is its URL."""
+"""Read or reject every file in a folder and its subfolders. A file's `file_id` is its URL."""
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.sources.large_csv import pieces_of_lines
@@ -14,8 +13,8 @@ from rollbook.sources.scan import (
     Scan,
     scan_files,
     scan_pieces,
-    unreadable_rows,
 )
+from rollbook.sources.skipped import count_all_files, skipped_files
 from rollbook.sources.tables import WATCH_OPTIONS
 from rollbook.workspace import literally, path_exists
 
@@ -23,31 +22,35 @@ from rollbook.workspace import literally, path_exists
 TASK_BYTES = 64 * 1024 * 1024
 TASK_FILES = 2000
 
+# The endings for which Spark's line reader would unpack a file.
+_ARCHIVE_NAME = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)\z"
+
 
 def scan_csv_folder(spark: SparkSession, folder: str, source: FileSource = CSV_FILES) -> Scan:
-    """Read a folder of CSV files of any size. A missing folder is a `FileNotFoundError`."""
-    listing, whole_file_bytes = list_folder(spark, folder), source.whole_file_bytes
-    small = listing.filter(F.col("length") <= whole_file_bytes)
-    pieces = source.decode(_packed(small))
-    if not listing.filter(F.col("length") > whole_file_bytes).isEmpty():
-        lines = read_lines(spark, [folder]).filter(F.col("_metadata.file_size") > whole_file_bytes)
+    """Read a folder of CSV files of any size. A missing folder is a `FileNotFoundError`.
+
+    A file that is named like an archive is no UTF-8 text, and is `unreadable` whatever its size.
+    """
+    files = _Listing(spark, folder)
+    is_large = F.col("_metadata.file_size") > source.whole_file_bytes
+    pieces = source.decode(files.packed(~is_archive() & ~is_large))
+    if files.largest > source.whole_file_bytes:
+        lines = read_lines(spark, [folder]).filter(~is_archive() & is_large)
         pieces = pieces.unionByName(pieces_of_lines(lines))
-    return _with_empty_files(scan_pieces(pieces, source), listing)
+    scan = scan_pieces(pieces, source)
+    if files.has_archives:
+        scan = scan.with_unread(archives_among(files.rows))
+    return files.with_skipped(scan)
 
 
 def scan_workbook_folder(spark: SparkSession, folder: str, source: FileSource = WORKBOOKS) -> Scan:
     """Read the first sheet of each workbook. A missing folder is a `FileNotFoundError`."""
-    listing = list_folder(spark, folder)
-    return _with_empty_files(scan_files(_packed(listing), source), listing)
-
-
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder as Spark's `binaryFile` source shows it."""
-    return spark.read.load(_existing(spark, folder), "binaryFile", recursiveFileLookup=True)
+    files = _Listing(spark, folder)
+    return files.with_skipped(scan_files(files.packed(F.lit(True)), source))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """`list_folder` as a stream of the files that land in it."""
+    """The files that land in a folder, as Spark's `binaryFile` source shows them."""
     return spark.readStream.load(
         _existing(spark, folder),
         "binaryFile",
@@ -59,21 +62,17 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 
 def as_files(listing: DataFrame) -> DataFrame:
     """`(file_id, file_bytes)` from the `binaryFile` source."""
-    return listing.select(
-        F.col("_metadata.file_path").alias("file_id"), F.col("content").alias("file_bytes")
-    )
+    return listing.select(_file_id(), F.col("content").alias("file_bytes"))
 
 
-def empty_files(listing: DataFrame) -> DataFrame:
-    """The `file_id` of each file of no length, which Spark lists but never reads.
+def is_archive() -> Column:
+    """Whether a row comes from a file named like an archive. Spark decides this unopened."""
+    return F.col("_metadata.file_name").rlike(_ARCHIVE_NAME)
 
-    A sender must hear of those too. This uses the names that Spark already holds, and no content.
-    """
-    names = pa.table({"url": pa.array(listing.inputFiles(), pa.string())})
-    listed = listing.sparkSession.createDataFrame(names).select(
-        F.regexp_replace("url", r"\A(\w+):///", "$1:/").alias("file_id")
-    )
-    return listed.join(as_files(listing), "file_id", "left_anti")
+
+def archives_among(listing: DataFrame) -> DataFrame:
+    """`(file_id, reason)` for the archives of the `binaryFile` source."""
+    return listing.filter(is_archive()).select(_file_id(), F.lit("unreadable").alias("reason"))
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -81,16 +80,31 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.text(list(map(literally, paths)), lineSep="\n", recursiveFileLookup=True)
 
 
-def _with_empty_files(scan: Scan, listing: DataFrame) -> Scan:
-    empty = unreadable_rows(empty_files(listing), scan.source)
-    return Scan(scan.source, scan.rows.unionByName(empty, allowMissingColumns=True))
+class _Listing:
+    """A folder as the `binaryFile` source shows it, measured once without reading any content."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+        path = _existing(spark, folder)
+        self.rows = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        totals = self.rows.select("length", is_archive().alias("is_archive")).agg(
+            F.count("*"), F.sum("length"), F.max("length"), F.bool_or("is_archive")
+        )
+        self.count, self.size, self.largest, self.has_archives = (n or 0 for n in totals.first())
+
+    def packed(self, wanted: Column) -> DataFrame:
+        tasks = max(self.count // TASK_FILES, self.size // TASK_BYTES)
+        cores = self.spark.sparkContext.defaultParallelism
+        return as_files(self.rows.filter(wanted)).coalesce(max(tasks, cores))
+
+    def with_skipped(self, scan: Scan) -> Scan:
+        if count_all_files(self.spark, self.folder) == self.count:
+            return scan
+        return scan.with_unread(skipped_files(self.spark, self.folder))
 
 
-def _packed(listing: DataFrame) -> DataFrame:
-    file_count, total_bytes = listing.agg(F.count("*"), F.sum("length")).first()
-    tasks = max(file_count // TASK_FILES, (total_bytes or 0) // TASK_BYTES)
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    return as_files(listing).coalesce(max(tasks, cores))
+def _file_id() -> Column:
+    return F.col("_metadata.file_path").alias("file_id")
 
 
 def _existing(spark: SparkSession, folder: str) -> str:

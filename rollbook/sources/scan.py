@@ -40,6 +40,7 @@ class FileSource:
     """One sender's kind of file: how to decode it and which columns to take besides the id.
 
     `decode` reads each file in one task. `decode_large` splits files, if the format allows that.
+    `keep_all_columns` adds `texts` to each record: its value for each of its file's headers.
     """
 
     name: str
@@ -48,6 +49,7 @@ class FileSource:
     decode_large: Callable[[DataFrame], DataFrame] | None = None
     whole_file_bytes: int = WHOLE_FILE_BYTES
     null_markers: tuple[str, ...] = NULL_MARKERS
+    keep_all_columns: bool = False
 
     @property
     def columns(self) -> tuple[str, ...]:
@@ -74,11 +76,15 @@ class Scan:
     source: FileSource
     rows: DataFrame
 
-    def accepted(self) -> DataFrame:
+    def accepted(self, *extra: Column | str) -> DataFrame:
         """The usable records: `file_id`, a `row_id` hashed from their place, and the columns."""
-        return accepted_among(self.rows).select(
-            "file_id", F.xxhash64("file_id", "record_no").alias("row_id"), *self.source.columns
-        )
+        row_id = F.xxhash64("file_id", "record_no").alias("row_id")
+        return accepted_among(self.rows).select("file_id", row_id, *self.source.columns, *extra)
+
+    def with_unread(self, files: DataFrame) -> "Scan":
+        """This scan and the `(file_id, reason)` of files that were rejected without reading."""
+        unread = unread_rows(files, self.source)
+        return Scan(self.source, self.rows.unionByName(unread, allowMissingColumns=True))
 
     def rejects(self) -> DataFrame:
         """The files and records that were set aside; see `rejects_among`."""
@@ -96,13 +102,13 @@ def is_record() -> Column:
     return F.col("record_no") > HEADER_RECORD
 
 
-def unreadable_rows(files: DataFrame, source: FileSource) -> DataFrame:
-    """The scanned rows of files, given by `file_id`, that need no reading to be rejected."""
+def unread_rows(files: DataFrame, source: FileSource) -> DataFrame:
+    """The scanned rows of files, given as `(file_id, reason)`, that are rejected unread."""
     return files.select(
         F.lit(source.name).alias("source"),
         "file_id",
         F.lit(HEADER_RECORD).cast("bigint").alias("record_no"),
-        F.lit("unreadable").alias("reason"),
+        "reason",
         F.lit(None).cast("string").alias("id_text"),
         F.lit(None).cast("array<string>").alias("content"),
     )
@@ -179,6 +185,10 @@ def scan_pieces(pieces: DataFrame, source: FileSource) -> Scan:
     reason = F.col("reason")
     whole_number = F.substring_index("user_id", ".", 1).try_cast("bigint")
     has_id = reason.isNull() & null_if_marker(F.col("user_id"), source.null_markers).isNotNull()
+    texts = F.transform(
+        "headers", lambda _, place: null_if_marker(F.get("fields", place), source.null_markers)
+    )
+    by_header = F.when(reason.isNull(), F.map_from_arrays("headers", texts)).alias("texts")
     rows = explode_records(pieces, source).select(
         F.lit(source.name).alias("source"),
         "file_id",
@@ -188,6 +198,7 @@ def scan_pieces(pieces: DataFrame, source: FileSource) -> Scan:
         F.when(reason.isNotNull() | ~is_record(), F.col("fields")).alias("content"),
         F.when(is_record() & has_id, whole_number).alias("user_id"),
         *[null_if_marker(F.col(name), source.null_markers).alias(name) for name in source.fields],
+        *([by_header] if source.keep_all_columns else []),
     )
     return Scan(source, rows)
 

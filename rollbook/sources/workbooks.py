@@ -3,15 +3,17 @@
 Spark has no XLSX source, so tasks unzip each workbook and read its cells with the standard
 library. That is all they do: headers, missing values, ids and rejects are left to the same Spark
 plan that handles CSV files. The format caps a sheet at 1,048,576 rows, which bounds a task's work
-on one file.
+on one file. Of those it holds only a few pieces at a time, beside the workbook's shared strings.
 """
 
 import io
+import lzma
 import posixpath
 import re
+import struct
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import islice
@@ -27,6 +29,12 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ROWS_PER_PIECE = 10_000
+CELLS_PER_PIECE = 250_000
+# A workbook with more pieces is decoded twice, first only to see that all of it can be read.
+PIECES_HELD = 16
+
+# The size of a sheet in the XLSX format.
+MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 
 _PIECE_COLUMNS = (
     "sheet_no int, sheet_name string, is_first boolean, header array<string>, "
@@ -47,6 +55,8 @@ _UNREADABLE = (None, None, True, None, [])
 _DAMAGE = (
     BadZipFile,
     zlib.error,
+    lzma.LZMAError,
+    struct.error,
     EOFError,
     OSError,
     RuntimeError,
@@ -69,18 +79,14 @@ def workbook_pieces(files: DataFrame, all_sheets: bool = False) -> DataFrame:
 
     Only the first worksheet in tab order is read unless `all_sheets` is set. Pieces also carry
     `sheet_no` and `sheet_name`. An empty or absent cell is empty text and an error cell is null;
-    rows without any content are left out.
+    rows without any content, and columns without a header, are left out.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_id, content in zip(batch["file_id"], batch["file_bytes"], strict=True):
-                try:
-                    pieces = list(_Workbook(content.as_py()).pieces(None if all_sheets else 1))
-                except _DAMAGE:
-                    pieces = [_UNREADABLE]
-                decoded = pa.RecordBatch.from_struct_array(pa.array(pieces, _PIECE_TYPE))
-                yield decoded.add_column(0, "file_id", pa.repeat(file_id, len(pieces)))
+                for piece in decode_workbook(content.as_py(), None if all_sheets else 1):
+                    yield piece.add_column(0, "file_id", pa.repeat(file_id, 1))
 
     id_type = files.schema["file_id"].dataType.simpleString()
     return files.select("file_id", "file_bytes").mapInArrow(
@@ -88,6 +94,24 @@ def workbook_pieces(files: DataFrame, all_sheets: bool = False) -> DataFrame:
     )
 
 
+def decode_workbook(content: bytes, sheet_limit: int | None) -> Iterable[pa.RecordBatch]:
+    """One batch per piece. A workbook that is damaged anywhere gives just an unreadable piece."""
+
+    def as_batch(piece: tuple) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(pa.array([piece], _PIECE_TYPE))
+
+    def batches() -> Iterator[pa.RecordBatch]:
+        return map(as_batch, _Workbook(content).pieces(sheet_limit))
+
+    try:
+        decoding = batches()
+        held = list(islice(decoding, PIECES_HELD))
+        further = sum(1 for _ in decoding)
+    except _DAMAGE:
+        return [as_batch(_UNREADABLE)]
+    return batches() if further else held
+
+
 class _Workbook:
     """The parts of one workbook that give its cells their meaning."""
 
@@ -114,13 +138,18 @@ class _Workbook:
 
     def pieces(self, sheet_limit: int | None) -> Iterator[tuple]:
         for sheet_no, name, path in islice(self.sheets, sheet_limit):
-            rows = dict(self._rows(path))
-            titles = rows.pop(1, {})
-            columns = range(1, max(titles, default=0) + 1)
-            header = [titles.get(place) or "" for place in columns]
-            records = [(no, [row.get(place, "") for place in columns]) for no, row in rows.items()]
-            for start in range(0, max(len(records), 1), ROWS_PER_PIECE):
-                yield sheet_no, name, start == 0, header, records[start : start + ROWS_PER_PIECE]
+            columns, header, records, is_first = [], [], [], True
+            for row_no, cells in self._rows(path):
+                if row_no == 1:
+                    columns = sorted(cells)
+                    header = [cells[place] or "" for place in columns]
+                    continue
+                records.append((row_no, [cells.get(place, "") for place in columns]))
+                if len(records) == ROWS_PER_PIECE or len(records) * len(columns) >= CELLS_PER_PIECE:
+                    yield sheet_no, name, is_first, header, records
+                    records, is_first = [], False
+            if records or is_first:
+                yield sheet_no, name, is_first, header, records
 
     def _xml(self, path: str | None) -> Element:
         return ElementTree.fromstring(self.archive.read(path)) if path else Element("absent")
@@ -141,9 +170,13 @@ class _Workbook:
         for _, row in ElementTree.iterparse(self.archive.open(path)):
             if not row.tag.endswith("}row"):
                 continue
-            row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, {}
+            row_before, row_no, column_no, cells = row_no, int(row.get("r", row_no + 1)), 0, {}
+            if not row_before < row_no <= MAX_ROWS:
+                raise ValueError(f"Row {row_no} cannot follow row {row_before}")
             for cell in row:
                 column_no = _column_no(cell.get("r", "")) or column_no + 1
+                if not 0 < column_no <= MAX_COLUMNS:
+                    raise ValueError(f"A sheet has no column {column_no}")
                 if (text := self._text(cell)) != "":
                     cells[column_no] = text
             if cells:

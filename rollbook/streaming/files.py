@@ -9,7 +9,7 @@ from rollbook.operators.columns import union_by_name
 from rollbook.plans.raw import build_raw
 from rollbook.plans.rules import DEFAULT_RULES, LayerRules
 from rollbook.sinks.folders import LoadFolders, numbered
-from rollbook.sources.folders import as_files, empty_files, list_folder, read_lines, watch_folder
+from rollbook.sources.folders import archives_among, as_files, is_archive, read_lines, watch_folder
 from rollbook.sources.large_csv import WHOLE_FILE_BYTES, pieces_of_lines
 from rollbook.sources.scan import (
     CSV_FILES,
@@ -18,14 +18,15 @@ from rollbook.sources.scan import (
     rejects_among,
     scan_files,
     scan_pieces,
-    unreadable_rows,
+    unread_rows,
 )
+from rollbook.sources.skipped import skipped_files
 from rollbook.streaming.runner import StreamSettings, start_stream
 from rollbook.workspace import cached
 
-# The load of the rejects table that lists the files of no length, which never enter a batch.
+# The load of the rejects table that lists the empty and hidden files, which never enter a batch.
 # Finding them takes a sweep of the whole folders, so it is done at each start and then rarely.
-EMPTY_FILES_LOAD = "empty_files"
+SKIPPED_FILES_LOAD = "skipped_files"
 BATCHES_PER_SWEEP = 100
 
 
@@ -50,20 +51,22 @@ def load_raw_continuously(
     is_small = F.col("length") <= whole_file_bytes
     csv_files = watch_folder(spark, csv_folder, files_per_batch)
     workbooks = watch_folder(spark, workbook_folder, files_per_batch)
+    texts = csv_files.filter(~is_archive())
     arrivals = union_by_name(
         [
-            scan_pieces(CSV_FILES.decode(as_files(csv_files.filter(is_small))), CSV_FILES).rows,
+            scan_pieces(CSV_FILES.decode(as_files(texts.filter(is_small))), CSV_FILES).rows,
+            unread_rows(archives_among(csv_files), CSV_FILES),
             scan_files(as_files(workbooks), WORKBOOKS).rows,
-            csv_files.filter(~is_small).select(F.col("path").alias("large_file")),
+            texts.filter(~is_small).select(F.col("path").alias("large_file")),
         ]
     )
 
-    def report_empty_files() -> None:
-        rejects_table.write(EMPTY_FILES_LOAD, _empty_files(spark, csv_folder, workbook_folder))
+    def report_skipped_files() -> None:
+        rejects_table.write(SKIPPED_FILES_LOAD, _skipped_files(spark, csv_folder, workbook_folder))
 
     def write(batch_no: int, batch: DataFrame) -> None:
         if (batch_no + 1) % BATCHES_PER_SWEEP == 0:
-            report_empty_files()
+            report_skipped_files()
         with cached(batch) as scanned:
             # These names are at most `files_per_batch`.
             large_files = [row.large_file for row in batch.select("large_file").dropna().collect()]
@@ -74,13 +77,13 @@ def load_raw_continuously(
             raw = build_raw([accepted_among(scanned)], clock or RunClock.at(), rules)
             raw_table.write(numbered(batch_no), raw)
 
-    report_empty_files()
+    report_skipped_files()
     return start_stream(arrivals, raw_table, settings, write, output_mode="append")
 
 
-def _empty_files(spark: SparkSession, csv_folder: str, workbook_folder: str) -> DataFrame:
-    empty = union_by_name(
-        unreadable_rows(empty_files(list_folder(spark, folder)), source)
+def _skipped_files(spark: SparkSession, csv_folder: str, workbook_folder: str) -> DataFrame:
+    skipped = union_by_name(
+        unread_rows(skipped_files(spark, folder), source)
         for folder, source in ((csv_folder, CSV_FILES), (workbook_folder, WORKBOOKS))
     )
-    return rejects_among(empty)
+    return rejects_among(skipped)

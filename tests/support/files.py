@@ -77,7 +77,7 @@ def write_files(folder, files):
     """Put `{name: bytes or text}` into a folder and return its path."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, content in files.items():
-        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
     return str(folder)
 

@@ -1,5 +1,6 @@
 """Seven made-up users from each source, with what the job must make of them."""
 
+import gzip
 from datetime import datetime
 
 from rollbook.clock import RunClock
@@ -37,6 +38,28 @@ FINAL_ROWS = [
     (4, "Dee West", "u4@example.com", "O", "09-02-2007", 19, RUN_TIME),
 ]
 
+# Files with awkward names or damaged on purpose, and why all but two of them are rejected.
+AWKWARD_FILES = {
+    "plain.csv": CSV_TEXT,
+    "_day=1/x.csv": CSV_TEXT,
+    "packed.csv.gz": gzip.compress(CSV_TEXT.encode()),
+    "cut.csv.gz": gzip.compress(CSV_TEXT.encode())[:-30],
+    "misnamed.GZ": CSV_TEXT,
+    "packed.csv": gzip.compress(CSV_TEXT.encode()),
+    "cut.csv": CSV_TEXT + '8,"Ha',
+    "a/b/empty.csv": "",
+    "_export.csv": CSV_TEXT,
+    "_late/x.csv": CSV_TEXT,
+    "a/.partial": CSV_TEXT,
+}
+AWKWARD_REJECTS = {
+    name: "hidden_name" if name.startswith(("_", "a/.")) else "unreadable"
+    for name in list(AWKWARD_FILES)[2:]
+}
+HUGE_ROW_NUMBER = workbook(
+    {"A": sheet_xml(["USER_ID"]) + f'<row r="{"9" * 20}"><c><v>1</v></c></row>'}
+)
+
 
 def sample_folders(root):
     """A CSV folder and a workbook folder with the users, one bad record and one bad file."""

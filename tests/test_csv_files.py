@@ -14,6 +14,7 @@ from rollbook.sources.large_csv import pieces_of_large_files, pieces_of_lines
 from rollbook.sources.scan import CSV_FILES, scan_files, scan_pieces
 from tests.support.files import ReadFile, csv_rows, write_files
 from tests.support.frames import bag, frame, plan_of
+from tests.support.samples import AWKWARD_FILES, AWKWARD_REJECTS
 
 
 def scan_of(spark, *contents, source=CSV_FILES):
@@ -139,6 +140,15 @@ def test_a_folder_may_mix_small_large_and_empty_files(spark, tmp_path):
     assert "nothing" in reject.file_id and reject.reason == "unreadable"
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10, 10**6], ids=["split", "whole"])
+def test_every_file_is_loaded_or_rejected_alike_at_any_size(spark, tmp_path, whole_file_bytes):
+    folder = write_files(tmp_path / "_in box", AWKWARD_FILES)
+    scan = scan_csv_folder(spark, folder, replace(CSV_FILES, whole_file_bytes=whole_file_bytes))
+    name = F.regexp_extract("file_id", "box/(.*)", 1)
+    assert bag(scan.accepted().select(name)) == {("plain.csv",): 7, ("_day=1/x.csv",): 7}
+    assert bag(scan.rejects().select(name, "reason")) == bag(AWKWARD_REJECTS.items())
+
+
 def test_a_missing_folder_fails_and_an_empty_one_does_not(spark, tmp_path):
     assert scan_csv_folder(spark, str(tmp_path)).rows.isEmpty()
     with pytest.raises(FileNotFoundError):

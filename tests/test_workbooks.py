@@ -1,11 +1,17 @@
 """Reading workbooks. They are made up for the tests, and some are damaged on purpose."""
 
+import io
+import random
+import tracemalloc
+import zipfile
+
 import pytest
 
+from rollbook.sources import workbooks
 from rollbook.sources.diagnostics import list_sheets
 from rollbook.sources.folders import scan_workbook_folder
 from rollbook.sources.scan import WORKBOOKS, scan_files
-from rollbook.sources.workbooks import ROWS_PER_PIECE
+from rollbook.sources.workbooks import ROWS_PER_PIECE, decode_workbook
 from tests.support.files import (
     BUILT_IN_DATE,
     CUSTOM_DATE,
@@ -15,6 +21,7 @@ from tests.support.files import (
     write_files,
 )
 from tests.support.frames import bag, frame
+from tests.support.samples import HUGE_ROW_NUMBER, WORKBOOK
 
 
 def files_of(spark, *contents):
@@ -98,6 +105,8 @@ def test_a_damaged_workbook_gives_no_rows_and_stops_nothing(spark):
         workbook({"A": good + "<row>"}): "unreadable",
         workbook({"A": good + sheet_xml(['<c t="s"><v>5</v></c>'])}): "unreadable",
         workbook({}): "unreadable",
+        HUGE_ROW_NUMBER: "unreadable",
+        workbook({"A": good + '<row><c r="ZZZ3"><v>1</v></c></row>'}): "unreadable",
         workbook({"A": "", "B": good}): "no_key",
         workbook({"A": sheet_xml(["USER_ID", "user_id"], [1, 1])}): "collision",
     }
@@ -114,3 +123,43 @@ def test_a_long_sheet_in_a_folder_is_read_whole(spark, tmp_path):
     assert bag(scan.rejects().select("reason")) == bag([("unreadable",)])
     with pytest.raises(FileNotFoundError):
         scan_workbook_folder(spark, str(tmp_path / "absent"))
+
+
+def test_gaps_between_headers_are_no_columns_and_take_no_memory(spark):
+    note = '<c r="XFD1" t="inlineStr"><is><t>note</t></is></c>'
+    content = workbook({"A": sheet_xml(["USER_ID", note], *([no] for no in range(3_000)))})
+    assert scan_files(files_of(spark, content), WORKBOOKS).accepted().count() == 3_000
+    tracemalloc.start()
+    list(decode_workbook(content, 1))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5_000_000
+
+
+def test_a_workbook_too_long_to_hold_is_read_whole_or_not_at_all(monkeypatch):
+    monkeypatch.setattr(workbooks, "ROWS_PER_PIECE", 2)
+    rows = sheet_xml(["USER_ID"], *([no] for no in range(100)))
+
+    def records(sheet):
+        pieces = decode_workbook(workbook({"A": sheet}), 1)
+        return [len(piece["records"][0]) for piece in pieces]
+
+    assert records(rows) == [2] * 50 and records(rows + "<row>") == [0]
+
+
+def test_randomly_damaged_bytes_never_raise():
+    chance, intact = random.Random(8), zipfile.ZipFile(io.BytesIO(WORKBOOK))
+
+    def damaged(content, replacements):
+        content = bytearray(content)
+        for _ in range(chance.choice([0, 0, 1, 3])):
+            content[chance.randrange(len(content))] = chance.choice(replacements)
+        return bytes(content)
+
+    for _ in range(2_000):
+        packed = io.BytesIO()
+        methods = [zipfile.ZIP_DEFLATED] * 30 + [zipfile.ZIP_LZMA, zipfile.ZIP_BZIP2]
+        with zipfile.ZipFile(packed, "w", chance.choice(methods)) as archive:
+            for name in intact.namelist():
+                archive.writestr(name, damaged(intact.read(name), b"09-.esrA/ "))
+        assert list(decode_workbook(damaged(packed.getvalue(), range(256)), None))
