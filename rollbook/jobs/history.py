@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollbook.functions.codes import gender_code
 from rollbook.functions.dates import format_stored_date, parse_date
@@ -14,11 +15,9 @@ from rollbook.operators.ordered import (
     running_total,
     with_time_blocks,
 )
-from rollbook.operators.skew import Lookup, hot_keys
 from rollbook.plans.rules import DEFAULT_RULES, LayerRules
 from rollbook.schemas import BIGINT, CSV_FIELDS, STRING, TIMESTAMP, schema_of
-from rollbook.sinks.folders import LoadFolders, numbered
-from rollbook.sinks.keyed import KeyedTable
+from rollbook.sinks.keyed import KeyedTable, as_stores
 from rollbook.workspace import materialize
 
 _TRACKED = dict.fromkeys(CSV_FIELDS, STRING)
@@ -33,33 +32,43 @@ class UserHistory:
 
     A late record can split a version in two, and the second part starts at a record that had
     changed nothing until then. So every cleansed record is kept as a *sighting*, and a merge
-    rebuilds the versions of just the users it touches from all of theirs.
+    rebuilds the versions of just the users it touches from all of theirs. Sightings and versions
+    are both stored in buckets of users, and only those of the touched users are read.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: LayerRules = DEFAULT_RULES) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: LayerRules = DEFAULT_RULES,
+        buckets: int | None = None,
+    ) -> None:
+        def by_user(name: str, schema: StructType, *keys: str) -> KeyedTable:
+            return KeyedTable(spark, f"{path}/{name}", schema, ["user_id", *keys], buckets=buckets)
+
         self.rules = rules
-        self._sightings = LoadFolders(spark, f"{path}/sightings", SIGHTING_SCHEMA)
-        self._versions = KeyedTable(
-            spark, f"{path}/versions", HISTORY_SCHEMA, ["user_id", "version_no"]
-        )
+        self._sightings = by_user("sightings", SIGHTING_SCHEMA, "exported_at", "row_id")
+        self._versions = by_user("versions", HISTORY_SCHEMA, "version_no")
 
     def read(self) -> DataFrame:
         """One row per user and version. `valid_to` is null for the current version."""
         return self._versions.read()
 
+    def versions_of(self, users: DataFrame) -> DataFrame:
+        """The versions of the rows' users, read from their buckets alone."""
+        return self._versions.rows_for(users)
+
     def merge(self, batch_no: int, records: DataFrame) -> None:
-        """Take in landed CSV records. Batch numbers must rise; repeating a batch does nothing."""
+        """Take in landed CSV records. Batch numbers must rise; repeating the last does nothing."""
         if self._versions.has_batch(batch_no):
             return
-        load = numbered(batch_no)
-        self._sightings.write(load, cleansed_sightings(records, self.rules))
-        sightings, outdated = self._sightings.read(), self._versions.read()
-        if self._sightings.loads() != [load]:
-            touched = materialize(self._sightings.read([load]).select("user_id").distinct())
-            by_user = Lookup.plan(sightings, touched, ["user_id"])
-            sightings = by_user.join(sightings, touched, "left_semi")
-            outdated = by_user.join(outdated, touched, "left_semi")
-        self._versions.exchange(batch_no, outdated, build_versions(sightings))
+        new = cleansed_sightings(records, self.rules)
+        self._sightings.apply(batch_no, as_stores(new))
+        if self._versions.exists():
+            rebuilt = build_versions(materialize(self._sightings.rows_for(new)))
+            self._versions.exchange(batch_no, self.versions_of(new), rebuilt)
+        else:
+            self._versions.apply(batch_no, as_stores(build_versions(self._sightings.read())))
 
 
 def cleansed_sightings(records: DataFrame, rules: LayerRules = DEFAULT_RULES) -> DataFrame:
@@ -79,7 +88,7 @@ def build_versions(sightings: DataFrame) -> DataFrame:
     shared guest account, is cut into blocks.
     """
     user, order = ["user_id"], ["exported_at"]
-    blocks = with_time_blocks(sightings, user, "exported_at", hot_keys(sightings, user))
+    blocks = with_time_blocks(sightings, user, "exported_at")
     timeline = latest_rows(blocks, [*user, BLOCK, *order], ["row_id"])
     values = F.struct(*_TRACKED)
     changes = (

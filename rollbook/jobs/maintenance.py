@@ -8,27 +8,17 @@ from pyspark.sql import functions as F
 from rollbook.clock import RunClock
 from rollbook.functions.dates import parse_stored_date
 from rollbook.functions.rules import all_that_apply, first_that_applies
-from rollbook.operators.columns import conform
-from rollbook.operators.skew import lookup_join
 from rollbook.plans.final import FINAL_FIELDS
 from rollbook.schemas import USER_FIELDS
 from rollbook.sinks.table import Table
-from rollbook.workspace import materialize
 
 
 def upsert(table: Table, incoming: DataFrame, keys: Sequence[str] = ("user_id",)) -> int:
-    """Let each incoming row replace all stored rows of its key, or be added if there are none.
+    """Merge rows into a table by `Table.merge`, and return how many rows that wrote.
 
-    `incoming` has one row per key. Stored rows with other keys or a null key stay as they are.
-    Returns the table's new size.
+    A `KeyedTable` writes just the incoming rows and reads nothing.
     """
-    incoming = materialize(incoming)
-
-    def merged(stored: DataFrame) -> DataFrame:
-        kept = lookup_join(stored, incoming.select(*keys), keys, "left_anti")
-        return conform(incoming, stored.schema).unionByName(kept)
-
-    return table.rewrite(merged)
+    return table.merge(incoming, keys)
 
 
 def change_set(

@@ -1,23 +1,40 @@
 """Name any kind of table with one string."""
 
+from urllib.parse import parse_qsl
+
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from rollbook.schemas import FINAL_SCHEMA
 from rollbook.sinks.catalog import CatalogTable
+from rollbook.sinks.connector import ConnectorTable
 from rollbook.sinks.folders import FolderTable
 from rollbook.sinks.jdbc import Database, JdbcTable
+from rollbook.sinks.keyed import KeyedTable
 from rollbook.sinks.table import Table
 
 
-def table_at(spark: SparkSession, address: Table | str) -> Table:
+def table_at(spark: SparkSession, address: Table | str, schema: StructType | None = None) -> Table:
     """The table itself, or the one that the text names.
 
-    A path with a slash is a Parquet folder, `jdbc:NAME` is a table of the session's database, and
-    anything else is `[[database.]schema.]table` in the Spark catalog.
+    - `connector:FORMAT?option=value&...` is behind that data source; values are percent-encoded.
+    - `jdbc:NAME` is in the session's database.
+    - `keyed:PATH` is a Parquet folder in buckets of `user_id`, by default with FINAL's columns.
+    - Any other text with a slash is a Parquet folder.
+    - The rest is `[[database.]schema.]table` in the Spark catalog.
+
+    `schema` tells the columns to the kinds of table that cannot find them out.
     """
     if isinstance(address, Table):
         return address
-    if address.startswith("jdbc:"):
-        return JdbcTable(spark, Database.of_session(spark), address.removeprefix("jdbc:"))
+    kind, _, rest = address.partition(":")
+    if kind == "connector" and rest:
+        name, _, options = rest.replace("+", "%2B").partition("?")
+        return ConnectorTable(spark, name, dict(parse_qsl(options, keep_blank_values=True)), schema)
+    if kind == "jdbc" and rest:
+        return JdbcTable(spark, Database.of_session(spark), rest)
+    if kind == "keyed" and rest:
+        return KeyedTable(spark, rest, schema or FINAL_SCHEMA, ["user_id"])
     if "/" in address:
         return FolderTable(spark, address)
     return CatalogTable.named(spark, address)

@@ -1,21 +1,28 @@
-"""Tables in the session's catalog, in any format for which Spark has a connector."""
+"""Tables in the session's catalog."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollbook.operators.columns import quoted
-from rollbook.sinks.table import Table, counted_write
+from rollbook.operators.columns import conform, quoted
+from rollbook.sinks.table import Table, counted_save
+from rollbook.workspace import scratch_folder
 
 
 @dataclass(frozen=True)
 class CatalogTable(Table):
     """A table addressed by database (in Spark, the catalog), schema and name.
 
-    Every part is quoted, and the session's current database and schema are never changed.
+    Every part is quoted, and the session's current database and schema are never changed. New
+    contents are written to a staging table that takes the name once it is complete, so a failed
+    write leaves the old rows. `format` and `options` are those of a table that `replace` makes;
+    appending and rewriting keep the table's own format and partitioning.
     """
 
     spark: SparkSession
@@ -28,6 +35,8 @@ class CatalogTable(Table):
     def __post_init__(self) -> None:
         if self.database and not self.schema:
             raise ValueError("A table in a named database also needs a schema")
+        if "path" in self.options:
+            raise ValueError("A fixed path leaves no room for staging; use a ConnectorTable")
 
     @classmethod
     def named(cls, spark: SparkSession, dotted_name: str) -> CatalogTable:
@@ -44,14 +53,63 @@ class CatalogTable(Table):
         return self.spark.table(str(self))
 
     def replace(self, rows: DataFrame) -> int:
-        return self._save(rows, "overwrite")
+        with self._successor() as staging:
+            return counted_save(
+                rows, lambda out: out.write.saveAsTable(str(staging), self.format, **self.options)
+            )
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
+        self.require()
+        stored = self.read()
+        rows = conform(change(stored), stored.schema)
+        if not self._is_built_in():
+            # Other catalogs cannot copy a table's definition, but overwrite in one transaction.
+            return counted_save(rows, lambda out: out.writeTo(str(self)).overwrite(F.lit(True)))
+        with self._successor() as staging:
+            self.spark.sql(f"CREATE TABLE {staging._in_catalog()} LIKE {self._in_catalog()}")
+            return staging._add(rows)
 
     def _add(self, rows: DataFrame) -> int:
-        return self._save(rows, "append")
-
-    def _save(self, rows: DataFrame, mode: str) -> int:
-        observed = counted_write(
-            rows, lambda out: out.write.saveAsTable(str(self), self.format, mode, **self.options)
+        return counted_save(rows, lambda out: out.write.insertInto(str(self)))
+
+    @contextmanager
+    def _successor(self) -> Iterator[CatalogTable]:
+        """A new table to fill. The old one is dropped only after that has taken its name."""
+        staging, retired = (
+            replace(self, name=f"{self.name}_{role}_{uuid.uuid4().hex[:8]}")
+            for role in ("staging", "retired")
         )
-        # Connectors that write through an RDD let no rows be observed.
-        return observed or rows.count()
+        try:
+            yield staging
+            if self.exists():
+                self._rename(retired)
+            staging._rename(self)
+        except Exception:
+            if retired.exists() and not self.exists():
+                retired._rename(self)
+            self.spark.sql(f"DROP TABLE IF EXISTS {staging} PURGE")
+            raise
+        self.spark.sql(f"DROP TABLE IF EXISTS {retired} PURGE")
+
+    def _rename(self, to: CatalogTable) -> None:
+        self.spark.sql(f"ALTER TABLE {self} RENAME TO {to._in_catalog()}")
+        if to._is_built_in() and to._is_partitioned():
+            # The files have moved, but the catalog may still look for partitions at the old place.
+            self.spark.sql(f"REPAIR TABLE {to} SYNC PARTITIONS")
+
+    def _is_built_in(self) -> bool:
+        return (self.database or self.spark.catalog.currentCatalog()) == "spark_catalog"
+
+    def _is_partitioned(self) -> bool:
+        described = self.spark.sql(f"DESCRIBE TABLE {self}").collect()
+        return any(line.col_name == "# Partition Information" for line in described)
+
+    def _in_catalog(self) -> str:
+        return str(replace(self, database=None))
+
+
+def scratch_catalog_tables(spark: SparkSession, *names: str) -> list[CatalogTable]:
+    """Tables, yet to be created, of a new schema in the shared folder."""
+    schema = f"rollbook_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE SCHEMA {schema} LOCATION {scratch_folder(spark, 'schema')!r}")
+    return [CatalogTable(spark, name, schema, spark.catalog.currentCatalog()) for name in names]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.operators.columns import no_rows
 from rollbook.sinks.table import MissingTableError, Table, counted_write
 from rollbook.workspace import literally, matching_paths, path_exists, scratch_folder
 
@@ -43,7 +44,8 @@ class LoadFolders:
 
     def loads(self) -> list[str]:
         """The ids of the complete loads, in order."""
-        return self._complete_loads(prefix="")
+        markers = matching_paths(self.spark, f"{literally(self.path)}/load=*/{_MARKER}")
+        return sorted(marker.split("/")[-2].removeprefix("load=") for marker in markers)
 
     def current_loads(self) -> list[str]:
         """The last `FULL` load, if there is one, and the loads after it."""
@@ -61,8 +63,8 @@ class LoadFolders:
         return max(map(load_number, self.loads()), default=None)
 
     def has_batch(self, number: int) -> bool:
-        """Whether a load whose id starts with this number is complete."""
-        return bool(self._complete_loads(prefix=numbered(number)))
+        """Whether the load of this number is complete. No other load is looked at."""
+        return self.has(numbered(number))
 
     def next_load(self) -> str:
         """The id that follows `last_batch`."""
@@ -88,8 +90,7 @@ class LoadFolders:
                 raise MissingTableError(f"Table does not exist: {self}")
             return self.spark.read.parquet(*folders)
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def remember(self, load_id: str, make_note: Callable[[], str]) -> str:
@@ -106,10 +107,6 @@ class LoadFolders:
             raise ValueError(f"A load id may hold only letters, digits and _.-: {load_id!r}")
         return f"{self.path}/load={load_id}"
 
-    def _complete_loads(self, prefix: str) -> list[str]:
-        markers = matching_paths(self.spark, f"{literally(self.path)}/load={prefix}*/{_MARKER}")
-        return sorted(marker.split("/")[-2].removeprefix("load=") for marker in markers)
-
 
 class FolderTable(Table):
     """A `Table` in a folder, on which `replace`, `append` and `rewrite` are all or nothing.
@@ -118,6 +115,8 @@ class FolderTable(Table):
     for readers that still use them; `superseded_folders` names them for a retention policy.
     """
 
+    keeps_old_rows = True
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folders = LoadFolders(spark, path)
 

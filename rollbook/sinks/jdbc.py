@@ -2,7 +2,8 @@
 
 Spark commits each task's inserts on their own, so a task that is retried after its commit would
 double rows, and a failed job would leave some behind. Rows therefore go to a staging table first.
-They reach the target only once the staged count is right, in one transaction.
+They reach the target only once the staged count is right. A table that is replaced is renamed
+aside and dropped last, so its rows survive a failure even where each statement commits at once.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, fields, replace
+from itertools import pairwise, product
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.columns import lower_case_headers, normalize_headers
 from rollbook.sinks.table import Table
-from rollbook.workspace import scratch_folder
+from rollbook.workspace import cached, scratch_folder
 
 SETTINGS_PREFIX = "spark.rollbook.jdbc."
 STAGING_ATTEMPTS = 3
@@ -81,7 +83,8 @@ class Database:
 class JdbcTable(Table):
     """A table in a `Database`. Names are quoted, so their case matters; columns are upper case.
 
-    `split_by` names whole-number columns by whose remainders the table is read in parallel.
+    `split_by` names whole-number columns by whose ranges the table is read in parallel, so that a
+    database can skip the rest by an index or by its statistics. A second column splits a hot id.
     """
 
     spark: SparkSession
@@ -105,57 +108,80 @@ class JdbcTable(Table):
     def read(self) -> DataFrame:
         predicates = None
         if self.split_by:
-            parts = min(self.database.max_connections, self.spark.sparkContext.defaultParallelism)
-            total = " + ".join(
-                f"MOD(COALESCE({self._quote(name.upper())}, 0), {parts})" for name in self.split_by
-            )
-            predicates = [f"ABS(MOD({total}, {parts})) = {part}" for part in range(parts)]
+            tasks = min(self.database.max_connections, self.spark.sparkContext.defaultParallelism)
+            parts = int(tasks ** (1 / len(self.split_by)))
+            ranges = [self._ranges(self._quote(name.upper()), parts) for name in self.split_by]
+            predicates = [" AND ".join(cell) for cell in product(*ranges)]
         return lower_case_headers(self._stored(predicates))
 
     def replace(self, rows: DataFrame) -> int:
+        retired = self._sibling("RETIRED")
         with self._staged(rows) as (staging, row_count):
-            rename = self.database.rename_statement.format(
-                table=staging, name=self._quote(self.name), qualified_name=self._sql_name()
-            )
-            drop = [f"DROP TABLE {self._sql_name()}"] if self.exists() else []
-            self._execute(*drop, rename)
+            set_aside = [self._renaming(retired)] if self.exists() else []
+            try:
+                self._execute(*set_aside, staging._renaming(self))
+            except Exception:
+                if retired.exists() and not self.exists():
+                    self._execute(retired._renaming(self))
+                raise
+        if set_aside:
+            self._execute(f"DROP TABLE {retired._sql_name()}")
         return row_count
 
     def _add(self, rows: DataFrame) -> int:
         columns = ", ".join(map(self._quote, self._stored().columns))
         with self._staged(rows) as (staging, row_count):
-            self._execute(f"INSERT INTO {self._sql_name()} ({columns}) SELECT * FROM {staging}")
+            staged_rows = f"SELECT * FROM {staging._sql_name()}"
+            self._execute(f"INSERT INTO {self._sql_name()} ({columns}) {staged_rows}")
         return row_count
 
+    def _ranges(self, column: str, parts: int) -> list[str]:
+        """Conditions that cut a column's values into equal ranges, each row meeting just one."""
+        least, greatest = self._totals(f"MIN({column})", f"MAX({column})")
+        cuts = sorted({least + (greatest - least + 1) * part // parts for part in range(1, parts)})
+        if not cuts:
+            return ["1 = 1"]
+        inner = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+        return [f"({column} < {cuts[0]} OR {column} IS NULL)", *inner, f"{column} >= {cuts[-1]}"]
+
+    def _sibling(self, role: str) -> JdbcTable:
+        return replace(self, name=f"{role}_{uuid.uuid4().hex[:16].upper()}")
+
+    def _renaming(self, to: JdbcTable) -> str:
+        return self.database.rename_statement.format(
+            table=self._sql_name(), name=self._quote(to.name), qualified_name=to._sql_name()
+        )
+
     def _stored(self, predicates: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(
             self.database.url, self._sql_name(), predicates=predicates, properties=self._options()
         )
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[tuple[str, int]]:
-        """The SQL name and the size of a new table that holds each of `rows` exactly once."""
-        staging = replace(self, name=f"STAGING_{uuid.uuid4().hex[:16].upper()}")
-        name = staging._sql_name()
-        row_count = rows.count()
+    def _staged(self, rows: DataFrame) -> Iterator[tuple[JdbcTable, int]]:
+        """A new table that holds each of `rows` exactly once, and its size."""
+        staging = self._sibling("STAGING")
         try:
-            for _ in range(STAGING_ATTEMPTS):
-                writer = normalize_headers(rows).write
-                writer.jdbc(self.database.url, name, "overwrite", self._options())
-                if staging._count() == row_count:
-                    yield name, row_count
-                    return
-            raise RuntimeError(f"Retried tasks kept doubling rows; {self} was left as it was")
+            yield staging, staging._fill(normalize_headers(rows))
         finally:
             if staging.exists():
-                self._execute(f"DROP TABLE {name}")
+                self._execute(f"DROP TABLE {staging._sql_name()}")
+
+    def _fill(self, rows: DataFrame) -> int:
+        with cached(rows):
+            row_count = rows.count()
+            for _ in range(STAGING_ATTEMPTS):
+                rows.write.jdbc(self.database.url, self._sql_name(), "overwrite", self._options())
+                if self._totals("COUNT(*)") == [row_count]:
+                    return row_count
+        raise RuntimeError("Retried tasks kept doubling rows; the target was left as it was")
 
-    def _count(self) -> int:
+    def _totals(self, *aggregates: str) -> list[int]:
         with self._connection() as connection:
-            statement = connection.createStatement()
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {self._sql_name()}")
+            query = f"SELECT {', '.join(aggregates)} FROM {self._sql_name()}"
+            result = connection.createStatement().executeQuery(query)
             result.next()
-            return result.getLong(1)
+            return [result.getLong(place + 1) for place in range(len(aggregates))]
 
     def _execute(self, *statements: str) -> None:
         """Run statements as one transaction, as far as the database allows that for DDL."""
@@ -171,6 +197,10 @@ class JdbcTable(Table):
 
     def _connection(self) -> closing:
         java = self.spark._jvm.java
+        if jdbc_class := self.database.options.get("driver"):
+            # Java alone does not see a class that Spark has loaded from `--jars`.
+            sources = self.spark._jvm.org.apache.spark.sql.execution.datasources
+            sources.jdbc.DriverRegistry.register(jdbc_class)
         properties = java.util.Properties()
         for key, value in self.database.options.items():
             properties.setProperty(key, value)

@@ -1,31 +1,64 @@
-"""A Parquet table with one row per key that takes inserts, updates and deletes.
+"""A Parquet table that takes inserts, updates and deletes by key, at the cost of the change.
 
-Rewriting a large table for every small batch would cost far more than the batch. So a batch
-stores only the rows it changes, reading lets the newest change of each key win, and every few
-batches the changes are folded into a full copy, which keeps reading cheap.
+The table is partitioned into buckets by a hash of its first key. A batch appends its changes to
+the buckets they belong to and reads nothing; reading lets the newest change of each key win. A
+bucket that has gathered many batches has them merged, and its settled rows are rewritten only once
+its own changes are a good share of it. No other bucket is read or written.
 """
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from rollbook.operators.columns import conform, no_rows
 from rollbook.operators.latest import latest_rows
-from rollbook.sinks.folders import FULL, LoadFolders, numbered
-from rollbook.workspace import materialize
+from rollbook.operators.skew import lookup_join, measured
+from rollbook.sinks.notes import Bookmark
+from rollbook.sinks.table import Table
+from rollbook.workspace import literally
 
 # The column of a change that is true for a row to store and false for a key to delete.
 PRESENT = "is_present"
 
+# The share of a bucket's rows from which its changes are folded into its settled rows.
+FOLD_SHARE = 0.2
 
-class KeyedTable:
+_BUCKET, _IS_CHANGE, _WRITE = "key_bucket", "is_change", "write_no"
+_OWN_COLUMNS = f"{PRESENT} boolean, {_WRITE} int, {_BUCKET} int, {_IS_CHANGE} boolean"
+
+
+@dataclass
+class _Progress:
+    """How far the table has been written.
+
+    Attributes:
+        unmerged: For each bucket, how many sets of changes it holds; None if it was never written.
+        unfinished: The writes whose rows do not count.
+        folding, merging: The buckets whose new rows, or just whose merged changes, are staged in
+            full but perhaps not yet in place.
+    """
+
+    unmerged: list[int | None]
+    batch: int | None = None
+    writes: int = 0
+    unfinished: list[int] = field(default_factory=list)
+    folding: list[int] = field(default_factory=list)
+    merging: list[int] = field(default_factory=list)
+
+
+class KeyedTable(Table):
     """A table that is changed by numbered batches, each applied once and all or nothing.
 
-    Keys must not be null.
+    It has one writer at a time, and the keys of changes must not be null. `buckets` is fixed by
+    the first write and defaults to the cluster's cores. Merging replaces a bucket's files, so do
+    not hold on to a DataFrame of the table across batches.
     """
 
+    keeps_old_rows = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -33,64 +66,193 @@ class KeyedTable:
         schema: StructType,
         keys: Sequence[str],
         fold_every: int = 16,
+        buckets: int | None = None,
     ) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.fold_every = fold_every
-        stored = StructType([*schema, StructField(PRESENT, BooleanType())])
-        self._folders = LoadFolders(spark, path, stored)
+        self._buckets = buckets or spark.sparkContext.defaultParallelism
+        self._columns = StructType([*schema, *StructType.fromDDL(_OWN_COLUMNS)])
+        self._bookmark = Bookmark(spark, f"{self.path}/progress")
+
+    def __str__(self) -> str:
+        return self.path
+
+    def exists(self) -> bool:
+        progress = self._progress()
+        return progress.writes > len(progress.unfinished)
 
     def last_batch(self) -> int | None:
         """The number of the last batch that was applied."""
-        return self._folders.last_batch()
+        return self._progress().batch
 
     def has_batch(self, batch_no: int) -> bool:
-        """Whether this batch has been applied. One that was passed over is an error."""
-        if self._folders.has_batch(batch_no):
-            return True
-        if batch_no < (self.last_batch() or 0):
+        """Whether this was the last batch applied. An earlier number is an error."""
+        last = self.last_batch()
+        if last is not None and batch_no < last:
             raise ValueError(f"Batch numbers must rise, but {batch_no} is before the last")
-        return False
+        return batch_no == last
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._merged(self._current_changes()).drop(PRESENT)
+        progress = self._progress()
+        return self._current(self._stored(progress, range(len(progress.unmerged))), progress)
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first key is among those of `wanted`, from their buckets alone."""
+        progress, key, seen = self._progress(), self.keys[:1], Observation()
+        keys = wanted.select(*key).distinct()
+        keys = measured(keys.observe(seen, F.collect_set(self._bucket(progress)).alias("buckets")))
+        stored = self._stored(progress, seen.get["buckets"])
+        return self._current(lookup_join(stored, keys, key, "left_semi"), progress)
 
     def apply(self, batch_no: int, changes: DataFrame) -> None:
         """Store or delete rows by key, as their `PRESENT` column says. A replay does nothing.
 
         Batch numbers must rise. If a batch both deletes and stores a key, the row is stored.
         """
-        if self.has_batch(batch_no):
-            return
-        changes = changes.select(*self.schema.names, PRESENT)
-        if len(self._folders.current_loads()) < self.fold_every:
-            self._folders.write(numbered(batch_no), changes)
-        else:
-            # Merging reads the changes twice, and a stream's batch must be computed only once.
-            folded = self._merged([*self._current_changes(), materialize(changes)])
-            self._folders.write(numbered(batch_no) + FULL, folded)
+        if not self.has_batch(batch_no):
+            self._change(changes, batch_no)
 
     def exchange(self, batch_no: int, old: DataFrame, new: DataFrame) -> None:
         """Delete the keys of `old` and store the rows of `new`, as one batch."""
         deletes = old.select(*self.keys, F.lit(False).alias(PRESENT))
-        stores = new.withColumn(PRESENT, F.lit(True))
-        self.apply(batch_no, stores.unionByName(deletes, allowMissingColumns=True))
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that are no longer part of the table, for a retention policy."""
-        return self._folders.superseded_folders()
-
-    def _current_changes(self) -> list[DataFrame]:
-        loads = self._folders.current_loads()
-        return [self._folders.read([load_id]) for load_id in loads] or [self._folders.read([])]
-
-    def _merged(self, batches: Sequence[DataFrame]) -> DataFrame:
-        oldest, *later = batches
-        if not later:
-            return oldest.filter(PRESENT)
-        ordered = [batch.withColumn("_batch", F.lit(place)) for place, batch in enumerate(later)]
-        changes = reduce(DataFrame.unionByName, ordered)
-        untouched = oldest.join(changes.select(*self.keys), self.keys, "left_anti")
-        newest = latest_rows(changes, self.keys, ["_batch", PRESENT]).drop("_batch")
-        return untouched.unionByName(newest).filter(PRESENT).select(*self.schema.names, PRESENT)
+        self.apply(batch_no, as_stores(new).unionByName(deletes, allowMissingColumns=True))
+
+    def merge(self, incoming: DataFrame, keys: Sequence[str]) -> int:
+        if list(keys) != self.keys:
+            return super().merge(incoming, keys)
+        self.require()
+        return self._change(as_stores(conform(incoming, self.schema)), self.last_batch())
+
+    def replace(self, rows: DataFrame) -> int:
+        rows, progress = as_stores(conform(rows, self.schema)), self._recovered()
+        if not self.exists():
+            return self._change(rows, None)
+        buckets = list(range(len(progress.unmerged)))
+        return self._overwrite(self._placed(rows, progress, False), progress, buckets, [])
+
+    def _add(self, rows: DataFrame) -> int:
+        before = self.read().count()
+        return self.replace(self.read().union(rows)) - before
+
+    def _change(self, changes: DataFrame, batch_no: int | None) -> int:
+        progress = self._recovered()
+        is_change = progress.writes > len(progress.unfinished)
+        progress.writes += 1
+        progress.unfinished.append(progress.writes)
+        self._bookmark.write(asdict(progress))
+        written = self._write(self._placed(changes, progress, is_change), "rows", "append")
+
+        progress.unfinished.pop()
+        progress.batch = batch_no
+        for bucket in written["buckets"]:
+            progress.unmerged[bucket] = (progress.unmerged[bucket] or 0) + is_change
+        self._bookmark.write(asdict(progress))
+        if due := [n for n in written["buckets"] if progress.unmerged[n] >= self.fold_every]:
+            self._compact(progress, due)
+        return written["rows"]
+
+    def _compact(self, progress: _Progress, buckets: list[int]) -> None:
+        share = F.avg(F.col(_IS_CHANGE).cast("int"))
+        shares = self._stored(progress, buckets).groupBy(_BUCKET).agg(share).collect()
+        folded = [bucket for bucket, share in shares if share >= FOLD_SHARE]
+        merged = [bucket for bucket, share in shares if share < FOLD_SHARE]
+        settled = as_stores(self._current(self._stored(progress, folded), progress))
+        rows = self._placed(settled, progress, False).unionByName(
+            self._newest_changes(self._stored(progress, merged))
+        )
+        self._overwrite(rows, progress, folded, merged)
+
+    def _overwrite(
+        self, rows: DataFrame, progress: _Progress, folded: list[int], merged: list[int]
+    ) -> int:
+        """Replace all of the `folded` buckets and the changes of the `merged` ones.
+
+        Spark swaps partitions one by one, so the rows are staged first and a swap that was cut off
+        can be repeated. It replaces only partitions that get a row, so each gets an absent one.
+        """
+        parts = [f"({n}, false)" for n in folded] + [f"({n}, true)" for n in folded + merged]
+        listed = F.expr(f"array({', '.join(parts)})")
+        fillers = self.spark.range(1).select(
+            F.inline(listed).alias(_BUCKET, _IS_CHANGE), F.lit(False).alias(PRESENT)
+        )
+        written = self._write(rows.unionByName(fillers, True), "staged", "overwrite", "static")
+        for bucket in folded:
+            progress.unmerged[bucket] = 0
+        for bucket in merged:
+            progress.unmerged[bucket] = 1
+        progress.folding, progress.merging = folded, merged
+        self._bookmark.write(asdict(progress))
+        self._recovered()
+        return written["rows"]
+
+    def _progress(self) -> _Progress:
+        return _Progress(**self._bookmark.read() or {"unmerged": [None] * self._buckets})
+
+    def _recovered(self) -> _Progress:
+        """The progress, once any staged rows have been put in place."""
+        progress = self._progress()
+        if staged := progress.folding + progress.merging:
+            self._write(self._scan("staged", staged), "rows", "overwrite")
+            progress.folding, progress.merging = [], []
+            self._bookmark.write(asdict(progress))
+        return progress
+
+    def _bucket(self, progress: _Progress) -> Column:
+        key = F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)
+        return F.pmod(F.xxhash64(key), F.lit(len(progress.unmerged))).cast("int")
+
+    def _placed(self, rows: DataFrame, progress: _Progress, is_change: bool) -> DataFrame:
+        return rows.select(
+            *self.schema.names,
+            PRESENT,
+            F.lit(progress.writes).alias(_WRITE),
+            self._bucket(progress).alias(_BUCKET),
+            F.lit(is_change).alias(_IS_CHANGE),
+        )
+
+    def _write(self, rows: DataFrame, folder: str, mode: str, replacing: str = "dynamic") -> dict:
+        seen = Observation()
+        totals = F.count_if(PRESENT).alias("rows"), F.collect_set(_BUCKET).alias("buckets")
+        (
+            rows.hint("rebalance", _BUCKET)
+            .observe(seen, *totals)
+            .sortWithinPartitions(_BUCKET, _IS_CHANGE, *self.keys)
+            .write.option("partitionOverwriteMode", replacing)
+            .parquet(f"{self.path}/{folder}", mode, [_BUCKET, _IS_CHANGE])
+        )
+        return seen.get
+
+    def _scan(self, folder: str, buckets: Iterable[int], part: str = "") -> DataFrame:
+        base = f"{self.path}/{folder}"
+        paths = [f"{literally(base)}/{_BUCKET}={bucket}/{part}" for bucket in sorted(buckets)]
+        if not paths:
+            return no_rows(self.spark, self._columns)
+        return self.spark.read.schema(self._columns).option("basePath", base).parquet(*paths)
+
+    def _stored(self, progress: _Progress, buckets: Iterable[int]) -> DataFrame:
+        wanted = {bucket for bucket in buckets if progress.unmerged[bucket] is not None}
+        staged = wanted.intersection(progress.folding + progress.merging)
+        rows = self._scan("rows", wanted - staged)
+        if staged:
+            settled = self._scan("rows", staged & set(progress.merging), f"{_IS_CHANGE}=false")
+            rows = rows.union(self._scan("staged", staged)).union(settled)
+        write = F.col(_WRITE)
+        return rows.filter((write <= progress.writes) & ~write.isin(progress.unfinished))
+
+    def _newest_changes(self, stored: DataFrame) -> DataFrame:
+        return latest_rows(stored.filter(_IS_CHANGE), self.keys, [_WRITE, PRESENT])
+
+    def _current(self, stored: DataFrame, progress: _Progress) -> DataFrame:
+        if any(progress.unmerged):
+            changed = stored.filter(_IS_CHANGE).select(*self.keys)
+            untouched = stored.filter(~F.col(_IS_CHANGE)).join(changed, self.keys, "left_anti")
+            stored = untouched.unionByName(self._newest_changes(stored))
+        return stored.filter(PRESENT).select(*self.schema.names)
+
+
+def as_stores(rows: DataFrame) -> DataFrame:
+    """The changes that store these rows."""
+    return rows.withColumn(PRESENT, F.lit(True))

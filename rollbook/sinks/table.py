@@ -1,12 +1,13 @@
 """What a job needs from the place where it keeps a table."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rollbook.operators.columns import conform
+from rollbook.operators.skew import Lookup, measured
 from rollbook.workspace import materialize
 
 
@@ -17,6 +18,9 @@ class MissingTableError(LookupError):
 class Table(ABC):
     """A stored table. Every write returns the number of rows it wrote."""
 
+    # Whether rows stay in the table's files after they have been replaced.
+    keeps_old_rows = False
+
     @abstractmethod
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -47,6 +51,21 @@ class Table(ABC):
         self.require()
         return self.replace(materialize(change(self.read())))
 
+    def merge(self, incoming: DataFrame, keys: Sequence[str]) -> int:
+        """Let each incoming row replace all stored rows of its key, or be added if there are none.
+
+        `incoming` has one row per key. Stored rows with other keys or a null key stay as they are.
+        A table that is not stored by these keys has to be rewritten for this.
+        """
+        incoming = measured(incoming)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            by_key = Lookup.plan(stored, incoming, keys)
+            kept = by_key.join(stored, incoming.select(*keys), "left_anti")
+            return conform(incoming, stored.schema).unionByName(kept)
+
+        return self.rewrite(merged)
+
     def require(self) -> None:
         """Raise `MissingTableError` unless the table exists."""
         if not self.exists():
@@ -58,3 +77,8 @@ def counted_write(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     observation = Observation()
     write(rows.observe(observation, F.count(F.lit(1)).alias("rows")))
     return observation.get["rows"]
+
+
+def counted_save(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """`counted_write` for any connector. Those that write through an RDD hide the passing rows."""
+    return counted_write(rows, write) or rows.count()

@@ -6,15 +6,18 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
-from pyspark.sql.types import StructType
 
+from rollbook.jobs.maintenance import refresh_ages, upsert
+from rollbook.schemas import FINAL_SCHEMA
 from rollbook.session import temporary_settings
-from rollbook.sinks.catalog import CatalogTable
+from rollbook.sinks.addresses import table_at
+from rollbook.sinks.catalog import CatalogTable, scratch_catalog_tables
 from rollbook.sinks.folders import FolderTable, LoadFolders
 from rollbook.sinks.jdbc import SETTINGS_PREFIX, Database, JdbcTable
-from rollbook.sinks.keyed import KeyedTable
+from rollbook.sinks.notes import Bookmark
 from rollbook.sinks.table import MissingTableError
 from tests.support.frames import bag, frame
+from tests.support.samples import CLOCK, FINAL_ROWS
 
 SCHEMA = "user_id bigint, name string, load_timestamp timestamp_ntz"
 ROWS = [
@@ -24,7 +27,7 @@ ROWS = [
 ]
 
 
-@pytest.fixture(params=["catalog", "folder", "jdbc"])
+@pytest.fixture(params=["catalog", "folder", "connector", "jdbc"])
 def table(request, spark, tmp_path):
     name = f"t{uuid.uuid4().hex}"
     if request.param == "catalog":
@@ -32,6 +35,8 @@ def table(request, spark, tmp_path):
         return CatalogTable.named(spark, f"spark_catalog.{name}.users")
     if request.param == "folder":
         return FolderTable(spark, str(tmp_path / "users [all]"))
+    if request.param == "connector":
+        return table_at(spark, f"connector:orc?path={tmp_path}/a+b&compression=zlib")
     database = Database.embedded(str(tmp_path / "database"), "Sales")
     return JdbcTable(spark, database, 'odd "name"', split_by=("user_id",))
 
@@ -116,23 +121,87 @@ def test_database_settings_come_from_the_session_and_are_not_shown(spark):
     assert "made-up" not in repr(database) and "h.invalid" not in repr(database)
 
 
-def test_a_keyed_table_follows_its_changes_across_folds_and_replays(spark, tmp_path):
-    schema = StructType.fromDDL("id int, value int")
-    table, expected = KeyedTable(spark, str(tmp_path), schema, ["id"], fold_every=3), {}
-    assert table.read().isEmpty()
-    for batch in range(8):
-        stored = {batch % 4: batch, (batch * 3) % 5: batch}
-        expected = {key: value for key, value in expected.items() if key != batch % 3} | stored
-        changes = [(batch % 3, None, False), *((*row, True) for row in stored.items())]
-        table.apply(batch, frame(spark, "id int, value int, is_present boolean", changes))
-        table.apply(batch, frame(spark, "id int, value int, is_present boolean", [(9, 9, True)]))
-        assert bag(table.read()) == bag(expected.items())
-    assert len(list(tmp_path.glob("*-full"))) == 2
-
-
-def test_a_keyed_table_refuses_a_batch_that_would_be_overridden(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("id int"), ["id"])
-    change = frame(spark, "id int, is_present boolean", [(1, True)])
-    table.apply(5, change)
-    with pytest.raises(ValueError, match="must rise"):
-        table.apply(4, change)
+def test_a_catalog_table_keeps_its_own_format_and_partitions(spark):
+    (table,) = scratch_catalog_tables(spark, "users")
+    frame(spark, FINAL_SCHEMA, FINAL_ROWS).write.saveAsTable(str(table), "orc", None, "gender")
+    assert table.append(frame(spark, FINAL_SCHEMA, FINAL_ROWS[:2])) == 2
+    upsert(table, frame(spark, FINAL_SCHEMA, FINAL_ROWS[:1]))
+    assert bag(table.read()[FINAL_SCHEMA.names]) == bag(FINAL_ROWS + FINAL_ROWS[1:2])
+    assert all("gender=" in name and name.endswith(".orc") for name in table.read().inputFiles())
+
+
+@pytest.mark.parametrize("step", ["write", "rename"])
+def test_a_failed_catalog_write_leaves_the_old_rows(spark, monkeypatch, step):
+    (table,) = scratch_catalog_tables(spark, "users")
+    rows = frame(spark, FINAL_SCHEMA, FINAL_ROWS)
+    table.replace(rows)
+    rename = CatalogTable._rename
+
+    def refuse_staging(self, to):
+        if "staging" in self.name:
+            raise OSError("disk full")
+        rename(self, to)
+
+    if step == "write":
+        monkeypatch.setattr(
+            "rollbook.sinks.catalog.counted_save", lambda rows, write: write(failing(rows))
+        )
+    else:
+        monkeypatch.setattr(CatalogTable, "_rename", refuse_staging)
+    for change, argument in ((CatalogTable.replace, rows), (upsert, rows), (refresh_ages, CLOCK)):
+        with pytest.raises(Exception, match="disk full"):
+            change(table, argument)
+        assert bag(table.read()) == bag(FINAL_ROWS)
+    assert [found.name for found in spark.catalog.listTables(table.schema)] == ["users"]
+
+
+def test_a_failed_rename_keeps_the_table_where_ddl_commits_itself(spark, tmp_path, monkeypatch):
+    table = JdbcTable(spark, Database.embedded(str(tmp_path / "database")), "USERS")
+    table.replace(frame(spark, SCHEMA, ROWS))
+    execute = JdbcTable._execute
+
+    def one_by_one(self, *statements):
+        for statement in statements:
+            if statement.startswith('RENAME TABLE "STAGING'):
+                raise OSError("connection lost")
+            execute(self, statement)
+
+    monkeypatch.setattr(JdbcTable, "_execute", one_by_one)
+    with pytest.raises(OSError, match="connection lost"):
+        table.replace(frame(spark, SCHEMA, []))
+    assert bag(table.read()) == bag(ROWS)
+
+
+def test_a_database_load_computes_its_rows_once_and_reads_them_by_ranges(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda value: calls.add(1) or value % 7 or None, "bigint")
+    rows = spark.range(-20, 80).select(F.col("id").alias("user_id"), counted("id").alias("age"))
+    database = Database.embedded(str(tmp_path / "database"))
+    table = JdbcTable(spark, database, "USERS", split_by=("user_id", "age"))
+    assert table.replace(rows.distinct()) == calls.value == 100
+    assert bag(table.read()) == bag((value, value % 7 or None) for value in range(-20, 80))
+
+
+def test_the_named_jdbc_class_is_loaded_before_the_first_connection(spark):
+    database = Database("jdbc:x://h.invalid", options={"driver": "invalid.example.Jdbc"})
+    with pytest.raises(Exception, match="ClassNotFoundException: invalid.example.Jdbc"):
+        JdbcTable(spark, database, "USERS").exists()
+
+
+def test_a_connector_takes_missing_options_from_the_environment(spark, monkeypatch):
+    # These credentials are made up for the test.
+    monkeypatch.setenv("ROLLBOOK_ORG_EXAMPLE_STORE_password", "made-up")
+    monkeypatch.setenv("ROLLBOOK_ORG_EXAMPLE_STORE_USER", "fallback")
+    table = table_at(spark, "connector:org.example.store?dbtable=A%26B&user=loader")
+    assert table.all_options() == {"dbtable": "A&B", "user": "loader", "password": "made-up"}
+    assert "made-up" not in f"{table} {table!r}"
+
+
+def test_a_bookmark_that_is_cut_off_gives_the_value_before(spark, tmp_path):
+    bookmark = Bookmark(spark, str(tmp_path / "mark"))
+    assert bookmark.read() is None
+    for value in ("a", "b", {"c": [1]}):
+        bookmark.write(value)
+        assert bookmark.read() == value
+    (tmp_path / "mark.1").write_text('[3, {"c"')
+    assert bookmark.read() == "b"
