@@ -35,8 +35,7 @@ def build_final(
     """One row per qualifying pair of records with equal `user_id`; repeated ids multiply.
 
     The sources may have any layout, as long as both have the id and one has a name. Ids that would
-    overload a task are found by a scan of the id columns unless `salting` is given, as it must be
-    for streams.
+    overload a task are found by a scan of the id columns unless `salting` is given.
     """
     return final_rows(matching_pairs(first, second, clock, rules, salting), clock, rules)
 

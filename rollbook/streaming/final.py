@@ -1,21 +1,21 @@
 """Keep FINAL in step with two streams of records. Either side may come first, by any time."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.clock import RunClock
+from rollbook.operators.columns import lower_case_headers
 from rollbook.operators.latest import RECENCY, latest_value
 from rollbook.operators.pairing import SUFFIXES
 from rollbook.operators.skew import Salting
-from rollbook.plans.final import FINAL_FIELDS, build_final, cleansed, qualifies, reconcile
+from rollbook.plans.final import FINAL_FIELDS, KEY, build_final, cleansed, qualifies, reconcile
 from rollbook.plans.rules import DEFAULT_RULES, LayerRules
-from rollbook.sinks.folders import LoadFolders
-from rollbook.sinks.keyed import PRESENT, KeyedTable
+from rollbook.sinks.folders import LoadFolders, numbered
+from rollbook.sinks.keyed import PRESENT, KeyedTable, as_stores
 from rollbook.sources.tables import SIDES, from_source, stack_sources, with_id
-from rollbook.streaming.runner import StreamSettings, append_stream, apply_stream
+from rollbook.streaming.runner import StreamSettings, apply_stream, start_stream
+from rollbook.workspace import materialize
 
 
 def append_final_continuously(
@@ -24,19 +24,43 @@ def append_final_continuously(
     final_table: LoadFolders,
     settings: StreamSettings,
     clock: RunClock,
-    find_hot_ids: Callable[[], Salting],
     rules: LayerRules = DEFAULT_RULES,
 ) -> StreamingQuery:
     """Append each pair's FINAL row as soon as both of its records have arrived.
 
-    This is the batch plan run as a stream-stream join, with the state of hot ids spread over tasks.
-    `find_hot_ids` measures them in earlier deliveries. That decides where state is kept, so it is
-    called only at the first start and its answer is stored with the checkpoint.
+    All records are kept in a table by user. Each batch fetches those of its own users and runs the
+    batch plan on the pairs that it completes. Hot ids are measured afresh for each batch, so an id
+    is spread over tasks whenever it turns hot, which the state of a stream-stream join cannot be.
     """
-    notes = LoadFolders(csv.sparkSession, f"{settings.checkpoint}/notes")
-    salting = Salting.from_json(notes.remember("salting", lambda: find_hot_ids().to_json()))
-    final = build_final(csv, sheet, clock, rules, salting)
-    return append_stream(final, final_table, settings, output_mode="append")
+    layouts = [
+        [name for name in (KEY, *FINAL_FIELDS) if name in lower_case_headers(source).columns]
+        for source in (csv, sheet)
+    ]
+    records = stack_sources(csv.select(*layouts[0]), sheet.select(*layouts[1]))
+    records = records if rules.match_null_keys else with_id(records)
+    seen = KeyedTable(
+        csv.sparkSession,
+        f"{settings.checkpoint}/records",
+        _identified(records, 0, F.lit(0)).schema,
+        ["user_hash", "batch_no", "row_id"],
+        buckets=settings.state_partitions,
+    )
+
+    def write(batch_no: int, batch: DataFrame) -> None:
+        arrivals = _identified(batch, batch_no, F.monotonically_increasing_id())
+        seen.apply(batch_no, as_stores(arrivals))
+        known = materialize(seen.rows_for(arrivals))
+        first, second = (
+            known.filter(from_source(side)).select("batch_no", "row_id", *layout)
+            for side, layout in zip(SIDES, layouts, strict=True)
+        )
+        salting, is_new = Salting.measure(first, second, [KEY]), F.col("batch_no") == batch_no
+        completed = build_final(first.filter(is_new), second, clock, rules, salting).union(
+            build_final(first.filter(~is_new), second.filter(is_new), clock, rules, salting)
+        )
+        final_table.write(numbered(batch_no), completed)
+
+    return start_stream(records, final_table, settings, write, output_mode="append")
 
 
 def upsert_final_continuously(
@@ -68,3 +92,14 @@ def upsert_final_continuously(
     )
     marked = pairs.withColumn(PRESENT, F.coalesce(qualifies(pairs, clock, rules), F.lit(False)))
     return apply_stream(reconcile(marked, clock, rules, keep=[PRESENT]), final_table, settings)
+
+
+def _identified(records: DataFrame, batch_no: int, row_id: Column) -> DataFrame:
+    """Records with a key of their own, which begins with a hash of the user that is never null."""
+    return records.withColumns(
+        {
+            "user_hash": F.xxhash64(KEY),
+            "batch_no": F.lit(batch_no).cast("bigint"),
+            "row_id": row_id.cast("bigint"),
+        }
+    )

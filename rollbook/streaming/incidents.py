@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.operators.columns import stack
-from rollbook.operators.skew import lookup_join
 from rollbook.runlogs.entries import parse_lines
 from rollbook.schemas import BIGINT, TIMESTAMP, schema_of
 from rollbook.sinks.keyed import KeyedTable
@@ -38,9 +37,7 @@ def track_incidents(
 
     def write(batch_no: int, batch: DataFrame) -> None:
         new = materialize(_spans(batch, gap))
-        touched = new.select("log_id").distinct()
-        known = lookup_join(incidents.read(), touched, ["log_id"], "left_semi")
-        spans = stack({"stored": known, "new": new}, label="origin")
+        spans = stack({"stored": incidents.rows_for(new), "new": new}, label="origin")
         incidents.exchange(batch_no, *_merge(spans, gap))
 
     return start_stream(failures, incidents, settings, write)

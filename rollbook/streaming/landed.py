@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.clock import REPORT_CLOCK, RunClock
-from rollbook.operators.skew import Salting
 from rollbook.schemas import CSV_FIELDS, FINAL_SCHEMA
 from rollbook.sinks.folders import LoadFolders
 from rollbook.sinks.keyed import KeyedTable
@@ -36,17 +35,9 @@ def final_layer(
     settings: StreamSettings,
     clock: RunClock = REPORT_CLOCK,
 ) -> RunningStream:
-    """Append FINAL rows as soon as a user's records have arrived from both sources.
-
-    The ids that are hot among the records present at the first start get their state spread.
-    """
-
-    def find_hot_ids() -> Salting:
-        return Salting.measure(*map(with_id, read_sources(spark, data_dir)), ["user_id"])
-
-    csv, sheet = _sources(spark, data_dir)
+    """Append FINAL rows as soon as a user's records have arrived from both sources."""
     table = LoadFolders(spark, output, FINAL_SCHEMA)
-    query = append_final_continuously(csv, sheet, table, settings, clock, find_hot_ids)
+    query = append_final_continuously(*_sources(spark, data_dir), table, settings, clock)
     return RunningStream(query, table)
 
 

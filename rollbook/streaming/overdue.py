@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.functions.dates import timestamp_literal
 from rollbook.operators.skew import salted_join
 from rollbook.schemas import BIGINT, TIMESTAMP, schema_of
-from rollbook.sinks.folders import LoadFolders, load_number, numbered
+from rollbook.sinks.folders import LoadFolders, numbered
+from rollbook.sinks.notes import Bookmark
 from rollbook.sources.tables import from_source, stack_sources, with_id
 from rollbook.streaming.runner import StreamSettings, start_stream
 
@@ -31,10 +32,7 @@ def alert_on_overdue_records(
     settings: StreamSettings,
     patience: timedelta = timedelta(hours=168),
 ) -> StreamingQuery:
-    """Append an alert as each deadline passes. A partner that comes later does not withdraw it.
-
-    Each load of `alerts` is named after its batch and the time up to which it decided deadlines.
-    """
+    """Append an alert as each deadline passes. A partner that comes later does not withdraw it."""
     received_at, deadline = F.col("received_at"), F.col("deadline")
     records = stack_sources(csv, sheet)
     users = records.groupBy("user_id").agg(
@@ -44,9 +42,15 @@ def alert_on_overdue_records(
     waiting = with_id(csv).select("row_id", "user_id", (received_at + patience).alias("deadline"))
     news = waiting.unionByName(users, allowMissingColumns=True)
     stored = LoadFolders(csv.sparkSession, f"{settings.checkpoint}/news", news.schema)
+    # The recent batches, each with the time up to which it decided deadlines.
+    reached = Bookmark(csv.sparkSession, f"{settings.checkpoint}/times")
 
     def write(batch_no: int, batch: DataFrame) -> None:
-        times = _times_reached(alerts)
+        times = {
+            number: datetime.fromisoformat(time)
+            for number, time in reached.read() or []
+            if number < batch_no
+        }
         before = max(times.values(), default=datetime.min)
         stored.write(numbered(batch_no), batch)
         fresh = stored.read([numbered(batch_no)])
@@ -56,19 +60,13 @@ def alert_on_overdue_records(
         recent = stored.read(map(numbered, recent_batches))
         undecided = fresh.union(recent.filter(deadline >= timestamp_literal(before)))
         due = undecided.filter(deadline < timestamp_literal(now)).select(*ALERT_SCHEMA.names)
-        load_id = f"{numbered(batch_no)}-{now.isoformat().replace(':', '')}"
-        alerts.write(load_id, _without_partner(due, fresh.union(recent)))
+        times[batch_no] = now
+        reached.write([(n, times[n].isoformat()) for n in (*recent_batches, batch_no)])
+        alerts.write(numbered(batch_no), _without_partner(due, fresh.union(recent)))
 
     return start_stream(news, alerts, settings, write)
 
 
-def _times_reached(alerts: LoadFolders) -> dict[int, datetime]:
-    return {
-        load_number(load_id): datetime.fromisoformat(load_id.partition("-")[2])
-        for load_id in alerts.loads()
-    }
-
-
 def _without_partner(due: DataFrame, news: DataFrame) -> DataFrame:
     partner_at = F.col("partner_at")
     partners = (

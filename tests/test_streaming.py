@@ -14,7 +14,7 @@ from rollbook.plans.sql import FINAL_LATEST, FINAL_LAYER
 from rollbook.schemas import FINAL_SCHEMA, RAW_SCHEMA
 from rollbook.sinks.folders import LoadFolders, numbered
 from rollbook.sinks.keyed import KeyedTable
-from rollbook.sources.tables import TABLE_SCHEMAS, read_sources, stack_sources, watch_table
+from rollbook.sources.tables import TABLE_SCHEMAS, stack_sources, watch_table
 from rollbook.streaming.dedupe import dedupe_continuously
 from rollbook.streaming.files import load_raw_continuously
 from rollbook.streaming.final import append_final_continuously, upsert_final_continuously
@@ -25,7 +25,15 @@ from rollbook.streaming.runner import StreamSettings
 from tests.support.files import write_files
 from tests.support.frames import arrow_table, assert_matches_sql, bag
 from tests.support.outages import failing_writes
-from tests.support.samples import CLOCK, CSV_TEXT, sample_folders
+from tests.support.samples import (
+    AWKWARD_FILES,
+    AWKWARD_REJECTS,
+    CLOCK,
+    CSV_TEXT,
+    HUGE_ROW_NUMBER,
+    WORKBOOK,
+    sample_folders,
+)
 from tests.support.tables import odd_tables
 
 # Later files claim to be from 2001, as a file does that is moved in long after it was made.
@@ -97,19 +105,52 @@ def test_files_are_loaded_once_and_bad_ones_stop_nothing(spark, tmp_path, settin
     assert bag(rejects.read().select("source", "reason")) == bag(expected)
 
 
-def test_streamed_final_equals_the_batch_layer(spark, odd_dir, csv, sheet, settings, out):
-    final = LoadFolders(spark, out, FINAL_SCHEMA)
-    measured = Salting.measure(*read_sources(spark, odd_dir), ["user_id"])
-    # Later starts would find other hot ids, which must not move the state.
-    findings = [Salting(measured.right), Salting(), measured]
+@pytest.mark.parametrize("limit", [10, 10**6], ids=["split", "whole"])
+def test_awkward_files_fare_as_in_a_batch(spark, tmp_path, settings, out, limit):
+    csv_folder = write_files(tmp_path / "csv", AWKWARD_FILES)
+    workbooks = write_files(tmp_path / "x", {"a.xlsx": HUGE_ROW_NUMBER, "b.xlsx": WORKBOOK})
+    raw, rejects = LoadFolders(spark, out, RAW_SCHEMA), LoadFolders(spark, f"{out}-rejects")
+    load_raw_continuously(
+        spark, csv_folder, workbooks, raw, rejects, settings, whole_file_bytes=limit
+    ).awaitTermination()
+    assert raw.read().count() == 3 * 7
+    expected = [("csv", reason) for reason in AWKWARD_REJECTS.values()] + [("sheet", "unreadable")]
+    assert bag(rejects.read().select("source", "reason")) == bag(expected)
+
+
+def test_streamed_final_spreads_ids_that_turn_hot_and_equals_the_batch_layer(
+    spark, odd_dir, csv, sheet, settings, out, monkeypatch
+):
+    final, measure, saltings = LoadFolders(spark, out, FINAL_SCHEMA), Salting.measure, []
+
+    def noting(*arguments):
+        saltings.append(measure(*arguments))
+        return saltings[-1]
+
+    def start():
+        return append_final_continuously(csv.stream, sheet.stream, final, settings, CLOCK)
+
+    monkeypatch.setattr(Salting, "measure", noting)
+    start().awaitTermination()
     for third in range(3):
         csv.land_odd_rows(third)
         sheet.land_odd_rows(third)
-        streams = csv.stream, sheet.stream
-        append_final_continuously(*streams, final, settings, CLOCK, findings.pop).awaitTermination()
+        if third:
+            crash(start, final, committed=third == 2)
+        start().awaitTermination()
+    assert all(max(salting.left.slices.values()) > 4 for salting in saltings) and saltings
     assert_matches_sql(final.read(), FINAL_LAYER, odd_dir)
 
 
+def test_later_batches_never_list_the_earlier_ones(spark, csv, sheet, settings, out, monkeypatch):
+    alerts = LoadFolders(spark, out, ALERT_SCHEMA)
+    for day in (1, 20):
+        csv.land({"row_id": day, "user_id": 1, "received_at": datetime(2026, 1, day)})
+        alert_on_overdue_records(csv.stream, sheet.stream, alerts, settings).awaitTermination()
+        monkeypatch.setattr(LoadFolders, "loads", None)
+    assert alerts.read([numbered(1)]).count() == 1
+
+
 def test_streamed_upserts_equal_the_latest_layer(spark, odd_dir, csv, sheet, settings, out):
     final = KeyedTable(spark, out, FINAL_SCHEMA, ["user_id"])
     for third in range(3):
