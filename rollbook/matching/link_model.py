@@ -2,7 +2,7 @@
 
 A pair of records either is one person or is not, and each kind of pair agrees on each trait at its
 own rate. Expectation maximization finds those rates without labels, from the number of pairs that
-show each of the fewer than a hundred patterns of agreement.
+show each of the hundred or so patterns of agreement.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-MISSING, DIFFERENT, INITIAL, EQUAL = "missing", "different", "initial", "equal"
+MISSING, DIFFERENT, EQUAL = "missing", "different", "equal"
+# Given names that share only their first letter, and those that share all but that.
+INITIAL, TYPO = "initial", "typo"
 
 
 class Agreement(NamedTuple):

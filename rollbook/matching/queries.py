@@ -45,7 +45,8 @@ def match_without_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV record's likeliest workbook record by name, gender and birth date, if it has one.
 
     Beside both row ids it gives how each trait agrees, the learnt `match_weight` of that in bits,
-    the `match_probability`, and the number of `tied_partners` that fit equally well.
+    the `match_probability`, the number of `tied_partners` that fit equally well, and whether the
+    two are a `suspected_twin` pair.
     """
     csv, sheet = (
         describe_people(on_all_cores(source)).select("row_id", *TRAITS)

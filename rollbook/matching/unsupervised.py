@@ -8,26 +8,32 @@ best partner is found by looking up its keys. The work is linear however common
 
 from collections import Counter
 from collections.abc import Sequence
-from itertools import product
+from functools import reduce
+from itertools import compress, product
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.rules import first_that_applies
-from rollbook.matching.link_model import DIFFERENT, EQUAL, INITIAL, MISSING, Agreement, LinkModel
+from rollbook.matching.link_model import (
+    DIFFERENT,
+    EQUAL,
+    INITIAL,
+    MISSING,
+    TYPO,
+    Agreement,
+    LinkModel,
+)
 from rollbook.matching.people import TRAITS
 from rollbook.operators.skew import Salting, hot_keys, on_all_cores, salted_join
 from rollbook.workspace import materialize
 
-# The levels at which the traits in a key can agree, weakest first.
-_SCALES = {
-    "given": (DIFFERENT, INITIAL, EQUAL),
-    "family": (DIFFERENT, EQUAL),
-    "birth_date": (DIFFERENT, EQUAL),
-}
-# A kind of key names, for each trait, the step on its scale that sharing the key guarantees.
-_KEY_KINDS = list(product(*(range(len(scale)) for scale in _SCALES.values())))
+# A kind of key says which of these it holds: the given name's first letter, the rest of the given
+# name, the family name and the birth date.
+_KEY_KINDS = list(product((0, 1), repeat=4))
+_GIVEN_LEVELS = {(0, 0): DIFFERENT, (1, 0): INITIAL, (0, 1): TYPO, (1, 1): EQUAL}
 # What is recorded about a person beside each key.
 _CLASS = ("named", "dated", "female")
 
@@ -49,7 +55,7 @@ def count_agreements(left: DataFrame, right: DataFrame) -> dict[Agreement, int]:
     )
     exactly = Counter()
     for kind, *context, pairs in sorted(at_least.collect()):
-        for lowered in product((0, 1), repeat=len(_SCALES)):
+        for lowered in _KEY_KINDS:
             steps = [step - down for step, down in zip(_KEY_KINDS[kind], lowered, strict=True)]
             if min(steps) >= 0:
                 exactly[_agreement(steps, *context)] += (-1) ** sum(lowered) * int(pairs)
@@ -62,8 +68,8 @@ def best_partners(
     """For each left row, the likeliest right person, if that reaches `min_probability`.
 
     `tied_partners` counts the right people with the same pattern; the least `row_id` is named.
-    Given names with different initials never link: twins agree on everything else, and without
-    labels the model cannot learn that they are two people.
+    The model alone decides. Without labels it cannot learn that twins are two people, so a link
+    between wholly different given names is marked as a `suspected_twin`.
     """
     decisions = _decisions(model, min_probability)
     kinds = sorted(set(decisions["kind"].to_pylist()))
@@ -80,22 +86,21 @@ def best_partners(
     )
     rank = F.struct("match_weight", -F.col("partner_id"), *decision)
     best = F.max_by(F.struct("partner_id", *decision, "tied_partners"), rank)
-    return per_pattern.groupBy("row_id").agg(best.alias("best")).select("row_id", "best.*")
+    links = per_pattern.groupBy("row_id").agg(best.alias("best")).select("row_id", "best.*")
+    return links.withColumn("suspected_twin", F.col("given_agreement") == DIFFERENT)
 
 
 def _keys(people: DataFrame, kinds: Sequence[int]) -> DataFrame:
     """The hash of each person's key of each kind that their traits allow, with their `_CLASS`."""
-    anything = F.lit(0)
-    steps = (
-        (anything, F.substring("given", 1, 1), F.col("given")),
-        (anything, F.col("family")),
-        (anything, F.col("birth_date")),
-    )
+    given = F.col("given")
+    # What follows the first letter of a very short name is too little to show a typo.
+    rest = F.when(F.length(given) > 2, F.substr(given, F.lit(2))).otherwise(F.lpad(given, 3, " "))
+    parts = (F.substring(given, 1, 1), rest, F.col("family"), F.col("birth_date"))
+    needs = (F.col("named"), F.col("named"), F.col("named"), F.col("dated"))
 
     def key(kind: int) -> Column:
-        given, family, born = (trait[step] for trait, step in zip(steps, _KEY_KINDS[kind]))
-        is_complete = given.isNotNull() & family.isNotNull() & born.isNotNull()
-        return F.when(is_complete, F.xxhash64(F.lit(kind), given, family, born))
+        is_complete = reduce(and_, compress(needs, _KEY_KINDS[kind]), F.lit(True))
+        return F.when(is_complete, F.xxhash64(F.lit(kind), *compress(parts, _KEY_KINDS[kind])))
 
     keys = [key(kind) if kind in kinds else F.lit(None) for kind in range(len(_KEY_KINDS))]
     classified = people.withColumns(
@@ -134,13 +139,17 @@ def _context() -> list[Column]:
 
 
 def _agreement(steps: Sequence[int], both_named: bool, both_dated: bool, genders: str) -> Agreement:
-    comparable = (both_named, both_named, both_dated)
-    levels = zip(_SCALES.values(), steps, comparable, strict=True)
-    return Agreement(*(scale[step] if known else MISSING for scale, step, known in levels), genders)
+    *given, family, born = steps
+    return Agreement(
+        _GIVEN_LEVELS[tuple(given)] if both_named else MISSING,
+        (DIFFERENT, EQUAL)[family] if both_named else MISSING,
+        (DIFFERENT, EQUAL)[born] if both_dated else MISSING,
+        genders,
+    )
 
 
 def _decisions(model: LinkModel, min_probability: float) -> pa.Table:
-    """The patterns that are likely enough, by kind of key and context: at most 144 rows."""
+    """The patterns that are likely enough, by kind of key and context: at most 192 rows."""
     rows = []
     contexts = product((False, True), (False, True), (MISSING, DIFFERENT, EQUAL))
     for (kind, steps), (named, dated, genders) in product(enumerate(_KEY_KINDS), contexts):
@@ -156,8 +165,5 @@ def _decisions(model: LinkModel, min_probability: float) -> pa.Table:
                 "match_probability": model.probability(agreement),
             }
         )
-    likely = [
-        row["match_probability"] >= min_probability and row["given_agreement"] != DIFFERENT
-        for row in rows
-    ]
+    likely = [row["match_probability"] >= min_probability for row in rows]
     return pa.Table.from_pylist(rows).filter(likely)

@@ -7,11 +7,12 @@ delivery is never sorted or held in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.codes import gender_code
-from rollbook.functions.dates import CELL, DASH, DAY_FIRST, MONTH_FIRST, SLASH, parse_date
+from rollbook.functions.codes import gender_code, known_gender
+from rollbook.functions.dates import CELL, DAY_FIRST, MONTH_FIRST, parse_date
 from rollbook.functions.rules import first_that_applies
 from rollbook.operators.latest import earliest_value
 from rollbook.operators.skew import lookup_join
+from rollbook.plans.date_guess import ANY_FORM, GUESSABLE_FORMS, guessed_form
 from rollbook.workspace import materialize
 
 
@@ -21,18 +22,14 @@ def parse_by_first_form(records: DataFrame) -> DataFrame:
     Date cells always count, and if the first value shows no form, all forms do. `lost` marks the
     valid dates that this strictness turns into nulls.
     """
-    forms = (DASH, SLASH)
-    guess = first_that_applies(
-        {form.name: parse_date(F.col("first_dob"), [form]).isNotNull() for form in forms}, "any"
-    )
     guesses = (
         records.groupBy("delivery_id")
         .agg(earliest_value(F.col("dob"), F.col("row_id")).alias("first_dob"))
-        .select("delivery_id", guess.alias("guessed_form"))
+        .select("delivery_id", guessed_form(F.col("first_dob")).alias("guessed_form"))
     )
     dob, guessed, any_date = F.col("dob"), F.col("guessed_form"), F.col("any_date")
-    accepted = (guessed == "any") | CELL.matches(dob)
-    for form in forms:
+    accepted = (guessed == ANY_FORM) | CELL.matches(dob)
+    for form in GUESSABLE_FORMS.values():
         accepted |= (guessed == form.name) & form.matches(dob)
     rows = records.select("row_id", "delivery_id", "dob")
     return (
@@ -73,13 +70,15 @@ def repair_year_last_dates(records: DataFrame) -> DataFrame:
 
 
 def repair_swapped_columns(records: DataFrame) -> DataFrame:
-    """The records whose gender column holds their birth date, with both values put back.
+    """The records in which gender and birth date are swapped, with both values put back.
 
-    These are the records with a valid date as gender and none as dob. A load would store them with
-    gender `O` and no age, and keep them out of FINAL.
+    Either column can show a swap: a valid date as gender and none as dob, or a known gender as dob
+    and none as gender. A load would store such a record with gender `O` or without an age.
     """
     gender, dob = F.col("gender"), F.col("dob")
-    return records.filter(parse_date(gender).isNotNull() & parse_date(dob).isNull()).select(
+    date_is_misplaced = parse_date(gender).isNotNull() & parse_date(dob).isNull()
+    gender_is_misplaced = known_gender(dob).isNotNull() & known_gender(gender).isNull()
+    return records.filter(date_is_misplaced | gender_is_misplaced).select(
         "source",
         "row_id",
         "delivery_id",

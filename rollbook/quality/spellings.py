@@ -9,7 +9,6 @@ from rollbook.operators.skew import lookup_join
 from rollbook.workspace import materialize
 
 UNKNOWN_COUNTRY = "ZZ"
-SHORT_FORM_LENGTH = 5
 
 
 def with_country_code(rows: DataFrame, country_codes: DataFrame) -> DataFrame:
@@ -60,16 +59,15 @@ def standard_spellings(rows: DataFrame, name: str, dominance: int = 10) -> DataF
 def unlisted_countries(rows: DataFrame, country_codes: DataFrame) -> DataFrame:
     """The country spellings that the code list lacks, with their rows and a `suggested_code`.
 
-    A code is suggested if all listed names within two edits agree on it. Codes and short forms are
-    not compared, since any two of them are that close.
+    A code is suggested if all listed names that are near enough agree on it. The shorter the name,
+    the nearer it must be: two edits from six letters, one from four. Any two codes are that close.
     """
     unlisted = materialize(count_spellings(rows, "country").join(country_codes, "spelling", "anti"))
-    names = country_codes.filter(F.length("spelling") > SHORT_FORM_LENGTH).select(
-        F.col("spelling").alias("candidate"), "country_code"
-    )
+    names = country_codes.select(F.col("spelling").alias("candidate"), "country_code")
     agreed_code = F.when(F.min("country_code") == F.max("country_code"), F.min("country_code"))
     suggestions = (
         near_matches(unlisted, names, "spelling", "candidate", max_edits=2)
+        .filter(2 * (F.col("distance") + 1) <= F.length("candidate"))
         .groupBy("spelling")
         .agg(agreed_code.alias("suggested_code"))
     )

@@ -171,7 +171,9 @@ DOB_DAY_MONTH_REPAIR = f"""
 SWAPPED_COLUMN_REPAIR = f"""
     SELECT source, row_id, delivery_id, user_id, {gender_code("dob")} AS gender_code,
            {birth_date("gender")} AS birth_date
-    FROM {_DATED} WHERE born IS NULL AND birth_date IS NOT NULL
+    FROM {_DATED}
+    WHERE born IS NULL AND birth_date IS NOT NULL
+       OR {gender_code("gender")} = 'O' AND {gender_code("dob")} <> 'O'
 """
 
 COUNTRY_STANDARDIZE = f"""
@@ -188,13 +190,14 @@ COUNTRY_LIST_GAPS = f"""
     ), plausible AS MATERIALIZED (
         SELECT u.spelling, c.spelling AS candidate, country_code
         FROM unlisted u JOIN country_codes c ON abs(length(u.spelling) - length(c.spelling)) <= 2
-        WHERE length(c.spelling) > 5
     )
     SELECT spelling, row_count,
            CASE WHEN count(DISTINCT country_code) = 1 THEN min(country_code) END AS suggested_code
     FROM unlisted
-    LEFT JOIN (SELECT * FROM plausible WHERE {edit_distance("spelling", "candidate")} <= 2)
-    USING (spelling)
+    LEFT JOIN (
+        SELECT * FROM plausible
+        WHERE {edit_distance("spelling", "candidate")} <= least(2, length(candidate) // 2 - 1)
+    ) USING (spelling)
     GROUP BY spelling, row_count
 """
 

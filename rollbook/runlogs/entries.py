@@ -1,16 +1,19 @@
 """Parse log lines of the form `yyyy-MM-dd HH:mm:ss,SSS | LEVEL | message`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import TIMESTAMP_PATTERN
 from rollbook.operators.columns import computed_once
+from rollbook.operators.skew import lookup_join, measured
+from rollbook.workspace import literally, materialize
 
 STAGES = ("setup", "extract", "raw", "final", "connect", "load", "close")
 
 _TIME_WIDTH = len("yyyy-MM-dd HH:mm:ss,SSS")
 _ENTRY = rf"\A{TIMESTAMP_PATTERN},\d{{3}} \| [A-Z]+ \| "
 _COUNT = r"\d{1,18}"
+_NUMBER = r"0[xX][0-9a-fA-F]+|\d+"
 _STAGE_MESSAGE = (
     rf"\A(?:(?:{'|'.join(STAGES)}) failed: "
     r"|(?:setup|extract|connect|close) ok\z"
@@ -19,6 +22,15 @@ _STAGE_MESSAGE = (
 )
 
 
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a log file, or of a folder with one per installation, as in `run_logs`."""
+    lines = spark.read.text(literally(path), wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("log_id"),
+        F.posexplode(F.split("value", r"\r?\n")).alias("line_no", "line_text"),
+    )
+    return lines.withColumn("line_no", F.col("line_no").cast("bigint") + 1)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """One row per line that is an entry, repeats included, with what its message says.
 
@@ -58,17 +70,47 @@ def stage_entries(lines: DataFrame) -> DataFrame:
 def digest_errors(entries: DataFrame) -> DataFrame:
     """Failures by stage and `error_kind`: how often, in how many logs, and from when to when.
 
-    The kind is the error's text with every number as `#` and every quoted name as `'?'`.
+    Numbers, hexadecimal ones too, become `#` and quoted names `'?'`. An error that goes on with
+    details of its own is of the kind of the commonest error whose words it begins with.
     """
     error = F.get(F.split("message", " failed: ", 2), 1)
-    kind = F.regexp_replace(F.regexp_replace(error, r"'[^']*+'", "'?'"), r"\d+", "#")
-    return (
+    masked = F.regexp_replace(F.regexp_replace(error, r"'[^']*+'", "'?'"), _NUMBER, "#")
+    failures = materialize(
         entries.filter(F.col("outcome") == "failed")
-        .groupBy("stage", kind.alias("error_kind"))
+        .groupBy("stage", masked.alias("error"), "log_id")
         .agg(
             F.count("*").alias("failure_count"),
-            F.count_distinct("log_id").alias("log_count"),
             F.min("logged_at").alias("first_at"),
             F.max("logged_at").alias("last_at"),
         )
+        .withColumn("error_id", F.xxhash64("stage", "error"))
+    )
+    return (
+        lookup_join(failures, measured(_error_kinds(failures)), ["error_id"])
+        .groupBy("stage", "error_kind")
+        .agg(
+            F.sum("failure_count").alias("failure_count"),
+            F.count_distinct("log_id").alias("log_count"),
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+        )
+    )
+
+
+def _error_kinds(failures: DataFrame) -> DataFrame:
+    """Each error's kind. A running hash stands for its beginnings, so long texts stay cheap."""
+    errors = failures.groupBy("error_id", "stage", "error").agg(F.sum("failure_count").alias("n"))
+    words = F.split("error", " ")
+    so_far = Window.partitionBy("error_id").orderBy("place")
+    beginnings = errors.select("error_id", "stage", F.posexplode(words).alias("place", "word"))
+    beginnings = beginnings.select(
+        "error_id", F.bit_xor(F.xxhash64("stage", "place", "word")).over(so_far).alias("words_id")
+    )
+    hashes = F.transform(words, lambda word, place: F.xxhash64("stage", place, word))
+    words_id = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
+    whole = measured(errors.select(words_id.alias("words_id"), "error", "n"))
+    return (
+        lookup_join(beginnings, whole, ["words_id"], "inner")
+        .groupBy("error_id")
+        .agg(F.min(F.struct(-F.col("n"), "error"))["error"].alias("error_kind"))
     )

@@ -34,14 +34,23 @@ LOG_PARSE = rf"""
 """
 
 ERROR_DIGEST = f"""
-    SELECT stage,
-           regexp_replace(
-               regexp_replace(message[length(stage) + 10:], $$'[^']*'$$, $$'?'$$, 'g'),
-               '[0-9]+', '#', 'g'
-           ) AS error_kind,
-           count(*) AS failure_count, count(DISTINCT log_id) AS log_count,
+    WITH failures AS (
+        SELECT *, regexp_replace(
+                   regexp_replace(message[length(stage) + 10:], $$'[^']*'$$, $$'?'$$, 'g'),
+                   '0[xX][0-9a-fA-F]+|[0-9]+', '#', 'g'
+               ) AS masked
+        FROM ({LOG_PARSE}) WHERE outcome = 'failed'
+    ), texts AS (
+        SELECT stage, masked, count(*) AS n FROM failures GROUP BY ALL
+    ), kinds AS (
+        SELECT t.stage, t.masked, first(k.masked ORDER BY k.n DESC, k.masked) AS error_kind
+        FROM texts t JOIN texts k
+          ON t.stage = k.stage AND starts_with(t.masked || ' ', k.masked || ' ')
+        GROUP BY ALL
+    )
+    SELECT stage, error_kind, count(*) AS failure_count, count(DISTINCT log_id) AS log_count,
            min(logged_at) AS first_at, max(logged_at) AS last_at
-    FROM ({LOG_PARSE}) WHERE outcome = 'failed' GROUP BY stage, error_kind
+    FROM failures JOIN kinds USING (stage, masked) GROUP BY stage, error_kind
 """
 
 _STAGE_ENTRIES = f"(SELECT * FROM ({LOG_PARSE}) WHERE stage IS NOT NULL)"

@@ -72,7 +72,7 @@ def test_the_classifier_copes_with_labels_of_one_kind(spark, tmp_path):
 
 
 def random_people(chance, count):
-    choices = [[None, "al", "amy", "bo"], ["x", "y", "z"], [None, "F", "M"]]
+    choices = [[None, "al", "amy", "emy", "bo", "el"], ["x", "y", "z"], [None, "F", "M"]]
     choices += [[None, *(date(1990, 1, day) for day in range(1, 5))]]
     people = [[no, *map(chance.choice, choices)] for no in range(count)]
     return [(no, given, given and family, *rest) for no, given, family, *rest in people]
@@ -84,6 +84,7 @@ def agreement(a, b):
         for x, y in zip(a[1:], b[1:])
     )
     given = "initial" if given == "different" and a[1][0] == b[1][0] else given
+    given = "typo" if given == "different" and len(a[1]) > 2 and a[1][1:] == b[1][1:] else given
     return Agreement(given, family, born, gender)
 
 
@@ -95,19 +96,18 @@ def test_agreements_are_counted_as_if_all_pairs_were_compared(spark):
 
 def test_the_best_partner_is_the_best_of_all_pairs(spark):
     left, right = random_people(random.Random(3), 90), random_people(random.Random(4), 25)
-    bits = {"different": -1.3, "initial": 0.7, "equal": 3.1}
+    bits = {"different": -1.3, "initial": 0.7, "typo": 1.9, "equal": 3.1}
     clues = {clue for a, b in product(left, right) for clue in agreement(a, b).clues()}
     model = LinkModel(-5, {clue: sum(map(bits.get, clue[1].split("+"))) for clue in clues})
-    best = {
-        a[0]: max(model.weight(p) for b in right if (p := agreement(a, b)).given != "different")
-        for a in left
-    }
+    best = {a[0]: max(model.weight(agreement(a, b)) for b in right) for a in left}
     found = best_partners(frame(spark, PEOPLE, left), frame(spark, PEOPLE, right), model).collect()
     assert {row.row_id: row.match_weight for row in found} == {
         row_id: weight for row_id, weight in best.items() if weight >= 5
     }
     for row in found:
         assert model.weight(agreement(left[row.row_id], right[row.partner_id])) == row.match_weight
+        assert row.suspected_twin == (row.given_agreement == "different")
+    assert {row.given_agreement for row in found} >= {"typo", "different"}
 
 
 def test_links_without_labels_agree_with_the_ids_and_labels_they_never_saw(spark, medium_dir):
@@ -125,7 +125,11 @@ def test_links_without_labels_agree_with_the_ids_and_labels_they_never_saw(spark
     ]
     assert sum(checkable) / len(checkable) > 0.9
     pairs = run_sql(LABELLED_PAIRS, medium_dir).to_pylist()
-    found = [pair["csv_row_id"] in linked_user for pair in pairs if pair["same_person"]]
+    found = [
+        linked_user.get(pair["csv_row_id"]) == sheet_ids[pair["sheet_row_id"]]
+        for pair in pairs
+        if pair["same_person"] and sheet_ids[pair["sheet_row_id"]] is not None
+    ]
     assert sum(found) / len(found) > 0.85
 
 
