@@ -14,7 +14,10 @@ from rollbook.plans.rules import DEFAULT_RULES
 from rollbook.registry import public_functions, ready_made_queries, ready_made_streams
 from rollbook.session import build_session
 
-_TABLE = {"metavar": "TABLE", "help": "a folder, jdbc:NAME or a name in the Spark catalog"}
+_TABLE = {
+    "metavar": "TABLE",
+    "help": "a folder, keyed:FOLDER, jdbc:NAME, connector:FORMAT?OPTIONS or a name in the catalog",
+}
 
 # How each parameter of a function in `rollbook.commands` is given on the command line.
 _ARGUMENTS = {
@@ -24,14 +27,18 @@ _ARGUMENTS = {
     "output": {"help": "the folder in which the job keeps its tables"},
     "query_name": {"choices": ready_made_queries(), "metavar": "name", "help": "see `list`"},
     "stream_name": {"choices": ready_made_streams(), "metavar": "name", "help": "see `list`"},
+    "loads": {"nargs": "+", "type": datetime.fromisoformat, "help": "their load timestamps"},
     "--raw": {**_TABLE, "required": True},
     "--final": {**_TABLE, "required": True},
     "--rejects": {**_TABLE, "required": True},
+    "--archive": {**_TABLE, "required": True},
+    "--record": {**_TABLE, "required": True},
     "--audit": _TABLE,
     "--out": _TABLE,
     "--mode": {"choices": [mode.value for mode in LoadMode], "default": LoadMode.REFRESH},
     "--age-limit": {"type": int, "default": DEFAULT_RULES.age_limit, "help": "keep older users"},
     "--csv-names-only": {"action": "store_true", "help": "never take a name from a workbook"},
+    "--strict-dates": {"action": "store_true", "help": "accept only the first date's form"},
     "--run-id": {"required": True, "help": "the same for every attempt at one run"},
     "--batch-no": {"type": int, "required": True, "help": "must rise from one merge to the next"},
     "--interval": {"help": 'such as "1 minute"; by default take what has arrived and stop'},

@@ -5,11 +5,12 @@ Each public function is a subcommand, and its parameters after `spark` are its a
 
 import inspect
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
 from rollbook.clock import RunClock
-from rollbook.jobs import maintenance, resume
+from rollbook.jobs import maintenance, removal, resume, typed
 from rollbook.jobs.backfill import backfill_final
 from rollbook.jobs.daily import reload_changed_days
 from rollbook.jobs.history import UserHistory
@@ -19,9 +20,10 @@ from rollbook.jobs.publish import PublishedLayers
 from rollbook.plans.queries import final_latest, final_layer, raw_layer
 from rollbook.plans.rules import LayerRules
 from rollbook.registry import ready_made_queries, ready_made_streams
-from rollbook.schemas import RAW_SCHEMA
+from rollbook.schemas import FINAL_SCHEMA, RAW_SCHEMA
 from rollbook.sinks.addresses import table_at
 from rollbook.sinks.folders import LoadFolders
+from rollbook.sinks.table import Table
 from rollbook.sources.scan import CSV_FILES, WORKBOOKS
 from rollbook.sources.tables import read_inbox, read_sources, read_table
 from rollbook.streaming.files import load_raw_continuously
@@ -39,13 +41,21 @@ def load(
     mode: str,
     age_limit: int,
     csv_names_only: bool,
+    strict_dates: bool,
     clock: RunClock,
 ) -> LoadReport:
     """Read the delivered files, build RAW and FINAL, and replace or append to both tables."""
     rules = LayerRules(age_limit, name_falls_back=not csv_names_only)
     targets = (raw, final, rejects)
     options = {"mode": mode, "clock": clock, "rules": rules, "audit_table": audit}
-    return run_load(spark, csv_folder, workbook_folder, *targets, **options)
+    folders = (csv_folder, workbook_folder)
+    return run_load(spark, *folders, *targets, strict_dates=strict_dates, **options)
+
+
+def load_typed(spark: SparkSession, csv_folder: str, workbook_folder: str, output: str) -> str:
+    """Load each source's files with all their columns, in the types that their values show."""
+    tables = [f"{output}/{name}" for name in ("csv", "sheet", "rejects")]
+    return _written(sum(typed.load_typed(spark, csv_folder, workbook_folder, *tables)))
 
 
 def append_once(
@@ -82,12 +92,28 @@ def backfill(spark: SparkSession, data_dir: str, output: str, clock: RunClock) -
 def upsert(spark: SparkSession, data_dir: str, final: str, clock: RunClock) -> str:
     """Merge the current FINAL row of each user into the stored table."""
     current = final_latest(spark, data_dir, clock)
-    return _written(maintenance.upsert(table_at(spark, final), current))
+    return _written(maintenance.upsert(table_at(spark, final, FINAL_SCHEMA), current))
 
 
 def refresh_ages(spark: SparkSession, final: str, clock: RunClock) -> str:
     """Bring the ages in the stored FINAL up to date from its birth dates."""
-    return _written(maintenance.refresh_ages(table_at(spark, final), clock))
+    return _written(maintenance.refresh_ages(table_at(spark, final, FINAL_SCHEMA), clock))
+
+
+def roll_back(
+    spark: SparkSession, loads: list[datetime], raw: str, final: str, archive: str
+) -> str:
+    """Take loads back out of RAW and FINAL, keeping their rows in an archive."""
+    tables = (*_targets(spark, raw, final), table_at(spark, archive))
+    return f"{removal.roll_back(loads, *tables)} rows archived"
+
+
+def erase_departed(
+    spark: SparkSession, data_dir: str, raw: str, final: str, record: str, clock: RunClock
+) -> str:
+    """Erase the users whom neither source sends any more, and record their ids."""
+    tables = (*_targets(spark, raw, final), table_at(spark, record))
+    return f"{removal.erase_departed(*read_sources(spark, data_dir), *tables, clock)} users erased"
 
 
 def merge_history(spark: SparkSession, data_dir: str, output: str, batch_no: int) -> None:
@@ -130,6 +156,10 @@ def query(
     return _written(table_at(spark, out).replace(result)) if out else result.show(truncate=40)
 
 
+def _targets(spark: SparkSession, raw: str, final: str) -> tuple[Table, Table]:
+    return table_at(spark, raw, RAW_SCHEMA), table_at(spark, final, FINAL_SCHEMA)
+
+
 def _folders(spark: SparkSession, output: str, *names: str) -> list[LoadFolders]:
     return [LoadFolders(spark, f"{output}/{name}") for name in names]
 

@@ -1,7 +1,7 @@
-"""The record of a run: one row in an audit table, and one log line, for each stage as it ends."""
+"""The record of a run: a line in a text log, and a row in an audit table, as each stage ends."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.clock import RunClock
+from rollbook.sinks.notes import append_text
 from rollbook.sinks.table import Table
 
 # With this format the job's log can be analysed by `rollbook.runlogs`.
@@ -22,11 +23,36 @@ class StageOutcome:
     """What a stage has to report besides its success."""
 
     row_count: int | None = None
+    remark: str | None = None
+
+
+@dataclass(frozen=True)
+class RunLog:
+    """Logs a run's stages to Python's `rollbook` logger and, if given, to the end of a file."""
+
+    spark: SparkSession
+    path: str | None = None
+
+    @contextmanager
+    def stage(self, name: str) -> Iterator[StageOutcome]:
+        """Log how the enclosed work ends. A failure is logged and then raised again."""
+        outcome = StageOutcome()
+        with _reporting(lambda error: self._write(logging.CRITICAL, f"{name} failed: {error}")):
+            yield outcome
+        self._write(logging.INFO, " | ".join(filter(None, [f"{name} ok", outcome.remark])))
+
+    def _write(self, level: int, message: str) -> None:
+        # An error's own lines could otherwise pass for entries.
+        message = " ".join(message.splitlines())
+        log.log(level, message)
+        if self.path:
+            record = log.makeRecord(log.name, level, "", 0, message, (), None)
+            append_text(self.spark, self.path, logging.Formatter(LOG_FORMAT).format(record) + "\n")
 
 
 @dataclass(frozen=True)
 class RunAudit:
-    """Records the stages of one run. Without a table, failures are only logged."""
+    """Records the stages of one run in a table, if it is given one."""
 
     spark: SparkSession
     run_id: str
@@ -34,20 +60,13 @@ class RunAudit:
     table: Table | None = None
 
     @contextmanager
-    def stage(self, name: str, logged_as: str | None = None) -> Iterator[StageOutcome]:
+    def stage(self, name: str, only_if_failed: bool = False) -> Iterator[StageOutcome]:
         """Record how the enclosed work ends. A failure is recorded and then raised again."""
         outcome = StageOutcome()
-        try:
+        with _reporting(lambda error: self._record(name, "FAILED", None, error)):
             yield outcome
-        except Exception as error:
-            message = f"{type(error).__name__}: {error}"
-            log.critical("%s failed: %s", logged_as or name, message)
-            try:
-                self._record(name, "FAILED", None, message)
-            except Exception as audit_error:
-                error.add_note(f"The audit table could not be written either: {audit_error}")
-            raise
-        self._record(name, "OK", outcome.row_count, None)
+        if not only_if_failed:
+            self._record(name, "OK", outcome.row_count, None)
 
     def _record(self, stage: str, status: str, row_count: int | None, error: str | None) -> None:
         if self.table is None:
@@ -62,3 +81,15 @@ class RunAudit:
             RunClock.at(whole_seconds=False).load_timestamp.alias("logged_at_utc"),
         )
         self.table.create_or_append(entry)
+
+
+@contextmanager
+def _reporting(report: Callable[[str], None]) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        try:
+            report(f"{type(error).__name__}: {error}")
+        except Exception as second_error:
+            error.add_note(f"The failure could not be recorded either: {second_error}")
+        raise

@@ -11,12 +11,17 @@ from rollbook.jobs.backfill import backfill_final
 from rollbook.jobs.daily import DAY, read_daily_raw, reload_changed_days
 from rollbook.jobs.history import UserHistory
 from rollbook.jobs.incremental import load_new_files
-from rollbook.jobs.load import both_layers, load_layers
+from rollbook.jobs.load import LoadMode, both_layers, load_layers
 from rollbook.jobs.maintenance import change_set, collapse_reruns, refresh_ages, upsert
+from rollbook.jobs.removal import erase_departed, roll_back
 from rollbook.plans.queries import final_latest
-from rollbook.schemas import FINAL_SCHEMA
+from rollbook.schemas import FINAL_SCHEMA, RAW_SCHEMA
+from rollbook.sinks.catalog import scratch_catalog_tables
+from rollbook.sinks.connector import ConnectorTable
 from rollbook.sinks.folders import LoadFolders, scratch_table
 from rollbook.sinks.jdbc import Database, JdbcTable
+from rollbook.sinks.keyed import KeyedTable
+from rollbook.sinks.table import Table
 from rollbook.sources.scan import CSV_FILES, WORKBOOKS
 from rollbook.sources.tables import read_inbox, read_sources, read_table
 from rollbook.workspace import scratch_folder
@@ -26,6 +31,9 @@ NEW_YEAR_CLOCK = RunClock(datetime(2026, 1, 1))
 MID_JANUARY_CLOCK = RunClock(datetime(2026, 1, 15))
 BACKFILL_CLOCKS = (RunClock(datetime(2025, 12, 9)), RunClock(datetime(2026, 1, 9)), REPORT_CLOCK)
 
+# The loads that a rollback undoes unless it is given others: a rerun and a half-finished run.
+BAD_LOADS = (datetime(2025, 6, 1, 2, 7, 45, 3_120), datetime(2025, 7, 15, 2, 0, 4))
+
 
 def warehouse_load(
     spark: SparkSession,
@@ -44,20 +52,36 @@ def warehouse_load(
     return both_layers(raw.read(), final.read())
 
 
+def connector_load(spark: SparkSession, data_dir: str, clock: RunClock = REPORT_CLOCK) -> DataFrame:
+    """Replace an ORC and a JSON target by the stored tables, append both layers, and read back."""
+    root = scratch_folder(spark, "connector")
+    json_options = {
+        "path": f"{root}/final",
+        "compression": "gzip",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    }
+    raw = ConnectorTable(spark, "orc", {"path": f"{root}/raw"}, RAW_SCHEMA)
+    final = ConnectorTable(spark, "json", json_options, FINAL_SCHEMA)
+    _copy_targets(spark, data_dir, raw, final)
+    load_layers(*read_sources(spark, data_dir), raw, final, clock, LoadMode.APPEND)
+    return both_layers(raw.read(), final.read())
+
+
 def incremental_file_load(
     spark: SparkSession,
     data_dir: str,
     clock: RunClock = REPORT_CLOCK,
     first_load: RunClock = NEW_YEAR_CLOCK,
+    output: str | None = None,
 ) -> DataFrame:
     """The ledger of every file after three runs: over the early files, all files and all again."""
-    root = scratch_folder(spark, "incremental")
+    root = output or scratch_folder(spark, "incremental")
     raw, ledger = LoadFolders(spark, f"{root}/raw"), LoadFolders(spark, f"{root}/ledger")
     inbox = dict(zip((CSV_FILES, WORKBOOKS), read_inbox(spark, data_dir), strict=True))
     is_early = F.col("received_at") < first_load.load_timestamp
     early = {source: files.filter(is_early) for source, files in inbox.items()}
-    for files, run_clock in ((early, first_load), (inbox, clock), (inbox, clock)):
-        load_new_files(files, raw, ledger, run_clock)
+    for files in (early, inbox, inbox):
+        load_new_files(files, raw, ledger, clock)
     return ledger.read().select(
         "source", "file_id", "run_no", "status", "duplicate_of", "rows_loaded"
     )
@@ -65,7 +89,8 @@ def incremental_file_load(
 
 def final_upsert(spark: SparkSession, data_dir: str, clock: RunClock = REPORT_CLOCK) -> DataFrame:
     """Merge the current FINAL rows by user id into a copy of the stored table."""
-    target = scratch_table(spark, "final", read_table(spark, data_dir, "loaded_final"))
+    target = KeyedTable(spark, scratch_folder(spark, "final"), FINAL_SCHEMA, ["user_id"])
+    target.replace(read_table(spark, data_dir, "loaded_final"))
     upsert(target, final_latest(spark, data_dir, clock))
     return target.read()
 
@@ -132,3 +157,31 @@ def age_refresh(spark: SparkSession, data_dir: str, clock: RunClock = REPORT_CLO
     target = scratch_table(spark, "final", read_table(spark, data_dir, "loaded_final"))
     refresh_ages(target, clock)
     return target.read()
+
+
+def load_rollback(
+    spark: SparkSession, data_dir: str, loads: Sequence[datetime] = BAD_LOADS
+) -> DataFrame:
+    """Take loads back out of copies of both stored tables, and show those with the archive."""
+    raw, final, archive = scratch_catalog_tables(spark, "raw", "final", "archive")
+    _copy_targets(spark, data_dir, raw, final)
+    roll_back(loads, raw, final, archive)
+    kept = both_layers(raw.read(), final.read()).withColumn("archived", F.lit(False))
+    everything = kept.unionByName(archive.read().withColumn("archived", F.lit(True)))
+    return everything.select("layer", "archived", *RAW_SCHEMA.names)
+
+
+def departed_user_erasure(
+    spark: SparkSession, data_dir: str, clock: RunClock = REPORT_CLOCK
+) -> DataFrame:
+    """Erase the users whom neither source sends any more from copies of both stored tables."""
+    sources = read_sources(spark, data_dir)
+    raw, final, record = scratch_catalog_tables(spark, "raw", "final", "erased")
+    _copy_targets(spark, data_dir, raw, final)
+    erase_departed(*sources, raw, final, record, clock)
+    return both_layers(raw.read(), final.read())
+
+
+def _copy_targets(spark: SparkSession, data_dir: str, raw: Table, final: Table) -> None:
+    raw.replace(read_table(spark, data_dir, "loaded_raw"))
+    final.replace(read_table(spark, data_dir, "loaded_final"))

@@ -17,6 +17,27 @@ WAREHOUSE_LOAD = f"""
     SELECT 'FINAL' AS layer, * FROM ({FINAL_LAYER})
 """
 
+_LOADED = """(
+    SELECT 'RAW' AS layer, * FROM loaded_raw
+    UNION ALL BY NAME
+    SELECT 'FINAL' AS layer, * FROM loaded_final
+)"""
+
+CONNECTOR_LOAD = f"SELECT * FROM {_LOADED} UNION ALL SELECT * FROM ({WAREHOUSE_LOAD})"
+
+LOAD_ROLLBACK = f"""
+    SELECT layer,
+           load_timestamp IN ('2025-06-01 02:07:45.003120', '2025-07-15 02:00:04') AS archived,
+           * EXCLUDE (layer)
+    FROM {_LOADED}
+"""
+
+DEPARTED_USER_ERASURE = f"""
+    SELECT * FROM {_LOADED}
+    WHERE user_id IS NULL
+       OR user_id IN (SELECT user_id FROM csv_users UNION SELECT user_id FROM sheet_users)
+"""
+
 FINAL_UPSERT = f"""
     WITH incoming AS ({FINAL_LATEST})
     SELECT * FROM incoming

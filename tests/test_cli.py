@@ -9,12 +9,14 @@ import pytest
 from rollbook.cli import main
 from rollbook.jobs.daily import read_daily_raw
 from rollbook.jobs.history import UserHistory
-from rollbook.jobs.sql import AGE_REFRESH, FINAL_UPSERT, USER_HISTORY
+from rollbook.jobs.load import both_layers
+from rollbook.jobs.sql import AGE_REFRESH, DEPARTED_USER_ERASURE, FINAL_UPSERT, USER_HISTORY
 from rollbook.plans.sql import FINAL_LAYER, RAW_LAYER
 from rollbook.registry import ready_made_streams
 from rollbook.runlogs.entries import stage_entries
 from rollbook.runlogs.runs import summarize_runs
 from rollbook.session import temporary_settings
+from rollbook.sinks.addresses import table_at
 from rollbook.sinks.folders import FolderTable, LoadFolders
 from rollbook.sinks.jdbc import SETTINGS_PREFIX, Database, JdbcTable
 from rollbook.sources.tables import TABLE_SCHEMAS, read_table
@@ -68,6 +70,28 @@ def test_commands_that_maintain_tables(spark, small_dir, tmp_path):
     assert_matches_sql(UserHistory(spark, f"{tmp_path}/history").read(), USER_HISTORY, small_dir)
 
 
+def test_commands_that_take_rows_out(spark, small_dir, tmp_path):
+    tables = {name: f"connector:orc?path={tmp_path}/{name}" for name in ("raw", "final")}
+    for name, address in tables.items():
+        table_at(spark, address).replace(read_table(spark, small_dir, f"loaded_{name}"))
+    targets = [f"--{name}={address}" for name, address in tables.items()]
+
+    def stored():
+        return both_layers(*(table_at(spark, address).read() for address in tables.values()))
+
+    main(["erase-departed", small_dir, *targets, f"--record={tmp_path}/erased"])
+    assert_matches_sql(stored(), DEPARTED_USER_ERASURE, small_dir)
+    before = stored().count()
+    main(["roll-back", "2025-07-15T02:00:04", *targets, f"--archive={tmp_path}/archive"])
+    assert before - stored().count() == FolderTable(spark, f"{tmp_path}/archive").read().count() > 0
+
+
+def test_load_typed_stores_a_table_for_each_source(spark, tmp_path, capsys):
+    main(["load-typed", *sample_folders(tmp_path), f"{tmp_path}/out"])
+    assert capsys.readouterr().out == "14 rows written\n"
+    assert ("USER_ID", "bigint") in FolderTable(spark, f"{tmp_path}/out/sheet").read().dtypes
+
+
 def test_watch_loads_what_has_landed(spark, tmp_path):
     main(["watch", *sample_folders(tmp_path), f"{tmp_path}/out"])
     assert LoadFolders(spark, f"{tmp_path}/out/raw").read().count() == 14
@@ -79,7 +103,8 @@ def test_each_stream_fills_its_table(spark, small_dir, tmp_path, name):
         (tmp_path / table).mkdir()
         shutil.copy(f"{small_dir}/{table}", tmp_path / table)
     main(["stream", name, str(tmp_path), f"{tmp_path}/out", RUN_TIME])
-    assert not LoadFolders(spark, f"{tmp_path}/out/table").read().isEmpty()
+    files = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    assert not files.parquet(f"{tmp_path}/out/table").isEmpty()
 
 
 def test_queries_are_listed_and_run_at_the_given_time(spark, small_dir, tmp_path, capsys):

@@ -7,7 +7,10 @@ import pytest
 
 from rollbook.clock import RunClock
 from rollbook.jobs.load import LoadReport, run_load
+from rollbook.jobs.typed import ORIGIN, load_typed
 from rollbook.plans.rules import LayerRules
+from rollbook.runlogs.entries import read_log_files, stage_entries
+from rollbook.runlogs.runs import summarize_runs
 from rollbook.schemas import FINAL_SCHEMA, RAW_SCHEMA
 from rollbook.sinks.folders import FolderTable
 from rollbook.sinks.table import MissingTableError
@@ -103,3 +106,64 @@ def test_the_audit_shows_how_far_a_failed_run_got(spark, folders, targets, audit
         ("load_raw", "OK", 14),
         ("load_final", "FAILED", None),
     ]
+
+
+def test_the_text_log_keeps_every_run_with_its_counts(spark, folders, targets, tmp_path):
+    def locked(rows):
+        raise PermissionError("locked\n2026-02-09 00:00:00,000 | INFO | setup ok")
+
+    log_file = tmp_path / "logs" / "job.log"
+    run_load(spark, *folders, *targets, clock=CLOCK, log_file=str(log_file))
+    targets[0].replace = locked
+    with pytest.raises(PermissionError):
+        run_load(spark, *folders, *targets, clock=CLOCK, log_file=str(log_file))
+
+    messages = [line.split(" | ", 2)[2] for line in log_file.read_text().splitlines()]
+    built = ["setup ok", "extract ok", "raw ok | Rows: 14", "final ok | Rows: 3", "connect ok"]
+    assert messages.pop(12).startswith("load failed: PermissionError: locked")
+    assert messages == [*built, "load ok | RAW: 14, FINAL: 3", "close ok", *built, "close ok"]
+    runs = summarize_runs(stage_entries(read_log_files(spark, str(log_file))))
+    assert bag(runs.select("status", "final_rows", "counts_agree")) == bag(
+        [("ok", 3, True), ("failed", 3, None)]
+    )
+
+
+@pytest.mark.parametrize(
+    ("first_records", "forms", "final_users"),
+    [
+        ("9,a,1990-1-1\n1,b,1990/1/1", ("dash", "slash"), [1, 3, 4]),
+        ("9,a,\n2,b,\n1,c,1990/1/1", ("slash", "dash"), [2, 4]),
+        ("1,a,1990-2-30", ("any", "any"), [3, 4]),
+    ],
+)
+def test_each_layers_first_date_decides_its_form(
+    spark, tmp_path, targets, first_records, forms, final_users
+):
+    header = "user_id,name,dob\n"
+    files = {"a.csv": header + first_records, "b.csv": header + "3,d,1980/2/2\n4,e,\n"}
+    sheet = [["user_id", "dob"], [1], [2], [2, "1970-3-3"], [3], [4, "1960-04-04T00:00:00"]]
+    workbooks = write_files(tmp_path / "x", {"a.xlsx": workbook({"A": sheet_xml(*sheet)})})
+    folders = write_files(tmp_path / "csv", files), workbooks
+    report = run_load(spark, *folders, *targets, clock=CLOCK, strict_dates=True)
+    assert (report.raw_date_form, report.final_date_form) == forms
+    assert sorted(row.user_id for row in targets[1].read().collect()) == final_users
+    assert targets[0].read().filter("dob = '02-02-1980'").isEmpty() == (forms[0] == "dash")
+
+
+def test_a_typed_load_keeps_every_column_in_the_type_of_its_values(spark, tmp_path, targets):
+    files = {
+        "a.csv": "user_id,a.b,flag,file_id,,blank\n1,+5,TRUE,x,z,NA\nbad,text,,,,\n",
+        "b.csv": "A.B ,User_Id\n-7,2.0\n",
+        "c.csv": "id,unseen\n1,2\n",
+    }
+    folders = write_files(tmp_path / "csv", files), write_files(tmp_path / "x", {})
+    assert load_typed(spark, *folders, *targets) == (2, 0)
+    stored = targets[0].read().drop(ORIGIN)
+    assert dict(stored.dtypes) == {
+        "A.B": "bigint",
+        "BLANK": "double",
+        "FILE_ID": "string",
+        "FLAG": "boolean",
+        "USER_ID": "double",
+    }
+    assert bag(stored) == bag([(5, None, "x", True, 1.0), (-7, None, None, None, 2.0)])
