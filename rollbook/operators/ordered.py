@@ -19,8 +19,8 @@ from rollbook.operators.columns import column, computed_once
 from rollbook.operators.latest import latest_value
 from rollbook.operators.skew import hot_keys_and_quantiles
 
-# The column that numbers a group's blocks from 0. It must never fall as the order rises, and is null
-# throughout a group that is not cut and therefore needs no summaries.
+# The column that numbers a group's blocks from 0. It must never fall as the order rises, and is
+# null throughout a group that is not cut and therefore needs no summaries.
 BLOCK = "_block"
 _UNCUT = -1
 
