@@ -8,6 +8,8 @@ the language counts. Of repeated rows one stays. A null `source` is a source of
 `doc_id` is an id like any other, which ranks last. An empty table gives an empty mix.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.llm.compression import keep_good_quality
@@ -17,7 +19,8 @@ from rollbook.llm.languages import keep_languages, train_languages
 from rollbook.llm.mixing import mix_documents
 from rollbook.llm.queries import NEAR_DUPLICATES, SOURCE_MIX
 from rollbook.llm.simhash import drop_near_duplicates
-from rollbook.workspace import scratch_folder
+from rollbook.session import build_session
+from rollbook.workspace import literally, path_exists, scratch_folder
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,12 +61,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mix made from the data folder's `documents`."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The training mix made from the data folder's `documents`.
+
+    Each stage gets a folder of its name in `output`, by default a new one in the shared folder.
+    Stages that are complete there are not run again, so a run that was stopped can be resumed.
+    """
+    output = output or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        kept = stage(spark, docs, sf_dir)
-        kept.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
+        folder = f"{output}/{name}"
+        if not path_exists(spark, f"{folder}/_SUCCESS"):
+            stage(spark, docs, sf_dir).write.parquet(folder, "overwrite")
+        docs = spark.read.parquet(literally(folder))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or by `spark-submit`."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that all executors share, for the stages' results")
+    arguments = parser.parse_args()
+    mix = run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output)
+    print(f"{mix.count()} rows in {arguments.output}/{STAGES[-1][0]}")
+
+
+if __name__ == "__main__":
+    main()
