@@ -127,19 +127,17 @@ def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
             for name in ("role", "text")
         ),
     )
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    role, copies, copy = F.url_encode("role"), F.col("copies"), F.col("copy")
+    role, position = F.url_encode("role"), F.col("position")
+    # Only equal rows tie in this order, and those can swap places unnoticed.
     walked = fold_in_order(
-        with_position_blocks(distinct, "turn"),
+        with_position_blocks(rows, "turn"),
         ["conversation"],
         ["turn", "role", "text"],
         state=previous(role),
-        turns_so_far=running_total(copies),
-        all_turns=group_total(copies),
-    ).withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
-
-    position = F.col("turns_so_far") - copies + copy
-    state = F.when(copy > 1, role).otherwise(F.coalesce("state", F.lit(START)))
+        position=running_total(F.lit(1)),
+        all_turns=group_total(F.lit(1)),
+    )
+    state = F.coalesce("state", F.lit(START))
     fault = template.fault(state, role, position == F.col("all_turns"))
     trained = F.col("role").isin(*template.trained_roles)
     parts = [

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType
 
-from rollbook.operators.skew import lookup_join
+from rollbook.operators.skew import Lookup
 
 # A word is a run of anything but ASCII white space. `bytes.split()` finds the same words.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -76,7 +76,8 @@ def listed_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     While the list is small enough to broadcast, no text is shuffled.
     """
     key = free_name(docs.columns, "row_key")
-    return lookup_join(docs.withColumn(key, row_key()), keys.toDF(key), [key], how).drop(key)
+    keyed = docs.withColumn(key, row_key())
+    return Lookup.plan(keyed, keys, [key]).join(keyed, keys.toDF(key), how).drop(key)
 
 
 def free_name(taken: Iterable[str], name: str) -> str:

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.documents import row_key, whole_text
-from rollbook.operators.skew import lookup_join
-from rollbook.workspace import materialize
+from rollbook.operators.skew import lookup_join, measured
 
 # Spellings that mean the same in a licence, and the one that stands for each.
 EQUIVALENT_SPELLINGS = {
@@ -50,7 +49,7 @@ def canonical_lines(text: Column) -> Column:
 
 
 def licence_digests(known: DataFrame) -> DataFrame:
-    """`(digest, licence, permissive)` for each distinct wording of `(licence, permissive, text)`."""
+    """`(digest, licence, permissive)` for each wording among `(licence, permissive, text)`."""
     wordings = known.select(canonical_lines(whole_text()).alias("lines"), "licence", "permissive")
     return (
         wordings.select(_digest(F.col("lines")).alias("digest"), "licence", "permissive")
@@ -79,7 +78,7 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     is_entire, is_known = F.col("scope") == 0, F.col("licence").isNotNull()
     found = F.when(is_known, F.struct("licence", "permissive"))
     matched = (
-        lookup_join(digests, materialize(licence_digests(known)), ["digest"])
+        lookup_join(digests, measured(licence_digests(known)), ["digest"])
         .filter(is_entire | is_known)
         .groupBy("key")
         .agg(

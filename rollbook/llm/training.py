@@ -70,7 +70,7 @@ def fit_on_executor(
     fit: Callable[[Examples], list[np.ndarray]],
     prepare: Preparation | None = None,
 ) -> list[np.ndarray]:
-    """Run `fit` in the task that holds a `training_sample`, and fetch only the arrays it returns."""
+    """Run `fit` in the task that holds a `training_sample`, and fetch only its arrays."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = (

@@ -9,8 +9,7 @@ fetch the few rules that could match, and only those run their expression.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import lookup_join, salted_join
-from rollbook.workspace import materialize
+from rollbook.operators.skew import lookup_join, measured, salted_join
 
 # Every URL has this token. Rules without a whole literal token are indexed under it.
 _ANY_TOKEN = ""
@@ -71,11 +70,11 @@ def pattern_rules(patterns: DataFrame) -> DataFrame:
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Each distinct rule under the `token` of its own that the fewest URLs have."""
     entries = rules.select("rule", F.explode_outer("tokens").alias("token")).fillna(_ANY_TOKEN)
-    wanted = materialize(entries.select("token").distinct())
+    wanted = measured(entries.select("token").distinct())
     counts = lookup_join(url_tokens, wanted, ["token"], "left_semi").groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
     return (
-        lookup_join(entries, materialize(counts), ["token"])
+        lookup_join(entries, measured(counts), ["token"])
         .groupBy("rule")
         .agg(F.min(rarity)["token"].alias("token"))
     )
@@ -97,7 +96,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     )
     url_tokens = located.select("address").distinct().withColumn("token", F.explode(tokens))
 
-    index = materialize(index_rules(rules, url_tokens))
+    index = measured(index_rules(rules, url_tokens))
     winners = (
         lookup_join(url_tokens, index, ["token"], "inner")
         .filter(F.regexp_like("address", F.col("rule.regex")))

@@ -1,6 +1,7 @@
 """Small corpora that are made up for the tests."""
 
 import random
+import re
 
 from tests.support.frames import frame
 
@@ -35,4 +36,4 @@ def by_id(rows, key="doc_id"):
 
 
 def runs_no_python(plan):
-    return not any(node in plan for node in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
+    return not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", plan)

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from rollbook.llm.chat import ChatTemplate, format_turns, read_back
+from rollbook.llm.chat import START, ChatTemplate, format_turns, read_back
 from tests.llm.corpus import by_id
 from tests.support.frames import frame
 
@@ -17,7 +17,8 @@ def digest(text):
 
 
 def segments_of(turns, template=ChatTemplate()):
-    return [(row.text, row.loss) for row in format_turns(turns, template).sort("segment_no").collect()]
+    in_order = format_turns(turns, template).sort("segment_no")
+    return [(row.text, row.loss) for row in in_order.collect()]
 
 
 def test_only_the_assistants_text_is_learnt_and_only_control_strings_are_escaped(spark):
@@ -34,7 +35,14 @@ def test_only_the_assistants_text_is_learnt_and_only_control_strings_are_escaped
 
 def test_another_template_changes_markers_mask_and_order(spark):
     template = ChatTemplate(
-        "[turn]", ": ", "[end]", ("[turn]", "[end]"), ("bot",), True, {"<start>": ("bot",)}, ("bot",)
+        turn_start="[turn]",
+        role_end=": ",
+        turn_end="[end]",
+        control_strings=("[turn]", "[end]"),
+        trained_roles=("bot",),
+        train_turn_end=True,
+        transitions={START: ("bot",)},
+        final_states=("bot",),
     )
     turns = frame(spark, TURN, [(1, 0, "bot", "hi [end]")])
     assert segments_of(turns, template) == [

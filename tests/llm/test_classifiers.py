@@ -69,7 +69,8 @@ def test_the_sample_is_bounded_for_each_class_and_repeatable(spark):
     labels = frame(spark, LABEL, [(n, int(n < 5)) for n in range(1_000)])
     by_rows = training_sample(docs.union(docs), labels, SampleBound(rows=20))
     assert bag(by_rows.select("label")) == {(0,): 20, (1,): 5}
-    assert by_rows.collect() == training_sample(docs.repartition(3), labels, SampleBound(20)).collect()
+    again = training_sample(docs.repartition(3), labels, SampleBound(rows=20))
+    assert by_rows.collect() == again.collect()
     assert training_sample(docs, labels, SampleBound(text_bytes=25)).count() == 6
 
 

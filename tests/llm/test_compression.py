@@ -62,7 +62,8 @@ def test_the_bands_reject_what_the_counts_miss(spark):
         f"{template(300)} {noise(300)}": "odd_chunks",
     }
     docs = texts_frame(spark, cases)
-    assert [row.reason for row in quality_verdicts(docs).sort("doc_id").collect()] == [*cases.values()]
+    verdicts = quality_verdicts(docs).sort("doc_id").collect()
+    assert [row.reason for row in verdicts] == [*cases.values()]
     assert sorted(by_id(keep_good_quality(docs))) == [0, 1, 2]
     assert "Exchange" not in plan_of(quality_verdicts(docs))
 

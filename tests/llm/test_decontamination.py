@@ -72,15 +72,16 @@ def test_matches_equal_those_among_all_windows(spark, match):
         texts.append(f" {' '.join(words)} ".join(around))
 
     expected = list(every_window(texts, items, match))
-    found = benchmark_matches(texts_frame(spark, texts), frame(spark, ITEM, enumerate(items)), match)
+    benchmark = frame(spark, ITEM, enumerate(items))
+    found = benchmark_matches(texts_frame(spark, texts), benchmark, match)
     assert sum(similarity < 1 for *_, similarity, _ in expected) >= 5
     assert bag(found.select("key.doc_id", "item_id", "similarity", "first_word")) == bag(expected)
 
 
 def test_odd_rows_on_both_sides(spark, nothing_fits_a_broadcast):
     item, other = prose(1, 20, "cc"), prose(2, 30)
-    benchmark = frame(spark, ITEM, [(5, item), (4, item), (None, other), (6, None), (7, "too short")])
-    clean = [(1, None), (2, ""), (3, "too short"), (None, prose(3)), (8, " ".join(item.split()[:9]))]
+    benchmark = frame(spark, ITEM, [(5, item), (4, item), (None, other), (6, None), (7, "so few")])
+    clean = [(1, None), (2, ""), (3, "so few"), (None, prose(3)), (8, " ".join(item.split()[:9]))]
     leaks = [
         (4, item.upper().replace(" ", ",\n")),
         (5, f"{prose(4, 50_000)} {item} {other}"),

@@ -49,5 +49,6 @@ def test_nothing_is_identified_if_nothing_was_learnt(spark):
 
 def test_held_out_sample_documents_get_their_language(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
-    held_out = language_mixtures(spark, medium_dir).filter("held_out").join(docs, "doc_id").collect()
+    found = language_mixtures(spark, medium_dir)
+    held_out = found.filter("held_out").join(docs, "doc_id").collect()
     assert sum(row.lang == row.lang_pred for row in held_out) >= 0.98 * len(held_out) > 200

@@ -1,4 +1,4 @@
-"""Licences match whatever their layout, and only with their own wording. The holders are made up."""
+"""Licences match whatever their layout, and only with their own wording. Holders are made up."""
 
 import textwrap
 
@@ -42,7 +42,7 @@ def test_layout_is_ignored_and_wording_is_not(spark):
 
 
 def test_no_wording_stands_for_two_licences(spark):
-    assert licence_digests(known_licences(spark)).groupBy("digest").count().filter("count > 1").isEmpty()
+    assert set(bag(licence_digests(known_licences(spark)).select("digest")).values()) == {1}
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark, nothing_fits_a_broadcast):

@@ -2,7 +2,8 @@
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, DOCUMENT, SYLLABLES, prose
-from tests.support.frames import frame
+from tests.support.frames import bag, frame
+from tests.support.outages import stored_files
 
 ITEM = prose(999, 25)
 CYRILLIC = str.maketrans("abeghiklmnoprstuw", "абегхиклмнопрстуш")
@@ -15,7 +16,7 @@ def data_folder(spark, folder, docs):
     return str(folder)
 
 
-def test_each_stage_drops_its_own_cases(spark, tmp_path):
+def test_each_stage_drops_its_own_cases_and_a_run_resumes_after_them(spark, tmp_path):
     languages, sources = list(SYLLABLES), ["web", "books", None, "web"]
     clean = [
         (n, prose(n, 300, languages[n % 3]), languages[n % 3] if n else None, sources[n % 4])
@@ -40,6 +41,9 @@ def test_each_stage_drops_its_own_cases(spark, tmp_path):
         assert sorted(map(repr, rows)) == sorted(repr(row[:4]) for row in docs.collect()), name
 
     mixed = corpus_pipeline.run(spark, folder).collect()
+    finished = stored_files(tmp_path)
+    assert bag(corpus_pipeline.run(spark, folder, output=folder)) == bag(mixed)
+    assert finished.items() < stored_files(tmp_path).items()
     assert {row[:4] for row in mixed} <= set(clean)
     assert len({(row.doc_id, row["_epoch"]) for row in mixed}) == len(mixed) == 1.5 * len(clean)
 

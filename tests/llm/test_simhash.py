@@ -40,7 +40,9 @@ def distance(a, b):
     return ((a ^ b) % 2**64).bit_count()
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "a B\tÉ", "a b c d e", prose(1, 70_000)], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", " \n", "One", "a B\tÉ", "a b c d e", prose(1, 70_000)], ids=len
+)
 def test_fingerprints_follow_the_majority(text):
     assert fingerprint(text.encode(), 4) % 2**64 == plain_fingerprint(text)
 

@@ -35,7 +35,7 @@ def test_site_rules_fit_subdomains_and_the_longest_wins(spark):
     choices = [
         ["http://", "://", "", "a://b://"],
         ["", "www.", "WWW.", "x.www.", "xwww.", "É.", "\n.", "a@"],
-        ["example.com", "Example.COM", "badexample.com", "com", "net", "a.net", "a.net:80", "a.org"],
+        "example.com Example.COM badexample.com com net a.net a.net:80 a.org".split(),
         ["", "/", "/en", "/en/", "/EN/", "/es/1", "/fr/\n", "/x.net/es/", "?a.com/en/", "#/en/"],
         ["", "?q=/en/", "#top"],
     ]
