@@ -9,6 +9,7 @@ the language counts. Of repeated rows one stays. A null `source` is a source of
 """
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,30 +62,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """The training mix made from the data folder's `documents`.
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The training mix made from the data folder's `documents`, in a new shared folder."""
+    return spark.read.parquet(literally(run_stages(spark, sf_dir, scratch_folder(spark, "corpus"))))
 
-    Each stage gets a folder of its name in `output`, by default a new one in the shared folder.
-    Stages that are complete there are not run again, so a run that was stopped can be resumed.
+
+def run_stages(spark: SparkSession, sf_dir: str, output: str) -> str:
+    """Write each stage to a folder of its name in `output`, and return the last of them.
+
+    A run that was stopped can be resumed: complete stages are not run again, and one that was cut
+    off is written anew beside its remains, with a number after its name.
     """
-    output = output or scratch_folder(spark, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    folder = f"{sf_dir}/documents.parquet"
     for name, stage in STAGES:
-        folder = f"{output}/{name}"
-        if not path_exists(spark, f"{folder}/_SUCCESS"):
-            stage(spark, docs, sf_dir).write.parquet(folder, "overwrite")
-        docs = spark.read.parquet(literally(folder))
-    return docs
+        docs, folder = spark.read.parquet(literally(folder)), f"{output}/{name}"
+        for attempt in count(2):
+            if path_exists(spark, f"{folder}/_SUCCESS"):
+                break
+            if not path_exists(spark, folder):
+                stage(spark, docs, sf_dir).write.parquet(folder)
+                break
+            folder = f"{output}/{name}-{attempt}"
+    return folder
 
 
 def main() -> None:
-    """Run the pipeline from the command line or by `spark-submit`."""
+    """Run the pipeline from the command line or by `spark-submit`, and say where the mix is."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a folder that all executors share, for the stages' results")
     arguments = parser.parse_args()
-    mix = run(build_session("corpus-pipeline"), arguments.data_dir, arguments.output)
-    print(f"{mix.count()} rows in {arguments.output}/{STAGES[-1][0]}")
+    print(run_stages(build_session("corpus-pipeline"), arguments.data_dir, arguments.output))
 
 
 if __name__ == "__main__":
