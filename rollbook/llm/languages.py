@@ -43,7 +43,7 @@ class LanguageModel:
 
     languages: tuple[str, ...]
     probabilities: np.ndarray
-    penalty: float = 3.0
+    penalty: float
 
     def identify(self, text: bytes) -> tuple[str, float, list[tuple[str, float]]]:
         """The main language of a text prepared by `lower_letters`, its share, and all shares."""
@@ -63,7 +63,7 @@ class LanguageModel:
         return main, share, found
 
 
-def train_languages(docs: DataFrame) -> LanguageModel:
+def train_languages(docs: DataFrame, penalty: float = 3.0) -> LanguageModel:
     """Count the trigrams of all rows of `(text, lang)` that have a `lang`, repeated ones too.
 
     Each task sends one sum per language and bucket, however much text it has read.
@@ -92,7 +92,7 @@ def train_languages(docs: DataFrame) -> LanguageModel:
     counts *= (1 - _SMOOTHING) / np.maximum(totals, 1)
     counts += np.where(totals > 0, _SMOOTHING, 1) / 2**BUCKET_BITS
     learnt = [name for name, number in numbers.items() if totals[number]]
-    return LanguageModel(tuple(learnt), counts[[*map(numbers.get, learnt), -1]])
+    return LanguageModel(tuple(learnt), counts[[*map(numbers.get, learnt), -1]], penalty)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -41,8 +41,10 @@ def test_each_stage_drops_its_own_cases_and_a_run_resumes_after_them(spark, tmp_
         assert sorted(map(repr, rows)) == sorted(repr(row[:4]) for row in docs.collect()), name
 
     mixed = corpus_pipeline.run(spark, folder).collect()
+    (tmp_path / "source_mix" / "_temporary").mkdir(parents=True)
     finished = stored_files(tmp_path)
-    assert bag(corpus_pipeline.run(spark, folder, output=folder)) == bag(mixed)
+    assert corpus_pipeline.run_stages(spark, folder, output=folder) == f"{folder}/source_mix-2"
+    assert bag(spark.read.parquet(f"{folder}/source_mix-2")) == bag(mixed)
     assert finished.items() < stored_files(tmp_path).items()
     assert {row[:4] for row in mixed} <= set(clean)
     assert len({(row.doc_id, row["_epoch"]) for row in mixed}) == len(mixed) == 1.5 * len(clean)
