@@ -38,7 +38,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+def computed_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add or replace costly columns that a later filter uses.
 
     Spark would push the filter down and repeat each expression for every use. It cannot push a

@@ -89,7 +89,7 @@ def churn_between_loads(final: DataFrame) -> DataFrame:
 
     sizes = present.groupBy(LOAD).agg(F.count("user_id").alias("user_count"))
     loads = fold_in_order(
-        sizes.withColumns({"table": F.lit("FINAL"), BLOCK: load.cast("date")}),
+        sizes.withColumns({"table": F.lit("FINAL"), BLOCK: F.unix_date(load.cast("date"))}),
         ["table"],
         [LOAD],
         before=previous(F.struct(load, "user_count")),

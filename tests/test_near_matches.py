@@ -55,8 +55,8 @@ def test_texts_with_much_in_common_are_not_all_compared(spark, monkeypatch, star
     compared = []
     join = operator.salted_join
 
-    def counting_join(*arguments):
-        pairs = join(*arguments)
+    def counting_join(*arguments, **options):
+        pairs = join(*arguments, **options)
         compared.append(pairs.count())
         return pairs
 
