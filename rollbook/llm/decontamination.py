@@ -9,9 +9,9 @@ Every window of a document that is as long as some item is a possible copy of it
 3. The candidates are verified by their exact weighted Jaccard similarity to the item.
 
 A shingle weighs less the more items have it, so that a benchmark's stock phrases do not make a
-match. No window can pass step 3 unless the benchmark has that share of its shingles. Windows that
-fall short are therefore not fingerprinted, which loses nothing, and only the passages around
-known shingles ever leave the task that reads them.
+match. No window can pass step 3 unless the benchmark has that share of its shingles, some of them
+in an item of its size. Windows that fall short are therefore not fingerprinted, which loses
+nothing, and only the passages around known shingles ever leave the task that reads them.
 """
 
 from dataclasses import dataclass
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.documents import listed_rows, row_key, whole_text
-from rollbook.operators.skew import lookup_join
+from rollbook.operators.skew import lookup_join, measured
 from rollbook.workspace import materialize
 
 # Three bit counters of 21 bits share one 64-bit sum, so 21 sums give a 63-bit fingerprint.
@@ -33,9 +33,9 @@ FINGERPRINT_BITS = 63
 # The weight of a shingle that at most one item has. It falls by one as the items double.
 FULL_WEIGHT = 8
 
-# The filter of known shingles has at most this many rows of two numbers, whatever the benchmark.
+# The filter of known shingles has at most this many rows of three numbers, whatever the benchmark.
 _FILTER_SLOTS = 2**20
-_MIN_STARTS_PER_PASSAGE = 64
+_MIN_TILE_STRIDE = 64
 
 
 @dataclass(frozen=True)
@@ -73,15 +73,13 @@ def benchmark_matches(
     their least id. Null texts, on either side, match nothing.
     """
     items, weights = _weighted_items(benchmark, match)
-    sizes = items.agg(F.collect_set("size")).first()[0] or [1]
-    starts = max(_MIN_STARTS_PER_PASSAGE, *sizes)
-    if 2 * starts * FULL_WEIGHT > _COUNTER_LIMIT:
-        raise ValueError(f"Split the benchmark item of {starts} words, which is too long to sum")
+    longest = items.agg(F.max("size")).first()[0] or 1
+    if 2 * longest * FULL_WEIGHT > _COUNTER_LIMIT:
+        raise ValueError(f"Split the benchmark item of {longest} words, which is too long to sum")
 
-    places = materialize(_passages(docs, weights, starts, max(sizes), match))
-    passages = materialize(_with_running_sums(places, weights, match))
-    candidates = _near_fingerprints(_windows(passages, starts, sizes, match), items, match)
-    verified = materialize(_verified(candidates, passages, items, match))
+    places = materialize(_passages(docs, weights, longest, match))
+    windows = _windows(_with_running_sums(places, weights, match), match)
+    verified = measured(_verified(_near_fingerprints(windows, items, match), items, match))
 
     first_word = F.col("offset") + F.col("start")
     best = F.struct("similarity", first_word.alias("first_word"), "n_words")
@@ -122,7 +120,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, match: WindowMatch = WindowMatch()
 ) -> DataFrame:
     """The rows that contain no benchmark item. An empty benchmark keeps all."""
-    keys = materialize(benchmark_matches(docs, benchmark, match).select("key").distinct())
+    keys = measured(benchmark_matches(docs, benchmark, match).select("key").distinct())
     return listed_rows(docs, keys, "left_anti")
 
 
@@ -162,63 +160,93 @@ def _majority_bits(sums: list[str], weight: str) -> Column:
 
 
 def _weighted_items(benchmark: DataFrame, match: WindowMatch) -> tuple[DataFrame, DataFrame]:
-    """The distinct items with their bags and fingerprints, and the weight of every shingle."""
+    """The distinct items with their bags and fingerprints, and the benchmark's shingles.
+
+    A shingle has its `weight` and the sizes of the `shortest` and the `longest` item that has it.
+    """
     texts = benchmark.groupBy(_words().alias("words")).agg(F.min("item_id").alias("item_id"))
+    size = F.size("words") - match.shingle_words + 1
     counted = materialize(
         _shingled(texts.withColumn("item", _digest("words")), match)
-        .groupBy("item", "item_id", "shingle")
+        .groupBy("item", "item_id", size.alias("size"), "shingle")
         .count()
     )
-    weight = F.greatest(FULL_WEIGHT - F.length(F.bin(F.count("*"))) + 1, F.lit(1))
-    weights = materialize(counted.groupBy("shingle").agg(weight.cast("bigint").alias("weight")))
+    weight = F.greatest(FULL_WEIGHT - F.length(F.bin(F.count("*"))) + 1, F.lit(1)).cast("bigint")
+    weights = measured(
+        counted.groupBy("shingle").agg(
+            weight.alias("weight"), F.min("size").alias("shortest"), F.max("size").alias("longest")
+        )
+    )
     sums = [f"sum({counters} * count)" for counters in _bit_counters()]
     items = (
         lookup_join(counted, weights, ["shingle"], "inner")
-        .groupBy("item", "item_id")
+        .groupBy("item", "item_id", "size")
         .agg(
-            F.sum("count").cast("int").alias("size"),
             F.expr("sum(weight * count)").alias("item_weight"),
             F.collect_list(F.struct("shingle", "weight", "count")).alias("bag"),
             _majority_bits(sums, "sum(weight * count)").alias("item_fingerprint"),
         )
     )
-    return materialize(items), weights
+    return measured(items), weights
 
 
-def _passages(
-    docs: DataFrame, weights: DataFrame, starts: int, longest: int, match: WindowMatch
-) -> DataFrame:
-    """The stretches of documents in which a window that could pass may begin.
+def _known_shingles(docs: DataFrame, weights: DataFrame, match: WindowMatch) -> DataFrame:
+    """The documents' shingles that pass a Bloom filter of the benchmark's.
 
-    Documents are tiled into `starts` window starts each, and a passage holds the words that those
-    windows span. A passing window has a known shingle within its first `slack` ones. Shingles are
-    tested against a Bloom filter, whose rare false alarms only add passages.
+    Its false alarms, and a `shortest` that other shingles have lowered, only add work later.
     """
     slot = F.pmod(F.shiftright("shingle", 18), F.lit(_FILTER_SLOTS)).alias("slot")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shingle >> {low} & 63))" for low in (0, 6, 12)))
-    known = weights.groupBy(slot).agg(F.bit_or(bits).alias("known_bits"))
-    hits = (
+    known = weights.groupBy(slot).agg(
+        F.bit_or(bits).alias("known_bits"), F.min("shortest").alias("shortest")
+    )
+    return (
         _shingled(docs.select(row_key().alias("key"), _words().alias("words")), match)
         .withColumn("slot", slot)
         .join(F.broadcast(known), "slot")
         .filter(F.col("known_bits").bitwiseAND(bits) == bits)
     )
 
-    slack = int((1 - match.min_similarity) * longest) + 1
-    tiles = F.expr(f"sequence(greatest(position - {slack}, 0) div {starts}, position div {starts})")
-    offset = (F.col("tile") * starts).cast("int")
-    words = F.slice("words", offset + 1, starts + longest + match.shingle_words - 2)
+
+def _passages(docs: DataFrame, weights: DataFrame, longest: int, match: WindowMatch) -> DataFrame:
+    """Stretches of the documents that between them hold every window that could pass.
+
+    Documents are cut into tiles that overlap by the longest item, so each window lies within one.
+    A tile with too few known shingles goes; the others are trimmed to those, and to as many unknown
+    ones on either side as a passing window could have.
+    """
+    stride = max(_MIN_TILE_STRIDE, longest)
+    tiles = f"sequence(greatest(position - {longest - 1}, 0) div {stride}, position div {stride})"
+    tile_start = (F.col("tile") * stride).cast("int")
+    tile_words = F.slice("words", tile_start + 1, stride + longest + match.shingle_words - 2)
+    place = F.col("position") - tile_start
+    busy_tiles = (
+        _known_shingles(docs, weights, match)
+        .withColumn("tile", F.explode(F.expr(tiles)))
+        .groupBy("key", tile_start.alias("tile_start"), tile_words.alias("words"))
+        .agg(
+            F.count("*").alias("known"),
+            F.min("shortest").alias("shortest"),
+            F.min(place).alias("first"),
+            F.max(place).alias("last"),
+        )
+        .filter(F.col("known") / F.col("shortest") >= match.min_similarity)
+    )
+
+    slack = F.ceil(F.col("known") * (1 / match.min_similarity - 1)).cast("int")
+    start = F.greatest(F.col("first") - slack, F.lit(0))
+    words = F.slice("words", start + 1, F.col("last") + slack + match.shingle_words - start)
     return (
-        hits.withColumn("tile", F.explode(tiles))
-        .select("key", offset.alias("offset"), words.alias("words"))
-        .distinct()
+        busy_tiles.filter(start < stride)
+        .select("key", (F.col("tile_start") + start).alias("offset"), words.alias("words"))
         .withColumn("passage", _digest("words"))
     )
 
 
 def _with_running_sums(places: DataFrame, weights: DataFrame, match: WindowMatch) -> DataFrame:
-    """Each distinct passage with its `shingles`, and the `sums` before each and after the last."""
-    shingles = _shingled(places.select("passage", "words").distinct(), match, spare=1).drop("words")
+    """Each distinct passage's `shingles`, the `sums` before and after each, and window `sizes`."""
+    passages = places.groupBy("passage").agg(F.first("words").alias("words"))
+    shingles = _shingled(passages, match, spare=1).drop("words")
     weighted = lookup_join(shingles, weights, ["shingle"]).withColumns(
         {
             "known": F.col("weight").isNotNull().cast("int"),
@@ -234,21 +262,19 @@ def _with_running_sums(places: DataFrame, weights: DataFrame, match: WindowMatch
     return (
         weighted.withColumn("sums", sums)
         .groupBy("passage")
-        .agg(steps.alias("steps"))
-        .select("passage", F.col("steps.shingle").alias("shingles"), "steps.sums")
+        .agg(steps.alias("steps"), F.sequence(F.min("shortest"), F.max("longest")).alias("sizes"))
+        .select("passage", F.col("steps.shingle").alias("shingles"), "steps.sums", "sizes")
     )
 
 
-def _windows(passages: DataFrame, starts: int, sizes: list[int], match: WindowMatch) -> DataFrame:
-    """The fingerprint and weight of each item-sized window that has enough known shingles."""
+def _windows(passages: DataFrame, match: WindowMatch) -> DataFrame:
+    """Each item-sized window that has enough known shingles, with its weight and fingerprint."""
     *counters, weight, known = (
         f"(after[{part}] - before[{part}])" for part in range(_COUNTER_BITS + 2)
     )
     return (
-        passages.select(
-            "passage", "sums", F.posexplode(F.slice("sums", 1, starts)).alias("start", "before")
-        )
-        .withColumn("size", F.explode(F.lit(sorted(sizes))))
+        passages.select("*", F.posexplode("sums").alias("start", "before"))
+        .withColumn("size", F.explode("sizes"))
         .withColumn("after", F.get("sums", F.col("start") + F.col("size")))
         .filter(F.expr(known) / F.col("size") >= match.min_similarity)
         .withColumn("weight", F.expr(weight))
@@ -257,6 +283,7 @@ def _windows(passages: DataFrame, starts: int, sizes: list[int], match: WindowMa
             "start",
             "size",
             "weight",
+            F.slice("shingles", F.col("start") + 1, F.col("size")).alias("window"),
             _majority_bits(counters, "weight").alias("fingerprint"),
         )
     )
@@ -292,18 +319,14 @@ def _near_fingerprints(windows: DataFrame, items: DataFrame, match: WindowMatch)
     return (
         lookup_join(by_block(windows, "fingerprint"), index, ["size", "block", "value"], "inner")
         .filter(distance <= match.radius)
-        .select("passage", "start", "weight", "item")
+        .select("passage", "start", "weight", "window", "item")
         .distinct()
     )
 
 
-def _verified(
-    candidates: DataFrame, passages: DataFrame, items: DataFrame, match: WindowMatch
-) -> DataFrame:
+def _verified(candidates: DataFrame, items: DataFrame, match: WindowMatch) -> DataFrame:
     """Each passage's most similar window to each item, if it is similar enough."""
-    paired = lookup_join(
-        candidates.join(passages.select("passage", "shingles"), "passage"), items, ["item"], "inner"
-    ).withColumn("window", F.slice("shingles", F.col("start") + 1, F.col("size")))
+    paired = lookup_join(candidates, items, ["item"], "inner")
 
     def add_shared(total: Column, entry: Column) -> Column:
         in_window = F.size("window") - F.size(F.array_remove("window", entry["shingle"]))
