@@ -15,13 +15,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.documents import WORD, free_name, whole_text
+from rollbook.operators.merging import parallelism
 from rollbook.operators.ordered import BLOCK, fold_in_order, running_total
-from rollbook.operators.skew import lookup_join, slice_budget
+from rollbook.operators.skew import lookup_join, measured
 from rollbook.workspace import materialize
 
 # Null, NaN and lower qualities count as this: such documents are taken last, but can be taken.
 MIN_QUALITY = 1e-6
 
+_BLOCKS_PER_TASK = 3
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -184,10 +187,10 @@ def _targets(rows: DataFrame, mix: Mix) -> DataFrame:
 def _plans(rows: DataFrame, mix: Mix) -> DataFrame:
     """`(group, plan)`: each source's size, target, whole `epochs` and last sampled rank."""
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    targets = materialize(_targets(rows, mix).withColumn("epochs", epochs))
+    targets = measured(_targets(rows, mix).withColumn("epochs", epochs))
 
     # A large source is summed in ranges of its keys, which their distribution makes about equal.
-    blocks = F.ceil(F.col("row_share") * slice_budget(rows.sparkSession))
+    blocks = F.ceil(F.col("row_share") * _BLOCKS_PER_TASK * parallelism(rows.sparkSession))
     quantile = F.nanvl(-F.expm1(-F.col("rank.key") * F.col("mean_quality")), F.lit(0.0))
     ranked = (
         rows.filter(F.col("size") > 0)
@@ -205,4 +208,4 @@ def _plans(rows: DataFrame, mix: Mix) -> DataFrame:
         .agg(F.max("rank").alias("cutoff"))
     )
     plan = F.struct("source_size", "target", "epochs", "cutoff")
-    return materialize(targets.join(cutoffs, "group", "left").select("group", plan.alias("plan")))
+    return measured(targets.join(cutoffs, "group", "left").select("group", plan.alias("plan")))
