@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 
 from rollbook.llm.documents import per_text
 
-# From each length in bytes upwards: the least and the greatest compressed size of prose, as a
-# share of its plain size, at level 3 and without the frame around it.
+# From each length in bytes upwards: the least compressed size of prose per character, and its
+# greatest per byte, at level 3 and without the frame. Scripts of several bytes a character would
+# look repetitive by the byte.
 PROSE_BANDS = (
     (0, 0.30, 1.00),
     (256, 0.30, 0.90),
@@ -89,12 +90,16 @@ def _judge(text: bytes, rules: QualityRules) -> dict:
     def ratio_of(part: bytes) -> float:
         return (len(compressor.compress(part)) - _FRAME_BYTES) / max(len(part), 1)
 
+    def band(length: int) -> tuple[float, float]:
+        _, least, greatest = rules.bands[bisect_right(rules.bands, length, key=itemgetter(0)) - 1]
+        return least * len(text.decode()) / max(len(text), 1), greatest
+
     size = rules.chunk_bytes
     ends = [*range(size, len(text), size), len(text)] if len(text) > size else []
-    least, greatest = _band(size, rules)
+    least, greatest = band(size)
     odd_chunks = sum(not least <= ratio_of(text[end - size : end]) <= greatest for end in ends)
     ratio = ratio_of(text)
-    least, greatest = _band(len(text), rules)
+    least, greatest = band(len(text))
 
     failures = {
         "too_short": len(words) < rules.min_words,
@@ -119,10 +124,6 @@ def _judge(text: bytes, rules: QualityRules) -> dict:
     }
 
 
-def _band(length: int, rules: QualityRules) -> tuple[float, float]:
-    return rules.bands[bisect_right(rules.bands, length, key=itemgetter(0)) - 1][1:]
-
-
 def _words_in_recurring_windows(words: list[bytes]) -> int:
     windows = list(zip(words, words[1:], words[2:], strict=False))
     counts = Counter(windows)

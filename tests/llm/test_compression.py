@@ -10,6 +10,7 @@ from tests.llm.corpus import by_id, prose, texts_frame
 from tests.support.frames import plan_of
 
 WORD = re.compile(r"[^ \t\n\v\f\r]+")
+DEVANAGARI = {ord("a") + place: ord("क") + place for place in range(26)}
 
 
 def counts_of(text):
@@ -55,6 +56,7 @@ def test_the_bands_reject_what_the_counts_miss(spark):
         prose(1, 50): None,
         prose(2, 400, "bb"): None,
         prose(3, 200_000): None,
+        prose(6, 2_000).translate(DEVANAGARI): None,
         prose(4, 49): "too_short",
         prose(5, 40) * 3: "repeated_words",
         template(300): "repetitive",
@@ -64,7 +66,7 @@ def test_the_bands_reject_what_the_counts_miss(spark):
     docs = texts_frame(spark, cases)
     verdicts = quality_verdicts(docs).sort("doc_id").collect()
     assert [row.reason for row in verdicts] == [*cases.values()]
-    assert sorted(by_id(keep_good_quality(docs))) == [0, 1, 2]
+    assert sorted(by_id(keep_good_quality(docs))) == [0, 1, 2, 3]
     assert "Exchange" not in plan_of(quality_verdicts(docs))
 
 
