@@ -110,7 +110,7 @@ class KeyedTable(Table):
     def apply(self, batch_no: int, changes: DataFrame) -> None:
         """Store or delete rows by key, as their `PRESENT` column says. A replay does nothing.
 
-        Batch numbers must rise. If a batch both deletes and stores a key, the row is stored.
+        Batch numbers must rise. A batch stores a key at most once, and that beats deleting it.
         """
         if not self.has_batch(batch_no):
             self._change(changes, batch_no)
@@ -134,6 +134,7 @@ class KeyedTable(Table):
         return self._overwrite(self._placed(rows, progress, False), progress, buckets, [])
 
     def _add(self, rows: DataFrame) -> int:
+        """Rows that may repeat a key are no change by key, so they take a rewrite."""
         before = self.read().count()
         return self.replace(self.read().union(rows)) - before
 
@@ -246,10 +247,10 @@ class KeyedTable(Table):
         return latest_rows(stored.filter(_IS_CHANGE), self.keys, [_WRITE, PRESENT])
 
     def _current(self, stored: DataFrame, progress: _Progress) -> DataFrame:
-        if any(progress.unmerged):
-            changed = stored.filter(_IS_CHANGE).select(*self.keys)
-            untouched = stored.filter(~F.col(_IS_CHANGE)).join(changed, self.keys, "left_anti")
-            stored = untouched.unionByName(self._newest_changes(stored))
+        if sets := max(count or 0 for count in progress.unmerged):
+            changes = stored.filter(_IS_CHANGE)
+            untouched = stored.filter(~F.col(_IS_CHANGE)).join(changes, self.keys, "left_anti")
+            stored = untouched.unionByName(self._newest_changes(stored) if sets > 1 else changes)
         return stored.filter(PRESENT).select(*self.schema.names)
 
 

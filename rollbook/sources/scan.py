@@ -122,7 +122,8 @@ def accepted_among(scanned_rows: DataFrame) -> DataFrame:
 def rejects_among(scanned_rows: DataFrame) -> DataFrame:
     """What was set aside, with its place, its reason and its fields as JSON `content`.
 
-    A whole file has no `record_no` and is `unreadable`, has a header `collision` or has `no_key`.
+    A whole file has no `record_no` and is `unreadable`, has a header `collision`, has `no_key`
+    or has a `hidden_name`; see `rollbook.sources.skipped`.
     A record has `extra_fields` or a `bad_id`, which is then given as `id_text`.
     """
     return scanned_rows.filter(F.col("reason").isNotNull()).select(
