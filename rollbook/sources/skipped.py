@@ -9,7 +9,7 @@ import sys
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -68,9 +68,7 @@ def _within(url: str, is_folder: bool, reason: str | None, recursive: bool) -> I
         yield url, False, reason
         return
     try:
-        file_system, path = pyarrow.fs.FileSystem.from_uri(
-            re.sub(r"\As3[an]:", "s3:", urlsplit(url).geturl())
-        )
+        file_system, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", url))
         entries = file_system.get_file_info(pyarrow.fs.FileSelector(path))
     except (pa.ArrowException, OSError):
         yield url, False, "unlisted"

@@ -149,6 +149,14 @@ def test_every_file_is_loaded_or_rejected_alike_at_any_size(spark, tmp_path, who
     assert bag(scan.rejects().select(name, "reason")) == bag(AWKWARD_REJECTS.items())
 
 
+def test_a_store_that_only_spark_can_list_still_shows_that_files_were_skipped(spark, tmp_path):
+    write_files(tmp_path, {"users.csv": "user_id\n1\n", "_export.csv": "user_id\n2\n"})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./in", tmp_path.as_uri())
+    scan = scan_csv_folder(spark, "viewfs://store/in")
+    assert bag(scan.accepted().select("user_id")) == bag([(1,)])
+    assert bag(scan.rejects()["file_id", "reason"]) == bag([("viewfs://store/in", "unlisted")])
+
+
 def test_a_missing_folder_fails_and_an_empty_one_does_not(spark, tmp_path):
     assert scan_csv_folder(spark, str(tmp_path)).rows.isEmpty()
     with pytest.raises(FileNotFoundError):
