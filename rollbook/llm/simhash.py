@@ -137,8 +137,8 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`: the one with the least id.
 
-    A null id ranks last. Only rows that tie with another in both id and text are shuffled, to
-    keep one of them; all others are kept or dropped where they lie.
+    A null id ranks last. Of rows that tie in both id and text, the one that sorts first as JSON
+    stays.
     """
     is_first = F.col("key") == F.col("first_key")
     surplus = materialize(
