@@ -1,8 +1,9 @@
 """Format conversations for supervised training, as text segments that each carry a loss flag.
 
 A `ChatTemplate` declares the markers around a turn, whose turns are learnt, and a finite-state
-machine over roles that says in which order turns may come. Every turn stays a row of its own, so
-a conversation of any length is formatted in parallel.
+machine over roles that says in which order turns may come. The machine emits a turn's segments on
+entering the state of its role, so texts are formatted where they are read. Only the roles are
+shuffled to check its transitions, and a conversation of any length is checked in parallel.
 """
 
 import hashlib
@@ -11,6 +12,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 from urllib.parse import unquote_plus
 
 import pyarrow as pa
@@ -18,13 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollbook.operators.ordered import (
-    fold_in_order,
-    group_total,
-    previous,
-    running_total,
-    with_position_blocks,
-)
+from rollbook.operators.ordered import fold_in_order, following, previous, with_position_blocks
 
 # The state before the first turn. Roles are percent-encoded, so none can have this name.
 START = "<start>"
@@ -48,8 +44,6 @@ _READ_BACK = pa.schema(
         "loss_chars": pa.int64(),
         "loss_sha256": pa.string(),
         "formatted_chars": pa.int64(),
-        "valid": pa.bool_(),
-        "first_fault": pa.string(),
     }
 )
 
@@ -90,10 +84,25 @@ class ChatTemplate:
         """The text with no control string left in it."""
         return F.regexp_replace(text, self._escape_points(""), r"\\")
 
-    def unescape(self, text: str) -> str:
+    def unescape(self, text: Column) -> Column:
         """The inverse of `escape`."""
+        return F.regexp_replace(text, self._escape_points(r"\\"), "")
+
+    def unescape_string(self, text: str) -> str:
+        """`unescape` for a text that is being parsed in a task."""
         return re.sub(self._escape_points(r"\\"), "", text) if "\\" in text else text
 
+    def emit(self, role: Column, text: Column) -> Column:
+        """The `(text, loss)` segments of a turn: its header, what is said, and its end."""
+        trained = role.isin(*self.trained_roles)
+        header = F.concat(F.lit(self.turn_start), F.url_encode(role), F.lit(self.role_end))
+        parts = [
+            (header, F.lit(False)),
+            (self.escape(text), trained),
+            (F.lit(self.turn_end), trained & F.lit(self.train_turn_end)),
+        ]
+        return F.array(*(F.struct(part.alias("text"), loss.alias("loss")) for part, loss in parts))
+
     def fault(self, state: Column, role: Column, is_last: Column) -> Column:
         """Why the machine refuses a turn, or null if it does not."""
         steps = [f"{source} {to}" for source, roles in self.transitions.items() for to in roles]
@@ -111,59 +120,45 @@ class ChatTemplate:
         )
 
 
-def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Turn `(conv_id, turn, role, text)` into `(conv_id, segment_no, text, loss, fault)`.
+class Formatted(NamedTuple):
+    """What the machine makes of conversations.
 
-    A conversation's segments, joined in order, are its training text. Turns go by number, null
-    last, then by role and text; a repeated row is another turn. Null roles and texts are empty,
-    and the rows without a `conv_id` form one conversation. Turns that the machine refuses are
-    formatted too, with the reason in `fault`, and it carries on from their role.
+    Attributes:
+        turns: `(conv_id, turn, role, segments)` for every row. A conversation's segments, joined
+            in the order of its turns, are its training text.
+        faults: `(conv_id, turn, role, fault)` for each turn that the machine refuses.
+    """
+
+    turns: DataFrame
+    faults: DataFrame
+
+
+def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> Formatted:
+    """Run the template's machine over rows of `(conv_id, turn, role, text)`.
+
+    Turns go by number, null last, then by role and text; a repeated row is another turn. Null
+    roles and texts are empty, and the rows without a `conv_id` form one conversation. Turns that
+    the machine refuses are formatted too, and it carries on from their role. Other columns are
+    ignored, and no rows give no rows.
     """
     rows = turns.select(
-        F.struct(F.col("conv_id").cast("bigint").alias("id")).alias("conversation"),
-        F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN)).alias("turn"),
+        *(F.col(name).cast("bigint") for name in ("conv_id", "turn")),
         *(
             F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
             for name in ("role", "text")
         ),
     )
-    role, position = F.url_encode("role"), F.col("position")
-    # Only equal rows tie in this order, and those can swap places unnoticed.
-    walked = fold_in_order(
-        with_position_blocks(rows, "turn"),
-        ["conversation"],
-        ["turn", "role", "text"],
-        state=previous(role),
-        position=running_total(F.lit(1)),
-        all_turns=group_total(F.lit(1)),
-    )
-    state = F.coalesce("state", F.lit(START))
-    fault = template.fault(state, role, position == F.col("all_turns"))
-    trained = F.col("role").isin(*template.trained_roles)
-    parts = [
-        (F.concat(F.lit(template.turn_start), role, F.lit(template.role_end)), F.lit(False)),
-        (template.escape(F.col("text")), trained),
-        (F.lit(template.turn_end), trained & F.lit(template.train_turn_end)),
-    ]
-    segments = [
-        F.struct(
-            ((position - 1) * len(parts) + part).alias("segment_no"),
-            text.alias("text"),
-            loss.alias("loss"),
-            fault.alias("fault"),
-        )
-        for part, (text, loss) in enumerate(parts)
-    ]
-    return walked.select(F.col("conversation.id").alias("conv_id"), F.inline(F.array(*segments)))
+    segments = template.emit(F.col("role"), F.col("text"))
+    return Formatted(rows.withColumn("segments", segments).drop("text"), _faults(rows, template))
 
 
-def read_back(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def read_back(formatted: Formatted, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Parse formatted conversations by their markers, to prove that nothing was lost or forged.
 
     Each conversation gives its number of turns, the SHA-256 of every role and text followed by a
     line break, the length and SHA-256 of the unescaped text under the loss mask, its formatted
     length and its first fault. A digest is sequential, so a conversation streams through one task,
-    which holds one turn at a time.
+    which holds one batch of turns at a time.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,36 +167,56 @@ def read_back(segments: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         for some in batched(found, 10_000):
             yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_READ_BACK)))
 
-    return (
-        segments.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "segment_no")
-        .select("conv_id", "text", "loss", "fault")
+    said = template.unescape(F.col("segments")[1]["text"])
+    digests = (
+        formatted.turns.repartition("conv_id")
+        .sortWithinPartitions("conv_id", _place(), "role", said)
+        .select("conv_id", F.inline("segments"))
         .mapInArrow(parse, from_arrow_schema(_READ_BACK))
     )
+    first_faults = formatted.faults.groupBy(F.col("conv_id").alias("refused")).agg(
+        F.min(F.struct(_place(), "role", "fault"))["fault"].alias("first_fault")
+    )
+    return digests.join(first_faults, F.col("conv_id").eqNullSafe(F.col("refused")), "left").select(
+        *digests.columns, F.col("first_fault").isNull().alias("valid"), "first_fault"
+    )
+
+
+def _place() -> Column:
+    return F.coalesce("turn", F.lit(_LAST_TURN)).alias("place")
+
+
+def _faults(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    roles = rows.select(F.struct("conv_id").alias("conversation"), _place(), "turn", "role")
+    role = F.url_encode("role")
+    # Only turns of one role tie in this order, and the machine cannot tell those apart.
+    walked = fold_in_order(
+        with_position_blocks(roles, "place"),
+        ["conversation"],
+        ["place", "role"],
+        state=previous(role),
+        next_role=following(role),
+    )
+    fault = template.fault(F.coalesce("state", F.lit(START)), role, F.col("next_role").isNull())
+    return walked.select("conversation.conv_id", "turn", "role", fault.alias("fault")).dropna(
+        subset="fault"
+    )
 
 
 def _read(segments: Iterable[tuple], template: ChatTemplate) -> tuple:
     turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
     turns = loss_chars = formatted_chars = 0
-    unread, first_fault = "", None
-    for _, text, loss, fault in segments:
+    unread = ""
+    for _, text, loss in segments:
         formatted_chars += len(text)
-        first_fault = first_fault or fault
         if loss:
-            learnt = template.unescape(text)
+            learnt = template.unescape_string(text)
             loss_chars += len(learnt)
             loss_digest.update(learnt.encode())
         *closed, unread = (unread + text).split(template.turn_end)
         for turn in closed:
             role, _, said = turn.removeprefix(template.turn_start).partition(template.role_end)
-            turns_digest.update(f"{unquote_plus(role)}\n{template.unescape(said)}\n".encode())
+            for line in (unquote_plus(role), template.unescape_string(said)):
+                turns_digest.update(f"{line}\n".encode())
             turns += 1
-    return (
-        turns,
-        turns_digest.hexdigest(),
-        loss_chars,
-        loss_digest.hexdigest(),
-        formatted_chars,
-        first_fault is None,
-        first_fault,
-    )
+    return turns, turns_digest.hexdigest(), loss_chars, loss_digest.hexdigest(), formatted_chars

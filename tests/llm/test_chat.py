@@ -7,7 +7,7 @@ import pytest
 
 from rollbook.llm.chat import START, ChatTemplate, format_turns, read_back
 from tests.llm.corpus import by_id
-from tests.support.frames import frame
+from tests.support.frames import bag, frame, plan_of
 
 TURN = "conv_id bigint, turn bigint, role string, text string"
 
@@ -17,8 +17,8 @@ def digest(text):
 
 
 def segments_of(turns, template=ChatTemplate()):
-    in_order = format_turns(turns, template).sort("segment_no")
-    return [(row.text, row.loss) for row in in_order.collect()]
+    in_order = format_turns(turns, template).turns.sort("turn")
+    return [(part.text, part.loss) for row in in_order.collect() for part in row.segments]
 
 
 def test_only_the_assistants_text_is_learnt_and_only_control_strings_are_escaped(spark):
@@ -110,5 +110,16 @@ def test_the_machine_names_the_first_fault(spark):
     assert found[3].formatted_chars == len("<|im_start|>assistant\nhm<|im_end|>\n")
 
 
+def test_every_refused_turn_is_named_and_no_text_is_shuffled(spark, tmp_path):
+    turns = [(1, 0, "user", "a"), *[(1, 1, "user", "b")] * 2, (None, None, None, None)]
+    frame(spark, TURN, turns).write.parquet(f"{tmp_path}/turns")
+    formatted = format_turns(spark.read.parquet(f"{tmp_path}/turns"))
+    assert bag(formatted.faults) == bag(
+        [*[(1, 1, "user", "out_of_order")] * 2, (None, None, "", "unknown_role")]
+    )
+    assert "Exchange" not in plan_of(formatted.turns)
+    assert "text:string" not in plan_of(formatted.faults)
+
+
 def test_no_turns_give_no_conversations(spark):
     assert read_back(format_turns(frame(spark, TURN, []))).isEmpty()
