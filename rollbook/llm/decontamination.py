@@ -11,7 +11,8 @@ Every window of a document that is as long as some item is a possible copy of it
 A shingle weighs less the more items have it, so that a benchmark's stock phrases do not make a
 match. No window can pass step 3 unless the benchmark has that share of its shingles, some of them
 in an item of its size. Windows that fall short are therefore not fingerprinted, which loses
-nothing, and only the passages around known shingles ever leave the task that reads them.
+nothing. A first pass shuffles only counts of known shingles; a second cuts out the passages that
+have enough of them. Common phrases that a large benchmark happens to hold thus move no text.
 """
 
 from dataclasses import dataclass
@@ -32,6 +33,7 @@ FINGERPRINT_BITS = 63
 
 # The weight of a shingle that at most one item has. It falls by one as the items double.
 FULL_WEIGHT = 8
+_WEIGHT_MASK = 2 ** FULL_WEIGHT.bit_length() - 1
 
 # The filter of known shingles has at most this many rows of three numbers, whatever the benchmark.
 _FILTER_SLOTS = 2**20
@@ -77,7 +79,7 @@ def benchmark_matches(
     if 2 * longest * FULL_WEIGHT > _COUNTER_LIMIT:
         raise ValueError(f"Split the benchmark item of {longest} words, which is too long to sum")
 
-    places = materialize(_passages(docs, weights, longest, match))
+    places = materialize(_passages(docs, _busy_spans(docs, weights, longest, match)))
     windows = _windows(_with_running_sums(places, weights, match), match)
     verified = measured(_verified(_near_fingerprints(windows, items, match), items, match))
 
@@ -141,6 +143,11 @@ def _shingled(rows: DataFrame, match: WindowMatch, spare: int = 0) -> DataFrame:
     return rows.withColumn("position", F.explode(positions)).withColumn("shingle", shingle)
 
 
+def _marked(weight: Column) -> Column:
+    """The shingle with a weight in its lowest bits, so that a bag sorts as plain numbers."""
+    return F.col("shingle").bitwiseAND(~_WEIGHT_MASK) + weight
+
+
 def _bit_counters() -> list[str]:
     """SQL for what a weighted shingle adds to each packed sum of bit counters."""
     return [
@@ -178,12 +185,13 @@ def _weighted_items(benchmark: DataFrame, match: WindowMatch) -> tuple[DataFrame
         )
     )
     sums = [f"sum({counters} * count)" for counters in _bit_counters()]
+    entries = F.array_repeat(_marked(F.col("weight")), F.col("count").cast("int"))
     items = (
         lookup_join(counted, weights, ["shingle"], "inner")
         .groupBy("item", "item_id", "size")
         .agg(
             F.expr("sum(weight * count)").alias("item_weight"),
-            F.collect_list(F.struct("shingle", "weight", "count")).alias("bag"),
+            F.flatten(F.collect_list(entries)).alias("bag"),
             _majority_bits(sums, "sum(weight * count)").alias("item_fingerprint"),
         )
     )
@@ -208,8 +216,8 @@ def _known_shingles(docs: DataFrame, weights: DataFrame, match: WindowMatch) ->
     )
 
 
-def _passages(docs: DataFrame, weights: DataFrame, longest: int, match: WindowMatch) -> DataFrame:
-    """Stretches of the documents that between them hold every window that could pass.
+def _busy_spans(docs: DataFrame, weights: DataFrame, longest: int, match: WindowMatch) -> DataFrame:
+    """`(key, spans)`: stretches of words that between them hold every window that could pass.
 
     Documents are cut into tiles that overlap by the longest item, so each window lies within one.
     A tile with too few known shingles goes; the others are trimmed to those, and to as many unknown
@@ -217,28 +225,38 @@ def _passages(docs: DataFrame, weights: DataFrame, longest: int, match: WindowMa
     """
     stride = max(_MIN_TILE_STRIDE, longest)
     tiles = f"sequence(greatest(position - {longest - 1}, 0) div {stride}, position div {stride})"
-    tile_start = (F.col("tile") * stride).cast("int")
-    tile_words = F.slice("words", tile_start + 1, stride + longest + match.shingle_words - 2)
-    place = F.col("position") - tile_start
     busy_tiles = (
         _known_shingles(docs, weights, match)
         .withColumn("tile", F.explode(F.expr(tiles)))
-        .groupBy("key", tile_start.alias("tile_start"), tile_words.alias("words"))
+        .groupBy("key", (F.col("tile") * stride).cast("int").alias("tile_start"))
         .agg(
-            F.count("*").alias("known"),
+            F.least(F.count("*"), F.lit(longest)).alias("known"),
             F.min("shortest").alias("shortest"),
-            F.min(place).alias("first"),
-            F.max(place).alias("last"),
+            F.min("position").alias("first"),
+            F.max("position").alias("last"),
         )
         .filter(F.col("known") / F.col("shortest") >= match.min_similarity)
     )
 
     slack = F.ceil(F.col("known") * (1 / match.min_similarity - 1)).cast("int")
-    start = F.greatest(F.col("first") - slack, F.lit(0))
-    words = F.slice("words", start + 1, F.col("last") + slack + match.shingle_words - start)
+    next_tile = F.col("tile_start") + stride
+    start = F.greatest(F.col("first") - slack, "tile_start")
+    end = F.least(F.col("last") + slack, next_tile + longest - 2) + match.shingle_words
+    span = F.struct(start.alias("offset"), (end - start).alias("length"))
     return (
-        busy_tiles.filter(start < stride)
-        .select("key", (F.col("tile_start") + start).alias("offset"), words.alias("words"))
+        busy_tiles.filter(start < next_tile).groupBy("key").agg(F.collect_list(span).alias("spans"))
+    )
+
+
+def _passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each span's `key`, `offset` and `words`, with a `passage` digest that its copies share."""
+    texts = docs.select(row_key().alias("key"), "text")
+    words = F.slice("words", F.col("offset") + 1, F.col("length"))
+    return (
+        lookup_join(texts, measured(spans), ["key"], "inner")
+        .withColumn("words", _words())
+        .select("key", "words", F.inline("spans"))
+        .select("key", "offset", words.alias("words"))
         .withColumn("passage", _digest("words"))
     )
 
@@ -258,7 +276,8 @@ def _with_running_sums(places: DataFrame, weights: DataFrame, match: WindowMatch
     )
     parts = [*_bit_counters(), "weight", "known"]
     sums = F.array(*(F.coalesce(F.sum(F.expr(part)).over(before), F.lit(0)) for part in parts))
-    steps = F.sort_array(F.collect_list(F.struct("position", "shingle", "sums")))
+    step = F.struct("position", _marked(F.lit(0)).alias("shingle"), "sums")
+    steps = F.sort_array(F.collect_list(step))
     return (
         weighted.withColumn("sums", sums)
         .groupBy("passage")
@@ -290,13 +309,17 @@ def _windows(passages: DataFrame, match: WindowMatch) -> DataFrame:
 
 
 def _near_fingerprints(windows: DataFrame, items: DataFrame, match: WindowMatch) -> DataFrame:
-    """Every pair of a window and an item of its size whose fingerprints are within the radius."""
+    """Every pair of a window and an item of its size whose fingerprints are within the radius.
+
+    A pair that meets in several blocks is kept in the first, so repeats go without a shuffle.
+    """
+    block_radius = match.radius // match.blocks
     edges = [FINGERPRINT_BITS * block // match.blocks for block in range(match.blocks + 1)]
     masks = [2**end - 2**start for start, end in pairwise(edges)]
     flips = [
         [
             sum(1 << bit for bit in flipped)
-            for distance in range(match.radius // match.blocks + 1)
+            for distance in range(block_radius + 1)
             for flipped in combinations(range(start, end), distance)
         ]
         for start, end in pairwise(edges)
@@ -315,25 +338,43 @@ def _near_fingerprints(windows: DataFrame, items: DataFrame, match: WindowMatch)
         .withColumn("value", F.col("value").bitwiseXOR(F.col("flip")))
         .drop("flip")
     )
-    distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
+    differing = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
+    close_blocks = [
+        F.when(F.bit_count(differing.bitwiseAND(mask)) <= block_radius, block)
+        for block, mask in enumerate(masks)
+    ]
     return (
         lookup_join(by_block(windows, "fingerprint"), index, ["size", "block", "value"], "inner")
-        .filter(distance <= match.radius)
+        .filter(F.bit_count(differing) <= match.radius)
+        .filter(F.col("block") == F.coalesce(*close_blocks))
         .select("passage", "start", "weight", "window", "item")
-        .distinct()
     )
 
 
+def _shared_weight(window: Column, bag: Column) -> Column:
+    """The weight of the intersection of two bags of `_marked` shingles, in one sweep over both.
+
+    The window's entries have weight 0 and sort first. Each of the item's then pairs off with one.
+    """
+
+    def sweep(state: Column, entry: Column) -> Column:
+        weight = entry.bitwiseAND(_WEIGHT_MASK)
+        unpaired = F.when(state["shingle"] == entry - weight, state["unpaired"]).otherwise(0)
+        return F.struct(
+            (entry - weight).alias("shingle"),
+            (unpaired + F.when(weight == 0, 1).otherwise(-1)).alias("unpaired"),
+            (state["shared"] + F.when(unpaired > 0, weight).otherwise(0)).alias("shared"),
+        )
+
+    start = F.expr("struct(0L AS shingle, 0 AS unpaired, 0L AS shared)")
+    return F.aggregate(F.sort_array(F.concat(window, bag)), start, sweep)["shared"]
+
+
 def _verified(candidates: DataFrame, items: DataFrame, match: WindowMatch) -> DataFrame:
     """Each passage's most similar window to each item, if it is similar enough."""
     paired = lookup_join(candidates, items, ["item"], "inner")
-
-    def add_shared(total: Column, entry: Column) -> Column:
-        in_window = F.size("window") - F.size(F.array_remove("window", entry["shingle"]))
-        return total + entry["weight"] * F.least(entry["count"], in_window)
-
     shared = F.col("shared")
-    scored = paired.withColumn("shared", F.aggregate("bag", F.lit(0).cast("bigint"), add_shared))
+    scored = paired.withColumn("shared", _shared_weight(F.col("window"), F.col("bag")))
     similarity = shared / (F.col("weight") + F.col("item_weight") - shared)
     best = F.max(F.struct(similarity.alias("similarity"), (-F.col("start")).alias("earliness")))
     n_words = F.col("size") + match.shingle_words - 1

@@ -78,6 +78,16 @@ def test_matches_equal_those_among_all_windows(spark, match):
     assert bag(found.select("key.doc_id", "item_id", "similarity", "first_word")) == bag(expected)
 
 
+def test_a_shingle_counts_as_often_as_both_sides_have_it(spark):
+    refrain, verse = f"{prose(1, 6)} ", f"{prose(2, 60)} "
+    items = [refrain * 5 + verse]
+    texts = [f"{prose(3)} {refrain * n}{verse}{refrain * (n % 2)}{prose(4)}" for n in range(2, 8)]
+    expected = list(every_window(texts, items, WindowMatch()))
+    found = benchmark_matches(texts_frame(spark, texts), frame(spark, ITEM, enumerate(items)))
+    assert any(similarity < 1 for *_, similarity, _ in expected) and len(expected) < len(texts)
+    assert bag(found.select("key.doc_id", "item_id", "similarity", "first_word")) == bag(expected)
+
+
 def test_odd_rows_on_both_sides(spark, nothing_fits_a_broadcast):
     item, other = prose(1, 20, "cc"), prose(2, 30)
     benchmark = frame(spark, ITEM, [(5, item), (4, item), (None, other), (6, None), (7, "so few")])
@@ -102,5 +112,17 @@ def test_odd_rows_on_both_sides(spark, nothing_fits_a_broadcast):
     assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == bag(clean)
 
 
+def test_a_long_item_is_found_with_changed_words_and_shared_phrases_are_no_match(spark):
+    essay, phrases = prose(1, 3_000).split(), prose(2, 600, "cc").split()
+    items = [" ".join(essay)]
+    items += [f"{' '.join(phrases[n : n + 6])} {prose(n, 30, 'bb')}" for n in range(0, 600, 20)]
+    essay[100::500] = ["zzz"] * 6
+    docs = texts_frame(spark, [f"{prose(3, 4_000)} {' '.join(essay)}", " ".join(phrases)])
+    report = contamination_report(docs, frame(spark, ITEM, enumerate(items)))
+    assert bag(report.select("doc_id", "item_id", "first_word", "n_words")) == bag(
+        [(0, 0, 4_000, 3_000), (1, None, None, None)]
+    )
+
+
 def test_an_empty_benchmark_keeps_everything(spark):
     assert drop_contaminated(texts_frame(spark, [prose(1)]), frame(spark, ITEM, [])).count() == 1
