@@ -143,45 +143,56 @@ def _copies(plan: Column, size: Column, quality: Column, mix: Mix) -> Column:
     return F.when(size > 0, plan["epochs"] + is_sampled.cast("int")).otherwise(0)
 
 
-def _targets(rows: DataFrame, mix: Mix) -> DataFrame:
-    """One row per source with its `target`; the windows here see only these rows.
-
-    Resharing the excess ends with every unstopped source at the same size per unit of weight.
-    Sources stop in the order of their limit per weight, and that level is the highest one reached
-    by stopping the first few and sharing what is left.
-    """
-    sources = rows.groupBy("group").agg(
-        F.sum("size").alias("source_size"),
-        F.count("*").alias("documents"),
-        F.avg(_usable(F.col("quality"))).alias("mean_quality"),
-    )
+def _weighted(sources: DataFrame, mix: Mix) -> DataFrame:
+    """The sources with their `weight`. A sequence is dealt out by counting in ranges of names."""
     if isinstance(mix.weights, dict):
         named = [
-            F.when(F.col("group.source").eqNullSafe(name), weight)
+            F.when(F.col("group.source").eqNullSafe(name), float(weight))
             for name, weight in mix.weights.items()
         ]
-        own_weight = F.coalesce(*named, F.lit(0))
-    else:
-        turn = (F.row_number().over(Window.orderBy("group")) - 1) % len(mix.weights)
-        own_weight = F.lit([float(weight) for weight in mix.weights])[turn]
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    ranges = materialize(
+        sources.repartitionByRange("group").withColumns(
+            {"corpus": F.lit(0), BLOCK: F.spark_partition_id()}
+        )
+    )
+    counted = fold_in_order(ranges, ["corpus"], ["group"], place=running_total(F.lit(1)))
+    weights = F.lit([float(weight) for weight in mix.weights])
+    own_weight = weights[(F.col("place") - 1) % len(mix.weights)]
+    return counted.select(*sources.columns, own_weight.alias("weight"))
 
-    weight, limit = F.col("weight"), F.col("source_size") * float(mix.max_epochs)
-    stopping = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "group")
-    everything = stopping.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = stopping.rowsBetween(Window.unboundedPreceding, -1)
 
-    def left_of(total: Column, spent: Column) -> Column:
-        return F.sum(total).over(everything) - F.coalesce(F.sum(spent).over(earlier), F.lit(0))
+def _level(sources: DataFrame, limit: Column, budget: float) -> float:
+    """The size per unit of weight that every source below its limit has once resharing ends.
 
-    level = F.try_divide(
-        left_of(F.col("source_size") * float(mix.budget), limit), left_of(weight, weight)
-    )
-    return (
-        sources.withColumn("weight", own_weight.cast("double"))
-        .withColumn("level", F.when(weight > 0, level).otherwise(0))
-        .withColumn("target", F.least(limit, weight * F.max("level").over(everything)))
-        .withColumn("row_share", F.col("documents") / F.sum("documents").over(everything))
+    Each pass stops the sources that have reached their limit and shares what is left among the
+    others. That is Newton's method on a concave function, so a few passes settle any number.
+    """
+    level, stopped_before = 0.0, -1
+    while True:
+        is_stopped = limit <= F.col("weight") * level
+        stopped, spent, open_weight = sources.agg(
+            F.count_if(is_stopped),
+            F.sum(F.when(is_stopped, limit).otherwise(0)),
+            F.sum(F.when(~is_stopped, F.col("weight"))),
+        ).first()
+        if stopped <= stopped_before or not open_weight:
+            return level
+        level, stopped_before = max(level, (budget - spent) / open_weight), stopped
+
+
+def _targets(rows: DataFrame, mix: Mix) -> DataFrame:
+    """One row per source with its `target`. No task sees all sources, so each site may be one."""
+    totals = rows.groupBy("group").agg(
+        F.sum("size").alias("source_size"),
+        F.count("*").alias("documents"),
+        F.avg(_usable(F.col("quality"))).alias("mean_quality"),
     )
+    sources = materialize(_weighted(totals, mix))
+    size, documents = sources.agg(F.sum("source_size"), F.sum("documents")).fillna(0).first()
+    limit = F.col("source_size") * float(mix.max_epochs)
+    target = F.least(limit, F.col("weight") * _level(sources, limit, mix.budget * size))
+    return sources.withColumns({"target": target, "row_share": F.col("documents") / documents})
 
 
 def _plans(rows: DataFrame, mix: Mix) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from rollbook.llm.mixing import Mix, measure_documents, mix_counts, mix_documents
+from rollbook.session import temporary_settings
 from tests.llm.corpus import CLASHING, DOCUMENT, prose
 from tests.support.frames import bag, frame
 
@@ -56,6 +57,16 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, mix):
     assert bag(mix_counts(shuffled, mix)) == bag(counted)
 
 
+def test_thousands_of_sources_are_weighed_and_reshared_across_tasks(spark):
+    draw = random.Random(8)
+    sizes = {f"site-{draw.random()}": int(draw.paretovariate(0.7)) for _ in range(5_000)}
+    rows = [(doc_id, *source, 1.0) for doc_id, source in enumerate(sizes.items())]
+    mix = Mix((3, 1, 2), 0.05, 2)
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        targets = mix_counts(frame(spark, MEASURED, rows), mix).select("source", "target").collect()
+    assert dict(targets) == pytest.approx(reshared(sizes, mix))
+
+
 def test_the_chance_of_being_left_out_falls_exponentially_with_quality(spark):
     rows = [(doc_id, "a", 1, 1.0 + 2 * (doc_id % 2)) for doc_id in range(20_000)]
     counted = mix_counts(frame(spark, MEASURED, rows), Mix((1,), budget=0.5))
