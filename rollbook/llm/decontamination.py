@@ -35,6 +35,9 @@ FINGERPRINT_BITS = 63
 FULL_WEIGHT = 8
 _WEIGHT_MASK = 2 ** FULL_WEIGHT.bit_length() - 1
 
+# A passage is up to two parts long, and its weight must fit a counter.
+MAX_PART_SHINGLES = _COUNTER_LIMIT // (2 * FULL_WEIGHT)
+
 # The filter of known shingles has at most this many rows of three numbers, whatever the benchmark.
 _FILTER_SLOTS = 2**20
 _MIN_TILE_STRIDE = 64
@@ -51,18 +54,23 @@ class WindowMatch:
         radius: The most bits in which their fingerprints differ. At a similarity of 0.8 they
             differ in about 10, and for an exact copy in none.
         blocks: Into how many blocks a fingerprint is cut. It changes the cost, not the result.
+        part_shingles: An item with more shingles, such as a whole book, is cut into equal parts
+            that between them hold all its shingles. A copy of any part is a match for the item.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 14
     blocks: int = 5
+    part_shingles: int = 4_096
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
             raise ValueError("A shingle needs a word, and the similarity must be above 0, up to 1")
         if not 0 <= self.radius < 4 * self.blocks <= FINGERPRINT_BITS:
             raise ValueError("Use at most 15 blocks, and more than a quarter of the radius")
+        if not 1 <= self.part_shingles <= MAX_PART_SHINGLES:
+            raise ValueError(f"A part must have from 1 to {MAX_PART_SHINGLES} shingles")
 
 
 def benchmark_matches(
@@ -72,13 +80,11 @@ def benchmark_matches(
 
     The columns are the document's `key`, `item_id`, `similarity`, `first_word` (from 0; the
     earliest of equally good windows) and `n_words`. Items with the same words count once, under
-    their least id. Null texts, on either side, match nothing.
+    their least id. An item that is cut into parts counts once too, by its best part. Null texts,
+    on either side, match nothing.
     """
     items, weights = _weighted_items(benchmark, match)
     longest = items.agg(F.max("size")).first()[0] or 1
-    if 2 * longest * FULL_WEIGHT > _COUNTER_LIMIT:
-        raise ValueError(f"Split the benchmark item of {longest} words, which is too long to sum")
-
     places = materialize(_passages(docs, _busy_spans(docs, weights, longest, match)))
     windows = _windows(_with_running_sums(places, weights, match), match)
     verified = measured(_verified(_near_fingerprints(windows, items, match), items, match))
@@ -87,8 +93,8 @@ def benchmark_matches(
     best = F.struct("similarity", first_word.alias("first_word"), "n_words")
     return (
         lookup_join(places.drop("words"), verified, ["passage"], "inner")
-        .groupBy("key", "item", "item_id")
-        .agg(F.max_by(best, F.struct("similarity", -first_word)).alias("best"))
+        .groupBy("key", "item.digest", "item_id")
+        .agg(F.max_by(best, F.struct("similarity", -first_word, "n_words")).alias("best"))
         .select("key", "item_id", "best.*")
     )
 
@@ -166,23 +172,40 @@ def _majority_bits(sums: list[str], weight: str) -> Column:
     return F.expr(" | ".join(bits))
 
 
+def _item_parts(benchmark: DataFrame, match: WindowMatch) -> DataFrame:
+    """`(item, item_id, words)` for each part of each distinct item; `item` is `(digest, part)`."""
+    overlap = match.shingle_words - 1
+    start, end = (F.expr(f"int({part} * shingles div parts)") for part in ("part", "(part + 1)"))
+    return (
+        benchmark.groupBy(_words().alias("words"))
+        .agg(F.min("item_id").alias("item_id"))
+        .withColumns({"digest": _digest("words"), "shingles": F.size("words") - overlap})
+        .filter(F.col("shingles") > 0)
+        .withColumn("parts", F.ceil(F.col("shingles") / match.part_shingles))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select(
+            F.struct("digest", "part").alias("item"),
+            "item_id",
+            F.slice("words", start + 1, end - start + overlap).alias("words"),
+        )
+    )
+
+
 def _weighted_items(benchmark: DataFrame, match: WindowMatch) -> tuple[DataFrame, DataFrame]:
     """The distinct items with their bags and fingerprints, and the benchmark's shingles.
 
-    A shingle has its `weight` and the sizes of the `shortest` and the `longest` item that has it.
+    A shingle has its `weight` and the distinct `sizes` of the items that have it, which are at most
+    `part_shingles` numbers however many those items are.
     """
-    texts = benchmark.groupBy(_words().alias("words")).agg(F.min("item_id").alias("item_id"))
     size = F.size("words") - match.shingle_words + 1
     counted = materialize(
-        _shingled(texts.withColumn("item", _digest("words")), match)
+        _shingled(_item_parts(benchmark, match), match)
         .groupBy("item", "item_id", size.alias("size"), "shingle")
         .count()
     )
     weight = F.greatest(FULL_WEIGHT - F.length(F.bin(F.count("*"))) + 1, F.lit(1)).cast("bigint")
     weights = measured(
-        counted.groupBy("shingle").agg(
-            weight.alias("weight"), F.min("size").alias("shortest"), F.max("size").alias("longest")
-        )
+        counted.groupBy("shingle").agg(weight.alias("weight"), F.collect_set("size").alias("sizes"))
     )
     sums = [f"sum({counters} * count)" for counters in _bit_counters()]
     entries = F.array_repeat(_marked(F.col("weight")), F.col("count").cast("int"))
@@ -206,7 +229,7 @@ def _known_shingles(docs: DataFrame, weights: DataFrame, match: WindowMatch) ->
     slot = F.pmod(F.shiftright("shingle", 18), F.lit(_FILTER_SLOTS)).alias("slot")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shingle >> {low} & 63))" for low in (0, 6, 12)))
     known = weights.groupBy(slot).agg(
-        F.bit_or(bits).alias("known_bits"), F.min("shortest").alias("shortest")
+        F.bit_or(bits).alias("known_bits"), F.min(F.array_min("sizes")).alias("shortest")
     )
     return (
         _shingled(docs.select(row_key().alias("key"), _words().alias("words")), match)
@@ -278,10 +301,11 @@ def _with_running_sums(places: DataFrame, weights: DataFrame, match: WindowMatch
     sums = F.array(*(F.coalesce(F.sum(F.expr(part)).over(before), F.lit(0)) for part in parts))
     step = F.struct("position", _marked(F.lit(0)).alias("shingle"), "sums")
     steps = F.sort_array(F.collect_list(step))
+    sizes = F.array_distinct(F.flatten(F.collect_set("sizes")))
     return (
         weighted.withColumn("sums", sums)
         .groupBy("passage")
-        .agg(steps.alias("steps"), F.sequence(F.min("shortest"), F.max("longest")).alias("sizes"))
+        .agg(steps.alias("steps"), sizes.alias("sizes"))
         .select("passage", F.col("steps.shingle").alias("shingles"), "steps.sums", "sizes")
     )
 

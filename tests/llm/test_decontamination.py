@@ -124,5 +124,26 @@ def test_a_long_item_is_found_with_changed_words_and_shared_phrases_are_no_match
     )
 
 
+def test_any_part_of_a_book_is_a_match_and_the_book_counts_once(spark):
+    book = prose(1, 70_004).split()
+    copied = [book[:204], book[-204:], book[30_100:30_900], book[5_000:5_100]]
+    docs = texts_frame(spark, [f"{prose(2, 50)} {' '.join(words)}" for words in copied])
+    benchmark = frame(spark, ITEM, [(9, " ".join(book))])
+    report = contamination_report(docs, benchmark, WindowMatch(part_shingles=200))
+    assert bag(report.select("doc_id", "n_items", "item_id", "first_word", "n_words")) == bag(
+        [(0, 1, 9, 50, 204), (1, 1, 9, 50, 204), (2, 1, 9, 150, 204), (3, 0, None, None, None)]
+    )
+
+
+def test_a_short_item_inside_a_long_one_is_found_with_it(spark):
+    essay = prose(1, 2_000).split()
+    items = [" ".join(essay), " ".join(essay[700:720])]
+    docs = texts_frame(spark, [f"{prose(2, 50)} {items[0]}"])
+    found = benchmark_matches(docs, frame(spark, ITEM, enumerate(items)))
+    assert bag(found.select("item_id", "similarity", "first_word", "n_words")) == bag(
+        [(0, 1.0, 50, 2_000), (1, 1.0, 750, 20)]
+    )
+
+
 def test_an_empty_benchmark_keeps_everything(spark):
     assert drop_contaminated(texts_frame(spark, [prose(1)]), frame(spark, ITEM, [])).count() == 1
