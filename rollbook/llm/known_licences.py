@@ -1,4 +1,4 @@
-"""A starter catalogue for the licence scan: short licences in full, and the usual notices."""
+"""A starter catalogue: short licences in full, long ones by digest, and the usual notices."""
 
 from collections.abc import Iterator
 from itertools import product
@@ -79,6 +79,20 @@ https://mozilla.org/MPL/2.0/."""
 
 RIGHTS_RESERVED = "All rights reserved."
 
+# The `digest` that `scan_licences` gives the published texts of long licences. Apache's is listed
+# with and without its appendix. They must be computed anew if the canonical form changes.
+LONG_LICENCE_DIGESTS = (
+    ("Apache-2.0", "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8"),
+    ("Apache-2.0", "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a"),
+    ("CC0-1.0", "982e930b05041091f8768f9064644a6f44c73c335d341fef43dacb909b81004a"),
+    ("GFDL-1.3-only", "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"),
+    ("GPL-2.0-only", "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae"),
+    ("GPL-3.0-only", "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e"),
+    ("LGPL-2.1-only", "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce"),
+    ("LGPL-3.0-only", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-2.0", "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723"),
+)
+
 # By SPDX identifier: the names under which notices and titles refer to a licence.
 PERMISSIVE_NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"),
@@ -111,9 +125,12 @@ NOTICE_OPENINGS = (
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The catalogue as `(licence, permissive, text)`; stack your own rows on it."""
-    rows = [(licence, licence in PERMISSIVE_NAMES, text) for licence, text in _wordings()]
-    return literal_table(spark, rows, "licence string, permissive boolean, text string")
+    """The catalogue as `(licence, permissive, text, text_digest)`; stack your own rows on it."""
+    entries = [(licence, text, None) for licence, text in _wordings()]
+    entries += [(licence, None, digest) for licence, digest in LONG_LICENCE_DIGESTS]
+    rows = [(licence, licence in PERMISSIVE_NAMES, *wording) for licence, *wording in entries]
+    columns = "licence string, permissive boolean, text string, text_digest string"
+    return literal_table(spark, rows, columns)
 
 
 def _wordings() -> Iterator[tuple[str, str]]:

@@ -49,10 +49,15 @@ def canonical_lines(text: Column) -> Column:
 
 
 def licence_digests(known: DataFrame) -> DataFrame:
-    """`(digest, licence, permissive)` for each wording among `(licence, permissive, text)`."""
-    wordings = known.select(canonical_lines(whole_text()).alias("lines"), "licence", "permissive")
+    """`(digest, licence, permissive)` for each wording among `(licence, permissive, text)`.
+
+    A row without a text may give that text's digest in a further column, `text_digest`.
+    """
+    given = F.col("text_digest").cast("string") if "text_digest" in known.columns else F.lit(None)
+    digest = F.coalesce(_digest(F.col("lines")), given)
     return (
-        wordings.select(_digest(F.col("lines")).alias("digest"), "licence", "permissive")
+        known.withColumn("lines", canonical_lines(whole_text()))
+        .select(digest.alias("digest"), "licence", "permissive")
         .dropna(subset=["digest", "licence"])
         .distinct()
     )

@@ -1,6 +1,9 @@
 """Licences match whatever their layout, and only with their own wording. Holders are made up."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from rollbook.llm.known_licences import APACHE_HEADER, BSD, BSD_THIRD_CLAUSE, MIT, known_licences
 from rollbook.llm.licences import licence_digests, scan_licences
@@ -8,6 +11,7 @@ from tests.llm.corpus import by_id, prose, runs_no_python, texts_frame
 from tests.support.frames import bag, frame, plan_of
 
 NONE = ([], None, None)
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 
 
 def test_layout_is_ignored_and_wording_is_not(spark):
@@ -41,6 +45,30 @@ def test_layout_is_ignored_and_wording_is_not(spark):
     assert runs_no_python(plan_of(scanned))
 
 
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="needs Debian's copies of the licences")
+def test_long_licences_match_as_entire_texts(spark):
+    files = {
+        "Apache-2.0": "Apache-2.0",
+        "CC0-1.0": "CC0-1.0",
+        "GFDL-1.3": "GFDL-1.3-only",
+        "GPL-2": "GPL-2.0-only",
+        "GPL-3": "GPL-3.0-only",
+        "LGPL-2.1": "LGPL-2.1-only",
+        "LGPL-3": "LGPL-3.0-only",
+        "MPL-2.0": "MPL-2.0",
+    }
+    texts = {licence: (SYSTEM_LICENCES / name).read_text() for name, licence in files.items()}
+    cases = {text: [licence] for licence, text in texts.items()} | {
+        texts["Apache-2.0"].partition("APPENDIX")[0]: ["Apache-2.0"],
+        texts["Apache-2.0"].replace("[yyyy]", "2020 A. Nobody"): ["Apache-2.0"],
+        textwrap.indent(texts["GPL-3.0-only"].upper(), "# "): ["GPL-3.0-only"],
+        texts["GPL-3.0-only"].replace("royalty-free", "paid"): None,
+    }
+    scanned = scan_licences(texts_frame(spark, cases), known_licences(spark))
+    entire = dict(scanned.filter("scope = 'text'").select("doc_id", "licences").collect())
+    assert [entire.get(doc_id) for doc_id in range(len(cases))] == [*cases.values()]
+
+
 def test_no_wording_stands_for_two_licences(spark):
     assert set(bag(licence_digests(known_licences(spark)).select("digest")).values()) == {1}
 
