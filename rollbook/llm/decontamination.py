@@ -2,21 +2,22 @@
 
 Every window of a document that is as long as some item is a possible copy of it:
 
-1. Windows get a SimHash fingerprint, from running sums of their weighted shingles' bits.
-2. Fingerprints are cut into blocks. Two that are within the radius differ in at most
-   `radius // blocks` bits of some block, so joining on the blocks finds them all (Norouzi, Punjani
-   and Fleet, "Fast search in Hamming space with multi-index hashing", CVPR 2012).
-3. The candidates are verified by their exact weighted Jaccard similarity to the item.
+1. A window that is similar enough lacks only a small share of the item's weight, so it has one of
+   the item's rarest shingles. Joining on those pairs each passage with every item that it could
+   hold (the prefix filter of Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity
+   joins in data cleaning", ICDE 2006).
+2. Running sums over each pair give an upper bound on the similarity of each of its windows.
+3. The windows whose bound is high enough are verified by their exact weighted Jaccard similarity.
+
+No step is approximate: the result is that of comparing every window with every item.
 
 A shingle weighs less the more items have it, so that a benchmark's stock phrases do not make a
-match. No window can pass step 3 unless the benchmark has that share of its shingles, some of them
-in an item of its size. Windows that fall short are therefore not fingerprinted, which loses
-nothing. A first pass shuffles only counts of known shingles; a second cuts out the passages that
-have enough of them. Common phrases that a large benchmark happens to hold thus move no text.
+match. No window can pass step 3 unless the benchmark has that share of its shingles. A first pass
+therefore shuffles only counts of known shingles; a second cuts out the passages that have enough
+of them. Common phrases that a large benchmark happens to hold thus move no text.
 """
 
 from dataclasses import dataclass
-from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,19 +26,10 @@ from rollbook.llm.documents import listed_rows, row_key, whole_text
 from rollbook.operators.skew import lookup_join, measured
 from rollbook.workspace import materialize
 
-# Three bit counters of 21 bits share one 64-bit sum, so 21 sums give a 63-bit fingerprint.
-_COUNTER_BITS = 21
-_COUNTER_ONES = sum(1 << shift for shift in range(0, 63, _COUNTER_BITS))
-_COUNTER_LIMIT = 2 ** (_COUNTER_BITS - 1) - 1
-FINGERPRINT_BITS = 63
-
 # The weight of a shingle that at most one item has. It falls by one as the items double.
 FULL_WEIGHT = 8
 _WEIGHT_MASK = 2 ** FULL_WEIGHT.bit_length() - 1
 
-# A passage is up to two parts long, and its weight must fit a counter.
-MAX_PART_SHINGLES = _COUNTER_LIMIT // (2 * FULL_WEIGHT)
-
 # The filter of known shingles has at most this many rows of three numbers, whatever the benchmark.
 _FILTER_SLOTS = 2**20
 _MIN_TILE_STRIDE = 64
@@ -51,26 +43,19 @@ class WindowMatch:
         shingle_words: Words are runs of letters and digits, in lower case. An item with fewer
             words than this has no shingle; it is too short to tell from chance and matches nothing.
         min_similarity: The least weighted Jaccard similarity of the two bags of shingles.
-        radius: The most bits in which their fingerprints differ. At a similarity of 0.8 they
-            differ in about 10, and for an exact copy in none.
-        blocks: Into how many blocks a fingerprint is cut. It changes the cost, not the result.
         part_shingles: An item with more shingles, such as a whole book, is cut into equal parts
             that between them hold all its shingles. A copy of any part is a match for the item.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 14
-    blocks: int = 5
     part_shingles: int = 4_096
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
             raise ValueError("A shingle needs a word, and the similarity must be above 0, up to 1")
-        if not 0 <= self.radius < 4 * self.blocks <= FINGERPRINT_BITS:
-            raise ValueError("Use at most 15 blocks, and more than a quarter of the radius")
-        if not 1 <= self.part_shingles <= MAX_PART_SHINGLES:
-            raise ValueError(f"A part must have from 1 to {MAX_PART_SHINGLES} shingles")
+        if self.part_shingles < 1:
+            raise ValueError("A part needs a shingle")
 
 
 def benchmark_matches(
@@ -83,11 +68,12 @@ def benchmark_matches(
     their least id. An item that is cut into parts counts once too, by its best part. Null texts,
     on either side, match nothing.
     """
-    items, weights = _weighted_items(benchmark, match)
+    items, holdings, weights = _weighted_items(benchmark, match)
     longest = items.agg(F.max("size")).first()[0] or 1
     places = materialize(_passages(docs, _busy_spans(docs, weights, longest, match)))
-    windows = _windows(_with_running_sums(places, weights, match), match)
-    verified = measured(_verified(_near_fingerprints(windows, items, match), items, match))
+    pairs = _possible_pairs(places, _rarest_shingles(holdings, match), match)
+    windows = _windows(_with_running_sums(pairs, holdings, weights, match), match)
+    verified = measured(_verified(windows, items, match))
 
     first_word = F.col("offset") + F.col("start")
     best = F.struct("similarity", first_word.alias("first_word"), "n_words")
@@ -154,24 +140,6 @@ def _marked(weight: Column) -> Column:
     return F.col("shingle").bitwiseAND(~_WEIGHT_MASK) + weight
 
 
-def _bit_counters() -> list[str]:
-    """SQL for what a weighted shingle adds to each packed sum of bit counters."""
-    return [
-        f"(shiftrightunsigned(shingle, {shift}) & {_COUNTER_ONES}) * weight"
-        for shift in range(_COUNTER_BITS)
-    ]
-
-
-def _majority_bits(sums: list[str], weight: str) -> Column:
-    """The fingerprint: a bias carries into a counter's top bit just if it is over half `weight`."""
-    bias = f"({_COUNTER_LIMIT} - shiftright({weight}, 1)) * {_COUNTER_ONES}"
-    bits = [
-        f"shiftleft(shiftright({total} + {bias}, {_COUNTER_BITS - 1}) & {_COUNTER_ONES}, {shift})"
-        for shift, total in enumerate(sums)
-    ]
-    return F.expr(" | ".join(bits))
-
-
 def _item_parts(benchmark: DataFrame, match: WindowMatch) -> DataFrame:
     """`(item, item_id, words)` for each part of each distinct item; `item` is `(digest, part)`."""
     overlap = match.shingle_words - 1
@@ -191,11 +159,12 @@ def _item_parts(benchmark: DataFrame, match: WindowMatch) -> DataFrame:
     )
 
 
-def _weighted_items(benchmark: DataFrame, match: WindowMatch) -> tuple[DataFrame, DataFrame]:
-    """The distinct items with their bags and fingerprints, and the benchmark's shingles.
+def _weighted_items(
+    benchmark: DataFrame, match: WindowMatch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct items with their bags, each item's distinct shingles, and the benchmark's.
 
-    A shingle has its `weight` and the distinct `sizes` of the items that have it, which are at most
-    `part_shingles` numbers however many those items are.
+    A shingle has its `weight`, the number of its `holders` and the size of the `shortest` of them.
     """
     size = F.size("words") - match.shingle_words + 1
     counted = materialize(
@@ -205,20 +174,28 @@ def _weighted_items(benchmark: DataFrame, match: WindowMatch) -> tuple[DataFrame
     )
     weight = F.greatest(FULL_WEIGHT - F.length(F.bin(F.count("*"))) + 1, F.lit(1)).cast("bigint")
     weights = measured(
-        counted.groupBy("shingle").agg(weight.alias("weight"), F.collect_set("size").alias("sizes"))
+        counted.groupBy("shingle").agg(
+            weight.alias("weight"), F.count("*").alias("holders"), F.min("size").alias("shortest")
+        )
     )
-    sums = [f"sum({counters} * count)" for counters in _bit_counters()]
+    holdings = lookup_join(counted, weights, ["shingle"], "inner")
     entries = F.array_repeat(_marked(F.col("weight")), F.col("count").cast("int"))
-    items = (
-        lookup_join(counted, weights, ["shingle"], "inner")
-        .groupBy("item", "item_id", "size")
-        .agg(
-            F.expr("sum(weight * count)").alias("item_weight"),
-            F.flatten(F.collect_list(entries)).alias("bag"),
-            _majority_bits(sums, "sum(weight * count)").alias("item_fingerprint"),
-        )
+    items = holdings.groupBy("item", "item_id", "size").agg(
+        F.flatten(F.collect_list(entries)).alias("bag")
+    )
+    return measured(items), holdings, weights
+
+
+def _rarest_shingles(holdings: DataFrame, match: WindowMatch) -> DataFrame:
+    """Each item's rarest shingles: so many that the others weigh too little to make a match."""
+    weight, item = F.sum(F.col("weight") * F.col("count")), Window.partitionBy("item")
+    commonest_first = item.orderBy(F.desc("holders"), "shingle")
+    totals = {"item_weight": weight.over(item), "so_far": weight.over(commonest_first)}
+    return measured(
+        holdings.withColumns(totals)
+        .filter(F.col("so_far") / F.col("item_weight") >= match.min_similarity)
+        .select("shingle", "item", "size", "item_weight")
     )
-    return measured(items), weights
 
 
 def _known_shingles(docs: DataFrame, weights: DataFrame, match: WindowMatch) -> DataFrame:
@@ -229,7 +206,7 @@ def _known_shingles(docs: DataFrame, weights: DataFrame, match: WindowMatch) ->
     slot = F.pmod(F.shiftright("shingle", 18), F.lit(_FILTER_SLOTS)).alias("slot")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shingle >> {low} & 63))" for low in (0, 6, 12)))
     known = weights.groupBy(slot).agg(
-        F.bit_or(bits).alias("known_bits"), F.min(F.array_min("sizes")).alias("shortest")
+        F.bit_or(bits).alias("known_bits"), F.min("shortest").alias("shortest")
     )
     return (
         _shingled(docs.select(row_key().alias("key"), _words().alias("words")), match)
@@ -284,94 +261,75 @@ def _passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
-def _with_running_sums(places: DataFrame, weights: DataFrame, match: WindowMatch) -> DataFrame:
-    """Each distinct passage's `shingles`, the `sums` before and after each, and window `sizes`."""
-    passages = places.groupBy("passage").agg(F.first("words").alias("words"))
-    shingles = _shingled(passages, match, spare=1).drop("words")
-    weighted = lookup_join(shingles, weights, ["shingle"]).withColumns(
-        {
-            "known": F.col("weight").isNotNull().cast("int"),
-            "weight": F.coalesce("weight", F.lit(FULL_WEIGHT)),
-        }
-    )
-    before = (
-        Window.partitionBy("passage").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    parts = [*_bit_counters(), "weight", "known"]
-    sums = F.array(*(F.coalesce(F.sum(F.expr(part)).over(before), F.lit(0)) for part in parts))
-    step = F.struct("position", _marked(F.lit(0)).alias("shingle"), "sums")
-    steps = F.sort_array(F.collect_list(step))
-    sizes = F.array_distinct(F.flatten(F.collect_set("sizes")))
-    return (
-        weighted.withColumn("sums", sums)
-        .groupBy("passage")
-        .agg(steps.alias("steps"), sizes.alias("sizes"))
-        .select("passage", F.col("steps.shingle").alias("shingles"), "steps.sums", "sizes")
-    )
+def _possible_pairs(places: DataFrame, rarest: DataFrame, match: WindowMatch) -> DataFrame:
+    """Each distinct passage with each item of whose rarest shingles it has one.
 
-
-def _windows(passages: DataFrame, match: WindowMatch) -> DataFrame:
-    """Each item-sized window that has enough known shingles, with its weight and fingerprint."""
-    *counters, weight, known = (
-        f"(after[{part}] - before[{part}])" for part in range(_COUNTER_BITS + 2)
+    The pair's windows have `length` shingles. Its `words` are those of the windows that have such
+    a shingle, and `skipped` words of the passage come before them.
+    """
+    passages = places.groupBy("passage").agg(F.first("words").alias("words"))
+    length = F.col("size")
+    pairs = (
+        lookup_join(_shingled(passages, match).drop("words"), rarest, ["shingle"], "inner")
+        .groupBy("passage", "item", "item_weight", length.alias("length"))
+        .agg(F.min("position").alias("first"), F.max("position").alias("last"))
     )
+    start = F.greatest(F.col("first") - F.col("length") + 1, F.lit(0))
+    end = F.col("last") + F.col("length") + match.shingle_words - 1
     return (
-        passages.select("*", F.posexplode("sums").alias("start", "before"))
-        .withColumn("size", F.explode("sizes"))
-        .withColumn("after", F.get("sums", F.col("start") + F.col("size")))
-        .filter(F.expr(known) / F.col("size") >= match.min_similarity)
-        .withColumn("weight", F.expr(weight))
-        .select(
-            "passage",
-            "start",
-            "size",
-            "weight",
-            F.slice("shingles", F.col("start") + 1, F.col("size")).alias("window"),
-            _majority_bits(counters, "weight").alias("fingerprint"),
-        )
+        pairs.join(passages, "passage")
+        .withColumns({"skipped": start, "words": F.slice("words", start + 1, end - start)})
+        .drop("first", "last")
     )
 
 
-def _near_fingerprints(windows: DataFrame, items: DataFrame, match: WindowMatch) -> DataFrame:
-    """Every pair of a window and an item of its size whose fingerprints are within the radius.
+def _with_running_sums(
+    pairs: DataFrame, holdings: DataFrame, weights: DataFrame, match: WindowMatch
+) -> DataFrame:
+    """Each pair's `shingles`, and the `sums` before and after each.
 
-    A pair that meets in several blocks is kept in the first, so repeats go without a shuffle.
+    They are the `weight` of all shingles so far, and that of the ones `held` by the item too.
     """
-    block_radius = match.radius // match.blocks
-    edges = [FINGERPRINT_BITS * block // match.blocks for block in range(match.blocks + 1)]
-    masks = [2**end - 2**start for start, end in pairwise(edges)]
-    flips = [
-        [
-            sum(1 << bit for bit in flipped)
-            for distance in range(block_radius + 1)
-            for flipped in combinations(range(start, end), distance)
-        ]
-        for start, end in pairwise(edges)
+    held = measured(holdings.select("item", "shingle", F.col("weight").alias("held")))
+    shingles = _shingled(pairs, match, spare=1).drop("words")
+    weighted = lookup_join(lookup_join(shingles, weights, ["shingle"]), held, ["item", "shingle"])
+    pair = Window.partitionBy("passage", "item")
+    before = pair.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    sums = [
+        F.coalesce(F.sum(part).over(before), F.lit(0)).alias(part) for part in ("weight", "held")
     ]
+    step = F.struct("position", _marked(F.lit(0)).alias("shingle"), "sums")
+    return (
+        weighted.withColumn("weight", F.coalesce("weight", F.lit(FULL_WEIGHT)))
+        .withColumn("sums", F.struct(*sums))
+        .groupBy("passage", "item", "item_weight", "length", "skipped")
+        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        .withColumns({"shingles": F.col("steps.shingle"), "sums": F.col("steps.sums")})
+        .drop("steps")
+    )
 
-    def longs(values: list[int]) -> Column:
-        return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
 
-    def by_block(rows: DataFrame, fingerprint: str) -> DataFrame:
-        blocks = rows.select("*", F.posexplode(longs(masks)).alias("block", "value"))
-        return blocks.withColumn("value", F.col("value").bitwiseAND(F.col(fingerprint)))
+def _similarity(shared: Column) -> Column:
+    return shared / (F.col("weight") + F.col("item_weight") - shared)
 
-    index = (
-        by_block(items.select("item", "size", "item_fingerprint"), "item_fingerprint")
-        .withColumn("flip", F.explode(F.array(*map(longs, flips))[F.col("block")]))
-        .withColumn("value", F.col("value").bitwiseXOR(F.col("flip")))
-        .drop("flip")
-    )
-    differing = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
-    close_blocks = [
-        F.when(F.bit_count(differing.bitwiseAND(mask)) <= block_radius, block)
-        for block, mask in enumerate(masks)
-    ]
+
+def _windows(pairs: DataFrame, match: WindowMatch) -> DataFrame:
+    """Each pair's windows that would pass if the item had their shared shingles often enough."""
+    weight, held = (F.col("after")[part] - F.col("before")[part] for part in ("weight", "held"))
     return (
-        lookup_join(by_block(windows, "fingerprint"), index, ["size", "block", "value"], "inner")
-        .filter(F.bit_count(differing) <= match.radius)
-        .filter(F.col("block") == F.coalesce(*close_blocks))
-        .select("passage", "start", "weight", "window", "item")
+        pairs.select("*", F.posexplode("sums").alias("position", "before"))
+        .withColumn("after", F.get("sums", F.col("position") + F.col("length")))
+        .withColumn("weight", weight)
+        .filter(_similarity(F.least(held, "item_weight")) >= match.min_similarity)
+        .select(
+            "passage",
+            "item",
+            "item_weight",
+            "length",
+            "weight",
+            (F.col("skipped") + F.col("position")).alias("start"),
+            F.slice("shingles", F.col("position") + 1, F.col("length")).alias("window"),
+        )
     )
 
 
@@ -397,11 +355,10 @@ def _shared_weight(window: Column, bag: Column) -> Column:
 def _verified(candidates: DataFrame, items: DataFrame, match: WindowMatch) -> DataFrame:
     """Each passage's most similar window to each item, if it is similar enough."""
     paired = lookup_join(candidates, items, ["item"], "inner")
-    shared = F.col("shared")
     scored = paired.withColumn("shared", _shared_weight(F.col("window"), F.col("bag")))
-    similarity = shared / (F.col("weight") + F.col("item_weight") - shared)
+    similarity = _similarity(F.col("shared"))
     best = F.max(F.struct(similarity.alias("similarity"), (-F.col("start")).alias("earliness")))
-    n_words = F.col("size") + match.shingle_words - 1
+    n_words = F.col("length") + match.shingle_words - 1
     return (
         scored.groupBy("passage", "item", "item_id", n_words.alias("n_words"))
         .agg(best["similarity"].alias("similarity"), (-best["earliness"]).alias("start"))

@@ -1,4 +1,4 @@
-"""Benchmark matches equal those from fingerprinting every window. The items are made up."""
+"""Benchmark matches equal those from comparing every window. The items are made up."""
 
 import random
 import re
@@ -37,10 +37,6 @@ def every_window(texts, items, match):
     def weight(counts):
         return sum(n * max(9 - max(holders[s], 1).bit_length(), 1) for s, n in counts.items())
 
-    def bits(counts):
-        ones = ({s: n for s, n in counts.items() if s >> bit & 1} for bit in range(63))
-        return {bit for bit, part in enumerate(ones) if 2 * weight(part) > weight(counts)}
-
     for doc_id, text in enumerate(texts):
         shingles = shingles_of(text, match.shingle_words)
         for item_id, item in enumerate(bags):
@@ -49,14 +45,13 @@ def every_window(texts, items, match):
                 window = Counter(shingles[start : start + item.total()])
                 similarity = weight(window & item) / weight(window | item)
                 if similarity >= match.min_similarity:
-                    if len(bits(window) ^ bits(item)) <= match.radius:
-                        passing.append((-similarity, start))
+                    passing.append((-similarity, start))
             if passing:
                 yield doc_id, item_id, -min(passing)[0], min(passing)[1]
 
 
 @pytest.mark.parametrize(
-    "match", [WindowMatch(), WindowMatch(shingle_words=2, min_similarity=0.6, radius=9, blocks=4)]
+    "match", [WindowMatch(), WindowMatch(shingle_words=2, min_similarity=0.6)]
 )
 def test_matches_equal_those_among_all_windows(spark, match):
     draw = random.Random(6)
@@ -78,6 +73,28 @@ def test_matches_equal_those_among_all_windows(spark, match):
     assert bag(found.select("key.doc_id", "item_id", "similarity", "first_word")) == bag(expected)
 
 
+def test_every_copy_just_over_the_threshold_is_found(spark):
+    # The changed words are made up for the test.
+    items = [prose(seed, 50 + seed).split() for seed in range(8)]
+    texts = [
+        " ".join([*words[:place], "zzz", *words[place + 1 :]])
+        for words in items
+        for place in range(len(words))
+    ]
+    benchmark = frame(spark, ITEM, enumerate(map(" ".join, items)))
+    assert drop_contaminated(texts_frame(spark, texts), benchmark).count() == 0
+
+
+def test_a_copy_that_ends_in_one_repeated_word_is_found(spark):
+    # The overwritten endings are made up for the test.
+    items = [prose(seed, 600) for seed in range(8)]
+    texts = [" ".join(item.split()[:540] + ["0"] * 60) for item in items]
+    found = benchmark_matches(texts_frame(spark, texts), frame(spark, ITEM, enumerate(items)))
+    assert bag(found.select("key.doc_id", "item_id", "similarity")) == bag(
+        [(n, n, 536 / 656) for n in range(8)]
+    )
+
+
 def test_a_shingle_counts_as_often_as_both_sides_have_it(spark):
     refrain, verse = f"{prose(1, 6)} ", f"{prose(2, 60)} "
     items = [refrain * 5 + verse]
