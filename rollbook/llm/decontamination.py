@@ -1,6 +1,7 @@
 """Find benchmark items inside documents, in Spark's own functions alone.
 
-Every window of a document that is as long as some item is a possible copy of it:
+Every window of a document that is as long as some item is a possible copy of it, and so is the
+whole of a document that is shorter than the item:
 
 1. A window that is similar enough lacks only a small share of the item's weight, so it has one of
    the item's rarest shingles. Joining on those pairs each passage with every item that it could
@@ -202,6 +203,7 @@ def _known_shingles(docs: DataFrame, weights: DataFrame, match: WindowMatch) ->
     """The documents' shingles that pass a Bloom filter of the benchmark's.
 
     Its false alarms, and a `shortest` that other shingles have lowered, only add work later.
+    No window that has the shingle and could pass is shorter than `shortest`.
     """
     slot = F.pmod(F.shiftright("shingle", 18), F.lit(_FILTER_SLOTS)).alias("slot")
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shingle >> {low} & 63))" for low in (0, 6, 12)))
@@ -210,9 +212,10 @@ def _known_shingles(docs: DataFrame, weights: DataFrame, match: WindowMatch) ->
     )
     return (
         _shingled(docs.select(row_key().alias("key"), _words().alias("words")), match)
-        .withColumn("slot", slot)
+        .withColumns({"slot": slot, "n_shingles": F.size("words") - match.shingle_words + 1})
         .join(F.broadcast(known), "slot")
         .filter(F.col("known_bits").bitwiseAND(bits) == bits)
+        .withColumn("shortest", F.least("shortest", "n_shingles"))
     )
 
 
@@ -249,15 +252,20 @@ def _busy_spans(docs: DataFrame, weights: DataFrame, longest: int, match: Window
 
 
 def _passages(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each span's `key`, `offset` and `words`, with a `passage` digest that its copies share."""
+    """Each span's `key`, `offset` and `words`, with a `passage` that its copies share.
+
+    That is the words' `digest`, and their number as `whole_words` if they are an entire document.
+    """
     texts = docs.select(row_key().alias("key"), "text")
     words = F.slice("words", F.col("offset") + 1, F.col("length"))
+    whole_words = F.when(F.size("words") == F.col("n_words"), F.col("n_words"))
+    passage = F.struct(_digest("words").alias("digest"), whole_words.alias("whole_words"))
     return (
         lookup_join(texts, measured(spans), ["key"], "inner")
         .withColumn("words", _words())
         .select("key", "words", F.inline("spans"))
-        .select("key", "offset", words.alias("words"))
-        .withColumn("passage", _digest("words"))
+        .select("key", "offset", F.size("words").alias("n_words"), words.alias("words"))
+        .select("key", "offset", "words", passage.alias("passage"))
     )
 
 
@@ -268,7 +276,7 @@ def _possible_pairs(places: DataFrame, rarest: DataFrame, match: WindowMatch) ->
     a shingle, and `skipped` words of the passage come before them.
     """
     passages = places.groupBy("passage").agg(F.first("words").alias("words"))
-    length = F.col("size")
+    length = F.least("size", F.col("passage.whole_words") - match.shingle_words + 1)
     pairs = (
         lookup_join(_shingled(passages, match).drop("words"), rarest, ["shingle"], "inner")
         .groupBy("passage", "item", "item_weight", length.alias("length"))

@@ -41,7 +41,7 @@ def every_window(texts, items, match):
         shingles = shingles_of(text, match.shingle_words)
         for item_id, item in enumerate(bags):
             passing = []
-            for start in range(len(shingles) - item.total() + 1):
+            for start in range(max(len(shingles) - item.total(), 0) + 1):
                 window = Counter(shingles[start : start + item.total()])
                 similarity = weight(window & item) / weight(window | item)
                 if similarity >= match.min_similarity:
@@ -95,6 +95,23 @@ def test_a_copy_that_ends_in_one_repeated_word_is_found(spark):
     )
 
 
+def test_a_document_shorter_than_an_item_is_compared_whole(spark):
+    # The shortened copies are made up for the test.
+    question, essay, stock = prose(1, 59).split(), prose(2, 3_000).split(), prose(3, 20, "bb")
+    items = [" ".join(question), " ".join(essay)]
+    items += [f"{stock} {prose(seed, 40, 'cc')}" for seed in range(10, 74)]
+    copies = [question[:-1], essay[1:], question[:48], question[:47], ["zzz", *question[3:]]]
+    # A third of this item is missing, but only the stock phrase, which weighs little.
+    texts = [*map(" ".join, copies), items[2].removeprefix(stock)]
+
+    expected = list(every_window(texts, items, WindowMatch()))
+    assert [row[:2] for row in expected] == [(0, 0), (1, 1), (2, 0), (4, 0), (5, 2)]
+    found = benchmark_matches(texts_frame(spark, texts), frame(spark, ITEM, enumerate(items)))
+    assert bag(found.select("key.doc_id", "item_id", "similarity", "first_word", "n_words")) == bag(
+        [(*row, len(texts[row[0]].split())) for row in expected]
+    )
+
+
 def test_a_shingle_counts_as_often_as_both_sides_have_it(spark):
     refrain, verse = f"{prose(1, 6)} ", f"{prose(2, 60)} "
     items = [refrain * 5 + verse]
