@@ -4,6 +4,10 @@ Prose compresses to a narrow range of ratios. Repeated text falls below it; enco
 data stays above it. Longer texts compress better, so the band depends on the length. Each text is
 measured whole, which finds repeats far apart, and in fixed chunks, which finds a repetitive part
 and a random part that would hide each other in the average.
+
+Random text from a small alphabet, such as letters or hex digits, compresses almost as well as dense
+prose. It differs in that its byte frequencies explain all of the gain, whereas prose of some length
+also gains from the words that it repeats.
 """
 
 from bisect import bisect_right
@@ -31,6 +35,10 @@ PROSE_BANDS = (
     (262_144, 0.12, 0.58),
 )
 
+# From each length in bytes upwards: the greatest ratio of a text that compresses no better than its
+# byte frequencies allow. Short prose does not either, so there the limit cannot be lowered.
+PATTERNLESS_LIMITS = ((0, 1.00), (2_048, 0.57), (4_096, 0.40))
+
 SYMBOLS = b"#*$%&|<>"
 
 _LEVEL = 3
@@ -50,6 +58,8 @@ class QualityRules:
         min_words: Fewer words fail the base rules.
         max_repeat_percent: So do more of the words lying in three-word windows that recur.
         bands: `(from_bytes, least_ratio, greatest_ratio)` by rising length, starting at 0.
+        patternless_limits: `(from_bytes, greatest_ratio)` likewise, for a whole text whose ratio
+            is also above the entropy of its bytes.
         chunk_bytes: The size of a chunk. The last one reaches back to have that size too.
         max_odd_chunk_share: How many of the chunks may lie outside the band for their size.
     """
@@ -57,6 +67,7 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
+    patternless_limits: tuple[tuple[int, float], ...] = PATTERNLESS_LIMITS
     chunk_bytes: int = 1_024
     max_odd_chunk_share: float = 0.3
 
@@ -100,12 +111,14 @@ def _judge(text: bytes, rules: QualityRules) -> dict:
     odd_chunks = sum(not least <= ratio_of(text[end - size : end]) <= greatest for end in ends)
     ratio = ratio_of(text)
     least, greatest = band(len(text))
+    limit = next(limit for start, limit in reversed(rules.patternless_limits) if start <= len(text))
+    is_random = ratio > limit and ratio > _byte_entropy(text)
 
     failures = {
         "too_short": len(words) < rules.min_words,
         "repeated_words": 100 * repeat_words > rules.max_repeat_percent * len(words),
         "repetitive": ratio < least,
-        "incompressible": ratio > greatest,
+        "incompressible": ratio > greatest or is_random,
         "odd_chunks": odd_chunks > rules.max_odd_chunk_share * len(ends),
     }
     reason = next((name for name, failed in failures.items() if failed), None)
@@ -124,6 +137,13 @@ def _judge(text: bytes, rules: QualityRules) -> dict:
     }
 
 
+def _byte_entropy(text: bytes) -> float:
+    """The best ratio that coding each byte by its frequency alone can reach."""
+    counts = np.bincount(np.frombuffer(text, np.uint8))
+    shares = counts[counts > 0] / len(text)
+    return float(-(shares * np.log2(shares)).sum() / 8)
+
+
 def _words_in_recurring_windows(words: list[bytes]) -> int:
     windows = list(zip(words, words[1:], words[2:], strict=False))
     counts = Counter(windows)

@@ -3,6 +3,7 @@
 import base64
 import random
 import re
+from string import ascii_lowercase
 
 from rollbook.llm.compression import keep_good_quality, quality_verdicts
 from rollbook.llm.queries import quality_rules
@@ -70,6 +71,20 @@ def test_the_bands_reject_what_the_counts_miss(spark):
     assert "Exchange" not in plan_of(quality_verdicts(docs))
 
 
+def test_random_letters_and_hex_dumps_are_rejected_and_prose_of_their_size_is_not(spark):
+    # The random words and dumps are made up for the test.
+    draw = random.Random(4)
+    words = ("".join(draw.choices(ascii_lowercase, k=draw.randint(2, 9))) for _ in range(50_000))
+    letters = " ".join(words)
+    dumps = [draw.randbytes(150_000).hex(" ", group) for group in (1, 4, 16)]
+    sizes = [2_048, 4_096, 23_000, 300_000]
+    junk = [letters[:size] for size in sizes]
+    junk += [dump[:size] for dump in dumps for size in sizes[1:]]
+    good = [prose(7, 50_000, lang)[:size] for lang in ("aa", "bb") for size in sizes]
+    verdicts = quality_verdicts(texts_frame(spark, junk + good)).sort("doc_id").collect()
+    assert [row.reason for row in verdicts] == ["incompressible"] * len(junk) + [None] * len(good)
+
+
 def test_no_good_document_of_enough_words_is_rejected(spark, medium_dir):
     good = spark.read.parquet(f"{medium_dir}/labels.parquet").filter("quality = 1")
     judged = quality_rules(spark, medium_dir).join(good, "doc_id").filter("n_words >= 50")
