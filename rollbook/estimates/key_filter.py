@@ -12,18 +12,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import lookup_join
+from rollbook.workspace import materialize
 
 # About two bytes per key, at which some 0.1% of absent keys pass.
 KEYS_PER_BLOCK = 32
 
+# A filter of so many blocks still fits a broadcast.
+BROADCAST_BLOCKS = 2**19
+
 _WORDS = [f"word_{number}" for number in range(8)]
 
 
-def build_key_filter(rows: DataFrame, key: str) -> DataFrame:
-    """The filter for the non-null values of a whole-number column."""
+def build_key_filter(rows: DataFrame, key: str, max_blocks: int | None = None) -> DataFrame:
+    """The filter for the non-null values of a whole-number column.
+
+    A filter that is held to `max_blocks` still has every key, but lets more absent ones pass.
+    """
     keys = rows.select(key).dropna()
     key_count = keys.agg(F.approx_count_distinct(key)).first()[0]
-    block_count = F.lit(max(math.ceil(key_count / KEYS_PER_BLOCK), 1)).cast("bigint")
+    blocks = max(math.ceil(key_count / KEYS_PER_BLOCK), 1)
+    block_count = F.lit(min(blocks, max_blocks or blocks)).cast("bigint")
     return (
         keys.groupBy(_block(key, block_count).alias("filter_block"))
         .agg(*[F.bit_or(bit).alias(word) for word, bit in _bits(key).items()])
@@ -45,6 +53,16 @@ def rows_that_may_match(rows: DataFrame, key: str, key_filter: DataFrame) -> Dat
     return passing.select(*rows.columns)
 
 
+def thinned(rows: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
+    """All rows whose key, of any type, is also one of `wanted`, and some whose key is not.
+
+    The filter is broadcast however many keys are wanted, so `rows` are never shuffled.
+    """
+    digest = F.xxhash64(key).alias("_digest")
+    key_filter = materialize(build_key_filter(wanted.select(digest), "_digest", BROADCAST_BLOCKS))
+    return rows_that_may_match(rows.select("*", digest), "_digest", key_filter).drop("_digest")
+
+
 def _block(key: str, block_count: Column) -> Column:
     return F.pmod(F.xxhash64(F.col(key).cast("bigint"), F.lit("block")), block_count)
 

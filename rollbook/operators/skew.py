@@ -168,8 +168,7 @@ class Lookup:
     @classmethod
     def plan(cls, rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Lookup:
         """Measure the table, which should therefore be stored or `measured`."""
-        is_small = size_of(table).bytes <= MAX_BROADCAST_BYTES
-        return cls(keys, None if is_small else Salting(hot_keys(rows, keys)))
+        return cls(keys, None if fits_broadcast(table) else Salting(hot_keys(rows, keys)))
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
         """Join to the table that was measured, or to one that is no larger."""
@@ -198,6 +197,11 @@ def size_of(rows: DataFrame) -> Size:
     return _KNOWN_SIZES.get(rows) or Size(*rows.agg(*_size_totals(rows)).first())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough for every executor to get a copy."""
+    return size_of(table).bytes <= MAX_BROADCAST_BYTES
+
+
 def _size_totals(rows: DataFrame) -> tuple[Column, Column]:
     row_overhead = 32 + 8 * len(rows.columns)
     row_size = sum(map(_variable_size, rows.schema), F.lit(row_overhead).cast("bigint"))

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rollbook.estimates.key_filter import thinned
 from rollbook.operators.columns import conform, no_rows
 from rollbook.operators.latest import latest_rows
-from rollbook.operators.skew import lookup_join, measured
+from rollbook.operators.skew import fits_broadcast, lookup_join, measured
 from rollbook.sinks.notes import Bookmark
 from rollbook.sinks.table import Table
 from rollbook.workspace import literally
@@ -54,7 +55,8 @@ class KeyedTable(Table):
 
     It has one writer at a time, and the keys of changes must not be null. `buckets` is fixed by
     the first write and defaults to the cluster's cores. Merging replaces a bucket's files, so do
-    not hold on to a DataFrame of the table across batches.
+    not hold on to a DataFrame of the table across batches. `insert_only` is the writer's promise
+    that no key is ever stored again or deleted, so that reading has no newest change to look for.
     """
 
     keeps_old_rows = True
@@ -67,12 +69,14 @@ class KeyedTable(Table):
         keys: Sequence[str],
         fold_every: int = 16,
         buckets: int | None = None,
+        insert_only: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
         self.fold_every = fold_every
+        self.insert_only = insert_only
         self._buckets = buckets or spark.sparkContext.defaultParallelism
         self._columns = StructType([*schema, *StructType.fromDDL(_OWN_COLUMNS)])
         self._bookmark = Bookmark(spark, f"{self.path}/progress")
@@ -105,8 +109,17 @@ class KeyedTable(Table):
         keys = wanted.select(*key).distinct()
         keys = measured(keys.observe(seen, F.collect_set(self._bucket(progress)).alias("buckets")))
         stored = self._stored(progress, seen.get["buckets"])
+        if not fits_broadcast(keys):
+            stored = thinned(stored, keys, self._first_key())
         return self._current(lookup_join(stored, keys, key, "left_semi"), progress)
 
+    def candidates_for(self, wanted: DataFrame) -> DataFrame:
+        """`rows_for` and some other current rows. That saves a shuffle ahead of a join by key."""
+        progress = self._progress()
+        buckets = wanted.agg(F.collect_set(self._bucket(progress))).first()[0]
+        stored = thinned(self._stored(progress, buckets), wanted, self._first_key())
+        return self._current(stored, progress)
+
     def apply(self, batch_no: int, changes: DataFrame) -> None:
         """Store or delete rows by key, as their `PRESENT` column says. A replay does nothing.
 
@@ -201,9 +214,11 @@ class KeyedTable(Table):
             self._bookmark.write(asdict(progress))
         return progress
 
+    def _first_key(self) -> Column:
+        return F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)
+
     def _bucket(self, progress: _Progress) -> Column:
-        key = F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)
-        return F.pmod(F.xxhash64(key), F.lit(len(progress.unmerged))).cast("int")
+        return F.pmod(F.xxhash64(self._first_key()), F.lit(len(progress.unmerged))).cast("int")
 
     def _placed(self, rows: DataFrame, progress: _Progress, is_change: bool) -> DataFrame:
         return rows.select(
@@ -247,7 +262,8 @@ class KeyedTable(Table):
         return latest_rows(stored.filter(_IS_CHANGE), self.keys, [_WRITE, PRESENT])
 
     def _current(self, stored: DataFrame, progress: _Progress) -> DataFrame:
-        if sets := max(count or 0 for count in progress.unmerged):
+        sets = max(count or 0 for count in progress.unmerged)
+        if sets and not self.insert_only:
             changes = stored.filter(_IS_CHANGE)
             untouched = stored.filter(~F.col(_IS_CHANGE)).join(changes, self.keys, "left_anti")
             stored = untouched.unionByName(self._newest_changes(stored) if sets > 1 else changes)

@@ -15,7 +15,6 @@ from rollbook.sinks.folders import LoadFolders, numbered
 from rollbook.sinks.keyed import PRESENT, KeyedTable, as_stores
 from rollbook.sources.tables import SIDES, from_source, stack_sources, with_id
 from rollbook.streaming.runner import StreamSettings, apply_stream, start_stream
-from rollbook.workspace import materialize
 
 
 def append_final_continuously(
@@ -31,6 +30,7 @@ def append_final_continuously(
     All records are kept in a table by user. Each batch fetches those of its own users and runs the
     batch plan on the pairs that it completes. Hot ids are measured afresh for each batch, so an id
     is spread over tasks whenever it turns hot, which the state of a stream-stream join cannot be.
+    Fetching only filters the stored files, so the pairing alone shuffles a record once it is kept.
     """
     layouts = [
         [name for name in (KEY, *FINAL_FIELDS) if name in lower_case_headers(source).columns]
@@ -44,12 +44,13 @@ def append_final_continuously(
         _identified(records, 0, F.lit(0)).schema,
         ["user_hash", "batch_no", "row_id"],
         buckets=settings.state_partitions,
+        insert_only=True,
     )
 
     def write(batch_no: int, batch: DataFrame) -> None:
         arrivals = _identified(batch, batch_no, F.monotonically_increasing_id())
         seen.apply(batch_no, as_stores(arrivals))
-        known = materialize(seen.rows_for(arrivals))
+        known = seen.candidates_for(arrivals)
         first, second = (
             known.filter(from_source(side)).select("batch_no", "row_id", *layout)
             for side, layout in zip(SIDES, layouts, strict=True)

@@ -6,12 +6,14 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.estimates import key_filter
 from rollbook.jobs.history import UserHistory
 from rollbook.jobs.maintenance import upsert
+from rollbook.operators import skew
 from rollbook.schemas import BIGINT, schema_of
-from rollbook.sinks.keyed import KeyedTable
+from rollbook.sinks.keyed import KeyedTable, as_stores
 from rollbook.sources.tables import TABLE_SCHEMAS
-from tests.support.frames import bag, frame
+from tests.support.frames import bag, frame, plan_of
 from tests.support.outages import stored_files
 
 SCHEMA = schema_of(id=BIGINT, value=BIGINT)
@@ -72,6 +74,35 @@ def test_changing_one_key_leaves_other_buckets_and_settled_rows_alone(spark, tab
     assert len(list(tmp_path.rglob("rows/*/is_change=true/*.parquet"))) == 1
 
 
+def test_a_lookup_of_too_many_keys_to_broadcast_shuffles_few_other_rows(spark, table, monkeypatch):
+    table.replace(frame(spark, SCHEMA, [(key, 0) for key in (None, *range(10_000))]))
+    table.apply(1, frame(spark, CHANGE, [(0, None, False), (1, 1, True), (9_999, 1, True)]))
+    join, shuffled = skew.salted_join, []
+
+    def noting(rows, *arguments):
+        shuffled.append(rows.count())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(skew, "salted_join", noting)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 10_000)
+    found = table.rows_for(frame(spark, "id bigint", [(key,) for key in (None, *range(500))]))
+    assert bag(found) == bag([(1, 1), *((key, 0) for key in range(2, 500))])
+    assert 500 <= sum(shuffled) < 600
+
+
+@pytest.mark.parametrize("blocks", [1, 100], ids=["overfull filter", "roomy filter"])
+def test_inserted_rows_are_all_found_without_a_shuffle(spark, tmp_path, monkeypatch, blocks):
+    monkeypatch.setattr(key_filter, "BROADCAST_BLOCKS", blocks)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, SCHEMA.names, 2, 4, insert_only=True)
+    rows = [(key, batch) for key in range(1000) for batch in range(4)]
+    for batch in range(4):
+        table.apply(batch, as_stores(frame(spark, SCHEMA, rows[batch::4])))
+    found = table.candidates_for(spark.range(200))
+    assert ") Exchange" not in plan_of(found)
+    assert bag(rows[:800]) <= bag(found) < bag(rows) == bag(table.read())
+    assert table.candidates_for(spark.range(0)).isEmpty()
+
+
 def test_one_users_delivery_leaves_the_rest_of_the_history_alone(spark, tmp_path):
     def records(day, users):
         time = datetime(2026, 1, day)

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import uuid
 from datetime import datetime, timedelta
 
@@ -22,8 +23,9 @@ from rollbook.streaming.incidents import INCIDENT_KEYS, INCIDENT_SCHEMA, track_i
 from rollbook.streaming.monitor import WINDOW_KEYS, WINDOW_SCHEMA, monitor_quality
 from rollbook.streaming.overdue import ALERT_SCHEMA, alert_on_overdue_records
 from rollbook.streaming.runner import StreamSettings
+from rollbook.workspace import hadoop_path, shared_folder
 from tests.support.files import write_files
-from tests.support.frames import arrow_table, assert_matches_sql, bag
+from tests.support.frames import arrow_table, assert_matches_sql, bag, plan_of
 from tests.support.outages import failing_writes
 from tests.support.samples import (
     AWKWARD_FILES,
@@ -142,6 +144,33 @@ def test_streamed_final_spreads_ids_that_turn_hot_and_equals_the_batch_layer(
     assert_matches_sql(final.read(), FINAL_LAYER, odd_dir)
 
 
+def test_kept_records_are_shuffled_only_to_be_paired_and_never_copied(
+    spark, csv, sheet, settings, out, monkeypatch
+):
+    final = LoadFolders(spark, out, FINAL_SCHEMA)
+    shared_folder(spark)
+    file_system, checkpoints = hadoop_path(spark, spark.sparkContext.getCheckpointDir())
+    write, plans, copied = final.write, [], []
+
+    def noting(load_id, rows):
+        plans.append(plan_of(rows))
+        copied.append(file_system.getContentSummary(checkpoints).getLength() - used)
+        return write(load_id, rows)
+
+    monkeypatch.setattr(final, "write", noting)
+    # These names are noise made up for the test, so that a copy of them cannot be compressed.
+    names = {user: random.Random(user).randbytes(1000).hex() for user in range(600)}
+    for third in range(3):
+        csv.land(*[{"user_id": user, "name": names[user]} for user in range(third, 600, 3)])
+        sheet.land(*[{"user_id": user, "dob": "1990-1-1"} for user in range(2 - third, 600, 3)])
+        used = file_system.getContentSummary(checkpoints).getLength()
+        query = append_final_continuously(csv.stream, sheet.stream, final, settings, CLOCK)
+        query.awaitTermination()
+    assert bag(final.read().select("user_id", "name")) == bag(names.items())
+    assert len(copied) == 3 and max(copied) < 40_000
+    assert all(len(re.findall(r"\(\d+\) Exchange", plan)) <= 4 for plan in plans)
+
+
 def test_later_batches_never_list_the_earlier_ones(spark, csv, sheet, settings, out, monkeypatch):
     alerts = LoadFolders(spark, out, ALERT_SCHEMA)
     for day in (1, 20):
