stream_final_layer: stop re-reading a batch to plan its lookup

Symptom: Every batch was read four times, and its key filter once more, before a pair was formed.
Evidence: On the large input it read 30,944,060 rows in 47 file scans and 64 stages. Two passes a batch only listed its buckets and counted its ids, and the first batch was filtered and joined against an empty history.
Fix: The write that keeps a batch now reports its buckets and id count, the filter is sized as it is stored, and the first batch skips the lookup of earlier records. A replay gets both figures in one pass.
Effect: at 1 GB of input CPU 830 -> 994 s, shuffle 3.70 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 8.52 -> 6.26 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4838 -> 3809 s, shuffle 22.24 -> 20.63 GB, spill 0.00 -> 0.00 GB, read 45.48 -> 32.77 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1222 -> 1085 s, shuffle 3.71 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 8.44 -> 6.38 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -11,8 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import lookup_join
-from rollbook.workspace import materialize
+from rollbook.operators.skew import lookup_join, measured
 
 # About two bytes per key, at which some 0.1% of absent keys pass.
 KEYS_PER_BLOCK = 32
@@ -23,13 +22,17 @@ BROADCAST_BLOCKS = 2**19
 _WORDS = [f"word_{number}" for number in range(8)]
 
 
-def build_key_filter(rows: DataFrame, key: str, max_blocks: int | None = None) -> DataFrame:
+def build_key_filter(
+    rows: DataFrame, key: str, max_blocks: int | None = None, key_count: int | None = None
+) -> DataFrame:
     """The filter for the non-null values of a whole-number column.
 
     A filter that is held to `max_blocks` still has every key, but lets more absent ones pass.
+    The distinct keys are counted in a pass of their own, unless `key_count` estimates them.
     """
     keys = rows.select(key).dropna()
-    key_count = keys.agg(F.approx_count_distinct(key)).first()[0]
+    if key_count is None:
+        key_count = keys.agg(F.approx_count_distinct(key)).first()[0]
     blocks = max(math.ceil(key_count / KEYS_PER_BLOCK), 1)
     block_count = F.lit(min(blocks, max_blocks or blocks)).cast("bigint")
     return (
@@ -47,19 +50,23 @@ def rows_that_may_match(rows: DataFrame, key: str, key_filter: DataFrame) -> Dat
     probes = rows.filter(F.col(key).isNotNull()).withColumn(
         "filter_block", _block(key, F.lit(some_block.block_count))
     )
-    passing = lookup_join(probes, key_filter.drop("block_count"), ["filter_block"], "inner")
+    with_blocks = lookup_join(probes, key_filter, ["filter_block"], "inner")
+    passing = with_blocks.drop(key_filter["block_count"])
     for word, bit in _bits(key).items():
         passing = passing.filter(F.col(word).bitwiseAND(bit) != 0)
     return passing.select(*rows.columns)
 
 
-def thinned(rows: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
+def thinned(
+    rows: DataFrame, wanted: DataFrame, key: Column, key_count: int | None = None
+) -> DataFrame:
     """All rows whose key, of any type, is also one of `wanted`, and some whose key is not.
 
     The filter is broadcast however many keys are wanted, so `rows` are never shuffled.
     """
     digest = F.xxhash64(key).alias("_digest")
-    key_filter = materialize(build_key_filter(wanted.select(digest), "_digest", BROADCAST_BLOCKS))
+    digests = wanted.select(digest)
+    key_filter = measured(build_key_filter(digests, "_digest", BROADCAST_BLOCKS, key_count))
     return rows_that_may_match(rows.select("*", digest), "_digest", key_filter).drop("_digest")
 
 

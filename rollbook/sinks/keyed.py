@@ -8,6 +8,7 @@ its own changes are a good share of it. No other bucket is read or written.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,14 @@ _BUCKET, _IS_CHANGE, _WRITE = "key_bucket", "is_change", "write_no"
 _OWN_COLUMNS = f"{PRESENT} boolean, {_WRITE} int, {_BUCKET} int, {_IS_CHANGE} boolean"
 
 
+class Written(NamedTuple):
+    """How many rows a write stored, the buckets it touched and roughly how many first keys."""
+
+    rows: int
+    buckets: list[int]
+    key_count: int
+
+
 @dataclass
 class _Progress:
     """How far the table has been written.
@@ -113,20 +122,22 @@ class KeyedTable(Table):
             stored = thinned(stored, keys, self._first_key())
         return self._current(lookup_join(stored, keys, key, "left_semi"), progress)
 
-    def candidates_for(self, wanted: DataFrame) -> DataFrame:
-        """`rows_for` and some other current rows. That saves a shuffle ahead of a join by key."""
+    def candidates_for(self, wanted: DataFrame, written: Written | None = None) -> DataFrame:
+        """`rows_for` and some other current rows. That saves a shuffle ahead of a join by key.
+
+        If `wanted` has just been applied, what `apply` returned saves a pass over it.
+        """
         progress = self._progress()
-        buckets = wanted.agg(F.collect_set(self._bucket(progress))).first()[0]
-        stored = thinned(self._stored(progress, buckets), wanted, self._first_key())
-        return self._current(stored, progress)
+        spread = written or wanted.agg(*self._spread(self._bucket(progress))).first()
+        stored = self._stored(progress, spread.buckets)
+        return self._current(thinned(stored, wanted, self._first_key(), spread.key_count), progress)
 
-    def apply(self, batch_no: int, changes: DataFrame) -> None:
-        """Store or delete rows by key, as their `PRESENT` column says. A replay does nothing.
+    def apply(self, batch_no: int, changes: DataFrame) -> Written | None:
+        """Store or delete rows by key, as their `PRESENT` column says. A replay just returns None.
 
         Batch numbers must rise. A batch stores a key at most once, and that beats deleting it.
         """
-        if not self.has_batch(batch_no):
-            self._change(changes, batch_no)
+        return None if self.has_batch(batch_no) else self._change(changes, batch_no)
 
     def exchange(self, batch_no: int, old: DataFrame, new: DataFrame) -> None:
         """Delete the keys of `old` and store the rows of `new`, as one batch."""
@@ -137,12 +148,12 @@ class KeyedTable(Table):
         if list(keys) != self.keys:
             return super().merge(incoming, keys)
         self.require()
-        return self._change(as_stores(conform(incoming, self.schema)), self.last_batch())
+        return self._change(as_stores(conform(incoming, self.schema)), self.last_batch()).rows
 
     def replace(self, rows: DataFrame) -> int:
         rows, progress = as_stores(conform(rows, self.schema)), self._recovered()
         if not self.exists():
-            return self._change(rows, None)
+            return self._change(rows, None).rows
         buckets = list(range(len(progress.unmerged)))
         return self._overwrite(self._placed(rows, progress, False), progress, buckets, [])
 
@@ -151,7 +162,7 @@ class KeyedTable(Table):
         before = self.read().count()
         return self.replace(self.read().union(rows)) - before
 
-    def _change(self, changes: DataFrame, batch_no: int | None) -> int:
+    def _change(self, changes: DataFrame, batch_no: int | None) -> Written:
         progress = self._recovered()
         is_change = progress.writes > len(progress.unfinished)
         progress.writes += 1
@@ -161,12 +172,12 @@ class KeyedTable(Table):
 
         progress.unfinished.pop()
         progress.batch = batch_no
-        for bucket in written["buckets"]:
+        for bucket in written.buckets:
             progress.unmerged[bucket] = (progress.unmerged[bucket] or 0) + is_change
         self._bookmark.write(asdict(progress))
-        if due := [n for n in written["buckets"] if progress.unmerged[n] >= self.fold_every]:
+        if due := [n for n in written.buckets if progress.unmerged[n] >= self.fold_every]:
             self._compact(progress, due)
-        return written["rows"]
+        return written
 
     def _compact(self, progress: _Progress, buckets: list[int]) -> None:
         share = F.avg(F.col(_IS_CHANGE).cast("int"))
@@ -200,7 +211,7 @@ class KeyedTable(Table):
         progress.folding, progress.merging = folded, merged
         self._bookmark.write(asdict(progress))
         self._recovered()
-        return written["rows"]
+        return written.rows
 
     def _progress(self) -> _Progress:
         return _Progress(**self._bookmark.read() or {"unmerged": [None] * self._buckets})
@@ -220,6 +231,10 @@ class KeyedTable(Table):
     def _bucket(self, progress: _Progress) -> Column:
         return F.pmod(F.xxhash64(self._first_key()), F.lit(len(progress.unmerged))).cast("int")
 
+    def _spread(self, bucket: Column) -> tuple[Column, Column]:
+        key_count = F.approx_count_distinct(F.xxhash64(self._first_key()))
+        return F.collect_set(bucket).alias("buckets"), key_count.alias("key_count")
+
     def _placed(self, rows: DataFrame, progress: _Progress, is_change: bool) -> DataFrame:
         return rows.select(
             *self.schema.names,
@@ -229,9 +244,11 @@ class KeyedTable(Table):
             F.lit(is_change).alias(_IS_CHANGE),
         )
 
-    def _write(self, rows: DataFrame, folder: str, mode: str, replacing: str = "dynamic") -> dict:
+    def _write(
+        self, rows: DataFrame, folder: str, mode: str, replacing: str = "dynamic"
+    ) -> Written:
         seen = Observation()
-        totals = F.count_if(PRESENT).alias("rows"), F.collect_set(_BUCKET).alias("buckets")
+        totals = F.count_if(PRESENT).alias("rows"), *self._spread(F.col(_BUCKET))
         (
             rows.hint("rebalance", _BUCKET)
             .observe(seen, *totals)
@@ -239,7 +256,7 @@ class KeyedTable(Table):
             .write.option("partitionOverwriteMode", replacing)
             .parquet(f"{self.path}/{folder}", mode, [_BUCKET, _IS_CHANGE])
         )
-        return seen.get
+        return Written(**seen.get)
 
     def _scan(self, folder: str, buckets: Iterable[int], part: str = "") -> DataFrame:
         base = f"{self.path}/{folder}"

@@ -31,6 +31,7 @@ def append_final_continuously(
     batch plan on the pairs that it completes. Hot ids are measured afresh for each batch, so an id
     is spread over tasks whenever it turns hot, which the state of a stream-stream join cannot be.
     Fetching only filters the stored files, so the pairing alone shuffles a record once it is kept.
+    The first batch, often a whole backlog, has no earlier records to filter out or to pair with.
     """
     layouts = [
         [name for name in (KEY, *FINAL_FIELDS) if name in lower_case_headers(source).columns]
@@ -49,16 +50,18 @@ def append_final_continuously(
 
     def write(batch_no: int, batch: DataFrame) -> None:
         arrivals = _identified(batch, batch_no, F.monotonically_increasing_id())
-        seen.apply(batch_no, as_stores(arrivals))
-        known = seen.candidates_for(arrivals)
+        written, has_earlier = seen.apply(batch_no, as_stores(arrivals)), batch_no > 0
+        known = seen.candidates_for(arrivals, written) if has_earlier else seen.read()
         first, second = (
             known.filter(from_source(side)).select("batch_no", "row_id", *layout)
             for side, layout in zip(SIDES, layouts, strict=True)
         )
         salting, is_new = Salting.measure(first, second, [KEY]), F.col("batch_no") == batch_no
-        completed = build_final(first.filter(is_new), second, clock, rules, salting).union(
-            build_final(first.filter(~is_new), second.filter(is_new), clock, rules, salting)
-        )
+        completed = build_final(first.filter(is_new), second, clock, rules, salting)
+        if has_earlier:
+            completed = completed.union(
+                build_final(first.filter(~is_new), second.filter(is_new), clock, rules, salting)
+            )
         final_table.write(numbered(batch_no), completed)
 
     return start_stream(records, final_table, settings, write, output_mode="append")

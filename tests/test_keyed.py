@@ -103,6 +103,16 @@ def test_inserted_rows_are_all_found_without_a_shuffle(spark, tmp_path, monkeypa
     assert table.candidates_for(spark.range(0)).isEmpty()
 
 
+def test_what_a_write_reports_finds_the_same_candidates_as_a_replay(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, SCHEMA.names, buckets=4, insert_only=True)
+    table.apply(0, as_stores(frame(spark, SCHEMA, [(key, 0) for key in range(100)])))
+    new = frame(spark, SCHEMA, [(7, 1), (7, 2)])
+    written, replayed = (table.apply(1, as_stores(new)) for _ in range(2))
+    assert (written.rows, len(written.buckets), written.key_count, replayed) == (2, 1, 1, None)
+    for report in (written, replayed):
+        assert bag(table.candidates_for(new, report)) == bag([(7, 0), (7, 1), (7, 2)])
+
+
 def test_one_users_delivery_leaves_the_rest_of_the_history_alone(spark, tmp_path):
     def records(day, users):
         time = datetime(2026, 1, day)

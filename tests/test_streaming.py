@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.operators.skew import Salting
+from rollbook.plans.rules import LayerRules
 from rollbook.plans.sql import FINAL_LATEST, FINAL_LAYER
 from rollbook.schemas import FINAL_SCHEMA, RAW_SCHEMA
 from rollbook.sinks.folders import LoadFolders, numbered
@@ -171,6 +172,35 @@ def test_kept_records_are_shuffled_only_to_be_paired_and_never_copied(
     assert all(len(re.findall(r"\(\d+\) Exchange", plan)) <= 4 for plan in plans)
 
 
+def test_a_batch_is_read_only_to_be_kept_and_to_filter_earlier_records(
+    spark, csv, sheet, settings, out
+):
+    final, rows_read = LoadFolders(spark, out, FINAL_SCHEMA), []
+    for half in range(2):
+        csv.land(*[{"user_id": user, "name": "a"} for user in range(half, 100, 2)])
+        sheet.land(*[{"user_id": user, "dob": "1990-1-1"} for user in range(1 - half, 100, 2)])
+        query = append_final_continuously(csv.stream, sheet.stream, final, settings, CLOCK)
+        query.awaitTermination()
+        rows_read.append(sum(progress.numInputRows for progress in query.recentProgress))
+    assert rows_read == [100, 2 * 100]
+    assert bag(final.read().select("user_id")) == bag(spark.range(100))
+
+
+@pytest.mark.parametrize("match_null_keys", [False, True])
+def test_streamed_final_takes_keyless_repeated_and_empty_batches(
+    spark, csv, sheet, settings, out, match_null_keys
+):
+    final = LoadFolders(spark, out, FINAL_SCHEMA)
+    rules = LayerRules(match_null_keys=match_null_keys)
+    for csv_ids, sheet_ids in [([None], [None]), ([1, 1], []), ([], []), ([None], [1, 1, None])]:
+        csv.land(*[{"user_id": user} for user in csv_ids])
+        sheet.land(*[{"user_id": user, "dob": "1990-1-1"} for user in sheet_ids])
+        query = append_final_continuously(csv.stream, sheet.stream, final, settings, CLOCK, rules)
+        query.awaitTermination()
+    users = [1, None] if match_null_keys else [1]
+    assert bag(final.read().select("user_id", "name")) == {(user, None): 4 for user in users}
+
+
 def test_later_batches_never_list_the_earlier_ones(spark, csv, sheet, settings, out, monkeypatch):
     alerts = LoadFolders(spark, out, ALERT_SCHEMA)
     for day in (1, 20):
