typed_file_load: measure a folder's files in a few tasks

Symptom: The scan that counts and sizes a folder's files before decoding took nearly all of the job's tasks.
Evidence: On the large input the two listings ran 2,487 of 2,636 tasks and took 8.5 of 33.0 JVM CPU seconds. Spark plans four small files a task, although this scan reads no content.
Fix: Pack the listing like the decoding, up to about 2,000 files a task and never fewer tasks than cores, from the file count that was already being fetched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 893 -> 409 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 5.54 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3089 -> 2342 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 38.65 -> 33.24 GB, longest task 90 -> 67 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 919 -> 670 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 5.54 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -87,21 +87,25 @@ class _Listing:
         self.spark, self.folder = spark, folder
         path = _existing(spark, folder)
         self.rows = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        totals = self.rows.select("length", is_archive().alias("is_archive")).agg(
+        self.count_with_skipped = count_all_files(spark, folder)
+        entries = self.rows.select("length", is_archive().alias("is_archive"))
+        totals = entries.coalesce(self._tasks_for(self.count_with_skipped)).agg(
             F.count("*"), F.sum("length"), F.max("length"), F.bool_or("is_archive")
         )
         self.count, self.size, self.largest, self.has_archives = (n or 0 for n in totals.first())
 
     def packed(self, wanted: Column) -> DataFrame:
-        tasks = max(self.count // TASK_FILES, self.size // TASK_BYTES)
-        cores = self.spark.sparkContext.defaultParallelism
-        return as_files(self.rows.filter(wanted)).coalesce(max(tasks, cores))
+        return as_files(self.rows.filter(wanted)).coalesce(self._tasks_for(self.count, self.size))
 
     def with_skipped(self, scan: Scan) -> Scan:
-        if count_all_files(self.spark, self.folder) == self.count:
+        if self.count_with_skipped == self.count:
             return scan
         return scan.with_unread(skipped_files(self.spark, self.folder))
 
+    def _tasks_for(self, files: int, content_bytes: int = 0) -> int:
+        cores = self.spark.sparkContext.defaultParallelism
+        return max(files // TASK_FILES, content_bytes // TASK_BYTES, cores)
+
 
 def _file_id() -> Column:
     return F.col("_metadata.file_path").alias("file_id")

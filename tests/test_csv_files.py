@@ -15,6 +15,7 @@ from rollbook.sources.scan import CSV_FILES, scan_files, scan_pieces
 from tests.support.files import ReadFile, csv_rows, write_files
 from tests.support.frames import bag, frame, plan_of
 from tests.support.samples import AWKWARD_FILES, AWKWARD_REJECTS
+from tests.support.stages import tasks_by_stage
 
 
 def scan_of(spark, *contents, source=CSV_FILES):
@@ -157,6 +158,18 @@ def test_a_store_that_only_spark_can_list_still_shows_that_files_were_skipped(sp
     assert bag(scan.rejects()["file_id", "reason"]) == bag([("viewfs://store/in", "unlisted")])
 
 
+def test_many_small_files_are_measured_by_few_tasks_and_none_is_missed(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    files = {f"{number}.csv": "user_id,name\n1,\n,a\n" for number in range(3 * cores)}
+    folder = write_files(tmp_path, files | {"empty.csv": ""})
+    a_split_per_file = {"spark.sql.files.openCostInBytes": "128m"}
+    with temporary_settings(spark, a_split_per_file), tasks_by_stage(spark) as tasks:
+        scan = scan_csv_folder(spark, folder)
+    assert max(tasks) <= cores
+    assert bag(scan.accepted()["user_id", "name"]) == bag([(1, None), (None, "a")] * len(files))
+    assert bag(scan.rejects().select("reason")) == bag([("unreadable",)])
+
+
 def test_a_missing_folder_fails_and_an_empty_one_does_not(spark, tmp_path):
     assert scan_csv_folder(spark, str(tmp_path)).rows.isEmpty()
     with pytest.raises(FileNotFoundError):
