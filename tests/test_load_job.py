@@ -4,10 +4,12 @@ import uuid
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.clock import RunClock
 from rollbook.jobs.load import LoadReport, run_load
 from rollbook.jobs.typed import ORIGIN, load_typed
+from rollbook.plans.final import build_final
 from rollbook.plans.rules import LayerRules
 from rollbook.runlogs.entries import read_log_files, stage_entries
 from rollbook.runlogs.runs import summarize_runs
@@ -108,6 +110,49 @@ def test_the_audit_shows_how_far_a_failed_run_got(spark, folders, targets, audit
     ]
 
 
+def test_final_is_computed_once_for_its_count_and_its_load(
+    spark, folders, targets, audit, monkeypatch
+):
+    formed = spark.sparkContext.accumulator(0)
+
+    def note_row():
+        formed.add(1)
+        return True
+
+    noted = F.udf(note_row, "boolean").asNondeterministic()
+    monkeypatch.setattr(
+        "rollbook.jobs.load.build_final", lambda *given: build_final(*given).filter(noted())
+    )
+    run_load(spark, *folders, *targets, clock=CLOCK, audit_table=audit)
+    assert {("final", "OK", 3), ("load_final", "OK", 3)} <= set(stages_of(audit))
+    assert formed.value == 3
+
+
+@pytest.mark.parametrize(
+    ("options", "final_rows"),
+    [
+        ({}, 8),
+        ({"strict_dates": True}, 7),
+        ({"rules": LayerRules(age_limit=5, match_null_keys=True)}, 11),
+    ],
+    ids=["usual rules", "strict dates", "children and null ids"],
+)
+def test_counted_and_loaded_rows_agree_on_odd_records(
+    spark, tmp_path, targets, audit, options, final_rows
+):
+    # These records and files are made up for the test, and some are damaged on purpose.
+    usable = ["1,a,1990-1-1"] * 2 + ["2,,", "3,c,never", "4,d,1980/2/2", ",e,1970-1-1", ",,"]
+    text = "\n".join(["user_id,name,dob", *usable, "bad,f,1990-1-1", "1,g,1990-1-1,extra"])
+    files = {"a.csv": text, "no_key.csv": "name\nh\n", "empty.csv": ""}
+    dated = [[2, "1960-6-6"], [2, "2015-6-6"], [3, "1960-6-6"], [None, "1960-6-6"]]
+    sheet = sheet_xml(["user_id", "dob"], [1], [1], [1], [4], ["bad"], *dated)
+    workbooks = {"a.xlsx": workbook({"A": sheet})}
+    folders = write_files(tmp_path / "csv", files), write_files(tmp_path / "x", workbooks)
+    report = run_load(spark, *folders, *targets, clock=CLOCK, audit_table=audit, **options)
+    assert (report.rejected_files, report.rejected_records) == (2, 3)
+    assert [count for *_, count in stages_of(audit)] == [None, 15, final_rows, 15, final_rows]
+
+
 def test_the_text_log_keeps_every_run_with_its_counts(spark, folders, targets, tmp_path):
     def locked(rows):
         raise PermissionError("locked\n2026-02-09 00:00:00,000 | INFO | setup ok")
