typed_file_load: extract and cache each value once

Symptom: Known fields such as name and dob were extracted and cached twice, by header and as declared columns that a typed load never reads.
Evidence: On the large input the decoded records took 144 MB of cache, and the job read 612 MB, nearly all in its four passes over them.
Fix: Scan the files without declared fields. The id check, the rejects and the values by header are as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 893 -> 409 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 5.54 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3089 -> 2342 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 38.65 -> 33.24 GB, longest task 90 -> 67 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 919 -> 670 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 5.54 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -19,6 +19,10 @@ ORIGIN = " origin"
 
 VALUE_TYPES = ("bigint", "double", "boolean", "string")
 
+# Every value is among a record's `texts`, so declared fields would only be cached a second time.
+_CSV_FILES = replace(CSV_FILES, fields=(), keep_all_columns=True)
+_WORKBOOKS = replace(WORKBOOKS, fields=(), keep_all_columns=True)
+
 
 def load_typed(
     spark: SparkSession,
@@ -29,8 +33,8 @@ def load_typed(
     rejects_table: Table | str,
 ) -> tuple[int, int]:
     """Replace one table per source by its accepted records, and return how many each got."""
-    csv = scan_csv_folder(spark, csv_folder, replace(CSV_FILES, keep_all_columns=True))
-    sheet = scan_workbook_folder(spark, workbook_folder, replace(WORKBOOKS, keep_all_columns=True))
+    csv = scan_csv_folder(spark, csv_folder, _CSV_FILES)
+    sheet = scan_workbook_folder(spark, workbook_folder, _WORKBOOKS)
     with cached(csv.rows), cached(sheet.rows):
         csv_rows, sheet_rows = typed_records(csv), typed_records(sheet)
         rejects = csv.rejects().union(sheet.rejects())
